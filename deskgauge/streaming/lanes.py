@@ -1,0 +1,21 @@
+"""Salting for stream joins, which adaptive execution cannot rebalance.
+
+With ``lane`` in the join key, one user's rows are joined by several tasks. The largest input takes
+``one_lane`` and the others ``every_lane``, so each match is still found exactly once. The number
+of lanes is part of a query's state and cannot change under an existing checkpoint.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+LANES = 4
+
+
+def one_lane() -> Column:
+    """A ``lane`` column that follows from the message's offset."""
+    return F.pmod(F.hash("msg_offset"), F.lit(LANES)).alias("lane")
+
+
+def every_lane() -> Column:
+    """A ``lane`` column that repeats its row in all lanes."""
+    return F.explode(F.lit(list(range(LANES)))).alias("lane")
