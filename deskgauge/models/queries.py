@@ -1,0 +1,82 @@
+"""Ready-made queries over a data folder: each model, trained and applied.
+
+The predictive ones learn from everything but the last two weeks before ``as_of``, and report their
+quality on those. Models and reports go under ``output``, or to working storage without one.
+"""
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from deskgauge.feeds import APPLICATIONS, DEVICES, FEEDS, SENTIMENTS
+from deskgauge.models import anomalies, comments, crash_forecast, dissatisfaction, overload, segments
+from deskgauge.models.training import ModelStore
+from deskgauge.scratch import output_folder
+from deskgauge.sources.dataset import REPORT_DATE, read_clean
+
+HORIZON_DAYS = 14
+
+
+def dissatisfaction_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Each user's chance of being dissatisfied on each recent day, whether or not they said so."""
+    features = dissatisfaction.user_day_features(*read_clean(spark, data_dir, *FEEDS))
+    store = _store(spark, output, "dissatisfaction_model")
+    return dissatisfaction.predict_dissatisfaction(features, store, _split(as_of), HORIZON_DAYS)
+
+
+def device_overload_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Each device's chance of being overloaded within two weeks."""
+    (devices,) = read_clean(spark, data_dir, DEVICES)
+    store = _store(spark, output, "device_overload_model")
+    return overload.predict_overload(devices, store, _split(as_of), HORIZON_DAYS)
+
+
+def app_crash_forecast(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Each application's expected crash rate over two weeks, as a warning of instability."""
+    (applications,) = read_clean(spark, data_dir, APPLICATIONS)
+    store = _store(spark, output, "app_crash_forecast")
+    return crash_forecast.forecast_crash_rates(applications, store, _split(as_of), HORIZON_DAYS)
+
+
+def comment_score_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """The chance, from its comment alone, that a recent or unscored response is negative."""
+    store = _store(spark, output, "comment_score_model")
+    return comments.score_comments(*read_clean(spark, data_dir, SENTIMENTS), store, _split(as_of))
+
+
+def comment_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The recurring themes of negative comments, week by week."""
+    store = _store(spark, output, "comment_topics")
+    return comments.weekly_topics(*read_clean(spark, data_dir, SENTIMENTS), store)
+
+
+def device_usage_segments(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Every device's mean usage, and which of five usage profiles it belongs to."""
+    store = _store(spark, output, "device_usage_segments")
+    return segments.segment_devices(*read_clean(spark, data_dir, DEVICES), store)
+
+
+def device_anomaly_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """How unusual each day of each device was, together with its users' applications."""
+    store = _store(spark, output, "device_anomaly_scores")
+    return anomalies.score_device_days(*read_clean(spark, data_dir, DEVICES, APPLICATIONS), store)
+
+
+def _split(as_of: date) -> date:
+    return as_of - timedelta(days=HORIZON_DAYS)
+
+
+def _store(spark: SparkSession, output: str | None, name: str) -> ModelStore:
+    return ModelStore(spark, output_folder(spark, output), name)

@@ -4,6 +4,8 @@ An unreadable value becomes null and keeps its row. A row is dropped only for a
 or, in feeds that have one, an impossible lifespan. Text is never changed and repeats stay.
 """
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from deskgauge.feeds import Feed
 from deskgauge.functions.parsing import is_filled, parse, parse_timestamp
 
 
+@functools.cache
 def is_valid(feed: Feed) -> Column:
     """Whether a raw record passes cleaning. Never null."""
     valid = is_filled(F.col(feed.id_field)) & is_filled(F.col(feed.owner_field))
@@ -33,12 +36,7 @@ def rejection_reason(feed: Feed) -> Column:
 
 def clean(records: DataFrame, feed: Feed) -> DataFrame:
     """Keep the valid records and give the feed's fields their types. Other columns pass through."""
-    typed = {
-        name: parse(F.col(name), type_name)
-        for name, type_name in feed.fields.items()
-        if type_name != "string"
-    }
-    return records.where(is_valid(feed)).withColumns(typed)
+    return records.where(is_valid(feed)).withColumns(_typed_fields(feed))
 
 
 def dated(records: DataFrame) -> DataFrame:
@@ -51,5 +49,14 @@ def by_user(users: DataFrame) -> DataFrame:
     return users.withColumnRenamed("id", "user_id")
 
 
+@functools.cache
+def _typed_fields(feed: Feed) -> dict[str, Column]:
+    return {
+        name: parse(F.col(name), type_name)
+        for name, type_name in feed.fields.items()
+        if type_name != "string"
+    }
+
+
 def _lifespan() -> tuple[Column, Column]:
     return parse_timestamp(F.col("first_seen")), parse_timestamp(F.col("last_seen"))

@@ -13,6 +13,8 @@ from deskgauge.scratch import materialize, stage
 from deskgauge.sources.tables import Table
 from deskgauge.streaming.lateness import DEFAULT_DELAY, LatenessRule, Progress
 
+BACKFILL_FEEDS = (SENTIMENTS, USERS, DEVICES)
+
 _SCORES = "`group` string, date date, avg_sentiment_score double"
 
 
@@ -24,7 +26,7 @@ def scores_as_streamed(
     marked = rule.mark(stage(digest.stack_feeds(feeds, "arrived_at"), "deliveries"), progress)
     rule.end_delivery(progress)
     closed = F.unix_date("record_date") < F.lit(progress.first_open)
-    timely = digest.unstack_feeds(marked.where(closed & ~F.col("late")), SENTIMENTS, USERS, DEVICES)
+    timely = digest.unstack_feeds(marked.where(closed & ~F.col("late")), *BACKFILL_FEEDS)
     return satisfaction.satisfaction_by(*timely, "department")
 
 
@@ -52,10 +54,8 @@ class DepartmentScores:
 
         Other days' files are not touched. Each new row keeps the score it replaces.
         """
-        inputs = [
-            feeds[feed].where(F.col("record_date").between(first, last))
-            for feed in (SENTIMENTS, USERS, DEVICES)
-        ]
+        in_range = F.col("record_date").between(first, last)
+        inputs = [feeds[feed].where(in_range) for feed in BACKFILL_FEEDS]
         scores = materialize(satisfaction.satisfaction_by(*inputs, "department"))
         previous = (
             self.read()

@@ -108,7 +108,7 @@ def kpi_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Store department satisfaction as streamed, then repair last month with its late rows."""
-    inputs = (SENTIMENTS, USERS, DEVICES)
+    inputs = backfill.BACKFILL_FEEDS
     feeds = dict(zip(inputs, read_clean(spark, data_dir, *inputs)))
     scores = backfill.DepartmentScores(spark, output_folder(spark, output))
     scores.store(backfill.scores_as_streamed(feeds))

@@ -1,0 +1,48 @@
+"""Housekeeping for the indicator tables: expiring old rows, and copying them to a serving store."""
+
+from collections.abc import Iterable, Mapping
+from datetime import datetime
+
+from pyspark.sql import SparkSession
+
+from deskgauge.indicators.catalog import ALL_TABLES
+from deskgauge.session import concurrently
+from deskgauge.sources.keyed_table import TIME_TO_LIVE, KeyedTable, TableSpec
+
+CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
+
+
+def expire_tables(
+    spark: SparkSession, root: str, now: datetime, specs: Iterable[TableSpec] = ALL_TABLES
+) -> None:
+    """Remove the rows that are superseded, or have not been written for ten days by ``now``."""
+    concurrently(spark, lambda spec: KeyedTable(spark, root, spec).compact(expire_at=now), specs)
+
+
+def export_tables(
+    spark: SparkSession,
+    root: str,
+    sink_format: str,
+    options: Mapping[str, str],
+    since: datetime | None = None,
+    specs: Iterable[TableSpec] = ALL_TABLES,
+) -> None:
+    """Append each table's current rows, or those written after ``since``, to a Spark data source.
+
+    ``{table}`` in an option's value stands for the table's name. There is one row per key, so a
+    store that upserts by primary key ends up with the same contents. Errors are not caught.
+    """
+
+    def export(spec: TableSpec) -> None:
+        rows = KeyedTable(spark, root, spec).read()
+        if since:
+            rows = rows.where(rows.written_at > since)
+        own = {key: value.replace("{table}", spec.name) for key, value in options.items()}
+        rows.select(*spec.schema.names).write.save(format=sink_format, mode="append", **own)
+
+    concurrently(spark, export, specs)
+
+
+def cassandra_options(keyspace: str) -> dict[str, str]:
+    """Export options for Cassandra tables of the same names, with the same ten-day lifetime."""
+    return {"keyspace": keyspace, "table": "{table}", "ttl": str(int(TIME_TO_LIVE.total_seconds()))}
