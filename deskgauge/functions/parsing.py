@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 # Accepted shapes. Numbers may be padded with spaces; dates and times may not.
 INT_PATTERN = r"^ *[+-]?\d+(?:\.\d*)? *\z"
 DOUBLE_PATTERN = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
-DATE_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d\z"
-TIMESTAMP_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+DATE_PATTERN = r"^\d\d\d\d-\d\d-\d\d\z"
+TIMESTAMP_PATTERN = r"^\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
+# Nearly every double looks like this, which is quick to match and cannot overflow.
+_PLAIN_DECIMAL = r"^\d{1,300}\.\d*\z"
 
 # Accepted spellings of booleans, in any case.
 TRUE_WORDS = ("t", "true", "y", "yes", "1")
@@ -34,23 +36,38 @@ def parse_int(text: Column) -> Column:
 def parse_double(text: Column) -> Column:
     """Read a finite number in decimal-point or exponent notation."""
     value = text.try_cast("double")
-    return F.when(text.rlike(DOUBLE_PATTERN) & (F.abs(value) < math.inf), value)
+    finite = text.rlike(DOUBLE_PATTERN) & (F.abs(value) < math.inf)
+    return F.when(text.rlike(_PLAIN_DECIMAL) | finite, value)
 
 
 def parse_boolean(text: Column) -> Column:
     """Read one of the accepted spellings of true and false."""
-    word = F.lower(F.trim(text))
-    return F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
+    return F.when(_spells(text, TRUE_WORDS), True).when(_spells(text, FALSE_WORDS), False)
 
 
 def parse_date(text: Column) -> Column:
     """Read exactly ``yyyy-MM-dd``."""
-    return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
+    return F.when(_is_dated(text, DATE_PATTERN), text.try_cast("date"))
 
 
 def parse_timestamp(text: Column) -> Column:
     """Read exactly ``yyyy-MM-dd HH:mm:ss`` as an instant in UTC."""
-    return F.when(text.rlike(TIMESTAMP_PATTERN), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    instant = F.concat(text, F.lit("Z")).try_cast("timestamp")
+    return F.when(_is_dated(text, TIMESTAMP_PATTERN), instant)
+
+
+def parse_clock_time(text: Column) -> Column:
+    """Read what ``parse_timestamp`` reads, without a zone. Enough to compare, at half the cost."""
+    return F.when(_is_dated(text, TIMESTAMP_PATTERN), text.try_cast("timestamp_ntz"))
+
+
+def _spells(text: Column, words: tuple[str, ...]) -> Column:
+    return text.rlike(rf"^ *(?i:{'|'.join(words)}) *\z")
+
+
+def _is_dated(text: Column, pattern: str) -> Column:
+    # Spark's casts take a year 0, which the calendar does not have.
+    return text.rlike(pattern) & (text > "0001")
 
 
 _PARSERS = {

@@ -1,6 +1,6 @@
 """The fifteen stored indicator tables: their columns, keys and sources."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,18 +125,23 @@ def feed_indicators(feed: Feed, rows: DataFrame, as_of: date | None) -> dict[Tab
 
 
 def read_measures(spark: SparkSession, root: str, specs: Iterable[TableSpec]) -> DataFrame:
-    """Read stored tables as one series for dashboards: a row per stored row and numeric column.
+    """The ``measures`` of some of the tables stored under ``root``."""
+    return measures({spec: KeyedTable(spark, root, spec).rows() for spec in specs})
+
+
+def measures(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """Several tables as one series for dashboards: a row per stored row and numeric column.
 
     The columns are ``table_name``, ``group_key`` (the text part of the key, '' if there is none),
     ``date``, ``measure`` and ``amount``.
     """
-    return stack("table_name", {spec.name: _measures(spark, root, spec) for spec in specs})
+    return stack("table_name", {spec.name: _unpivot(rows, spec) for spec, rows in tables.items()})
 
 
-def _measures(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
+def _unpivot(rows: DataFrame, spec: TableSpec) -> DataFrame:
     *group, day = spec.key
     numeric = [field.name for field in spec.schema if isinstance(field.dataType, NumericType)]
-    wide = KeyedTable(spark, root, spec).rows().select(
+    wide = rows.select(
         (F.col(*group) if group else F.lit("")).alias("group_key"),
         F.col(day).alias("date"),
         *(F.col(name).cast("double") for name in numeric),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskgauge.feeds import Feed
-from deskgauge.functions.parsing import is_filled, parse, parse_timestamp
+from deskgauge.functions.parsing import is_filled, parse, parse_clock_time
 
 
 @functools.cache
@@ -59,4 +59,4 @@ def _typed_fields(feed: Feed) -> dict[str, Column]:
 
 
 def _lifespan() -> tuple[Column, Column]:
-    return parse_timestamp(F.col("first_seen")), parse_timestamp(F.col("last_seen"))
+    return parse_clock_time(F.col("first_seen")), parse_clock_time(F.col("last_seen"))

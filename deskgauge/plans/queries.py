@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskgauge.feeds import APPLICATIONS, DEVICES, FEEDS, SENTIMENTS, USERS, Feed
-from deskgauge.indicators.catalog import read_measures
+from deskgauge.indicators.catalog import measures
 from deskgauge.operators.cleaning import clean
 from deskgauge.operators.reshape import stack
 from deskgauge.plans import backfill, exports, latest_records, refresh, validation
@@ -39,9 +39,8 @@ def monthly_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Rebuild the fifteen indicator tables from the CSV exports, and return their measures."""
-    output = output_folder(spark, output)
-    tables = refresh.refresh_from_exports(read_exports(spark, data_dir), output, as_of)
-    return read_measures(spark, output, tables)
+    files = read_exports(spark, data_dir)
+    return measures(refresh.refresh_from_exports(files, output_folder(spark, output), as_of))
 
 
 def feed_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

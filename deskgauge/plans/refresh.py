@@ -14,8 +14,8 @@ from deskgauge.sources.csv_exports import feed_records
 from deskgauge.sources.keyed_table import KeyedTable, TableSpec
 
 
-def refresh_from_exports(files: DataFrame, output: str, as_of: date) -> list[TableSpec]:
-    """Replace every indicator table under ``output``, and return which they are.
+def refresh_from_exports(files: DataFrame, output: str, as_of: date) -> dict[TableSpec, DataFrame]:
+    """Replace every indicator table under ``output``, and return the stored rows of each.
 
     The files are parsed and cleaned once. No row is late here, and repeats count. The run fails if
     any table does; as each table is replaced whole, it can then simply be started again.
@@ -26,8 +26,11 @@ def refresh_from_exports(files: DataFrame, output: str, as_of: date) -> list[Tab
         return stage(clean(feed_records(files, feed), feed), f"clean-{feed.name}")
 
     tables = all_indicators(dict(zip(FEEDS, concurrently(spark, prepare, FEEDS))), as_of)
-    concurrently(spark, lambda spec: KeyedTable(spark, output, spec).replace(tables[spec]), tables)
-    return list(tables)
+
+    def store(spec: TableSpec) -> DataFrame:
+        return KeyedTable(spark, output, spec).replace(tables[spec])
+
+    return dict(zip(tables, concurrently(spark, store, tables)))
 
 
 def all_indicators(feeds: Mapping[Feed, DataFrame], as_of: date) -> dict[TableSpec, DataFrame]:

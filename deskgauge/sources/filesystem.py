@@ -25,6 +25,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def is_on_local_disk(spark: SparkSession, path: str) -> bool:
+    """Whether the path belongs to a file system that the machine has mounted."""
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     system, location = _locate(spark, path)

@@ -55,7 +55,7 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spec = spec
-        self._files = Table(spark, root, spec.name, partition_by=("status",))
+        self._files = Table(spark, root, spec.name, partition_by=("status",), rebalance=False)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Write a batch now. Unless the table has a preference, its keys must be distinct."""
@@ -65,9 +65,10 @@ class KeyedTable:
         """Record writes that carry their own ``written_at`` and, to break ties, ``write_seq``."""
         self._files.append(self._routed(writes))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole contents, rejects included."""
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make one batch the table's whole contents, rejects included. Returns the stored rows."""
         self._files.replace(self._routed(self._stamped(rows, batch_id=0)))
+        return self._folder(_STORED).read(self.spec.schema)
 
     def read(self, alive_at: datetime | None = None) -> DataFrame:
         """One row per key, with ``written_at`` and ``expires_at``.

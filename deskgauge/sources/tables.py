@@ -23,12 +23,17 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
-    """The Parquet table ``name`` under ``root``, optionally in folders by some columns."""
+    """The Parquet table ``name`` under ``root``, optionally in folders by some columns.
+
+    With ``rebalance``, replacing shuffles the rows so that a small partition gets one file and a
+    large one is split over tasks. That pays unless there are only a few partitions.
+    """
 
     spark: SparkSession
     root: str
     name: str
     partition_by: tuple[str, ...] = ()
+    rebalance: bool = True
 
     @property
     def path(self) -> str:
@@ -44,9 +49,9 @@ class Table:
         return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
     def follow(self, schema: StructType) -> DataFrame:
-        """Stream the table's rows, from the first on, as they are appended."""
+        """Stream an unpartitioned table's rows, from the first on, as they are appended."""
         filesystem.make_folder(self.spark, self.path)
-        return self.spark.readStream.schema(schema).parquet(self.path)
+        return self.spark.readStream.schema(schema).parquet(self.path, recursiveFileLookup=True)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are partitioned, without a shuffle."""
@@ -92,8 +97,7 @@ class Table:
                 partition.replace(rows.drop(column).limit(0))
 
     def _overwriter(self, rows: DataFrame, scope: str) -> DataFrameWriter:
-        if self.partition_by:
-            # Rebalancing gives small partitions one file each and splits large ones over tasks.
+        if self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.partitionBy(*self.partition_by)
         return writer.mode("overwrite").option("partitionOverwriteMode", scope)

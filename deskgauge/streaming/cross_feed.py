@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskgauge.feeds import APPLICATIONS, DEVICES, FEEDS, SENTIMENTS, USER_DAY, USERS, Feed
+from deskgauge.functions.days import in_previous_month, utc_day
 from deskgauge.indicators import catalog, digest, risk, satisfaction
 from deskgauge.operators.cleaning import dated
 from deskgauge.operators.reshape import stack, union_all
@@ -66,19 +67,7 @@ def run_risk_matches(
     spark = feeds[USERS].sparkSession
     log = Table(spark, run.output, "risk_matches")
     with StreamJob(spark, run) as job:
-        accepted = _open_gate(job, log.name, feeds, delay)
-
-        def side(rows: DataFrame, *columns: Column | str) -> DataFrame:
-            return accepted.watermarked(risk.last_month(rows, as_of).select(*USER_DAY, *columns))
-
-        key = [*USER_DAY, EVENT_TIME, "lane"]
-        combinations = (
-            side(risk.device_risk(accepted.rows(DEVICES)), "device_score", every_lane())
-            .join(side(accepted.rows(APPLICATIONS), risk.crash_score(), one_lane()), key)
-            .join(side(accepted.rows(USERS), *risk.PERSON_COLUMNS, every_lane()), key)
-        )
-        score = F.col("device_score") + F.col("crash_score")
-        matches = risk.at_risk(combinations, ["user_id", *risk.PERSON_COLUMNS], score)
+        matches = _risk_matches(_open_gate(job, log.name, feeds, delay), as_of)
         job.append_to(log, matches)
     return log.read(matches.schema)
 
@@ -128,7 +117,7 @@ def run_cross_feed_job(
                     _store_satisfaction(job, tallies, batch_id)
 
         accepted = _open_gate(job, "cross_feed", feeds, delay)
-        user_days = digest.user_day_digest(accepted.watermarked(accepted.rows(*FEEDS)), EVENT_TIME)
+        user_days = digest.user_day_digest(accepted.paced(accepted.rows(*FEEDS)), EVENT_TIME)
         job.for_each_batch("cross_feed_user_days", user_days, "update", store_user_days)
         tallies = _tallies(accepted, catalog.SATISFACTION_DIMENSIONS)
         job.for_each_batch("cross_feed_closed_days", tallies, "append", store_closed_days)
@@ -144,14 +133,36 @@ def _open_gate(
     return gate.follow()
 
 
+def _risk_matches(accepted: AcceptedStream, as_of: date | None) -> DataFrame:
+    # Being a condition on the event time, this one is applied after the watermark has seen the
+    # rows of other months, which keeps their days from stalling it.
+    last_month = in_previous_month(utc_day(EVENT_TIME), as_of)
+
+    def side(rows: DataFrame, *columns: Column | str) -> DataFrame:
+        return rows.where(last_month).select("user_id", EVENT_TIME, *columns)
+
+    devices = side(risk.device_risk(accepted.rows(DEVICES)), "record_date", "device_score")
+    users = side(accepted.rows(USERS), *risk.PERSON_COLUMNS, one_lane())
+    applications = side(accepted.rows(APPLICATIONS), risk.crash_score(), one_lane())
+    key = ["user_id", EVENT_TIME, "lane"]
+    combinations = (
+        devices.withColumn("lane", every_lane())
+        .join(accepted.paced(users), key)
+        .withColumn("lane", every_lane())
+        .join(applications, key)
+    )
+    score = F.col("device_score") + F.col("crash_score")
+    return risk.at_risk(combinations, ["user_id", *risk.PERSON_COLUMNS], score)
+
+
 def _tallies(accepted: AcceptedStream, dimensions: Sequence[str]) -> DataFrame:
     """Count equal rows while their day is open. Append mode releases the counts when it closes.
 
     Joining the counts then, instead of the rows as they come, keeps combinations out of the state.
     """
-    columns = ["feed", *USER_DAY, "score_sentiment", *dimensions]
-    rows = accepted.watermarked(accepted.rows(SENTIMENTS, USERS, DEVICES).select(*columns))
-    return rows.groupBy(*columns, EVENT_TIME).agg(F.count("*").alias("copies"))
+    columns = ["feed", *USER_DAY, EVENT_TIME, "score_sentiment", *dimensions]
+    rows = accepted.paced(accepted.rows(SENTIMENTS, USERS, DEVICES).select(*columns))
+    return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
 
 
 def _score_totals(tallies: DataFrame, dimensions: Sequence[str]) -> DataFrame:

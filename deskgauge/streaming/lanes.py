@@ -1,7 +1,7 @@
 """Salting for stream joins, which adaptive execution cannot rebalance.
 
-With ``lane`` in the join key, one user's rows are joined by several tasks. The largest input takes
-``one_lane`` and the others ``every_lane``, so each match is still found exactly once. The number
+With ``lane`` in the join key, one user's rows are joined by several tasks. The larger input takes
+``one_lane`` and the smaller ``every_lane``, so each match is still found exactly once. The number
 of lanes is part of a query's state and cannot change under an existing checkpoint.
 """
 

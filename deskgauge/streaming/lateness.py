@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from deskgauge.feeds import Feed
 from deskgauge.functions.days import SECONDS_PER_DAY, utc_day, utc_midnight
+from deskgauge.functions.rules import holds
 from deskgauge.scratch import cached
 from deskgauge.sources import filesystem
 from deskgauge.sources.tables import Table
@@ -69,9 +70,10 @@ class LatenessRule:
             progress.newest[feed] = max(newest, progress.newest.get(feed, newest))
             if progress.first_open is not None:
                 cutoffs[arrival] = progress.first_open
-        first_open = F.from_json(F.lit(json.dumps(cutoffs)), "map<string, int>")
-        late = day < F.try_element_at(first_open, delivery.cast("string"))
-        return rows.withColumn("late", late.eqNullSafe(True))
+        deliveries = range(min(cutoffs, default=0), max(cutoffs, default=0) + 1)
+        # As JSON text the list reaches the plan in one call, where it is folded to a constant.
+        first_open = F.from_json(F.lit(json.dumps([*map(cutoffs.get, deliveries)])), "array<int>")
+        return rows.withColumn("late", holds(day < F.get(first_open, delivery - deliveries.start)))
 
     def end_delivery(self, progress: Progress) -> None:
         """Close the days that everything seen so far has left behind."""
@@ -86,9 +88,9 @@ class DeliveryGate:
         self._job = job
         self._stacked = stacked
         self._rule = rule
-        self._log = Table(job.spark, job.run.output, name, partition_by=("late",))
+        self._log = Table(job.spark, job.run.output, name)
         self._ledger = job.run.checkpoint(f"{name}_progress")
-        self._schema = StructType(list(stacked.schema)).add("batch", "string").add("late", "string")
+        self._schema = StructType(list(stacked.schema)).add("late", "boolean")
 
     def open(self) -> None:
         """Start passing rows on. At the end of the input, the last delivery counts as complete."""
@@ -99,7 +101,7 @@ class DeliveryGate:
 
     def follow(self) -> "AcceptedStream":
         """The accepted rows, for the job's next stage."""
-        log = self._log.follow(self._schema).where(F.col("late") == "false")
+        log = self._log.follow(self._schema).where(~F.col("late"))
         return AcceptedStream(log.select(*self._stacked.columns))
 
     def logged_rows(self) -> DataFrame:
@@ -110,8 +112,8 @@ class DeliveryGate:
             .where(F.col("feed") != _TICK)
             .select(
                 *self._stacked.columns,
-                F.col("late").cast("boolean"),
-                (F.unix_date("record_date") < first_open).eqNullSafe(True).alias("closed"),
+                "late",
+                holds(F.unix_date("record_date") < first_open).alias("closed"),
             )
         )
 
@@ -165,28 +167,27 @@ class AcceptedStream:
     log: DataFrame
 
     def rows(self, *feeds: Feed) -> DataFrame:
-        """The accepted rows of some feeds, still stacked."""
-        return self.log.where(F.col("feed").isin([feed.name for feed in feeds]))
+        """The accepted rows of some feeds, still stacked, with a watermarked event time."""
+        return _watermarked(self.log.where(F.col("feed").isin([feed.name for feed in feeds])))
 
-    def watermarked(self, rows: DataFrame) -> DataFrame:
-        """Give ``rows`` an event time whose watermark passes a day exactly when the day closes.
+    def paced(self, rows: DataFrame) -> DataFrame:
+        """Add the ticks to one input of a query, so that its days close when the gate's do.
 
-        The ticks come along as rows of empty text and zeros. No clean record has an empty
-        ``user_id``, so they match none.
+        A query follows its slowest watermark, and that of the ticks is never ahead of a feed's.
+        They come as rows of empty text and zeros; no clean record has an empty ``user_id``, so
+        they match none.
         """
-        blank = {"string": "", "int": 0, "bigint": 0, "double": 0}
-        ticks = self.log.where(F.col("feed") == _TICK).select(
-            *(
-                name if name == "record_date" else F.lit(blank.get(kind)).cast(kind).alias(name)
-                for name, kind in rows.dtypes
-            )
-        )
-        # A query follows its slowest watermark. That of the ticks alone keeps rows from the future
-        # from closing days, and the ticks among the rows keep a lull from holding days open.
-        return _with_watermark(rows.union(ticks)).union(_with_watermark(ticks))
+        blank = {"string": "", "int": 0, "bigint": 0}
+        ticks = _watermarked(self.log.where(F.col("feed") == _TICK).select("record_date"))
+        padding = {
+            name: F.lit(blank.get(kind)).cast(kind)
+            for name, kind in rows.dtypes
+            if name not in ticks.columns
+        }
+        return rows.unionByName(ticks.withColumns(padding))
 
 
-def _with_watermark(rows: DataFrame) -> DataFrame:
+def _watermarked(rows: DataFrame) -> DataFrame:
     # Spark starts with a watermark of zero and would drop the rows of clocks stuck in 1970.
     start = F.greatest(utc_midnight("record_date"), F.timestamp_seconds(F.lit(SECONDS_PER_DAY)))
     return rows.withColumn(EVENT_TIME, start).withWatermark(EVENT_TIME, "1 second")

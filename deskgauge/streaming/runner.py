@@ -8,17 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from deskgauge.session import default_settings, shuffle_width
+from deskgauge.sources import filesystem
 from deskgauge.sources.keyed_table import KeyedTable, TableSpec
 from deskgauge.sources.tables import Table
 
 LIVE_INTERVAL = "30 seconds"
 
-# State lives off the heap, and only its changes are uploaded with each batch.
+# State lives off the heap, and only its changes are uploaded with each batch. Not counting its
+# rows saves a read per write, and a join keeps one store per partition instead of four.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+# On a mounted disk a plain rename is atomic, while the default starts subprocesses for each file.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -87,13 +98,16 @@ class StreamJob:
 
     def start(self, name: str, writer: DataStreamWriter) -> None:
         """Start a query with the job's trigger and a checkpoint of its own."""
-        writer = writer.queryName(name).option("checkpointLocation", self.run.checkpoint(name))
+        checkpoint = self.run.checkpoint(name)
+        writer = writer.queryName(name).option("checkpointLocation", checkpoint)
         if self.is_live:
             writer = writer.trigger(processingTime=self.run.interval)
         else:
             writer = writer.trigger(availableNow=True)
-        partitions = {"spark.sql.shuffle.partitions": str(shuffle_width(self.spark))}
-        with default_settings(self.spark, STATE_SETTINGS | partitions):
+        settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(shuffle_width(self.spark))}
+        if filesystem.is_on_local_disk(self.spark, checkpoint):
+            settings |= LOCAL_DISK_SETTINGS
+        with default_settings(self.spark, settings):
             self._queries.append(writer.start())
 
     def for_each_batch(

@@ -2,15 +2,18 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
-from datetime import datetime, timezone
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from deskgauge.definitions import with_definitions
 from deskgauge.feeds import FEEDS
+from deskgauge.sources.keyed_table import TableSpec
 
 TABLES = [
     *(f"{feed.entity}_{form}" for feed in FEEDS for form in ("feed", "topic")),
@@ -34,6 +37,22 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement, which may use the library's definitions."""
+    return tuples(connect(data_dir).sql(with_definitions(statement)).to_arrow_table())
+
+
+def stored_form(data_dir: str, spec: TableSpec) -> list[tuple]:
+    """The preferred row of each key among all rows of the table's definition, read from CSV."""
+    exported = ", ".join(f"exported_{feed.name} as {feed.entity}_feed" for feed in FEEDS)
+    return sql_rows(
+        data_dir,
+        f"""-- uses: {exported}, {spec.name}
+        SELECT DISTINCT ON ({", ".join(spec.key)}) * FROM {spec.name}
+        ORDER BY {", ".join(spec.prefer)}""",
+    )
+
+
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows, with instants as naive UTC times."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -56,6 +75,40 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     assert_same_rows(tuples(actual), tuples(expected))
 
 
+def files_of(folder: Path) -> set[str]:
+    """The data files below a folder."""
+    return {str(path.relative_to(folder)) for path in folder.rglob("*.parquet")}
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan as ``explain`` prints it; after an action, as it was finally run."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def roc_area(outcomes: Iterable[tuple[bool, float]]) -> float:
+    """The chance that a true outcome was given a higher probability than a false one."""
+    frame = pd.DataFrame(outcomes, columns=["outcome", "probability"])
+    hits = frame.probability[frame.outcome].to_numpy()[:, None]
+    misses = frame.probability[~frame.outcome].to_numpy()
+    return float((hits > misses).mean() + (hits == misses).mean() / 2)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings inside the block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def _plain(column: pa.ChunkedArray) -> pa.ChunkedArray:
     if pa.types.is_timestamp(column.type):
         return column.cast(pa.timestamp("us"))
