@@ -8,10 +8,11 @@ from deskgauge.functions.rules import is_crashing
 from deskgauge.operators.cleaning import dated
 from deskgauge.operators.joins import lookup, spread_join
 from deskgauge.operators.reshape import stack
-from deskgauge.scratch import materialize
+from deskgauge.scratch import materialize, stage
 
 _MIN_SPREAD = 1e-9
 _DAYS_PER_MASK = 64
+_SWEEPS_PER_CHECKPOINT = 5
 
 
 def crash_anomalies(
@@ -101,27 +102,33 @@ def attribute_crashes(applications: DataFrame, devices: DataFrame, sweeps: int =
         .where(F.col("model") == F.col("last_model"))
     )
     observations = applications.select(*USER_DAY, "id", "crash_rate").dropna()
-    cells = materialize(
+    cells = stage(
         lookup(observations, sole_models, USER_DAY)
         .groupBy(F.col("id").alias("application"), "model")
-        .agg(F.count("*").alias("rows"), F.sum("crash_rate").alias("crash_sum"))
+        .agg(F.count("*").alias("rows"), F.sum("crash_rate").alias("crash_sum")),
+        "crash-cells",
     )
-
-    def fit(factor: str, explained: DataFrame) -> DataFrame:
-        rows, crash_sum = F.sum("rows"), F.sum("crash_sum")
-        return explained.groupBy(factor).agg(
+    per_application = Window.partitionBy("application")
+    rows = F.sum("rows")
+
+    def unexplained(by: str) -> Column:
+        return F.sum(F.col("crash_sum") - F.col("rows") * F.col(f"{by}_effect"))
+
+    fitted = cells.withColumn("model_effect", F.lit(0.0))
+    for sweep in range(1, sweeps + 1):
+        effect = unexplained("model").over(per_application) / rows.over(per_application)
+        swept = fitted.withColumn("application_effect", effect)
+        if sweep % _SWEEPS_PER_CHECKPOINT == 0:
+            swept = materialize(swept)
+        models = swept.groupBy("model").agg((unexplained("application") / rows).alias("model_effect"))
+        fitted = lookup(cells, models, ["model"])
+
+    def report(kind: str, other: str) -> DataFrame:
+        return swept.groupBy(F.col(kind).alias("factor")).agg(
             rows.alias("observations"),
-            (crash_sum / rows).alias("raw_mean"),
-            ((crash_sum - F.sum(F.col("rows") * F.col("effect"))) / rows).alias("effect"),
+            (F.sum("crash_sum") / rows).alias("raw_mean"),
+            (unexplained(other) / rows).alias("effect"),
         )
 
-    effects = {}
-    explained = cells.withColumn("effect", F.lit(0.0))
-    for _ in range(sweeps):
-        for factor in ("application", "model"):
-            fitted = fit(factor, explained)
-            effects[factor] = materialize(fitted) if factor == "model" else fitted
-            explained = lookup(cells, effects[factor].select(factor, "effect"), [factor])
-    return stack(
-        "kind", {kind: rows.withColumnRenamed(kind, "factor") for kind, rows in effects.items()}
-    )
+    reports = {"application": report("application", "model"), "model": report("model", "application")}
+    return stack("kind", reports)

@@ -3,7 +3,6 @@
 from datetime import date
 
 import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
     CountVectorizerModel,
@@ -76,15 +75,14 @@ def weekly_topics(sentiments: DataFrame, store: training.ModelStore, topics: int
     assigned = complaints.where(~has_terms).select("week_start", F.lit(NO_TOPIC).alias("topic"))
     labels = []
     if weights:
-        stages = [
+        encoders = [
             CountVectorizerModel.from_vocabulary(list(weights), "words", outputCol="counts"),
             ElementwiseProduct(
                 scalingVec=list(weights.values()), inputCol="counts", outputCol="features"
             ),
-            KMeans(k=topics, seed=training.SEED, distanceMeasure="cosine", predictionCol="topic"),
         ]
-        layout = materialize(training.fixed_layout(described, "sentiment_id", described.count()))
-        model = Pipeline(stages=stages).fit(layout)
+        kmeans = KMeans(k=topics, distanceMeasure="cosine", predictionCol="topic")
+        model = training.fit_clusters(described, "sentiment_id", encoders, kmeans)
         store.save(model)
         assigned = assigned.union(model.transform(layout).select("week_start", "topic"))
         labels = [_label(centre, list(weights)) for centre in model.stages[-1].clusterCenters()]

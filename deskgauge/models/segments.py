@@ -1,12 +1,12 @@
 """Usage profiles of devices, for sizing hardware."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskgauge.models.training import SEED, ModelStore, fixed_layout
+from deskgauge.models.training import ModelStore, fit_clusters
 from deskgauge.scratch import materialize
 
 _AXES = {"avg_cpu": "cpu_usage", "avg_ram": "ram_usage", "avg_disk": "disk_usage"}
@@ -23,17 +23,11 @@ def mean_usage(devices: DataFrame) -> DataFrame:
 def segment_devices(devices: DataFrame, store: ModelStore, segments: int = 5) -> DataFrame:
     """Find usage profiles by k-means, store them, and give each device the nearest."""
     usage = materialize(mean_usage(devices))
-    count = usage.count()
-    if count == 0:
-        return usage.withColumn("segment", F.lit(0))
-
-    # The last bits of a mean depend on the order of summation, and must not sway the sampling.
+    # The last bits of a mean depend on the order of summation, and must not sway the seeding.
     points = usage.withColumns({axis: F.round(axis, 6) for axis in _AXES})
-    stages = [
-        VectorAssembler(inputCols=list(_AXES), outputCol="features"),
-        KMeans(k=segments, seed=SEED, maxIter=100, tol=_SETTLED, predictionCol="segment"),
-    ]
-    profiles = Pipeline(stages=stages).fit(materialize(fixed_layout(points, "device_id", count)))
+    assembler = VectorAssembler(inputCols=list(_AXES), outputCol="features")
+    kmeans = KMeans(k=segments, maxIter=100, tol=_SETTLED, predictionCol="segment")
+    profiles = fit_clusters(points, "device_id", [assembler], kmeans)
     store.save(profiles)
     return assign_segments(usage, profiles)
 

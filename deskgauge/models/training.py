@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,9 +62,7 @@ def fit_classifier(examples: DataFrame, encoder: Transformer, penalty: float) ->
     labelled = examples.withColumn("label", F.col("outcome").cast("double")).dropna(subset="label")
     share = labelled.agg(F.avg("label")).first()[0]
     if share in (None, 0, 1):
-        constant = 0.5 if share is None else share
-        statement = f"SELECT *, CAST({constant} AS DOUBLE) AS probability FROM __THIS__"
-        return PipelineModel([SQLTransformer(statement=statement)])
+        return _constant_model(f"DOUBLE({0.5 if share is None else share}) AS probability")
     regression = LogisticRegression(
         regParam=penalty, standardization=False, maxIter=50, tol=1e-4, probabilityCol="chances"
     )
@@ -102,14 +101,25 @@ def classifier_quality(scored: DataFrame) -> dict[str, float | None]:
     }
 
 
-def fixed_layout(rows: DataFrame, key: str, count: int) -> DataFrame:
-    """Arrange ``count`` rows by their unique ``key`` alone.
+def fit_clusters(
+    rows: DataFrame, key: str, encoders: list[Transformer], kmeans: KMeans
+) -> PipelineModel:
+    """Fit k-means, repeatably, to the ``features`` that ``encoders`` give materialized rows.
 
-    Seeded algorithms sample per partition, so they repeat only if the layout does not depend on
-    the order of the input or the size of the cluster.
+    The seeding samples per partition, so the rows are first laid out by their unique ``key`` alone,
+    whatever their order or the size of the cluster.
     """
+    count = rows.count()
+    if count == 0:
+        return _constant_model(f"0 AS {kmeans.getPredictionCol()}")
     partitions = max(_MIN_PARTITIONS, math.ceil(count / _ROWS_PER_PARTITION))
-    return rows.repartition(partitions, key).sortWithinPartitions(key)
+    layout = rows.repartition(partitions, key).sortWithinPartitions(key)
+    # The default solver fails when there are fewer distinct points than clusters.
+    return Pipeline(stages=[*encoders, kmeans.setSeed(SEED).setSolver("row")]).fit(layout)
+
+
+def _constant_model(column: str) -> PipelineModel:
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, {column} FROM __THIS__")])
 
 
 def clipped(metric: Column | str, highest: float) -> Column:

@@ -1,5 +1,7 @@
 """JSON messages: one UTF-8 object per record, in a binary ``payload`` column."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -7,6 +9,7 @@ from pyspark.sql.types import ArrayType
 from deskgauge.feeds import Feed
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = uuid.uuid4().hex
 
 
 def encode(members: Column) -> Column:
@@ -26,12 +29,12 @@ def decode(messages: DataFrame, feed: Feed) -> DataFrame:
     Unknown members are ignored and missing ones are null. No message is dropped.
     """
     text = F.col("payload").cast("string")
-    # Spark's parser stops at the end of the first value and ignores what follows. As the first of
-    # two array elements, a payload with anything after its object no longer parses.
-    wrapped = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(",null]")))
+    # Spark's parser stops at the end of the first value and ignores what follows. In an array with
+    # an end mark, the payload is one complete value only if the mark comes out as the second.
+    ending = F.lit(f',{{"{feed.id_field}": "{_END_MARK}"}}]')
+    wrapped = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, ending))
     parsed = F.from_json(wrapped, ArrayType(feed.text_schema), _STRICT_JSON)
-    elements = F.col("elements")
-    record = F.when((F.size(elements) == 2) & F.get(elements, 1).isNull(), F.get(elements, 0))
+    record = F.when(F.get("elements", 1)[feed.id_field] == _END_MARK, F.get("elements", 0))
     envelope = [name for name in messages.columns if name != "payload"]
     # Exploding a single element keeps later filters from each parsing the payload again.
     return (

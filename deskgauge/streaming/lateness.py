@@ -184,7 +184,7 @@ class AcceptedStream:
             for name, kind in rows.dtypes
             if name not in ticks.columns
         }
-        return rows.unionByName(ticks.withColumns(padding))
+        return rows.union(ticks.withColumns(padding).select(*rows.columns))
 
 
 def _watermarked(rows: DataFrame) -> DataFrame:

@@ -1,14 +1,13 @@
 """Noticing devices that stop reporting, and when they come back."""
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from deskgauge.functions.rules import holds
+from deskgauge.operators.reshape import union_all
+from deskgauge.scratch import cached
 from deskgauge.sources.keyed_table import TableSpec
 from deskgauge.streaming.runner import StreamJob, StreamRun
 
@@ -18,7 +17,12 @@ SILENCES = TableSpec(
     "device_silences",
     "device_id string, last_heard timestamp, resumed_at timestamp",
     key=("device_id", "last_heard"),
-    prefer=("resumed_at",),
+)
+LAST_MESSAGES = TableSpec(
+    "device_last_messages",
+    "device_id string, arrived_at timestamp, reported boolean",
+    key=("device_id",),
+    expires=False,
 )
 
 
@@ -28,65 +32,50 @@ def run_silence_watch(
     """Keep a table of the gaps longer than ``limit`` between a device's messages, and return it.
 
     A silence is stored as soon as the stream has moved that far past the device's last message,
-    and gets its ``resumed_at`` when the next one arrives. Rows must come in arrival order.
+    and gets its ``resumed_at`` when the next one arrives. Batches must come in arrival order.
+
+    The one row of state per device is kept in a table. Timers in the state store would follow the
+    watermark, which is coarser than the arrival times and a batch behind them.
     """
+    gap = limit // timedelta(microseconds=1)
+    heard, is_last = F.unix_micros("last_heard"), F.isnull("resumed_at")
     with StreamJob(devices.sparkSession, run) as job:
-        table = job.table(SILENCES)
-        job.keep_updated(table, silence_events(devices, limit))
-    return table.rows()
+        silences, last_messages = job.table(SILENCES), job.table(LAST_MESSAGES)
 
+        def advance(messages: DataFrame, batch_id: int) -> None:
+            with cached(_spells(union_all([last_messages.rows(), messages]), gap)) as spells:
+                stream_end = F.lit(spells.agg(F.max(heard)).first()[0])
+                silent = F.coalesce(F.unix_micros("resumed_at"), stream_end) - heard > gap
+                is_news = ~(is_last & holds(F.col("reported") == silent))
+                # Silences go first, so that a failure between the two writes cannot lose one.
+                job.upsert(silences, spells.where(is_news & silent), batch_id)
+                state = {"arrived_at": F.col("last_heard"), "reported": silent}
+                job.upsert(last_messages, spells.where(is_news & is_last).withColumns(state), batch_id)
+
+        job.for_each_batch(SILENCES.name, devices.select("device_id", "arrived_at"), "append", advance)
+    return silences.rows()
 
-def silence_events(devices: DataFrame, limit: timedelta) -> DataFrame:
-    """A stream of silences: with a null ``resumed_at`` when noticed, and complete when over."""
-    gap = limit // timedelta(microseconds=1)
 
-    def track(
-        key: tuple, spells: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        (heard,) = state.getOption or (None,)
-        silences = []
-        if state.hasTimedOut:
-            silences.append((*key, heard, None))
-        else:
-            times = np.concatenate([chunk[["first", "last"]].to_numpy() for chunk in spells])
-            for first, last in sorted(times.tolist()):
-                if heard is not None and first - heard > gap:
-                    silences.append((*key, heard, first))
-                heard = last if heard is None else max(heard, last)
-            state.update((heard,))
-            # The watermark trails the stream by the limit, so it passes the device's last message
-            # just when the device has been silent for too long.
-            state.setTimeoutTimestamp(max(heard // 1000, state.getCurrentWatermarkMs(), 1))
-        if silences:
-            yield pd.DataFrame(silences, columns=["device_id", "heard", "resumed"])
+def _spells(messages: DataFrame, gap: int) -> DataFrame:
+    """Shrink each device's messages to spells too short to hide a silence, each with the next's start.
 
+    The stored last message is the one whose ``reported`` is not null. Anything older is left out.
+    """
+    per_device = Window.partitionBy("device_id")
+    stored = F.when(F.col("reported").isNotNull(), F.col("arrived_at"))
     return (
-        _spells(devices, gap)
-        .withColumn("arrived_at", F.timestamp_micros("last"))
-        .withWatermark("arrived_at", f"{gap} microseconds")
-        .groupBy("device_id")
-        .applyInPandasWithState(
-            track,
-            outputStructType="device_id string, heard bigint, resumed bigint",
-            stateStructType="heard bigint",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        messages.groupBy("device_id", F.floor(F.unix_micros("arrived_at") / gap).alias("spell"))
+        .agg(
+            F.min("arrived_at").alias("first_heard"),
+            F.max("arrived_at").alias("last_heard"),
+            F.max(stored).alias("stored"),
+            F.when(F.max(stored) == F.max("arrived_at"), F.max("reported")).alias("reported"),
         )
-        .select(
-            "device_id",
-            F.timestamp_micros("heard").alias("last_heard"),
-            F.timestamp_micros("resumed").alias("resumed_at"),
+        .withColumns(
+            {
+                "resumed_at": F.lead("first_heard").over(per_device.orderBy("spell")),
+                "stored": F.max("stored").over(per_device),
+            }
         )
+        .where(~holds(F.col("last_heard") < F.col("stored")))
     )
-
-
-def _spells(devices: DataFrame, gap: int) -> DataFrame:
-    """Shrink each device's messages, before the shuffle, to spells too short to hide a silence."""
-
-    def shrink(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in chunks:
-            times = chunk.groupby(["device_id", chunk["time"] // gap], sort=False)["time"]
-            yield times.agg(first="min", last="max").reset_index("device_id")
-
-    heard = devices.select("device_id", F.unix_micros("arrived_at").alias("time"))
-    return heard.mapInPandas(shrink, "device_id string, first bigint, last bigint")
