@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskgauge.functions.days import month_earlier
-from deskgauge.functions.rules import is_overloaded
+from deskgauge.functions.days import month_earlier, utc_day
+from deskgauge.functions.rules import UPTIME_LIMIT_DAYS, is_overloaded
 from deskgauge.indicators.risk import risky_devices
 from deskgauge.operators.cleaning import dated
 from deskgauge.operators.joins import lookup
@@ -19,6 +19,8 @@ FENCE_FACTOR = 1.5
 _FENCE_TOLERANCE = 1e-9
 # A disk that gains less than this many points a day is not filling.
 MIN_DAILY_GROWTH = 1e-6
+# Days of uptime at which a band starts. The last one is what the risk rule flags.
+UPTIME_BANDS = (0, 1, 7, 30, UPTIME_LIMIT_DAYS + 1)
 
 
 def load_outliers(devices: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def disk_forecast(
 ) -> DataFrame:
     """Fit a line to each device's recent daily disk usage and see when it reaches 100 percent."""
     daily = (
-        devices.select("device_id", F.datediff("record_date", F.lit(as_of)).alias("day"), "disk_usage")
+        devices.withColumn("day", F.datediff("record_date", F.lit(as_of)))
         .where(F.col("day").between(-history_days, -1) & F.col("disk_usage").between(0, 100))
         .groupBy("device_id", "day")
         .agg(F.avg("disk_usage").alias("usage"))
@@ -91,6 +93,25 @@ def disk_forecast(
     )
 
 
+def load_by_uptime(devices: DataFrame) -> DataFrame:
+    """Whether load creeps up without a restart: readings per operating system and band of uptime.
+
+    A band is named by its least number of days between the last boot and the reading.
+    """
+    uptime = F.datediff("record_date", utc_day("last_boot"))
+    band = F.coalesce(*(F.when(uptime >= start, start) for start in reversed(UPTIME_BANDS)))
+    return (
+        devices.where(uptime >= 0)
+        .groupBy("os", band.alias("uptime_from_days"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.avg("cpu_usage").alias("avg_cpu_usage"),
+            F.avg("ram_usage").alias("avg_ram_usage"),
+            F.avg(is_overloaded().cast("int")).alias("overloaded_share"),
+        )
+    )
+
+
 def replacement_queue(devices: DataFrame, as_of: date) -> DataFrame:
     """Last month's risky devices in order of urgency, marking those listed a month earlier too."""
     listings = union_all(

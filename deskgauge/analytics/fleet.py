@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskgauge.analytics.workforce import daily_positions
@@ -49,9 +49,8 @@ def encryption_compliance(devices: DataFrame, users: DataFrame) -> DataFrame:
 
     A device counts once a week, by its last reading and the department of that reading's user.
     """
-    readings = dated(devices).select(
-        "device_id", week_start("record_date").alias("week"), *USER_DAY, "msg_offset", "is_encrypted"
-    )
+    week = week_start("record_date").alias("week")
+    readings = dated(devices).select("device_id", week, *USER_DAY, "msg_offset", "is_encrypted")
     counts = {
         "devices": F.count("*"),
         "encrypted": F.count_if("is_encrypted"),
@@ -71,6 +70,47 @@ def encryption_compliance(devices: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def replacement_effects(
+    devices: DataFrame, sentiments: DataFrame, min_days: int = 5
+) -> DataFrame:
+    """Whether a new device helped: load and satisfaction on a user's old and new main device.
+
+    The main device of a day is the one in the user's last reading. A replacement is a change to a
+    device that is first used after the last day of the one before. Devices that were the main one
+    on fewer than ``min_days`` days, such as loaners, are passed over.
+    """
+    readings = dated(devices).select(*USER_DAY, "msg_offset", "device_id", "cpu_usage")
+    scores = sentiments.groupBy(*USER_DAY).agg(F.avg("score_sentiment").alias("score"))
+    tenures = (
+        latest_per_key(readings, USER_DAY, ["msg_offset"])
+        .join(scores, USER_DAY, "left")
+        .groupBy("user_id", "device_id")
+        .agg(
+            F.count("*").alias("days"),
+            F.min("record_date").alias("first_day"),
+            F.max("record_date").alias("last_day"),
+            F.avg("cpu_usage").alias("cpu"),
+            F.avg("score").alias("score"),
+        )
+        .where(F.col("days") >= min_days)
+    )
+    previous = F.lag(F.struct("device_id", "last_day", "cpu", "score"))
+    return (
+        tenures.withColumn("old", previous.over(Window.partitionBy("user_id").orderBy("first_day")))
+        .where(F.col("old.last_day") < F.col("first_day"))
+        .select(
+            "user_id",
+            F.col("first_day").alias("replaced_on"),
+            F.col("old.device_id").alias("old_device"),
+            F.col("device_id").alias("new_device"),
+            F.col("old.cpu").alias("cpu_before"),
+            F.col("cpu").alias("cpu_after"),
+            F.col("old.score").alias("score_before"),
+            F.col("score").alias("score_after"),
+        )
+    )
+
+
 def sharing_groups(devices: DataFrame) -> DataFrame:
     """Group the users whom chains of shared devices connect, and size up each group's pool.
 

@@ -10,7 +10,7 @@ from deskgauge.indicators import risk
 from deskgauge.operators.cleaning import by_user, dated
 from deskgauge.operators.ranking import number_rows
 from deskgauge.operators.reshape import stack, union_all
-from deskgauge.scratch import materialize
+from deskgauge.scratch import stage
 
 # Means of equal values can differ in their last bits; a relative spread below this is none.
 _NO_SPREAD = 1e-12
@@ -23,7 +23,7 @@ def rank_irritants(sentiments: DataFrame, devices: DataFrame, applications: Data
     each ``kind``, ``place`` follows the number of negative days beyond what the overall rate would
     give, so that a widespread mild irritant can outrank a rare severe one.
     """
-    answered = materialize(answered_days(sentiments))
+    answered = stage(answered_days(sentiments), "answered-days")
     all_days, all_negative = answered.agg(F.count("*"), F.count_if("negative")).first()
     factors = {
         "model": devices.select(*USER_DAY, F.col("model").alias("factor")),
@@ -33,8 +33,8 @@ def rank_irritants(sentiments: DataFrame, devices: DataFrame, applications: Data
     counts = (
         stack("kind", factors)
         .where(F.col("factor").isNotNull())
-        .distinct()
         .join(answered, USER_DAY)
+        .distinct()
         .groupBy("kind", "factor")
         .agg(F.count("*").alias("exposed_days"), F.count_if("negative").alias("negative_days"))
         .withColumns(

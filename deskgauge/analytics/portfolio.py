@@ -1,4 +1,4 @@
-"""The application portfolio: what is no longer used, and what is used together."""
+"""The application portfolio: what is no longer used, what it stores, and what goes together."""
 
 import math
 from datetime import date, timedelta
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from deskgauge.functions.days import utc_midnight
 from deskgauge.operators.joins import lookup
+from deskgauge.operators.selection import latest_per_key
 from deskgauge.scratch import materialize
 from deskgauge.session import shuffle_width
 
@@ -30,6 +31,26 @@ def dormant_applications(applications: DataFrame, as_of: date, idle_days: int =
     )
 
 
+def storage_footprint(applications: DataFrame, as_of: date) -> DataFrame:
+    """How much data each maker's applications keep under each storage policy, before ``as_of``.
+
+    An installation, that is an application and a user, counts once with its latest usable size.
+    """
+    order, owner = ["record_date", "msg_offset"], ["compagny", "storage_policy"]
+    sized = applications.where((F.col("record_date") < as_of) & (F.col("database_usage") >= 0))
+    sizes = sized.select("id", "user_id", *order, *owner, "database_usage")
+    return (
+        latest_per_key(sizes, ["id", "user_id"], order)
+        .groupBy(*owner)
+        .agg(
+            F.count_distinct("id").alias("applications"),
+            F.count("*").alias("installations"),
+            F.sum("database_usage").alias("total_mb"),
+            F.max("database_usage").alias("largest_mb"),
+        )
+    )
+
+
 def common_bundles(
     applications: DataFrame, min_share: Fraction = Fraction(2, 100), min_users: int = 3
 ) -> DataFrame:

@@ -1,13 +1,14 @@
-"""How much the cleaning and the same-day joins lose without saying so."""
+"""How much the cleaning, the same-day joins and the closing of days lose without saying so."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskgauge.feeds import USER_DAY, Feed
+from deskgauge.functions.days import utc_day
 from deskgauge.functions.parsing import is_filled, parse
-from deskgauge.operators.cleaning import by_user
+from deskgauge.operators.cleaning import by_user, dated
 from deskgauge.operators.reshape import stack
 
 _NUMERIC_TYPES = ("int", "double")
@@ -73,6 +74,23 @@ def join_coverage(
     )
 
 
+def arrival_delays(records: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Per feed, how many clean records arrive how many days after the day that they describe.
+
+    ``share_arrived`` accumulates over the delays, which shows what a longer wait before closing
+    days would gain. Records from clocks that run ahead have a negative delay.
+    """
+    delay = F.datediff(utc_day("arrived_at"), "record_date").alias("delay_days")
+    per_feed = Window.partitionBy("feed")
+    arrived = F.sum("row_count").over(per_feed.orderBy("delay_days"))
+    return (
+        stack("feed", {feed.name: dated(clean).select(delay) for feed, clean in records.items()})
+        .groupBy("feed", "delay_days")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("share_arrived", arrived / F.sum("row_count").over(per_feed))
+    )
+
+
 def _cells(records: DataFrame, feed: Feed) -> DataFrame:
     """One row per record and field, plus a weightless one so that an empty feed is listed too."""
     counted = records.select(*feed.fields, F.lit(1).alias("rows"))

@@ -41,6 +41,17 @@ def weekly_user_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.weekly_turnover(*read_clean(spark, data_dir, USERS))
 
 
+def absent_user_assets(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Users who have been away for three weeks, with the devices and applications they hold."""
+    feeds = read_clean(spark, data_dir, USERS, DEVICES, APPLICATIONS)
+    return workforce.assets_of_absent_users(*feeds, as_of)
+
+
+def feed_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each feed's records arrive, as a guide to how long days should stay open."""
+    return quality.arrival_delays(dict(zip(FEEDS, read_clean(spark, data_dir, *FEEDS))))
+
+
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much feedback the same-day joins lose or count more than once."""
     return quality.join_coverage(*read_clean(spark, data_dir, *FEEDS))
@@ -119,6 +130,16 @@ def device_replacement_priority(
     return device_health.replacement_queue(*read_clean(spark, data_dir, DEVICES), as_of)
 
 
+def device_replacement_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and satisfaction before and after each replacement of a user's main device."""
+    return fleet.replacement_effects(*read_clean(spark, data_dir, DEVICES, SENTIMENTS))
+
+
+def device_uptime_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device load by operating system and time since the last restart."""
+    return device_health.load_by_uptime(*read_clean(spark, data_dir, DEVICES))
+
+
 def disk_full_forecast(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """When each device's disk will be full if its trend goes on."""
     return device_health.disk_forecast(*read_clean(spark, data_dir, DEVICES), as_of)
@@ -146,6 +167,13 @@ def dormant_applications(
     return portfolio.dormant_applications(*read_clean(spark, data_dir, APPLICATIONS), as_of)
 
 
+def app_storage_footprint(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """The data that applications currently keep, per maker and storage policy."""
+    return portfolio.storage_footprint(*read_clean(spark, data_dir, APPLICATIONS), as_of)
+
+
 def app_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of applications that many users have in common: candidates for standard images."""
     return portfolio.common_bundles(*read_clean(spark, data_dir, APPLICATIONS))

@@ -44,7 +44,8 @@ def crashes_in_company(applications: DataFrame, min_shared_days: int = 5) -> Dat
 
     ``lift`` is above 1 if both are unstable more often than chance would have it. Days are never
     paired: a user's days with an application are packed into 64-day bit masks, and one bitwise
-    AND counts all that two applications share. Applications too rare to qualify go first.
+    AND counts all that two applications share. An application or a pair that cannot reach enough
+    days, even with all its days elsewhere, is dropped before the shuffle.
     """
     day = F.unix_date("record_date")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, _DAYS_PER_MASK))
@@ -61,22 +62,28 @@ def crashes_in_company(applications: DataFrame, min_shared_days: int = 5) -> Dat
         .agg(F.sum(F.bit_count("present")).alias("days"))
         .where(F.col("days") >= min_shared_days)
     )
-    calendars = materialize(lookup(calendars, common, ["id"], "left_semi"))
+    calendars = materialize(
+        lookup(calendars, common, ["id"])
+        .withColumn("elsewhere", F.col("days") - F.bit_count("present"))
+        .withColumnRenamed("id", "app")
+        .drop("days")
+    )
+    key = ["user_id", "span"]
 
     def side(suffix: str) -> DataFrame:
-        return calendars.toDF(
-            "user_id", "span", f"app_{suffix}", f"present_{suffix}", f"unstable_{suffix}"
-        )
+        own = {name: f"{name}_{suffix}" for name in calendars.columns if name not in key}
+        return calendars.withColumnsRenamed(own)
 
     def days(first: str, second: str) -> Column:
         return F.bit_count(F.col(first).bitwiseAND(F.col(second)))
 
     shared = days("present_a", "present_b")
+    at_best = shared + F.least("elsewhere_a", "elsewhere_b")
     observed = F.col("both_unstable").cast("double") * F.col("shared_days")
     expected = F.col("a_unstable").cast("double") * F.col("b_unstable")
     return (
-        spread_join(side("a"), side("b"), ["user_id", "span"])
-        .where((F.col("app_a") < F.col("app_b")) & (shared > 0))
+        spread_join(side("a"), side("b"), key)
+        .where((F.col("app_a") < F.col("app_b")) & (shared > 0) & (at_best >= min_shared_days))
         .groupBy("app_a", "app_b")
         .agg(
             F.sum(shared).alias("shared_days"),
@@ -114,14 +121,14 @@ def attribute_crashes(applications: DataFrame, devices: DataFrame, sweeps: int =
     def unexplained(by: str) -> Column:
         return F.sum(F.col("crash_sum") - F.col("rows") * F.col(f"{by}_effect"))
 
+    application_effect = unexplained("model").over(per_application) / rows.over(per_application)
+    model_effect = (unexplained("application") / rows).alias("model_effect")
     fitted = cells.withColumn("model_effect", F.lit(0.0))
     for sweep in range(1, sweeps + 1):
-        effect = unexplained("model").over(per_application) / rows.over(per_application)
-        swept = fitted.withColumn("application_effect", effect)
+        swept = fitted.withColumn("application_effect", application_effect)
         if sweep % _SWEEPS_PER_CHECKPOINT == 0:
             swept = materialize(swept)
-        models = swept.groupBy("model").agg((unexplained("application") / rows).alias("model_effect"))
-        fitted = lookup(cells, models, ["model"])
+        fitted = lookup(cells, swept.groupBy("model").agg(model_effect), ["model"])
 
     def report(kind: str, other: str) -> DataFrame:
         return swept.groupBy(F.col(kind).alias("factor")).agg(
@@ -130,5 +137,8 @@ def attribute_crashes(applications: DataFrame, devices: DataFrame, sweeps: int =
             (unexplained(other) / rows).alias("effect"),
         )
 
-    reports = {"application": report("application", "model"), "model": report("model", "application")}
+    reports = {
+        "application": report("application", "model"),
+        "model": report("model", "application"),
+    }
     return stack("kind", reports)

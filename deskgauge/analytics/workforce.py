@@ -1,13 +1,15 @@
 """Who works where, how that changes, and what each user's day looked like."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskgauge.feeds import USER_DAY
-from deskgauge.functions.days import week_start
-from deskgauge.functions.rules import holds, is_active, is_unencrypted
+from deskgauge.functions.days import utc_day, week_start
+from deskgauge.functions.rules import is_active, is_unencrypted
 from deskgauge.operators.cleaning import by_user, dated
-from deskgauge.operators.reshape import stack
+from deskgauge.operators.reshape import union_all
 from deskgauge.operators.selection import latest_per_key
 
 
@@ -87,33 +89,68 @@ def user_day_facts(
 ) -> DataFrame:
     """One wide row for each user and day found in any feed. Repeated rows change nothing.
 
-    The feeds are stacked and aggregated rather than joined, so nothing fans out.
+    Every feed is reduced to one row per user and day before they meet, so nothing fans out.
     """
 
-    def part(rows: DataFrame, item: str, *columns: Column | str) -> DataFrame:
-        return dated(rows).select(*USER_DAY, F.col(item).alias("item"), *columns)
-
-    position = F.struct("msg_offset", "department").alias("position")
-    unencrypted = is_unencrypted().alias("unencrypted")
-    parts = {
-        "users": part(by_user(users), "user_id", position),
-        "devices": part(devices, "device_id", "cpu_usage", "ram_usage", unencrypted),
-        "applications": part(applications, "id", "crash_rate"),
-        "responses": part(sentiments, "sentiment_id", "score_sentiment"),
-    }
-    maxima = ("position", "cpu_usage", "ram_usage", "crash_rate", "unencrypted")
-    items = (
-        stack("kind", parts)
-        .groupBy(*USER_DAY, "kind", "item")
-        .agg(*(F.max(name).alias(name) for name in maxima), F.min("score_sentiment").alias("score"))
+    def items(rows: DataFrame, item: str, counter: str, *extremes: Column) -> DataFrame:
+        reduced = dated(rows).groupBy(*USER_DAY, item).agg(*extremes)
+        return reduced.drop(item).withColumn(counter, F.lit(True))
+
+    def greatest(name: str) -> Column:
+        return F.max(name).alias(name)
+
+    unencrypted = F.bool_or(is_unencrypted()).alias("unencrypted")
+    load = [greatest("cpu_usage"), greatest("ram_usage"), unencrypted]
+    distinct_items = union_all(
+        [
+            items(devices, "device_id", "devices", *load),
+            items(applications, "id", "applications", greatest("crash_rate")),
+            items(sentiments, "sentiment_id", "responses", F.min("score_sentiment").alias("score")),
+        ]
     )
-    return items.groupBy("user_id", F.col("record_date").alias("date")).agg(
-        F.max("position")["department"].alias("department"),
-        *(
-            F.count_if(F.col("kind") == kind).alias(kind)
-            for kind in ("devices", "applications", "responses")
-        ),
+    counters = ("devices", "applications", "responses")
+    activity = distinct_items.groupBy(*USER_DAY).agg(
+        *(F.count(counter).alias(counter) for counter in counters),
         *(F.max(name).alias(f"max_{name}") for name in ("cpu_usage", "ram_usage", "crash_rate")),
         F.min("score").alias("min_score"),
-        holds(F.max("unencrypted")).alias("any_unencrypted"),
+        F.bool_or("unencrypted").alias("any_unencrypted"),
+    )
+    return (
+        daily_positions(users, "department")
+        .join(activity, USER_DAY, "full")
+        .fillna({**dict.fromkeys(counters, 0), "any_unencrypted": False})
+        .withColumnRenamed("record_date", "date")
+    )
+
+
+def assets_of_absent_users(
+    users: DataFrame, devices: DataFrame, applications: DataFrame, as_of: date, idle_days: int = 21
+) -> DataFrame:
+    """Users not seen for a long time before ``as_of``, and what could be taken back from them.
+
+    That is the devices whose latest reading is theirs, and the applications reported for them.
+    """
+
+    def before(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("record_date") < as_of)
+
+    order = ["record_date", "msg_offset"]
+    absent = (
+        before(by_user(users))
+        .groupBy("user_id")
+        .agg(
+            F.max(F.struct(*order, "department"))["department"].alias("department"),
+            F.datediff(F.lit(as_of), utc_day(F.max("last_seen"))).alias("days_absent"),
+        )
+        .where(F.col("days_absent") >= idle_days)
+    )
+    readings = before(devices).select("device_id", *order, "user_id", "is_encrypted")
+    held = (
+        latest_per_key(readings, ["device_id"], order)
+        .groupBy("user_id")
+        .agg(F.count("*").alias("devices"), F.count_if(is_unencrypted()).alias("unencrypted"))
+    )
+    installed = (
+        before(applications).groupBy("user_id").agg(F.count_distinct("id").alias("applications"))
     )
+    return absent.join(held, "user_id", "left").join(installed, "user_id", "left").fillna(0)

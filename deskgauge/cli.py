@@ -170,7 +170,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--since", type=_instant, help="only rows written after this instant")
 
     options = add("query", query, _data_option, _as_of_option)
-    options.add_argument("name", choices=_all_queries(), metavar="name", help="see the list command")
+    options.add_argument(
+        "name", choices=_all_queries(), metavar="name", help="see the list command"
+    )
     options.add_argument("--output", help="folder for the query's tables and its result")
     return parser
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from deskgauge.feeds import USER_DAY
 from deskgauge.functions.rules import is_negative
-from deskgauge.operators.cleaning import by_user
+from deskgauge.operators.cleaning import by_user, dated
 from deskgauge.operators.joins import spread_join
 from deskgauge.operators.reshape import repeat_rows
-from deskgauge.scratch import materialize
+from deskgauge.scratch import materialize, stage
 from deskgauge.session import concurrently
 
 CONTEXT_COLUMNS = ("model", "os", "total_active_days", "cpu_usage", "ram_usage")
@@ -75,21 +75,23 @@ def negative_feedback_context(
     The user must have a record on some day. Both feeds are cut down to the days with complaints,
     and their repeats are counted, before they meet.
     """
-    complaints = (
-        sentiments.where(is_negative())
+    complaints = stage(
+        dated(sentiments)
+        .where(is_negative())
         .groupBy(*USER_DAY)
         .agg(F.count("*").alias("responses"))
+        .join(by_user(users).select("user_id").distinct(), "user_id", "left_semi"),
+        "complaints",
     )
     readings = (
-        devices.groupBy(*USER_DAY, "model", "os", "cpu_usage", "ram_usage")
+        devices.join(complaints, USER_DAY)
+        .groupBy(*USER_DAY, "responses", "model", "os", "cpu_usage", "ram_usage")
         .agg(F.count("*").alias("device_rows"))
-        .join(complaints, USER_DAY)
-        .join(by_user(users).select("user_id").distinct(), "user_id", "left_semi")
     )
     uses = (
-        applications.groupBy(*USER_DAY, "total_active_days")
+        applications.join(complaints, USER_DAY, "left_semi")
+        .groupBy(*USER_DAY, "total_active_days")
         .agg(F.count("*").alias("application_rows"))
-        .join(complaints, USER_DAY, "left_semi")
     )
     readings, uses = concurrently(users.sparkSession, materialize, [readings, uses])
     copies = F.col("responses") * F.col("device_rows") * F.col("application_rows")

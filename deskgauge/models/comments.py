@@ -30,7 +30,7 @@ NO_TOPIC = -1
 
 
 def score_comments(sentiments: DataFrame, store: training.ModelStore, split: date) -> DataFrame:
-    """Learn from scored comments before ``split``; give all others their chance of being negative."""
+    """Learn from the scored comments before ``split``, and rate all the others."""
     comments = materialize(
         dated(final_responses(sentiments, "record_date", "score_sentiment", "comment"))
         .where(is_filled(F.col("comment")))
@@ -84,7 +84,7 @@ def weekly_topics(sentiments: DataFrame, store: training.ModelStore, topics: int
         kmeans = KMeans(k=topics, distanceMeasure="cosine", predictionCol="topic")
         model = training.fit_clusters(described, "sentiment_id", encoders, kmeans)
         store.save(model)
-        assigned = assigned.union(model.transform(layout).select("week_start", "topic"))
+        assigned = assigned.union(model.transform(described).select("week_start", "topic"))
         labels = [_label(centre, list(weights)) for centre in model.stages[-1].clusterCenters()]
 
     count = F.col("count")

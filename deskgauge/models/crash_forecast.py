@@ -52,7 +52,8 @@ def forecast_crash_rates(
         .groupBy("id", "record_date")
         .agg(F.count("*").alias("rows"), F.avg(clipped("crash_rate", 1)).alias("rate"))
     )
-    rehearsal, earlier_overall = _histories(days, split - timedelta(days=horizon_days), horizon_days)
+    earlier_split = split - timedelta(days=horizon_days)
+    rehearsal, earlier_overall = _histories(days, earlier_split, horizon_days)
     errors = rehearsal.agg(*(_error(blend.forecast(earlier_overall)) for blend in BLENDS)).first()
     best = min(BLENDS, key=lambda blend: round(errors[BLENDS.index(blend)] or 0, 9))
 

@@ -39,7 +39,9 @@ def user_day_features(
                 *map(training.unit_scaled, APPLICATION_METRICS),
                 rules.is_crashing().cast("int").alias("crashing"),
             ),
-            by_user(users).select(*USER_DAY, F.struct("msg_offset", "department").alias("position")),
+            by_user(users).select(
+                *USER_DAY, F.struct("msg_offset", "department").alias("position")
+            ),
             sentiments.select(*USER_DAY, rules.is_negative().alias("outcome")),
         ]
     )

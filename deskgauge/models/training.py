@@ -83,16 +83,19 @@ def classifier_quality(scored: DataFrame) -> dict[str, float | None]:
     The curve comes from a histogram of a fixed number of bins, so nothing is sorted.
     """
     outcome, probability = F.col("outcome"), F.col("probability")
+    error = (probability - outcome.cast("int")) ** 2
     bins = (
         scored.where(outcome.isNotNull())
         .groupBy(F.floor(probability * _ROC_BINS))
-        .agg(F.count_if(outcome), F.count_if(~outcome), F.sum((probability - outcome.cast("int")) ** 2))
+        .agg(F.count_if(outcome), F.count_if(~outcome), F.sum(error))
         .collect()
     )
     positives = negatives = ordered_pairs = squared_error = 0
-    for _, hits, misses, error in sorted(bins):
+    for _, hits, misses, bin_error in sorted(bins):
         ordered_pairs += hits * (negatives + misses / 2)
-        positives, negatives, squared_error = positives + hits, negatives + misses, squared_error + error
+        positives += hits
+        negatives += misses
+        squared_error += bin_error
     rows = positives + negatives
     return {
         "held_out_rows": rows,

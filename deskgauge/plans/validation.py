@@ -22,7 +22,8 @@ def validate_feeds(records: Mapping[Feed, DataFrame], output: str) -> DataFrame:
 
     def split(feed: Feed) -> DataFrame:
         raw = records[feed]
-        kept = Table(spark, output, f"clean_{feed.name}", ("record_date",)).replace(clean(raw, feed))
+        by_day = Table(spark, output, f"clean_{feed.name}", partition_by=("record_date",))
+        kept = by_day.replace(clean(raw, feed))
         dropped = Table(spark, output, f"quarantine_{feed.name}").replace(
             raw.withColumn("reason", rejection_reason(feed)).dropna(subset=["reason"])
         )

@@ -1,5 +1,6 @@
 """Spark session set-up, and helpers for sharing one session between concurrent jobs."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ SESSION_DEFAULTS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(
     name: str = "deskgauge", settings: Mapping[str, str] | None = None
@@ -54,14 +57,15 @@ def shuffle_width(spark: SparkSession) -> int:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, inside the block only, those of ``settings`` that the session has not set itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def concurrently(

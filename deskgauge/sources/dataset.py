@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskgauge.feeds import Feed
 from deskgauge.operators.cleaning import clean
-from deskgauge.sources import filesystem
+from deskgauge.sources.tables import stream_parquet
 
 # The day that the ready-made queries take as today unless they are given another.
 REPORT_DATE = date(2024, 2, 15)
@@ -31,19 +31,19 @@ def record_schema(feed: Feed) -> str:
     return f"{_ENVELOPE}, {text}"
 
 
-def records_path(data_dir: str, feed: Feed) -> str:
-    """Where a feed's records lie."""
-    return f"{data_dir}/{feed.entity}_feed.parquet"
+def records_table(feed: Feed) -> str:
+    """The name of the table of a feed's records."""
+    return f"{feed.entity}_feed.parquet"
 
 
-def messages_path(data_dir: str, feed: Feed) -> str:
-    """Where a feed's messages lie."""
-    return f"{data_dir}/{feed.entity}_topic.parquet"
+def messages_table(feed: Feed) -> str:
+    """The name of the table of a feed's messages."""
+    return f"{feed.entity}_topic.parquet"
 
 
 def read_records(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's raw records."""
-    return spark.read.schema(record_schema(feed)).parquet(records_path(data_dir, feed))
+    return spark.read.schema(record_schema(feed)).parquet(f"{data_dir}/{records_table(feed)}")
 
 
 def read_clean(spark: SparkSession, data_dir: str, *feeds: Feed) -> list[DataFrame]:
@@ -53,7 +53,7 @@ def read_clean(spark: SparkSession, data_dir: str, *feeds: Feed) -> list[DataFra
 
 def read_messages(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's JSON messages."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(messages_path(data_dir, feed))
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{data_dir}/{messages_table(feed)}")
 
 
 def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,28 +61,14 @@ def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(EXPORT_SCHEMA).parquet(f"{data_dir}/export_files.parquet")
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: str, max_bytes_per_trigger: int | None = None
-) -> DataFrame:
-    """Follow a Parquet table from its first file, optionally in micro-batches of bounded size."""
-    if filesystem.is_file(spark, path):
-        # The file source takes folders and patterns, so a lone file is named by a pattern.
-        parent, name = path.rsplit("/", 1)
-        path = f"{parent}/{{{name}}}"
-    reader = spark.readStream.schema(schema)
-    if max_bytes_per_trigger:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
-    return reader.parquet(path)
-
-
 def stream_clean(spark: SparkSession, data_dir: str, *feeds: Feed) -> list[DataFrame]:
     """The valid, typed records of each feed asked for, as streams."""
     return [
-        clean(stream_parquet(spark, records_path(data_dir, feed), record_schema(feed)), feed)
+        clean(stream_parquet(spark, f"{data_dir}/{records_table(feed)}", record_schema(feed)), feed)
         for feed in feeds
     ]
 
 
 def stream_messages(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's JSON messages, as a stream."""
-    return stream_parquet(spark, messages_path(data_dir, feed), MESSAGE_SCHEMA)
+    return stream_parquet(spark, f"{data_dir}/{messages_table(feed)}", MESSAGE_SCHEMA)

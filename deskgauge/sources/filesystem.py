@@ -30,6 +30,12 @@ def is_on_local_disk(spark: SparkSession, path: str) -> bool:
     return _locate(spark, path)[0].getUri().getScheme() == "file"
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     system, location = _locate(spark, path)

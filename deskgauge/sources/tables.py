@@ -21,6 +21,15 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
+def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Follow a Parquet file, or all files below a folder from the first on."""
+    if filesystem.is_file(spark, path):
+        # The file source takes folders and patterns, so a lone file is named by a pattern.
+        parent, name = path.rsplit("/", 1)
+        path = f"{parent}/{{{name}}}"
+    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
+
+
 @dataclass(frozen=True)
 class Table:
     """The Parquet table ``name`` under ``root``, optionally in folders by some columns.
@@ -44,14 +53,23 @@ class Table:
         """Read the given columns. A table that nothing was written to yet is empty."""
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
-        if not filesystem.exists(self.spark, self.path):
+        if not self.exists():
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
-    def follow(self, schema: StructType) -> DataFrame:
-        """Stream an unpartitioned table's rows, from the first on, as they are appended."""
+    def follow(self, schema: StructType | str) -> DataFrame:
+        """Stream an unpartitioned table's rows as they are appended. It need not exist yet."""
         filesystem.make_folder(self.spark, self.path)
-        return self.spark.readStream.schema(schema).parquet(self.path, recursiveFileLookup=True)
+        return stream_parquet(self.spark, self.path, schema)
+
+    def exists(self) -> bool:
+        """Whether anything was ever written."""
+        return filesystem.exists(self.spark, self.path)
+
+    def batch_ids(self) -> list[str]:
+        """The batches that ``append_batch`` has added."""
+        names = filesystem.list_names(self.spark, self.path)
+        return [name.removeprefix("batch=") for name in names if name.startswith("batch=")]
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are partitioned, without a shuffle."""
@@ -93,7 +111,7 @@ class Table:
         filled = rows.agg(F.collect_set(column)).first()[0]
         for day in days.difference(filled):
             partition = Table(self.spark, self.path, f"{column}={day}")
-            if filesystem.exists(self.spark, partition.path):
+            if partition.exists():
                 partition.replace(rows.drop(column).limit(0))
 
     def _overwriter(self, rows: DataFrame, scope: str) -> DataFrameWriter:

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskgauge.feeds import Feed
-from deskgauge.sources import filesystem
-from deskgauge.sources.dataset import MESSAGE_SCHEMA, stream_parquet
+from deskgauge.sources.dataset import MESSAGE_SCHEMA
 from deskgauge.sources.tables import Table
 
 
@@ -28,7 +27,6 @@ class FolderTopics:
 
     spark: SparkSession
     root: str
-    max_bytes_per_trigger: int | None = None
 
     def publish(self, feed: Feed, payloads: DataFrame) -> None:
         """Add the payloads under offsets that follow, with gaps, all earlier ones."""
@@ -41,9 +39,7 @@ class FolderTopics:
 
     def stream(self, feed: Feed) -> DataFrame:
         """Follow a topic, which need not have a message yet."""
-        path = self._table(feed).path
-        filesystem.make_folder(self.spark, path)
-        return stream_parquet(self.spark, path, MESSAGE_SCHEMA, self.max_bytes_per_trigger)
+        return self._table(feed).follow(MESSAGE_SCHEMA)
 
     def read(self, feed: Feed) -> DataFrame:
         """All messages published on a topic so far."""
@@ -53,7 +49,7 @@ class FolderTopics:
         return Table(self.spark, self.root, feed.topic)
 
     def _next_offset(self, feed: Feed) -> int:
-        if not filesystem.exists(self.spark, self._table(feed).path):
+        if not self._table(feed).exists():
             return 0
         return self.read(feed).agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
 

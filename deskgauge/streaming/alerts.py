@@ -84,7 +84,9 @@ def run_complaint_crashes(
 
 
 def _each_message_once(records: DataFrame, disorder: str) -> DataFrame:
-    return records.withWatermark("arrived_at", disorder).dropDuplicates(["msg_offset", "arrived_at"])
+    # Copies share their arrival time, and having it in the key lets the watermark clear them.
+    message = ["msg_offset", "arrived_at"]
+    return records.withWatermark("arrived_at", disorder).dropDuplicates(message)
 
 
 def _without_superseded(entries: DataFrame) -> DataFrame:

@@ -96,8 +96,8 @@ def run_cross_feed_job(
     run: StreamRun,
     as_of: date | None = None,
     delay: timedelta = DEFAULT_DELAY,
-) -> list[TableSpec]:
-    """Keep the six indicator tables that need several feeds up to date, and return which they are.
+) -> None:
+    """Keep the six indicator tables that need several feeds up to date.
 
     Users at risk and the context of complaints are written as soon as their rows have met. The
     four satisfaction tables get each day once, when it closes.
@@ -121,7 +121,6 @@ def run_cross_feed_job(
         job.for_each_batch("cross_feed_user_days", user_days, "update", store_user_days)
         tallies = _tallies(accepted, catalog.SATISFACTION_DIMENSIONS)
         job.for_each_batch("cross_feed_closed_days", tallies, "append", store_closed_days)
-    return list(catalog.CROSS_FEED_TABLES)
 
 
 def _open_gate(
@@ -195,4 +194,5 @@ def _store_complaint_context(job: StreamJob, changed: DataFrame, batch_id: int)
     with cached(checked):
         job.upsert(job.table(catalog.COMPLAINT_CONTEXT), checked.where(is_known), batch_id)
         # Held rows that are now released, and new rows that must be held.
-        job.upsert(held, checked.where(was_held == is_known).withColumn("held", ~is_known), batch_id)
+        moved = checked.where(was_held == is_known)
+        job.upsert(held, moved.withColumn("held", ~is_known), batch_id)

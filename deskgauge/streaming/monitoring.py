@@ -52,7 +52,7 @@ def run_feed_health(
 ) -> KeyedTable:
     """Count all, malformed, invalid and delayed messages in sliding windows of arrival time.
 
-    There is no watermark, so that no message goes uncounted; the state is a row per feed and window.
+    With no watermark, no message goes uncounted; the state is only a row per feed and window.
     """
     checked = stack("feed", {feed.name: _faults(rows, feed) for feed, rows in topics.items()})
     faults = ("malformed", "invalid", "delayed")

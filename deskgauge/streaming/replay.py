@@ -1,0 +1,74 @@
+"""Feeding a stored backlog to a stream job in arrival order, a bounded amount at a time.
+
+A job that joins feeds holds all rows of a micro-batch in its state. Limiting the file source's rate
+would bound that, but lets each feed run ahead at its own pace and so makes rows late. Instead all
+feeds are delivered together, in steps of whole arrival days, and the job resumes after each.
+"""
+
+import math
+from collections.abc import Iterator, Mapping
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from deskgauge.functions.days import utc_day, utc_midnight
+from deskgauge.operators.reshape import union_all
+from deskgauge.session import concurrently, shuffle_width
+from deskgauge.sources import filesystem
+from deskgauge.sources.tables import Table
+
+# Stored input per step and state partition.
+STEP_BYTES_PER_PARTITION = 64 * 2**20
+
+
+def replay_steps(
+    spark: SparkSession,
+    data_dir: str,
+    schemas: Mapping[str, str],
+    inbox: str,
+    step_bytes: int | None = None,
+) -> Iterator[str]:
+    """Yield, once per step, the data folder that the job should now read to its end.
+
+    ``schemas`` maps the names of the tables under ``data_dir`` to their columns. Tables that fit
+    into one step are read where they are; others are copied to ``inbox`` step by step. The choice
+    is recorded there, so an interrupted replay can simply be started again.
+    """
+    step_bytes = step_bytes or STEP_BYTES_PER_PARTITION * shuffle_width(spark)
+    size = sum(filesystem.size(spark, f"{data_dir}/{name}") for name in schemas)
+    choice = f"{inbox}/source"
+    if not filesystem.exists(spark, choice):
+        filesystem.write_text(spark, choice, "inbox" if size > step_bytes else "tables")
+    if filesystem.read_text(spark, choice) == "tables":
+        yield data_dir
+        return
+
+    backlog = {name: Table(spark, data_dir, name).read(schema) for name, schema in schemas.items()}
+    for end in _step_ends(backlog, math.ceil(size / step_bytes)):
+        _deliver_before(end, {Table(spark, inbox, name): rows for name, rows in backlog.items()})
+        yield inbox
+
+
+def _step_ends(backlog: Mapping[str, DataFrame], steps: int) -> list[date]:
+    """Cut the arrival days into at most ``steps`` runs of similar size; give the day after each."""
+    arrivals = union_all(rows.select("arrived_at") for rows in backlog.values())
+    per_day = sorted(arrivals.groupBy(utc_day("arrived_at")).count().collect())
+    total, delivered, ends = sum(count for _, count in per_day), 0, {}
+    for day, count in per_day:
+        ends[delivered * steps // total] = day + timedelta(days=1)
+        delivered += count
+    return list(ends.values())
+
+
+def _deliver_before(end: date, backlog: Mapping[Table, DataFrame]) -> None:
+    """Give each inbox table the rows it still lacks of those that arrived before ``end``."""
+
+    def deliver(table: Table) -> None:
+        start = max(map(date.fromisoformat, table.batch_ids()), default=date.min)
+        if start < end:
+            arrival = F.col("arrived_at")
+            due = (arrival >= utc_midnight(F.lit(start))) & (arrival < utc_midnight(F.lit(end)))
+            table.append_batch(backlog[table].where(due), end.isoformat())
+
+    concurrently(next(iter(backlog)).spark, deliver, backlog)

@@ -16,10 +16,9 @@ LIVE_INTERVAL = "30 seconds"
 
 # State lives off the heap, and only its changes are uploaded with each batch. Not counting its
 # rows saves a read per write, and a join keeps one store per partition instead of four.
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
@@ -104,10 +103,7 @@ class StreamJob:
             writer = writer.trigger(processingTime=self.run.interval)
         else:
             writer = writer.trigger(availableNow=True)
-        settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(shuffle_width(self.spark))}
-        if filesystem.is_on_local_disk(self.spark, checkpoint):
-            settings |= LOCAL_DISK_SETTINGS
-        with default_settings(self.spark, settings):
+        with default_settings(self.spark, self._settings(checkpoint)):
             self._queries.append(writer.start())
 
     def for_each_batch(
@@ -140,6 +136,14 @@ class StreamJob:
             expires = self.run.expire_rows and table.spec.expires
             table.compact(datetime.now(timezone.utc) if expires else None)
 
+    def _settings(self, checkpoint: str) -> dict[str, str]:
+        settings = {"spark.sql.shuffle.partitions": str(shuffle_width(self.spark))}
+        if self.spark.conf.get(_PROVIDER, None) in (None, STATE_SETTINGS[_PROVIDER]):
+            settings |= STATE_SETTINGS
+        if filesystem.is_on_local_disk(self.spark, checkpoint):
+            settings |= LOCAL_DISK_SETTINGS
+        return settings
+
     def _wait(self) -> None:
         running = list(self._queries)
         while running:

@@ -50,16 +50,19 @@ def run_silence_watch(
                 # Silences go first, so that a failure between the two writes cannot lose one.
                 job.upsert(silences, spells.where(is_news & silent), batch_id)
                 state = {"arrived_at": F.col("last_heard"), "reported": silent}
-                job.upsert(last_messages, spells.where(is_news & is_last).withColumns(state), batch_id)
+                changed = spells.where(is_news & is_last).withColumns(state)
+                job.upsert(last_messages, changed, batch_id)
 
-        job.for_each_batch(SILENCES.name, devices.select("device_id", "arrived_at"), "append", advance)
+        arrivals = devices.select("device_id", "arrived_at")
+        job.for_each_batch(SILENCES.name, arrivals, "append", advance)
     return silences.rows()
 
 
 def _spells(messages: DataFrame, gap: int) -> DataFrame:
-    """Shrink each device's messages to spells too short to hide a silence, each with the next's start.
+    """Shrink each device's messages to spells too short to hide a silence.
 
-    The stored last message is the one whose ``reported`` is not null. Anything older is left out.
+    A spell's ``resumed_at`` is the start of the next. The stored last message is the one whose
+    ``reported`` is not null, and spells older than that are left out.
     """
     per_device = Window.partitionBy("device_id")
     stored = F.when(F.col("reported").isNotNull(), F.col("arrived_at"))

@@ -1,4 +1,4 @@
-"""Building input tables. All people, devices, comments and damage here are made up for the tests."""
+"""Building input tables. All people, devices, comments and damage are made up for the tests."""
 
 import csv
 import io
@@ -41,7 +41,9 @@ def at(day: int, hour: float = 12) -> datetime:
 
 
 def user(**fields) -> Record:
-    return _record(USERS, {"id": "u1", "user_uid": "uid", "department": "Sales", **_LIFESPAN} | fields)
+    return _record(
+        USERS, {"id": "u1", "user_uid": "uid", "department": "Sales", **_LIFESPAN} | fields
+    )
 
 
 def device(**fields) -> Record:
@@ -49,7 +51,9 @@ def device(**fields) -> Record:
 
 
 def application(**fields) -> Record:
-    return _record(APPLICATIONS, {"id": "a1", "user_id": "u1", "name": "Mail", **_LIFESPAN} | fields)
+    return _record(
+        APPLICATIONS, {"id": "a1", "user_id": "u1", "name": "Mail", **_LIFESPAN} | fields
+    )
 
 
 def response(**fields) -> Record:
@@ -116,7 +120,8 @@ class DataFolder:
         folder = Path(self.path, f"{table}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
         draft = folder / ".draft"
-        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), draft)
+        named = [dict(zip(schema.names, row)) for row in rows]
+        pq.write_table(pa.Table.from_pylist(named, schema), draft)
         draft.rename(folder / f"part-{next(self._numbers)}.parquet")
 
 
@@ -139,7 +144,10 @@ def messy_records(seed: int = 1) -> list[Record]:
 
     def lifespan(day):
         last = f"{day - timedelta(days=pick(0, 0, 40))} 08:00:00"
-        return {"first_seen": spoiled("2023-03-12 02:30:00", last, "2023-02-30 00:00:00"), "last_seen": last}
+        return {
+            "first_seen": spoiled("2023-03-12 02:30:00", last, "2023-02-30 00:00:00"),
+            "last_seen": last,
+        }
 
     makers = {
         user: lambda day, person: {
@@ -148,14 +156,18 @@ def messy_records(seed: int = 1) -> list[Record]:
             "full_name": spoiled(pick("Ana", "Zoé")),
             "department": spoiled(pick("Sales", "Sales", "Sales", "Légal"), "sales"),
             "job_title": spoiled("Clerk", "Lead"),
-            "total_active_days": spoiled(dice.randrange(900), "3.7", "1e2", "2147483647", "2147483648"),
+            "total_active_days": spoiled(
+                dice.randrange(900), "3.7", "1e2", "2147483647", "2147483648"
+            ),
             "number_of_days_since_last_seen": spoiled(pick(5, 6, 9, 9), "-1"),
             "seen_on_windows": flag(),
             "seen_on_mac_os": flag(),
             **lifespan(day),
         },
         device: lambda day, person: {
-            "device_id": spoiled(pick(f"d{person}", f"d{person}", "loaner", f"spare{day.day % 9}"), "u1"),
+            "device_id": spoiled(
+                pick(f"d{person}", f"d{person}", "loaner", f"spare{day.day % 9}"), "u1"
+            ),
             "user_id": person,
             "hostname": spoiled("host"),
             "os": spoiled(pick("Windows", "macOS")),
@@ -163,16 +175,20 @@ def messy_records(seed: int = 1) -> list[Record]:
             "cpu_usage": percent(),
             "ram_usage": percent(),
             "disk_usage": percent(),
-            "last_boot": spoiled(pick("2023-11-16 23:59:59", "2023-11-17 00:00:00", "2023-10-10 01:00:00")),
+            "last_boot": spoiled(
+                pick("2023-11-16 23:59:59", "2023-11-17 00:00:00", "2023-10-10 01:00:00")
+            ),
             "is_encrypted": flag(),
         },
         application: lambda day, person: {
-            "id": spoiled(pick("a1", "a1", "a2", "a3", "￮", "\U0001f642")),
+            "id": spoiled(pick("a1", "a1", "a2", "a3", "\uffee", "\U0001f642")),
             "user_id": person,
             "name": spoiled(pick("Mail", "Chat", "CAD", "Pay", "Wiki", "Écran", "mail")),
             "description": spoiled('two\nlines, "quoted" \\'),
             "total_active_days": spoiled(dice.randrange(5), "+7", "2147483647"),
-            "crash_rate": spoiled(pick(0.3, 0.5, dice.randrange(8) / 64, dice.randrange(8) / 64), "9"),
+            "crash_rate": spoiled(
+                pick(0.3, 0.5, dice.randrange(8) / 64, dice.randrange(8) / 64), "9"
+            ),
             "cpu_consumption": percent(),
             "ram_consumption": percent(),
             **lifespan(day),
@@ -190,7 +206,9 @@ def messy_records(seed: int = 1) -> list[Record]:
     for step, (make, describe) in itertools.product(range(60), makers.items()):
         day = date(2023, 12, 17) + timedelta(days=step)
         for _ in range(pick(0, 4, 7, 7, 11) * (2 if make is application else 1)):
-            person = spoiled(pick("u1", "u1", "u2", "u3", f"u{4 + step // 9}"), "U1", "u1 ", "ghost")
+            person = spoiled(
+                pick("u1", "u1", "u2", "u3", f"u{4 + step // 9}"), "U1", "u1 ", "ghost"
+            )
             record = make(
                 **describe(day, person),
                 record_date=spoiled(day, "2024-02-30", "2024-1-5", "1970-01-01", "1500-06-01"),

@@ -44,13 +44,21 @@ def test_column_profile_equals_a_count_of_each_column(spark, messy):
     for feed in FEEDS:
         fields = ", ".join(feed.fields)
         raw = sql_rows(messy.path, f"SELECT {fields} FROM {feed.entity}_feed")
-        typed = sql_rows(messy.path, f"-- uses: typed_{feed.name}\nSELECT {fields} FROM typed_{feed.name}")
+        typed = sql_rows(
+            messy.path, f"-- uses: typed_{feed.name}\nSELECT {fields} FROM typed_{feed.name}"
+        )
         for (field, kind), texts, values in zip(feed.fields.items(), zip(*raw), zip(*typed)):
             filled = [text for text in texts if text and text.strip(" ")]
-            readable = filled if kind == "string" else [value for value in values if value is not None]
+            readable = filled if kind == "string" else [
+                value for value in values if value is not None
+            ]
             numbers = [float(value) for value in readable if kind in ("int", "double")]
-            counts = (len(texts), len(texts) - len(filled), len(filled) - len(readable), len(set(filled)))
-            expected.append((feed.name, field, *counts, min(numbers, default=None), max(numbers, default=None)))
+            counts = (
+                len(texts), len(texts) - len(filled), len(filled) - len(readable), len(set(filled))
+            )
+            expected.append(
+                (feed.name, field, *counts, min(numbers, default=None), max(numbers, default=None))
+            )
     assert_same_rows(queries.feed_column_profile(spark, messy.path), expected)
 
 
@@ -96,9 +104,13 @@ def test_percentiles_lie_within_half_a_percent_of_their_rank(spark):
         F.when(F.col("id") == 0, 1.0).alias("disk_usage"),
     )
     found = {row.metric: row for row in estimates.usage_percentiles(readings).collect()}
-    assert {metric: row.readings for metric, row in found.items()} == {"cpu_usage": count, "disk_usage": 1}
+    assert {metric: row.readings for metric, row in found.items()} == {
+        "cpu_usage": count,
+        "disk_usage": 1,
+    }
     for name, share in estimates.PERCENTILES.items():
-        assert floor((share - 0.005) * count) <= found["cpu_usage"][name] <= ceil((share + 0.005) * count)
+        lowest, highest = floor((share - 0.005) * count), ceil((share + 0.005) * count)
+        assert lowest <= found["cpu_usage"][name] <= highest
         assert found["disk_usage"][name] == 1
 
 
@@ -107,13 +119,19 @@ def test_returning_to_a_position_starts_a_new_version(spark, folder):
     folder.deliver(*(user(record_date=january(day), department=name) for day, name in moves))
     assert_same_rows(
         queries.user_history(spark, folder.path).drop("user_id", "job_title"),
-        [(january(1), january(6), "Sales", 2), (january(6), january(9), None, 2), (january(9), None, "Sales", 1)],
+        [
+            (january(1), january(6), "Sales", 2),
+            (january(6), january(9), None, 2),
+            (january(9), None, "Sales", 1),
+        ],
     )
 
 
 def test_a_silent_day_does_not_end_an_overload_but_a_calm_one_does(spark, folder):
     loads = {1: 90, 2: 91, 9: 92, 10: None, 11: 99, 12: 99}
-    folder.deliver(*(device(record_date=january(day), cpu_usage=load) for day, load in loads.items()))
+    folder.deliver(
+        *(device(record_date=january(day), cpu_usage=load) for day, load in loads.items())
+    )
     assert_same_rows(
         queries.device_overload_episodes(spark, folder.path),
         [("d1", january(1), january(9), 3, 92.0, None, False)],
@@ -125,7 +143,9 @@ def test_an_outlier_must_lie_beyond_the_fence(spark, folder):
         loads = [10, 20, 30, 40, highest]
         folder.deliver(*(device(device_id=load, model=model, cpu_usage=load) for load in loads))
     assert_same_rows(
-        queries.device_load_outliers(spark, folder.path), [("70.5", "beyond", DAY, 70.5, 20.0, 40.0, 5)]
+        queries.device_load_outliers(spark, folder.path), [
+            ("70.5", "beyond", DAY, 70.5, 20.0, 40.0, 5)
+        ]
     )
 
 
@@ -133,10 +153,31 @@ def test_shared_days_are_counted_across_many_bit_masks(spark, folder):
     days = [date(1969, 11, 1) + timedelta(days=step) for step in range(200)]
     folder.deliver(
         *(application(id="a", record_date=day, crash_rate=n % 2) for n, day in enumerate(days)),
-        *(application(id="b", record_date=day, crash_rate=n % 4 // 3) for n, day in enumerate(days)),
+        *(
+            application(id="b", record_date=day, crash_rate=n % 4 // 3)
+            for n, day in enumerate(days)
+        ),
         *(application(id="rare", record_date=day) for day in days[:4]),
     )
-    assert_same_rows(queries.app_pair_crashes(spark, folder.path), [("a", "b", 200, 100, 50, 50, 2.0)])
+    assert_same_rows(
+        queries.app_pair_crashes(spark, folder.path), [("a", "b", 200, 100, 50, 50, 2.0)]
+    )
+
+
+def test_a_loaner_between_two_main_devices_is_no_replacement(spark, folder):
+    for name, days, load, score in [("old", 5, 90, 1), ("loaner", 1, 50, 3), ("new", 5, 30, 5)]:
+        start = {"old": 1, "loaner": 6, "new": 7}[name]
+        folder.deliver(
+            *(
+                device(device_id=name, record_date=january(start + n), cpu_usage=load)
+                for n in range(days)
+            ),
+            response(record_date=january(start), score_sentiment=score),
+        )
+    assert_same_rows(
+        queries.device_replacement_effect(spark, folder.path),
+        [("u1", january(7), "old", "new", 90.0, 30.0, 1.0, 5.0)],
+    )
 
 
 def test_a_constant_metric_has_no_correlation_despite_floating_point(spark, folder):
@@ -144,4 +185,6 @@ def test_a_constant_metric_has_no_correlation_despite_floating_point(spark, fold
         readings = [device(user_id=score, cpu_usage=0.1, ram_usage=-score) for _ in range(score)]
         folder.deliver(response(user_id=score, score_sentiment=score), *readings)
     found = tuples(queries.sentiment_metric_correlation(spark, folder.path))
-    assert_same_rows(found[:3], [("cpu_usage", 3, None), ("ram_usage", 3, -1.0), ("disk_usage", 0, None)])
+    assert_same_rows(
+        found[:3], [("cpu_usage", 3, None), ("ram_usage", 3, -1.0), ("disk_usage", 0, None)]
+    )

@@ -23,7 +23,18 @@ READABLE = {
 }
 UNREADABLE = {
     "int": ["1e2", "2147483648", ".5", "1,5", "\t7", "7\n", "٣", "3.7.1"],
-    "double": ["NaN", "Infinity", "1e999", "9" * 400 + ".0", "1,5", "85%", "5d", "0x1p3", ".", "1\n"],
+    "double": [
+        "NaN",
+        "Infinity",
+        "1e999",
+        "9" * 400 + ".0",
+        "1,5",
+        "85%",
+        "5d",
+        "0x1p3",
+        ".",
+        "1\n",
+    ],
     "boolean": ["oui", "2", "true\n", "tr"],
     "date": ["2023-02-29", "2024-1-5", "2024-01-05 10:00:00", " 2024-01-05", "0000-01-01", "2024"],
     "timestamp": [

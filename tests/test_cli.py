@@ -51,7 +51,9 @@ def test_refreshed_tables_can_be_exported_and_expire(spark, exports, tmp_path, o
 
 def test_files_can_be_ingested_as_raw_tables(spark, exports, output):
     run(f"ingest --csv {exports} --feeds devices --output {output}")
-    assert_same_rows(spark.read.parquet(f"{output}/raw_devices").select("cpu_usage"), [("90",), ("10",)])
+    assert_same_rows(
+        spark.read.parquet(f"{output}/raw_devices").select("cpu_usage"), [("90",), ("10",)]
+    )
 
 
 def test_a_range_of_days_can_be_backfilled(spark, folder, output):

@@ -15,23 +15,37 @@ from tests.support import assert_same_rows, physical_plan
 def test_a_user_is_active_for_five_idle_days(spark, folder):
     idle = {5: 10, -1: None, 6: 99, None: 99}
     folder.deliver(
-        *(user(number_of_days_since_last_seen=n, total_active_days=days) for n, days in idle.items())
+        *(
+            user(number_of_days_since_last_seen=n, total_active_days=days)
+            for n, days in idle.items()
+        )
+    )
+    assert_same_rows(
+        queries.user_activity_by_department(spark, folder.path), [("Sales", DAY, 2, 10.0)]
     )
-    assert_same_rows(queries.user_activity_by_department(spark, folder.path), [("Sales", DAY, 2, 10.0)])
 
 
 def test_unknown_systems_count_only_in_the_total(spark, folder):
-    folder.deliver(user(seen_on_windows=True, seen_on_mac_os=True), user(seen_on_windows=True), user())
-    assert_same_rows(queries.user_os_usage_stats(spark, folder.path), [(DAY, 2, 1, 3, 2 / 3, 1 / 3)])
+    folder.deliver(
+        user(seen_on_windows=True, seen_on_mac_os=True), user(seen_on_windows=True), user()
+    )
+    assert_same_rows(
+        queries.user_os_usage_stats(spark, folder.path), [(DAY, 2, 1, 3, 2 / 3, 1 / 3)]
+    )
 
 
 def test_one_name_can_fill_the_top_five_and_ties_go_to_the_earlier_day(spark, folder):
     folder.deliver(
-        *(application(record_date=january(n), cpu_consumption=50, ram_consumption=30) for n in range(1, 7)),
+        *(
+            application(record_date=january(n), cpu_consumption=50, ram_consumption=30)
+            for n in range(1, 7)
+        ),
         application(record_date=january(6), cpu_consumption=90),
         application(name="Unmeasured"),
     )
-    assert_same_rows(queries.heavy_apps(spark, folder.path), [("Mail", january(n), 80.0) for n in range(1, 6)])
+    assert_same_rows(
+        queries.heavy_apps(spark, folder.path), [("Mail", january(n), 80.0) for n in range(1, 6)]
+    )
 
 
 def test_a_value_on_the_limit_raises_no_flag(spark, folder):
@@ -39,7 +53,9 @@ def test_a_value_on_the_limit_raises_no_flag(spark, folder):
         application(id="on", cpu_consumption=80, ram_consumption=81, crash_rate=0.3),
         application(id="over", cpu_consumption=81, ram_consumption=81, crash_rate=0.3),
     )
-    assert_same_rows(queries.risky_apps(spark, folder.path).select("app_id", "score_risk"), [("over", 2)])
+    assert_same_rows(
+        queries.risky_apps(spark, folder.path).select("app_id", "score_risk"), [("over", 2)]
+    )
 
 
 def test_uptime_counts_to_the_report_date_and_unknown_encryption_is_no_flag(spark, folder):
@@ -88,7 +104,9 @@ def test_context_needs_a_complaint_and_a_user_record_of_any_day(spark, folder):
             device(user_id=person),
             application(user_id=person, total_active_days=4),
         )
-    folder.deliver(user(id="known", record_date=None), user(id="known", record_date=None), user(id="content"))
+    folder.deliver(
+        user(id="known", record_date=None), user(id="known", record_date=None), user(id="content")
+    )
     assert_same_rows(
         queries.sentiment_tech_correlation(spark, folder.path),
         [("known", DAY, "Slim", None, 4, None, None)],

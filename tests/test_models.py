@@ -72,11 +72,14 @@ def test_crash_forecasts_beat_the_overall_rate(spark, shared):
         shared,
         f"""-- uses: valid_applications
         SELECT id, count(crash_rate) FILTER (record_date < '2024-02-01') AS history,
-               sum(crash_rate) FILTER (record_date < '2024-02-01'), avg(crash_rate) FILTER ({HELD_OUT})
+               sum(crash_rate) FILTER (record_date < '2024-02-01'),
+               avg(crash_rate) FILTER ({HELD_OUT})
         FROM valid_applications GROUP BY id HAVING history > 0""",
     )
     found = {row.id: row for row in queries.app_crash_forecast(spark, shared).collect()}
-    assert {app: row.history_rows for app, row in found.items()} == {row[0]: row[1] for row in truth}
+    assert {app: row.history_rows for app, row in found.items()} == {
+        row[0]: row[1] for row in truth
+    }
     assert all(row.unstable == (row.forecast_crash_rate > 0.3) for row in found.values())
     overall = sum(row[2] for row in truth) / sum(row[1] for row in truth)
     actual = {app: rate for app, _, _, rate in truth if rate is not None}
@@ -86,7 +89,11 @@ def test_crash_forecasts_beat_the_overall_rate(spark, shared):
 
 @pytest.mark.parametrize(
     "name, hidden",
-    [("dissatisfaction_model", SENTIMENTS), ("device_overload_model", None), ("app_crash_forecast", None)],
+    [
+        ("dissatisfaction_model", SENTIMENTS),
+        ("device_overload_model", None),
+        ("app_crash_forecast", None),
+    ],
 )
 def test_later_and_undated_rows_do_not_reach_a_model(spark, messy, folder, name, hidden):
     def is_visible(record):
@@ -104,7 +111,8 @@ def test_without_both_classes_the_training_share_is_the_answer(spark, folder, sc
         response(score_sentiment=score, comment="so so"),
         response(sentiment_id="later", record_date=FEBRUARY, comment="123 !"),
     )
-    assert {row.probability for row in queries.comment_score_model(spark, folder.path).collect()} == {expected}
+    rated = queries.comment_score_model(spark, folder.path).collect()
+    assert {row.probability for row in rated} == {expected}
 
 
 def test_a_device_without_metrics_or_history_still_gets_a_probability(spark, folder):
@@ -120,7 +128,8 @@ def test_segments_are_tight_repeatable_and_can_place_new_devices(spark, shared,
     centres = np.array([points[labels == label].mean(axis=0) for label in range(5)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == labels).mean() >= 0.95
-    assert ((points - centres[labels]) ** 2).sum() <= 0.4 * ((points - points.mean(axis=0)) ** 2).sum()
+    within, overall = points - centres[labels], points - points.mean(axis=0)
+    assert (within**2).sum() <= 0.4 * (overall**2).sum()
     assert_same_rows(queries.device_usage_segments(spark, shared), rows)
 
     cpu, ram, disk = centres[3]
@@ -131,7 +140,9 @@ def test_segments_are_tight_repeatable_and_can_place_new_devices(spark, shared,
 
 def test_equal_devices_share_the_only_segment(spark, folder):
     usage = {"cpu_usage": 1, "ram_usage": 2, "disk_usage": 3}
-    folder.deliver(device(**usage), device(device_id="twin", **usage), device(device_id="unmeasured"))
+    folder.deliver(
+        device(**usage), device(device_id="twin", **usage), device(device_id="unmeasured")
+    )
     found = queries.device_usage_segments(spark, folder.path).select("device_id", "segment")
     assert_same_rows(found, [("d1", 0), ("twin", 0)])
 
@@ -150,10 +161,16 @@ def test_topics_separate_planted_themes_and_count_every_complaint(spark, folder,
             for n, (day, score, text) in enumerate(comments)
         )
     )
-    found = weekly_topics(*folder.clean(SENTIMENTS), ModelStore(spark, output, "topics"), 2).collect()
+    found = weekly_topics(
+        *folder.clean(SENTIMENTS), ModelStore(spark, output, "topics"), 2
+    ).collect()
     assert_same_rows(
         [(row.topic != NO_TOPIC and row.top_terms.split(", ")[1], *row[2:]) for row in found],
-        [("printer", january(1), 10, 1.0), ("wifi", january(8), 8, 0.8), (False, january(8), 2, 0.2)],
+        [
+            ("printer", january(1), 10, 1.0),
+            ("wifi", january(8), 8, 0.8),
+            (False, january(8), 2, 0.2),
+        ],
     )
 
 
@@ -161,12 +178,17 @@ def test_an_odd_combination_of_ordinary_values_is_the_top_anomaly(spark, folder)
     dice = random.Random(8)
     loads = [dice.uniform(10, 90) for _ in range(300)]
     folder.deliver(
-        *(device(device_id=n, user_id=n, cpu_usage=load, ram_usage=dice.gauss(load, 2)) for n, load in enumerate(loads)),
+        *(
+            device(device_id=n, user_id=n, cpu_usage=load, ram_usage=dice.gauss(load, 2))
+            for n, load in enumerate(loads)
+        ),
         *(application(user_id=n, crash_rate=dice.random() / 10) for n in range(0, 300, 2)),
         device(device_id="odd", cpu_usage=80, ram_usage=30),
         device(device_id="unmeasured"),
     )
-    scores = {row.device_id: row for row in queries.device_anomaly_scores(spark, folder.path).collect()}
+    scores = {
+        row.device_id: row for row in queries.device_anomaly_scores(spark, folder.path).collect()
+    }
     assert len(scores) == 302
     assert [name for name, row in scores.items() if row.unusual] == ["odd"]
     assert scores["odd"].main_metric == "cpu_usage"

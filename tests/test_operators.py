@@ -73,7 +73,9 @@ def test_as_of_join_takes_the_latest_snapshot_even_if_its_value_is_null(spark):
 def test_rows_are_numbered_across_partitions(spark):
     groups = {"large": range(300), None: range(40), "single": range(1)}
     rows = spark.createDataFrame(
-        [(name, value) for name, values in groups.items() for value in values], "name string, value int"
+        [
+            (name, value) for name, values in groups.items() for value in values
+        ], "name string, value int"
     )
     with settings(spark, MANY_PARTITIONS):
         numbered = number_rows(rows, "place", [F.desc("value")], group_by=["name"])

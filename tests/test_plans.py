@@ -17,7 +17,9 @@ from tests.records import application, at, device, january, response, user
 from tests.support import assert_matches_sql, assert_same_rows, files_of, stored_form
 
 
-def test_a_failed_refresh_says_so_and_a_retry_stores_every_table_whole(spark, messy, output, monkeypatch):
+def test_a_failed_refresh_says_so_and_a_retry_stores_every_table_whole(
+    spark, messy, output, monkeypatch
+):
     replace = KeyedTable.replace
 
     def failing(table, rows):
@@ -31,14 +33,18 @@ def test_a_failed_refresh_says_so_and_a_retry_stores_every_table_whole(spark, me
     retried = queries.monthly_refresh(spark, messy.path, output)
 
     assert_matches_sql(retried, messy.path, definition("monthly_refresh"))
-    assert {path.name for path in Path(output).iterdir()} == {spec.name for spec in catalog.ALL_TABLES}
+    assert {path.name for path in Path(output).iterdir()} == {
+        spec.name for spec in catalog.ALL_TABLES
+    }
     assert KeyedTable(spark, output, catalog.MODEL_LOAD).rejects().count() > 0
     for spec in catalog.ALL_TABLES:
         if spec.prefer:
             assert_same_rows(KeyedTable(spark, output, spec).rows(), stored_form(messy.path, spec))
 
 
-def test_validation_quarantines_rows_unchanged_and_a_second_run_replaces_the_first(spark, folder, output):
+def test_validation_quarantines_rows_unchanged_and_a_second_run_replaces_the_first(
+    spark, folder, output
+):
     folder.deliver(device(), device(user_id=" ", cpu_usage="41,5"))
     queries.feed_validation(spark, folder.path, output)
     assert_same_rows(
@@ -46,7 +52,9 @@ def test_validation_quarantines_rows_unchanged_and_a_second_run_replaces_the_fir
         [("devices", "kept", 1), ("devices", "missing_user", 1)],
     )
     quarantine = spark.read.parquet(f"{output}/quarantine_devices")
-    assert_same_rows(quarantine.select("user_id", "cpu_usage", "reason"), [(" ", "41,5", "missing_user")])
+    assert_same_rows(
+        quarantine.select("user_id", "cpu_usage", "reason"), [(" ", "41,5", "missing_user")]
+    )
     assert files_of(Path(output, "clean_devices", "record_date=2024-01-10"))
 
 
@@ -105,12 +113,18 @@ def test_a_backfill_counts_late_rows_in_its_own_days_only(spark, folder, output)
         )
     assert_same_rows(
         queries.kpi_backfill(spark, folder.path, output).drop("group"),
-        [(january(31), 3.0, 4.0, True), (date(2024, 2, 1), 4.0, 4.0, False), (date(2024, 2, 2), 4.0, 4.0, False)],
+        [
+            (january(31), 3.0, 4.0, True),
+            (date(2024, 2, 1), 4.0, 4.0, False),
+            (date(2024, 2, 2), 4.0, 4.0, False),
+        ],
     )
     february = Path(output, "department_satisfaction", "date=2024-02-01")
     before = files_of(february)
     scores = DepartmentScores(spark, output)
-    scores.backfill(dict(zip(BACKFILL_FEEDS, folder.clean(*BACKFILL_FEEDS))), january(1), january(31))
+    scores.backfill(
+        dict(zip(BACKFILL_FEEDS, folder.clean(*BACKFILL_FEEDS))), january(1), january(31)
+    )
     assert_same_rows(scores.read().select("avg_sentiment_score"), [(3.0,), (4.0,), (4.0,)])
     assert scores.rejects().count() == 3
     assert files_of(february) == before

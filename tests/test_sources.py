@@ -16,7 +16,7 @@ from deskgauge.sources.topics import FolderTopics, from_kafka_records
 from deskgauge.streaming.feed_jobs import clean_messages
 from tests.support import assert_same_rows, physical_plan, tuples
 
-AWKWARD = ["a", " ", ",", '"', "\n", "\r\n", "\\", "é", "\U0001f642", " ", "'", "\0", "\t"]
+AWKWARD = ["a", " ", ",", '"', "\n", "\r\n", "\\", "é", "\U0001f642", "\u2028", "'", "\0", "\t"]
 
 # Made up for the test: payloads that are damaged on purpose.
 MALFORMED = [
@@ -92,13 +92,19 @@ def test_published_messages_hold_their_records_unchanged(spark, awkward_files, o
 def test_ragged_csv_files(spark):
     contents = [
         '\n\r\nuser_id,comment\n\nshort\nlong,b,surplus\r\n\r\n,\n" ",15" screen\n',
-        "﻿comment,user_id\nlone\rreturn,marked",
+        "\ufeffcomment,user_id\nlone\rreturn,marked",
         "user_id,comment",
         "",
     ]
     assert_same_rows(
         feed_records(files(spark, *contents), SENTIMENTS).select("user_id", "comment"),
-        [("short", None), ("long", "b"), (None, None), (" ", '15" screen'), ("marked", "lone\rreturn")],
+        [
+            ("short", None),
+            ("long", "b"),
+            (None, None),
+            (" ", '15" screen'),
+            ("marked", "lone\rreturn"),
+        ],
     )
 
 

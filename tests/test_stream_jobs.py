@@ -16,7 +16,7 @@ from deskgauge.indicators import catalog
 from deskgauge.sources.dataset import REPORT_DATE, stream_clean, stream_messages
 from deskgauge.sources.keyed_table import KeyedTable
 from deskgauge.sources.tables import Table
-from deskgauge.streaming import cross_feed, feed_jobs, queries
+from deskgauge.streaming import cross_feed, feed_jobs, lateness, queries, replay
 from deskgauge.streaming.runner import StreamRun
 from tests.records import DAY, application, at, device, january, messy_records, response, user
 from tests.support import assert_matches_sql, assert_same_rows, files_of, settings
@@ -88,7 +88,21 @@ def test_a_job_that_is_stopped_and_resumed_matches_its_definition(spark, folder,
     assert_matches_sql(result, folder.path, definition(name))
 
 
-def test_a_failed_write_stops_the_job_and_its_replay_doubles_nothing(spark, folder, output, monkeypatch):
+def test_a_large_backlog_is_replayed_in_steps_and_survives_an_interruption(
+    spark, messy, output, monkeypatch
+):
+    size = sum(path.stat().st_size for path in Path(messy.path).glob("*_feed.parquet/*"))
+    monkeypatch.setattr(replay, "STEP_BYTES_PER_PARTITION", size // 5)
+    with failing_after(monkeypatch, lateness.LatenessRule, "mark"):
+        queries.stream_late_data(spark, messy.path, output)
+    audit = queries.stream_late_data(spark, messy.path, output)
+    assert_matches_sql(audit, messy.path, definition("stream_late_data"))
+    assert {"0", "1", "2"} <= set(Table(spark, output, "deliveries").batch_ids())
+
+
+def test_a_failed_write_stops_the_job_and_its_replay_doubles_nothing(
+    spark, folder, output, monkeypatch
+):
     table = KeyedTable(spark, output, feed_jobs.CRASH_TOTALS)
 
     def run():
@@ -125,7 +139,9 @@ def test_a_live_job_closes_days_by_delivery_and_not_by_trigger(spark, folder, ou
         cross_feed.run_department_scores(feeds, StreamRun(output, interval="100 milliseconds"))
 
     def published():
-        return Table(spark, output, "department_scores").read("date date, avg_sentiment_score double")
+        return Table(spark, output, "department_scores").read(
+            "date date, avg_sentiment_score double"
+        )
 
     folder.deliver(*full_day(1), *full_day(2))
     with running_live(spark, job, "department_scores_deliveries", "department_scores") as settle:
@@ -154,8 +170,12 @@ def test_a_live_job_can_start_before_its_first_message(spark, folder, output):
 
 
 def test_a_longer_delay_keeps_days_open(spark, folder, output):
-    folder.deliver(*full_day(1), *full_day(2), *full_day(3), *full_day(1, at(4)), *full_day(2, at(4)))
-    audit = cross_feed.run_late_data_audit(streams(spark, folder, *FEEDS), StreamRun(output), timedelta(days=1))
+    folder.deliver(
+        *full_day(1), *full_day(2), *full_day(3), *full_day(1, at(4)), *full_day(2, at(4))
+    )
+    audit = cross_feed.run_late_data_audit(
+        streams(spark, folder, *FEEDS), StreamRun(output), timedelta(days=1)
+    )
     assert_same_rows(
         audit.where("feed = 'users'").drop("feed"),
         [(january(1), 1, 1, True), (january(2), 2, 0, False), (january(3), 1, 0, False)],
@@ -165,7 +185,9 @@ def test_a_longer_delay_keeps_days_open(spark, folder, output):
 def test_wrong_clocks_neither_lose_rows_nor_close_days(spark, folder, output):
     epoch = (date(1970, 1, 1) - date(2023, 12, 31)).days
     folder.deliver(
-        *full_day(epoch, at(1)), *full_day(1), device(record_date="2031-01-01", arrived_at=at(1)), *full_day(2)
+        *full_day(epoch, at(1)), *full_day(1), device(
+            record_date="2031-01-01", arrived_at=at(1)
+        ), *full_day(2)
     )
     published = queries.stream_join_agg(spark, folder.path, output).select("date")
     assert_same_rows(published, [(date(1970, 1, 1),), (january(1),)])
@@ -181,15 +203,24 @@ def test_the_join_keeps_no_state_for_closed_days(spark, folder, output):
 
 def test_a_complaint_waits_for_its_user_beyond_the_close_of_its_day(spark, folder, output):
     stranger = {"user_id": "stranger", "record_date": january(1), "arrived_at": at(1)}
-    complaint = [device(**stranger), application(**stranger), response(**stranger, score_sentiment=1)]
+    complaint = [
+        device(**stranger),
+        application(**stranger),
+        response(**stranger, score_sentiment=1),
+    ]
     context = KeyedTable(spark, output, catalog.COMPLAINT_CONTEXT)
     deliveries = [
         ([*complaint, *full_day(1), *full_day(2), *full_day(3)], []),
-        ([user(id="stranger", record_date=january(4), arrived_at=at(4))], [("stranger", january(1), "Slim")]),
+        (
+            [user(id="stranger", record_date=january(4), arrived_at=at(4))],
+            [("stranger", january(1), "Slim")],
+        ),
     ]
     for records, expected in deliveries:
         folder.deliver(*records)
-        cross_feed.run_cross_feed_job(streams(spark, folder, *FEEDS), StreamRun(output), REPORT_DATE)
+        cross_feed.run_cross_feed_job(
+            streams(spark, folder, *FEEDS), StreamRun(output), REPORT_DATE
+        )
         assert_same_rows(context.rows().select("user_id", "date", "model"), expected)
 
 
@@ -214,9 +245,13 @@ def test_a_silence_is_reported_when_due_and_completed_on_return(spark, folder, o
         assert_same_rows(queries.stream_silent_devices(spark, folder.path, output), expected)
 
 
-def test_a_complaint_is_shown_at_once_and_gains_crashes_at_both_ends_of_its_day(spark, folder, output):
+def test_a_complaint_is_shown_at_once_and_gains_crashes_at_both_ends_of_its_day(
+    spark, folder, output
+):
     def crashes():
-        return queries.stream_feedback_context(spark, folder.path, output).select("user_id", "app_id")
+        return queries.stream_feedback_context(spark, folder.path, output).select(
+            "user_id", "app_id"
+        )
 
     folder.deliver(
         application(id="too early", crash_rate=0.9, arrived_at=at(9) - timedelta(microseconds=1)),

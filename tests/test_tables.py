@@ -93,7 +93,9 @@ def test_a_batch_is_appended_once(spark, output):
 
 def test_replacing_days_empties_those_without_rows_and_spares_the_rest(spark, output):
     def rows(value, *days):
-        return spark.range(value, value + 1).withColumn("day", F.explode(F.lit([*map(january, days)])))
+        return spark.range(value, value + 1).withColumn(
+            "day", F.explode(F.lit([*map(january, days)]))
+        )
 
     table = Table(spark, output, "daily", ("day",))
     table.replace(rows(0, 1, 2, 3))
