@@ -9,7 +9,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from deskgauge.feeds import APPLICATIONS, DEVICES, FEEDS, SENTIMENTS
-from deskgauge.models import anomalies, comments, crash_forecast, dissatisfaction, overload, segments
+from deskgauge.models import (
+    anomalies,
+    comments,
+    crash_forecast,
+    dissatisfaction,
+    overload,
+    segments,
+)
 from deskgauge.models.training import ModelStore
 from deskgauge.scratch import output_folder
 from deskgauge.sources.dataset import REPORT_DATE, read_clean
