@@ -10,11 +10,12 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from deskgauge.feeds import FEEDS
-from deskgauge.plans import exports, refresh, serving
+from deskgauge.plans import exports, housekeeping, refresh
 from deskgauge.plans.backfill import BACKFILL_FEEDS, DepartmentScores
 from deskgauge.session import build_session
 from deskgauge.sources.csv_exports import read_csv_files
 from deskgauge.sources.dataset import read_clean, read_exports
+from deskgauge.sources.serving import ServingStore
 from deskgauge.sources.tables import Table
 from deskgauge.sources.topics import FolderTopics, KafkaTopics, Topics
 from deskgauge.streaming.jobs import STREAM_JOBS, Launch
@@ -66,6 +67,7 @@ def stream(arguments: Arguments) -> None:
         interval=None if arguments.to_end else arguments.interval,
         checkpoints=arguments.checkpoints,
         expire_rows=arguments.expire,
+        serving=_serving(arguments),
     )
     delay = timedelta(minutes=arguments.delay_minutes)
     STREAM_JOBS[arguments.job](Launch(_topics(spark, arguments), run, arguments.as_of, delay))
@@ -87,17 +89,13 @@ def backfill(arguments: Arguments) -> None:
 def expire(arguments: Arguments) -> None:
     """Remove the indicator rows that were last written more than ten days ago."""
     spark = build_session("deskgauge-expire")
-    serving.expire_tables(spark, arguments.output, arguments.at or _now())
+    housekeeping.expire_tables(spark, arguments.output, arguments.at or _now())
 
 
 def export(arguments: Arguments) -> None:
     """Copy the indicator tables to Cassandra or any other Spark data source."""
-    sink, options = arguments.format, dict(arguments.option)
-    if arguments.cassandra:
-        sink = serving.CASSANDRA_FORMAT
-        options = serving.cassandra_options(arguments.cassandra) | options
     spark = build_session("deskgauge-export")
-    serving.export_tables(spark, arguments.output, sink, options, arguments.since)
+    housekeeping.export_tables(spark, arguments.output, _serving(arguments), arguments.since)
 
 
 def query(arguments: Arguments) -> None:
@@ -135,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     add("refresh", refresh_tables, _file_options, _output_option, _as_of_option)
     add("list", list_queries)
 
-    options = add("stream", stream, _topic_options, _output_option, _as_of_option)
+    options = add("stream", stream, _topic_options, _output_option, _as_of_option, _serving_options)
     options.add_argument("job", choices=STREAM_JOBS)
     options.add_argument("--to-end", action="store_true", help="stop at the end of the input")
     options.add_argument("--interval", default=LIVE_INTERVAL, help="default: %(default)s")
@@ -156,18 +154,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--at", type=_instant, help="the instant to expire at (default: now)")
 
     options = add("export", export, _output_option)
-    sink = options.add_mutually_exclusive_group(required=True)
-    sink.add_argument("--cassandra", metavar="KEYSPACE")
-    sink.add_argument("--format", help="name of a Spark data source")
-    options.add_argument(
-        "--option",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("KEY", "VALUE"),
-        help="a writer option; {table} stands for the table's name",
-    )
-    options.add_argument("--since", type=_instant, help="only rows written after this instant")
+    _serving_options(options, required=True)
+    options.add_argument("--since", type=_instant, help="only rows written from this instant on")
 
     options = add("query", query, _data_option, _as_of_option)
     options.add_argument(
@@ -194,6 +182,20 @@ def _topic_options(options: argparse.ArgumentParser) -> None:
     place.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
 
 
+def _serving_options(options: argparse.ArgumentParser, required: bool = False) -> None:
+    store = options.add_mutually_exclusive_group(required=required)
+    store.add_argument("--cassandra", metavar="KEYSPACE", help="send the rows to this keyspace")
+    store.add_argument("--format", help="send the rows to this Spark data source")
+    options.add_argument(
+        "--option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("KEY", "VALUE"),
+        help="an option for its writer; {table} stands for the table's name",
+    )
+
+
 def _data_option(options: argparse.ArgumentParser) -> None:
     options.add_argument("--data", required=True, metavar="FOLDER", help="holds the input tables")
 
@@ -219,6 +221,13 @@ def _topics(spark: SparkSession, arguments: Arguments) -> Topics:
     return FolderTopics(spark, arguments.topics)
 
 
+def _serving(arguments: Arguments) -> ServingStore | None:
+    options = dict(arguments.option)
+    if arguments.cassandra:
+        return ServingStore.cassandra(arguments.cassandra, **options)
+    return ServingStore(arguments.format, options) if arguments.format else None
+
+
 def _all_queries() -> dict[str, Callable[..., DataFrame]]:
     return {name: run for package in PACKAGES for name, run in package_queries(package).items()}
 

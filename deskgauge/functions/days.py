@@ -1,8 +1,9 @@
 """Calendar arithmetic in UTC, whatever the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
@@ -39,6 +40,17 @@ def in_previous_month(day: Column, as_of: date | None) -> Column:
     return (day >= F.add_months(this_month, -1)) & (day < this_month)
 
 
+def days_in(rows: DataFrame, column: str) -> list[date]:
+    """The distinct days in a column. The calendar bounds their number."""
+    return rows.agg(F.collect_set(column)).first()[0]
+
+
+def is_among(column: str, days: Iterable[date]) -> Column:
+    """Whether a column holds one of the days. Unlike ``isin``, this takes years before 1000 too."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
+
+
 def days_between(first: date, last: date) -> list[date]:
     """All days from ``first`` to ``last``, both included."""
     return [first + timedelta(days=step) for step in range((last - first).days + 1)]

@@ -9,7 +9,14 @@ TERM_PATTERN = r"[\p{L}\p{M}]+"
 
 def terms(text: Column | str) -> Column:
     """The lower-cased terms of a text, in order and with repeats."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 0)
+    # Under this collation, case follows Unicode's own rules rather than the JVM's locale.
+    lowered = F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+    return F.regexp_extract_all(lowered, F.lit(TERM_PATTERN), 0)
+
+
+def caseless_terms(text: Column | str) -> Column:
+    """Terms that are the same in whatever case the text was typed, also with letters like ß."""
+    return terms(F.upper(F.collate(text, "UNICODE")))
 
 
 def with_bigrams(words: Column) -> Column:

@@ -75,23 +75,25 @@ def _fit(days: DataFrame) -> Norm:
 
 
 def _score(days: DataFrame, norm: Norm) -> DataFrame:
+    size = len(METRICS)
     present = sum(F.col(name).isNotNull().cast("int") * 2**at for at, name in enumerate(METRICS))
-    deviations = [
-        F.coalesce(F.col(name) - float(mean), F.lit(0.0)) for name, mean in zip(METRICS, norm.mean)
-    ]
-    precisions = F.from_json(F.lit(json.dumps(_precisions(norm))), "array<array<array<double>>>")
+    deviations = {
+        name: F.coalesce(F.col(name) - float(mean), F.lit(0.0))
+        for name, mean in zip(METRICS, norm.mean)
+    }
+    precisions = F.from_json(F.lit(json.dumps(_precisions(norm))), "array<array<double>>")
 
-    def contribution(weights: Column, own: Column) -> Column:
-        return own * _total(F.zip_with(weights, "deviations", lambda weight, other: weight * other))
+    def contribution(row: int) -> Column:
+        terms = (f"precision[{row * size + at}] * off.{name}" for at, name in enumerate(METRICS))
+        return F.expr(f"off.{METRICS[row]} * ({' + '.join(terms)})")
 
     parts = F.col("contributions")
-    squared = F.try_divide(_total(parts), F.bit_count("present"))
+    squared = F.try_divide(sum(parts[at] for at in range(size)), F.bit_count("present"))
     largest = F.array_position(parts, F.array_max(parts)).cast("int") - 1
+    off = F.struct(*(deviation.alias(name) for name, deviation in deviations.items()))
     return (
-        days.withColumns({"present": present, "deviations": F.array(*deviations)})
-        .withColumn(
-            "contributions", F.zip_with(F.get(precisions, "present"), "deviations", contribution)
-        )
+        days.withColumns({"present": present, "off": off, "precision": F.get(precisions, present)})
+        .withColumn("contributions", F.array(*map(contribution, range(size))))
         .withColumn("anomaly_score", F.sqrt(F.greatest(squared, F.lit(0.0))))
         .withColumns(
             {
@@ -102,15 +104,11 @@ def _score(days: DataFrame, norm: Norm) -> DataFrame:
     )
 
 
-def _precisions(norm: Norm) -> list:
-    """For each bit mask of present metrics, the inverse of their covariance, padded with zeros."""
+def _precisions(norm: Norm) -> list[list[float]]:
+    """For each bit mask of present metrics, their inverse covariance, zero-padded and flattened."""
     inverses = np.zeros((2 ** len(METRICS), *norm.covariance.shape))
     for mask, inverse in enumerate(inverses):
         present = [at for at in range(len(METRICS)) if mask >> at & 1]
         block = np.ix_(present, present)
         inverse[block] = np.linalg.inv(norm.covariance[block])
-    return inverses.tolist()
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+    return inverses.reshape(len(inverses), -1).tolist()

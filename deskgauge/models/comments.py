@@ -17,7 +17,7 @@ from deskgauge.analytics.feedback import final_responses, scored
 from deskgauge.functions.days import week_start
 from deskgauge.functions.parsing import is_filled
 from deskgauge.functions.rules import is_negative
-from deskgauge.functions.text import terms, with_bigrams
+from deskgauge.functions.text import caseless_terms, terms, with_bigrams
 from deskgauge.models import training
 from deskgauge.operators.cleaning import dated
 from deskgauge.scratch import materialize
@@ -34,7 +34,7 @@ def score_comments(sentiments: DataFrame, store: training.ModelStore, split: dat
     comments = materialize(
         dated(final_responses(sentiments, "record_date", "score_sentiment", "comment"))
         .where(is_filled(F.col("comment")))
-        .withColumn("words", terms("comment"))
+        .withColumn("words", caseless_terms("comment"))
         .select(
             "sentiment_id",
             "score_sentiment",

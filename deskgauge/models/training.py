@@ -64,7 +64,7 @@ def fit_classifier(examples: DataFrame, encoder: Transformer, penalty: float) ->
     if share in (None, 0, 1):
         return _constant_model(f"DOUBLE({0.5 if share is None else share}) AS probability")
     regression = LogisticRegression(
-        regParam=penalty, standardization=False, maxIter=50, tol=1e-4, probabilityCol="chances"
+        regParam=penalty, standardization=False, maxIter=25, tol=1e-4, probabilityCol="chances"
     )
     return Pipeline(stages=[encoder, regression]).fit(labelled)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskgauge.functions.days import days_in, is_among
 from deskgauge.scratch import materialize
 from deskgauge.sources.tables import Table
 
@@ -37,8 +38,7 @@ class DailyApplicationStats:
                 F.lit(increment).cast("bigint").alias("last_increment"),
             )
         )
-        days = added.agg(F.collect_set("record_date")).first()[0]
-        stored = self._stored().where(F.col("record_date").isin(days))
+        stored = self._stored().where(is_among("record_date", days_in(added, "record_date")))
         done = stored.where(F.col("last_increment") >= increment)
         merged = (
             stored.unionByName(added.join(done, _KEY, "left_anti"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskgauge.feeds import Feed
+from deskgauge.functions.evaluation import once
 from deskgauge.operators.reshape import union_all
 from deskgauge.session import shuffle_width
 
@@ -60,16 +61,11 @@ def labelled_records(files: DataFrame, feed: Feed) -> DataFrame:
 
     A cell missing from a short record is empty. Of two columns with one name, the first counts.
     """
-    header = F.col("layout")
-
-    def cell(name: Column) -> Column:
-        at = F.array_position(header, name).cast("int") - 1
-        return F.coalesce(F.get("cells", at), F.lit(""))
-
-    names = F.array_distinct(header)
-    return _split(files, feed, layout=F.col("header")).select(
-        "file_id", F.map_from_arrays(names, F.transform(names, cell)).alias("members")
-    )
+    names = F.array_distinct("header")
+    positions = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
+    records = _split(files, feed, F.struct(names.alias("names"), positions.alias("positions")))
+    values = F.transform("layout.positions", lambda at: F.coalesce(F.get("cells", at), F.lit("")))
+    return records.select("file_id", F.map_from_arrays("layout.names", values).alias("members"))
 
 
 def _split(files: DataFrame, feed: Feed, layout: Column) -> DataFrame:
@@ -86,7 +82,7 @@ def _split(files: DataFrame, feed: Feed, layout: Column) -> DataFrame:
         .select("file_id", "layout", F.posexplode(records).alias("number", "record"))
         .where(F.col("number") > 0)
         .repartition(shuffle_width(files.sparkSession), "file_id", "number")
-        .select("file_id", "layout", _cells(F.col("record")).alias("cells"))
+        .select("file_id", "layout", once(_cells(F.col("record"))).alias("cells"))
     )
 
 

@@ -35,14 +35,14 @@ class TableSpec:
         key: Its primary key. A row with a null key part is rejected.
         prefer: Sort terms, as for ``sort_key``, that decide between rows of one key whenever they
             were written. Without them the last write wins.
-        expires: False for a job's own bookkeeping, which must not be forgotten.
+        internal: Marks a job's own bookkeeping, which neither expires nor is served.
     """
 
     name: str
     columns: str
     key: tuple[str, ...]
     prefer: tuple[str, ...] = ()
-    expires: bool = True
+    internal: bool = False
 
     @functools.cached_property
     def schema(self) -> StructType:
@@ -75,12 +75,17 @@ class KeyedTable:
 
         With ``alive_at``, rows that have expired by then are left out.
         """
-        rows = self._resolved(alive_at).drop("write_seq")
-        return rows.withColumn("expires_at", _expiry())
-
-    def rows(self) -> DataFrame:
-        """One row per key, with the declared columns only."""
-        return self._resolved().select(*self.spec.schema.names)
+        rows = _alive(self._resolve(self._writes(_STORED)), alive_at)
+        return rows.drop("write_seq").withColumn("expires_at", _expiry())
+
+    def rows(self, since: datetime | None = None) -> DataFrame:
+        """The declared columns of every key, or of those that were written from ``since`` on."""
+        writes = self._writes(_STORED)
+        recent = F.lit(True) if since is None else F.col("written_at") >= since
+        if not self.spec.prefer:
+            # Older writes cannot win, so their files need not be read.
+            writes = writes.where(recent)
+        return self._resolve(writes).where(recent).select(*self.spec.schema.names)
 
     def rejects(self) -> DataFrame:
         """The writes that were refused for a null key part, each once."""
@@ -88,10 +93,11 @@ class KeyedTable:
 
     def compact(self, expire_at: datetime | None = None) -> None:
         """Remove superseded rows from storage, and those that have expired by ``expire_at``."""
-        if self._alive(self._writes(_STORED), expire_at).isEmpty():
-            self._folder(_STORED).replace(self._writes(_STORED).limit(0))
-        else:
-            self._files.replace_partitions(self._routed(self._resolved(expire_at)))
+        writes = self._writes(_STORED)
+        if not _alive(writes, expire_at).isEmpty():
+            self._files.replace_partitions(self._routed(_alive(self._resolve(writes), expire_at)))
+        elif self._folder(_STORED).exists():
+            self._folder(_STORED).replace(writes.limit(0))
 
     def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
         rows = rows.select(*self.spec.schema.names)
@@ -114,24 +120,23 @@ class KeyedTable:
     def _writes(self, status: str) -> DataFrame:
         return self._folder(status).read(f"{self.spec.columns}, {_STAMP}")
 
-    def _resolved(self, alive_at: datetime | None = None) -> DataFrame:
+    def _resolve(self, writes: DataFrame) -> DataFrame:
         names, key = self.spec.schema.names, self.spec.key
         values = F.struct(*(name for name in names if name not in key), "write_seq")
         if self.spec.prefer:
             winner = F.min_by(values, sort_key(*self.spec.prefer))
         else:
             winner = F.max_by(values, F.struct("written_at", "write_seq"))
-        rows = (
-            self._writes(_STORED)
-            .groupBy(*key)
+        return (
+            writes.groupBy(*key)
             .agg(winner.alias("winner"), F.max("written_at").alias("written_at"))
             .select(*key, "winner.*", "written_at")
+            .select(*names, "written_at", "write_seq")
         )
-        return self._alive(rows, alive_at).select(*names, "written_at", "write_seq")
 
-    @staticmethod
-    def _alive(rows: DataFrame, instant: datetime | None) -> DataFrame:
-        return rows if instant is None else rows.where(_expiry() > F.lit(instant))
+
+def _alive(rows: DataFrame, instant: datetime | None) -> DataFrame:
+    return rows if instant is None else rows.where(_expiry() > F.lit(instant))
 
 
 def _expiry() -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from deskgauge.feeds import Feed
+from deskgauge.functions.evaluation import once
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = uuid.uuid4().hex
@@ -36,9 +37,8 @@ def decode(messages: DataFrame, feed: Feed) -> DataFrame:
     parsed = F.from_json(wrapped, ArrayType(feed.text_schema), _STRICT_JSON)
     record = F.when(F.get("elements", 1)[feed.id_field] == _END_MARK, F.get("elements", 0))
     envelope = [name for name in messages.columns if name != "payload"]
-    # Exploding a single element keeps later filters from each parsing the payload again.
     return (
-        messages.select(*envelope, F.explode(F.array(parsed)).alias("elements"))
+        messages.select(*envelope, once(parsed).alias("elements"))
         .select(*envelope, record.alias("record"))
         .select(*envelope, F.col("record").isNull().alias("malformed"), "record.*")
     )

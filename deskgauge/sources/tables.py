@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from deskgauge.functions.days import days_in, is_among
 from deskgauge.scratch import materialize
 from deskgauge.sources import filesystem
 
@@ -92,7 +93,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole contents, and return them as stored."""
-        self._overwriter(rows, "static").parquet(self.path)
+        self._overwriter(rows, "STATIC").parquet(self.path)
         return self.read(rows.schema)
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -100,16 +101,15 @@ class Table:
 
         Old files stay until the write commits, so ``rows`` may be computed from the table itself.
         """
-        self._overwriter(rows, "dynamic").parquet(self.path)
+        self._overwriter(rows, "DYNAMIC").parquet(self.path)
 
     def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
         """Replace the given days of a table in folders by day, even those that get no rows."""
         (column,) = self.partition_by
         days = set(days)
-        rows = materialize(rows.where(F.col(column).isin(*days)))
+        rows = materialize(rows.where(is_among(column, days)))
         self.replace_partitions(rows)
-        filled = rows.agg(F.collect_set(column)).first()[0]
-        for day in days.difference(filled):
+        for day in days.difference(days_in(rows, column)):
             partition = Table(self.spark, self.path, f"{column}={day}")
             if partition.exists():
                 partition.replace(rows.drop(column).limit(0))

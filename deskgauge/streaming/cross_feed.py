@@ -29,12 +29,12 @@ from deskgauge.streaming.lateness import (
 )
 from deskgauge.streaming.runner import StreamJob, StreamRun
 
-KNOWN_USERS = TableSpec("known_users", "user_id string", key=("user_id",), expires=False)
+KNOWN_USERS = TableSpec("known_users", "user_id string", key=("user_id",), internal=True)
 HELD_CONTEXT = TableSpec(
     "held_complaint_context",
     f"{catalog.COMPLAINT_CONTEXT.columns}, held boolean",
     key=catalog.COMPLAINT_CONTEXT.key,
-    expires=False,
+    internal=True,
 )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskgauge.feeds import Feed
+from deskgauge.functions.days import days_in, is_among
 from deskgauge.indicators import catalog, usage
 from deskgauge.operators.cleaning import clean
 from deskgauge.scratch import cached
@@ -23,7 +24,7 @@ DAILY_CONSUMPTION = TableSpec(
     "daily_consumption",
     "name string, record_date date, total_consumption double",
     key=("name", "record_date"),
-    expires=False,
+    internal=True,
 )
 DAILY_BOARD = TableSpec(
     "daily_top_apps",
@@ -85,8 +86,8 @@ def run_daily_board(
         def refresh(changed: DataFrame, batch_id: int) -> None:
             with cached(changed):
                 job.upsert(means, changed, batch_id)
-                days = changed.agg(F.collect_set("record_date")).first()[0]
-            ranked = means.rows().where(F.col("record_date").isin(days)).withColumn("place", place)
+                touched = is_among("record_date", days_in(changed, "record_date"))
+            ranked = means.rows().where(touched).withColumn("place", place)
             job.upsert(board, ranked.where(F.col("place") <= size), batch_id)
 
         job.for_each_batch(DAILY_BOARD.name, usage.consumption(complete), "update", refresh)

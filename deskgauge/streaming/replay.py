@@ -45,8 +45,9 @@ def replay_steps(
         return
 
     backlog = {name: Table(spark, data_dir, name).read(schema) for name, schema in schemas.items()}
+    targets = {Table(spark, inbox, name): rows for name, rows in backlog.items()}
     for end in _step_ends(backlog, math.ceil(size / step_bytes)):
-        _deliver_before(end, {Table(spark, inbox, name): rows for name, rows in backlog.items()})
+        _deliver_before(end.isoformat(), targets)
         yield inbox
 
 
@@ -61,14 +62,14 @@ def _step_ends(backlog: Mapping[str, DataFrame], steps: int) -> list[date]:
     return list(ends.values())
 
 
-def _deliver_before(end: date, backlog: Mapping[Table, DataFrame]) -> None:
-    """Give each inbox table the rows it still lacks of those that arrived before ``end``."""
+def _deliver_before(end: str, backlog: Mapping[Table, DataFrame]) -> None:
+    """Give each inbox table the rows it still lacks from before the ISO day ``end``."""
 
     def deliver(table: Table) -> None:
-        start = max(map(date.fromisoformat, table.batch_ids()), default=date.min)
+        start = max(table.batch_ids(), default=date.min.isoformat())
         if start < end:
-            arrival = F.col("arrived_at")
-            due = (arrival >= utc_midnight(F.lit(start))) & (arrival < utc_midnight(F.lit(end)))
-            table.append_batch(backlog[table].where(due), end.isoformat())
+            since, until = (utc_midnight(F.lit(day).cast("date")) for day in (start, end))
+            due = (F.col("arrived_at") >= since) & (F.col("arrived_at") < until)
+            table.append_batch(backlog[table].where(due), end)
 
     concurrently(next(iter(backlog)).spark, deliver, backlog)

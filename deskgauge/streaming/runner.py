@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from deskgauge.session import default_settings, shuffle_width
 from deskgauge.sources import filesystem
 from deskgauge.sources.keyed_table import KeyedTable, TableSpec
+from deskgauge.sources.serving import ServingStore
 from deskgauge.sources.tables import Table
 
 LIVE_INTERVAL = "30 seconds"
@@ -42,6 +43,7 @@ class StreamRun:
         checkpoints: The folder for read positions and state; by default one under ``output``.
         compact_every: Keyed tables are compacted after this many batches.
         expire_rows: Whether compaction also removes rows that have outlived their time.
+        serving: A store that also gets the changed rows of the keyed tables with each batch.
     """
 
     output: str
@@ -49,6 +51,7 @@ class StreamRun:
     checkpoints: str | None = None
     compact_every: int = 120
     expire_rows: bool = False
+    serving: ServingStore | None = None
 
     def checkpoint(self, name: str) -> str:
         """The checkpoint folder of the query called ``name``."""
@@ -66,6 +69,7 @@ class StreamJob:
         self.spark = spark
         self.run = run
         self._queries: list[StreamingQuery] = []
+        self._compaction_due: dict[str, int] = {}
 
     def __enter__(self) -> "StreamJob":
         return self
@@ -125,19 +129,35 @@ class StreamJob:
 
     def keep_replaced(self, table: KeyedTable, rows: DataFrame) -> None:
         """Replace a small keyed table by the whole result at each trigger."""
-        self.for_each_batch(
-            table.spec.name, rows, "complete", lambda batch, _: table.replace(batch)
-        )
+
+        def replace(result: DataFrame, _: int) -> None:
+            table.replace(result)
+            self._serve(table, since=None)
+
+        self.for_each_batch(table.spec.name, rows, "complete", replace)
 
     def upsert(self, table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
         """Write one micro-batch to a keyed table, and compact the table when that is due."""
+        now = datetime.now(timezone.utc)
         table.upsert(batch, batch_id)
-        if (batch_id + 1) % self.run.compact_every == 0:
-            expires = self.run.expire_rows and table.spec.expires
-            table.compact(datetime.now(timezone.utc) if expires else None)
+        self._serve(table, since=now)
+
+        period = self.run.compact_every
+        due = self._compaction_due.setdefault(table.spec.name, (batch_id // period + 1) * period)
+        if batch_id + 1 >= due:
+            table.compact(now if self.run.expire_rows and not table.spec.internal else None)
+            self._compaction_due[table.spec.name] = batch_id + 1 + period
+
+    def _serve(self, table: KeyedTable, since: datetime | None) -> None:
+        if self.run.serving and not table.spec.internal:
+            self.run.serving.receive(table, since)
 
     def _settings(self, checkpoint: str) -> dict[str, str]:
-        settings = {"spark.sql.shuffle.partitions": str(shuffle_width(self.spark))}
+        settings = {
+            "spark.sql.shuffle.partitions": str(shuffle_width(self.spark)),
+            # A cached micro-batch lives too briefly for compression to pay.
+            "spark.sql.inMemoryColumnarStorage.compressed": "false",
+        }
         if self.spark.conf.get(_PROVIDER, None) in (None, STATE_SETTINGS[_PROVIDER]):
             settings |= STATE_SETTINGS
         if filesystem.is_on_local_disk(self.spark, checkpoint):

@@ -22,7 +22,7 @@ LAST_MESSAGES = TableSpec(
     "device_last_messages",
     "device_id string, arrived_at timestamp, reported boolean",
     key=("device_id",),
-    expires=False,
+    internal=True,
 )
 
 

@@ -217,5 +217,7 @@ def messy_records(seed: int = 1) -> list[Record]:
                 arrived_at=at(step - 14 + pick(0, 0, 0, 0, 1, 2, 9), pick(0, 7.5, 12, 23.75)),
             )
             records += [record] * pick(1, 1, 1, 1, 1, 1, 2)
-    records.append(device(record_date="2031-01-01", arrived_at=at(2)))
+    for make, describe in makers.items():
+        records.append(make(**describe(DAY, "u1"), record_date=date.min, arrived_at=at(-14)))
+    records.append(device(record_date=date.max, arrived_at=at(2)))
     return sorted(records, key=lambda record: record.arrived_at)

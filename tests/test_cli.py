@@ -36,7 +36,11 @@ def exports(tmp_path):
 
 def test_published_files_reach_the_tables_of_a_stream_job(spark, exports, tmp_path, output):
     run(f"publish --csv {exports} --feeds devices --topics {tmp_path}/topics")
-    run(f"stream devices --topics {tmp_path}/topics --output {output} --as-of 2024-02-15 --to-end")
+    run(
+        f"stream devices --topics {tmp_path}/topics --output {output} --as-of 2024-02-15 --to-end "
+        f"--format orc --option path {tmp_path}/served/{{table}}"
+    )
+    assert_same_rows(spark.read.orc(f"{tmp_path}/served/avg_usage_by_model"), MODEL_LOAD)
     assert_same_rows(KeyedTable(spark, output, catalog.MODEL_LOAD).rows(), MODEL_LOAD)
     assert KeyedTable(spark, output, catalog.RISKY_DEVICES).rows().count() == 1
 
