@@ -9,15 +9,18 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskgauge.feeds import FEEDS
+from deskgauge.feeds import APPLICATIONS, FEEDS, Feed
 from deskgauge.plans import exports, housekeeping, refresh
 from deskgauge.plans.backfill import BACKFILL_FEEDS, DepartmentScores
+from deskgauge.plans.incremental import DailyApplicationStats
+from deskgauge.plans.monthly_load import MonthlyLoad
 from deskgauge.session import build_session
 from deskgauge.sources.csv_exports import read_csv_files
-from deskgauge.sources.dataset import read_clean, read_exports
+from deskgauge.sources.dataset import read_clean, read_exports, read_records
 from deskgauge.sources.serving import ServingStore
 from deskgauge.sources.tables import Table
 from deskgauge.sources.topics import FolderTopics, KafkaTopics, Topics
+from deskgauge.streaming.cross_feed import published_department_scores
 from deskgauge.streaming.jobs import STREAM_JOBS, Launch
 from deskgauge.streaming.lateness import DEFAULT_DELAY
 from deskgauge.streaming.runner import LIVE_INTERVAL, StreamRun
@@ -48,15 +51,13 @@ def package_queries(package: str) -> dict[str, Callable[..., DataFrame]]:
 def publish(arguments: Arguments) -> None:
     """Send the records of CSV exports to the topics as JSON messages."""
     spark = build_session("deskgauge-publish")
-    feeds = [feed for feed in FEEDS if feed.name in arguments.feeds]
-    exports.publish_exports(_files(spark, arguments), _topics(spark, arguments), feeds)
+    exports.publish_exports(_files(spark, arguments), _topics(spark, arguments), _feeds(arguments))
 
 
 def ingest(arguments: Arguments) -> None:
     """Load CSV exports into one all-text table per feed."""
     spark = build_session("deskgauge-ingest")
-    feeds = [feed for feed in FEEDS if feed.name in arguments.feeds]
-    exports.load_exports(_files(spark, arguments), arguments.output, feeds)
+    exports.load_exports(_files(spark, arguments), arguments.output, _feeds(arguments))
 
 
 def stream(arguments: Arguments) -> None:
@@ -76,14 +77,35 @@ def stream(arguments: Arguments) -> None:
 def refresh_tables(arguments: Arguments) -> None:
     """Rebuild all fifteen indicator tables from CSV exports: the monthly run."""
     files = _files(build_session("deskgauge-refresh"), arguments)
-    refresh.refresh_from_exports(files, arguments.output, arguments.as_of or _now().date())
+    refresh.refresh_from_exports(files, arguments.output, _as_of(arguments))
+
+
+def load_month(arguments: Arguments) -> None:
+    """Replace the newest month in each feed's clean table."""
+    spark = build_session("deskgauge-load-month")
+    for feed in _feeds(arguments):
+        records = read_records(spark, arguments.data, feed)
+        months = MonthlyLoad(records, feed, arguments.output, _as_of(arguments))
+        if arguments.with_history:
+            months.load_history()
+        months.load_latest()
+
+
+def merge(arguments: Arguments) -> None:
+    """Merge the application records of a span of arrival time into the daily statistics."""
+    spark = build_session("deskgauge-merge")
+    (rows,) = read_clean(spark, arguments.data, APPLICATIONS)
+    arrived = rows.where((rows.arrived_at >= arguments.since) & (rows.arrived_at < arguments.until))
+    DailyApplicationStats(spark, arguments.output).merge(arrived, int(arguments.until.timestamp()))
 
 
 def backfill(arguments: Arguments) -> None:
-    """Recompute a range of days of department satisfaction, late rows included."""
+    """Repair a range of the days that the department-scores job published, with their late rows."""
     spark = build_session("deskgauge-backfill")
     feeds = dict(zip(BACKFILL_FEEDS, read_clean(spark, arguments.data, *BACKFILL_FEEDS)))
-    DepartmentScores(spark, arguments.output).backfill(feeds, arguments.first, arguments.last)
+    scores = DepartmentScores(spark, arguments.output)
+    scores.add_published(published_department_scores(spark, arguments.output))
+    scores.backfill(feeds, arguments.first, arguments.last)
 
 
 def expire(arguments: Arguments) -> None:
@@ -101,7 +123,7 @@ def export(arguments: Arguments) -> None:
 def query(arguments: Arguments) -> None:
     """Run a ready-made query over a data folder, and store its result or show the first rows."""
     function = _all_queries()[arguments.name]
-    offered = {"output": arguments.output, "as_of": arguments.as_of or _now().date()}
+    offered = {"output": arguments.output, "as_of": _as_of(arguments)}
     accepted = inspect.signature(function).parameters
     spark = build_session(f"deskgauge-{arguments.name}")
     result = function(spark, arguments.data, **{k: v for k, v in offered.items() if k in accepted})
@@ -146,6 +168,14 @@ def _parser() -> argparse.ArgumentParser:
         help="how far behind the slowest feed days close (default: %(default)s)",
     )
 
+    options = add("load-month", load_month, _data_option, _output_option, _as_of_option)
+    _feed_option(options)
+    options.add_argument("--with-history", action="store_true", help="load all earlier months too")
+
+    options = add("merge", merge, _data_option, _output_option)
+    options.add_argument("--since", type=_instant, required=True, help="the last merge's --until")
+    options.add_argument("--until", type=_instant, required=True, help="not included")
+
     options = add("backfill", backfill, _data_option, _output_option)
     options.add_argument("--first", type=date.fromisoformat, required=True, help="first day")
     options.add_argument("--last", type=date.fromisoformat, required=True, help="last day")
@@ -211,8 +241,12 @@ def _as_of_option(options: argparse.ArgumentParser) -> None:
 def _files(spark: SparkSession, arguments: Arguments) -> DataFrame:
     if arguments.data:
         return read_exports(spark, arguments.data)
-    feeds = [feed for feed in FEEDS if feed.name in arguments.feeds]
-    return read_csv_files(spark, {feed: f"{arguments.csv}/{feed.name}*.csv" for feed in feeds})
+    patterns = {feed: f"{arguments.csv}/{feed.name}*.csv" for feed in _feeds(arguments)}
+    return read_csv_files(spark, patterns)
+
+
+def _feeds(arguments: Arguments) -> list[Feed]:
+    return [feed for feed in FEEDS if feed.name in arguments.feeds]
 
 
 def _topics(spark: SparkSession, arguments: Arguments) -> Topics:
@@ -232,6 +266,10 @@ def _all_queries() -> dict[str, Callable[..., DataFrame]]:
     return {name: run for package in PACKAGES for name, run in package_queries(package).items()}
 
 
+def _as_of(arguments: Arguments) -> date:
+    return arguments.as_of or _now().date()
+
+
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)

@@ -71,7 +71,7 @@ def user_day_digest(stacked: DataFrame, *extra_keys: str) -> DataFrame:
 
 def worst_user_risk(digest: DataFrame, as_of: date | None) -> DataFrame:
     """The highest-scoring row of ``risky_users`` for each user and day."""
-    recorded = risk.last_month(digest, as_of).where(F.col("person").isNotNull())
+    recorded = risk.in_period(digest, as_of).where(F.col("person").isNotNull())
     score = F.col("device_score") + F.col("crash_score")
     return risk.at_risk(recorded, ["user_id", "person.*"], score)
 

@@ -1,7 +1,7 @@
 """Applications, devices and users that last month's records put at risk.
 
 Each score counts the flags of a fixed rule. "Last month" is the calendar month before ``as_of``,
-or before the current day when ``as_of`` is None.
+or before the current day when ``as_of`` is None. A ``period`` of first and last day replaces it.
 """
 
 from datetime import date
@@ -17,25 +17,36 @@ from deskgauge.operators.reshape import repeat_rows
 
 PERSON_COLUMNS = ("full_name", "department", "job_title")
 
+Period = tuple[date, date]
 
-def risky_applications(applications: DataFrame, as_of: date | None) -> DataFrame:
+
+def risky_applications(
+    applications: DataFrame, as_of: date | None, period: Period | None = None
+) -> DataFrame:
     """Application records at risk of saturation or instability. Works on streams too."""
     identity = [F.col("id").alias("app_id"), "name", "compagny", "description", "platform"]
     score = rules.risk_score(rules.application_flags())
-    return at_risk(last_month(applications, as_of), identity, score)
+    return at_risk(in_period(applications, as_of, period), identity, score)
 
 
-def risky_devices(devices: DataFrame, as_of: date | None) -> DataFrame:
+def risky_devices(
+    devices: DataFrame, as_of: date | None, period: Period | None = None
+) -> DataFrame:
     """Device readings that call for replacement. Works on streams too.
 
     Uptime is counted to ``as_of``, not to the day of the reading.
     """
     score = rules.risk_score(rules.device_flags(today(as_of)))
-    return at_risk(last_month(devices, as_of), ["device_id", "hostname", "os", "model"], score)
+    identity = ["device_id", "hostname", "os", "model"]
+    return at_risk(in_period(devices, as_of, period), identity, score)
 
 
 def risky_users(
-    users: DataFrame, devices: DataFrame, applications: DataFrame, as_of: date | None
+    users: DataFrame,
+    devices: DataFrame,
+    applications: DataFrame,
+    as_of: date | None,
+    period: Period | None = None,
 ) -> DataFrame:
     """One row per risky combination of a user, device and application record of one user and day.
 
@@ -44,7 +55,8 @@ def risky_users(
     """
 
     def tally(rows: DataFrame, name: str, *columns: Column | str) -> DataFrame:
-        return last_month(rows, as_of).groupBy(*USER_DAY, *columns).agg(F.count("*").alias(name))
+        groups = in_period(rows, as_of, period).groupBy(*USER_DAY, *columns)
+        return groups.agg(F.count("*").alias(name))
 
     combinations = (
         tally(by_user(users), "user_rows", *PERSON_COLUMNS)
@@ -73,9 +85,10 @@ def device_risk(devices: DataFrame) -> DataFrame:
     return scored.where(F.col("device_score") + 1 >= rules.MIN_RISK_SCORE)
 
 
-def last_month(records: DataFrame, as_of: date | None) -> DataFrame:
-    """The records dated in the month that the risk rules look at."""
-    return records.where(in_previous_month(F.col("record_date"), as_of))
+def in_period(records: DataFrame, as_of: date | None, period: Period | None = None) -> DataFrame:
+    """The records dated on the days that the risk rules look at."""
+    day = F.col("record_date")
+    return records.where(day.between(*period) if period else in_previous_month(day, as_of))
 
 
 def at_risk(rows: DataFrame, identity: list[Column | str], score: Column) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskgauge.feeds import APPLICATION_METRICS, DEVICE_METRICS, USER_DAY
+from deskgauge.functions.evaluation import once
 from deskgauge.models.training import ModelStore, unit_scaled
 from deskgauge.operators.cleaning import dated
 from deskgauge.operators.joins import lookup
@@ -93,7 +94,7 @@ def _score(days: DataFrame, norm: Norm) -> DataFrame:
     off = F.struct(*(deviation.alias(name) for name, deviation in deviations.items()))
     return (
         days.withColumns({"present": present, "off": off, "precision": F.get(precisions, present)})
-        .withColumn("contributions", F.array(*map(contribution, range(size))))
+        .withColumn("contributions", once(F.array(*map(contribution, range(size)))))
         .withColumn("anomaly_score", F.sqrt(F.greatest(squared, F.lit(0.0))))
         .withColumns(
             {

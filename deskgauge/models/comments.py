@@ -70,7 +70,9 @@ def weekly_topics(sentiments: DataFrame, store: training.ModelStore, topics: int
     )
     weights = _term_weights(comments)
     complaints = comments.where("negative")
-    has_terms = F.arrays_overlap("words", F.split(F.lit(" ".join(weights)), " "))
+    # Terms consist of letters only, so they can be quoted as they are.
+    listed = "', '".join(weights)
+    has_terms = F.expr(f"exists(words, word -> word IN ('{listed}'))")
     described = complaints.where(has_terms)
     assigned = complaints.where(~has_terms).select("week_start", F.lit(NO_TOPIC).alias("topic"))
     labels = []

@@ -16,13 +16,14 @@ from deskgauge.scratch import materialize
 HABIT_DAYS = 28
 
 _SIGNALS = (*DEVICE_METRICS, "overloaded", *APPLICATION_METRICS, "crashing")
-_FEATURES = [*_SIGNALS, *(f"usual_{name}" for name in _SIGNALS), "model", "department"]
+_CATEGORIES = ("has_device", "model", "department")
+_FEATURES = [*_SIGNALS, *(f"usual_{name}" for name in _SIGNALS), *_CATEGORIES]
 
 
 def user_day_features(
     users: DataFrame, devices: DataFrame, applications: DataFrame, sentiments: DataFrame
 ) -> DataFrame:
-    """Each user day that has a device reading, described by that day and the weeks before it.
+    """Each user's day, described by that day and the weeks before it.
 
     Responses give only the ``outcome``: whether any score was negative, or null without a score.
     """
@@ -56,7 +57,7 @@ def user_day_features(
     habits = {f"usual_{name}": F.avg(name).over(lately) for name in _SIGNALS}
     return (
         days.withColumns({**habits, "department": F.last("department", True).over(so_far)})
-        .where(F.col("overloaded").isNotNull())
+        .withColumn("has_device", F.col("overloaded").isNotNull())
         .withColumns({name: F.coalesce(name, f"usual_{name}") for name in _SIGNALS})
         .fillna(0.0)
     )
@@ -65,9 +66,11 @@ def user_day_features(
 def predict_dissatisfaction(
     features: DataFrame, store: training.ModelStore, split: date, horizon_days: int
 ) -> DataFrame:
-    """Train on the days before ``split``, then score the following ones with the stored model."""
+    """Train on the answered days before ``split``, then score the next days that have a reading."""
     day = F.col("record_date")
-    features = materialize(features.where(day < split + timedelta(days=horizon_days)))
+    to_score = (day < split + timedelta(days=horizon_days)) & F.col("has_device")
+    is_needed = F.when(day < split, F.col("outcome").isNotNull()).otherwise(to_score)
+    features = materialize(features.where(is_needed))
     encoder = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=2**12)
     store.save(training.fit_classifier(features.where(day < split), encoder, penalty=0.0002))
 

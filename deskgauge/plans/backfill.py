@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskgauge.feeds import DEVICES, SENTIMENTS, USERS, Feed
-from deskgauge.functions.days import days_between
+from deskgauge.functions.days import days_between, days_in, is_among
 from deskgauge.indicators import digest, satisfaction
 from deskgauge.scratch import materialize, stage
 from deskgauge.sources.tables import Table
@@ -40,14 +40,15 @@ class DepartmentScores:
         self._table = Table(spark, output, "department_satisfaction", ("date",))
         self._rejects = Table(spark, output, "department_satisfaction_rejects", ("date",))
 
-    def store(self, scores: DataFrame) -> None:
-        """Start the table over from the scores that a stream has published."""
-        scores = materialize(scores.select("group", "date", "avg_sentiment_score"))
-        keyed = scores.dropna(subset=["group"]).withColumns(
+    def add_published(self, scores: DataFrame) -> None:
+        """Take over the days that a stream has published, unless the table already has them."""
+        stored_days = is_among("date", days_in(self.read(), "date"))
+        new = materialize(scores.where(~stored_days).select("group", "date", "avg_sentiment_score"))
+        keyed = new.dropna(subset=["group"]).withColumns(
             {"previous_score": F.col("avg_sentiment_score"), "backfilled": F.lit(False)}
         )
-        self._table.replace(keyed)
-        self._rejects.replace(scores.where(F.isnull("group")))
+        self._rejects.replace_partitions(new.where(F.isnull("group")))
+        self._table.replace_partitions(keyed)
 
     def backfill(self, feeds: Mapping[Feed, DataFrame], first: date, last: date) -> None:
         """Recompute the days from ``first`` to ``last`` from all their rows, late ones included.

@@ -6,41 +6,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskgauge.feeds import Feed
+from deskgauge.functions.evaluation import once
 from deskgauge.functions.parsing import parse_int
+from deskgauge.operators.cleaning import clean
 from deskgauge.sources.tables import Table
 
+_PERIOD = ("year", "month")
+
 
 class MonthlyLoad:
-    """Loads a feed's clean records into ``monthly_<feed>`` by their ``year`` and ``month``.
+    """Cleans a feed's raw records into ``monthly_<feed>``, by their ``year`` and ``month``.
 
     Records whose period is unreadable, impossible or later than that of ``as_of`` are ignored, so
     a wrong clock cannot pass for the newest month.
     """
 
     def __init__(self, records: DataFrame, feed: Feed, output: str, as_of: date):
-        self._table = Table(records.sparkSession, output, f"monthly_{feed.name}", ("year", "month"))
-        self._records = records.withColumns(
-            {part: parse_int(F.col(part)) for part in ("year", "month")}
-        ).where(F.col("month").between(1, 12) & (_period() <= as_of.year * 12 + as_of.month))
-        self._newest = F.lit(self._records.agg(F.max(_period())).first()[0])
+        self._feed = feed
+        self._table = Table(records.sparkSession, output, f"monthly_{feed.name}", _PERIOD)
+        period = F.struct(*(parse_int(F.col(part)).alias(part) for part in _PERIOD))
+        self._raw = (
+            records.withColumn("period", once(period))
+            .withColumns({part: F.col("period")[part] for part in _PERIOD})
+            .drop("period")
+            .where(F.col("month").between(1, 12) & (_months() <= as_of.year * 12 + as_of.month))
+        )
+        self._newest = F.lit(clean(self._raw, feed).agg(F.max(_months())).first()[0])
 
     def load_history(self) -> None:
         """Store every month but the newest. Needed once, when the table is set up."""
-        self._table.replace_partitions(self._records.where(_period() < self._newest))
+        self._load(_months() < self._newest)
 
     def load_latest(self) -> None:
         """Replace the newest month, without touching the files of the others."""
-        self._table.replace_partitions(self._records.where(_period() == self._newest))
+        self._load(_months() == self._newest)
 
     def stored_months(self) -> DataFrame:
         """The stored rows per month, and whether it is the ``latest``."""
         return (
-            self._table.read(self._records.schema)
-            .groupBy("year", "month")
+            self._table.read("year int, month int")
+            .groupBy(*_PERIOD)
             .agg(F.count("*").alias("row_count"))
-            .withColumn("latest", _period().eqNullSafe(self._newest))
+            .withColumn("latest", _months().eqNullSafe(self._newest))
         )
 
+    def _load(self, wanted: Column) -> None:
+        self._table.replace_partitions(clean(self._raw.where(wanted), self._feed))
+
 
-def _period() -> Column:
+def _months() -> Column:
     return F.col("year").cast("bigint") * 12 + F.col("month")

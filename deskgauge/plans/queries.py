@@ -81,7 +81,7 @@ def load_latest_month(
     output = output_folder(spark, output)
 
     def load(feed: Feed) -> DataFrame:
-        months = MonthlyLoad(*read_clean(spark, data_dir, feed), feed, output, as_of)
+        months = MonthlyLoad(read_records(spark, data_dir, feed), feed, output, as_of)
         months.load_history()
         months.load_latest()
         months.load_latest()
@@ -110,7 +110,7 @@ def kpi_backfill(
     inputs = backfill.BACKFILL_FEEDS
     feeds = dict(zip(inputs, read_clean(spark, data_dir, *inputs)))
     scores = backfill.DepartmentScores(spark, output_folder(spark, output))
-    scores.store(backfill.scores_as_streamed(feeds))
+    scores.add_published(backfill.scores_as_streamed(feeds))
     month_end = as_of.replace(day=1) - timedelta(days=1)
     scores.backfill(feeds, month_end.replace(day=1), month_end)
     return scores.read()

@@ -7,7 +7,7 @@ and hold state only for the days that are still open.
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskgauge.feeds import APPLICATIONS, DEVICES, FEEDS, SENTIMENTS, USER_DAY, USERS, Feed
@@ -29,6 +29,7 @@ from deskgauge.streaming.lateness import (
 )
 from deskgauge.streaming.runner import StreamJob, StreamRun
 
+DEPARTMENT_SCORES = "department_scores"
 KNOWN_USERS = TableSpec("known_users", "user_id string", key=("user_id",), internal=True)
 HELD_CONTEXT = TableSpec(
     "held_complaint_context",
@@ -77,7 +78,7 @@ def run_department_scores(
 ) -> DataFrame:
     """Match sentiments, users and devices, and log a day's score per department when it closes."""
     spark = feeds[USERS].sparkSession
-    log = Table(spark, run.output, "department_scores")
+    log = Table(spark, run.output, DEPARTMENT_SCORES)
 
     def publish(tallies: DataFrame, batch_id: int) -> None:
         with cached(tallies):
@@ -88,7 +89,13 @@ def run_department_scores(
     with StreamJob(spark, run) as job:
         accepted = _open_gate(job, log.name, feeds, delay)
         job.for_each_batch(log.name, _tallies(accepted, ["department"]), "append", publish)
-    return log.read("`group` string, date date, combinations bigint, avg_sentiment_score double")
+    return published_department_scores(spark, run.output)
+
+
+def published_department_scores(spark: SparkSession, output: str) -> DataFrame:
+    """All that ``run_department_scores`` has logged under ``output``."""
+    columns = "`group` string, date date, combinations bigint, avg_sentiment_score double"
+    return Table(spark, output, DEPARTMENT_SCORES).read(columns)
 
 
 def run_cross_feed_job(

@@ -75,6 +75,7 @@ def run_daily_board(
 
     A mean can fall as well as rise, so all means are stored and the days that a batch touches are
     ranked again. The board is keyed by day and place: a new winner overwrites the former one.
+    Spark applies the limit on places before the shuffle too, so no task sorts a whole day.
     """
     complete = applications.dropna(
         subset=["name", "record_date", "cpu_consumption", "ram_consumption"]

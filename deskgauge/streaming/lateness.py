@@ -11,6 +11,7 @@ aggregations behind it follows those ticks.
 """
 
 import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
@@ -130,11 +131,11 @@ class DeliveryGate:
     def _seal(self) -> None:
         batches = self._batches()
         progress = self._progress_before(batches)
-        was_open = progress.first_open
         self._rule.end_delivery(progress)
-        if progress.first_open != was_open:
-            self._log.append_batch(self._tick(progress), f"{batches - 1}-end")
+        if progress.first_open is not None:
             self._save(progress, f"{batches - 1}-end")
+            # Even a tick that closes nothing new makes a resumed stage finish what it left undone.
+            self._log.append_batch(self._tick(progress), f"end-{uuid.uuid4().hex}")
 
     def _tick(self, progress: Progress) -> DataFrame:
         return self._job.spark.range(1, numPartitions=1).select(
@@ -167,8 +168,12 @@ class AcceptedStream:
     log: DataFrame
 
     def rows(self, *feeds: Feed) -> DataFrame:
-        """The accepted rows of some feeds, still stacked, with a watermarked event time."""
-        return _watermarked(self.log.where(F.col("feed").isin([feed.name for feed in feeds])))
+        """The accepted rows of some feeds, still stacked, with a watermarked event time.
+
+        The ticks stay among them, without a user, so that a lull does not hold the watermark back.
+        """
+        wanted = [_TICK, *(feed.name for feed in feeds)]
+        return _watermarked(self.log.where(F.col("feed").isin(wanted)))
 
     def paced(self, rows: DataFrame) -> DataFrame:
         """Add the ticks to one input of a query, so that its days close when the gate's do.

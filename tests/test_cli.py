@@ -9,7 +9,7 @@ from deskgauge.feeds import FEEDS
 from deskgauge.indicators import catalog
 from deskgauge.sources.keyed_table import KeyedTable
 from deskgauge.streaming.jobs import STREAM_JOBS
-from tests.records import DAY, device, response, user
+from tests.records import DAY, application, at, device, response, user
 from tests.support import assert_same_rows, files_of
 
 # Made up for the test.
@@ -45,6 +45,7 @@ def test_published_files_reach_the_tables_of_a_stream_job(spark, exports, tmp_pa
     assert KeyedTable(spark, output, catalog.RISKY_DEVICES).rows().count() == 1
 
 
+@pytest.mark.thorough
 def test_refreshed_tables_can_be_exported_and_expire(spark, exports, tmp_path, output):
     run(f"refresh --csv {exports} --output {output} --as-of 2024-02-15")
     run(f"export --output {output} --format orc --option path {tmp_path}/served/{{table}}")
@@ -66,6 +67,14 @@ def test_a_range_of_days_can_be_backfilled(spark, folder, output):
     assert spark.read.parquet(f"{output}/department_satisfaction").first().avg_sentiment_score == 2
 
 
+def test_a_month_can_be_loaded_and_arrivals_merged(spark, folder, output):
+    folder.deliver(application(year=2023), application(), application(arrived_at=at(11, 0)))
+    run(f"load-month --data {folder.path} --output {output} --feeds applications")
+    assert spark.read.parquet(f"{output}/monthly_applications").count() == 2
+    run(f"merge --data {folder.path} --output {output} --since 2024-01-10 --until 2024-01-11")
+    assert spark.read.parquet(f"{output}/daily_application_stats").first().row_count == 2
+
+
 def test_queries_can_be_listed_and_stored(spark, folder, output, capsys):
     run("list")
     assert "device_inventory" in capsys.readouterr().out

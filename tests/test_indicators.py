@@ -75,6 +75,8 @@ def test_last_month_is_the_calendar_month_before_the_report_date_or_today(folder
     listed = risk.risky_devices(devices, date(2024, 2, 29)).select("date")
     assert_same_rows(listed, [(january(1),), (january(31),)])
     assert_same_rows(risk.risky_devices(devices, None).select("date"), [(month_end,)])
+    chosen = risk.risky_devices(devices, None, period=(days[0], days[1])).select("date")
+    assert_same_rows(chosen, [(days[0],), (days[1],)])
 
 
 def test_flags_of_different_devices_do_not_add_up(spark, folder):

@@ -12,11 +12,13 @@ from deskgauge.plans import queries
 from deskgauge.plans.backfill import BACKFILL_FEEDS, DepartmentScores
 from deskgauge.plans.incremental import DailyApplicationStats
 from deskgauge.plans.monthly_load import MonthlyLoad
+from deskgauge.sources.dataset import read_records
 from deskgauge.sources.keyed_table import KeyedTable
 from tests.records import application, at, device, january, response, user
 from tests.support import assert_matches_sql, assert_same_rows, files_of, stored_form
 
 
+@pytest.mark.thorough
 def test_a_failed_refresh_says_so_and_a_retry_stores_every_table_whole(
     spark, messy, output, monkeypatch
 ):
@@ -58,9 +60,10 @@ def test_validation_quarantines_rows_unchanged_and_a_second_run_replaces_the_fir
     assert files_of(Path(output, "clean_devices", "record_date=2024-01-10"))
 
 
-def test_loading_the_latest_month_leaves_older_files_alone(folder, output):
+def test_loading_the_latest_month_leaves_older_files_alone(spark, folder, output):
     def load():
-        return MonthlyLoad(*folder.clean(DEVICES), DEVICES, output, date(2024, 2, 15))
+        records = read_records(spark, folder.path, DEVICES)
+        return MonthlyLoad(records, DEVICES, output, date(2024, 2, 15))
 
     folder.deliver(device(year=2023, month=12), device(month=1), device(month=3), device(month=0))
     load().load_history()

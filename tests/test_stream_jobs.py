@@ -153,6 +153,11 @@ def test_a_live_job_closes_days_by_delivery_and_not_by_trigger(spark, folder, ou
         folder.deliver(response(record_date=january(1), arrived_at=at(3, 0), score_sentiment=1))
         settle()
         assert_same_rows(published(), [(january(1), 3.0)])
+        folder.deliver(*full_day(3))
+        settle()
+    # Nothing new has arrived, but the end of the input completes the last delivery.
+    cross_feed.run_department_scores(feeds, StreamRun(output))
+    assert_same_rows(published(), [(january(1), 3.0), (january(2), 4.0)])
 
 
 def test_a_live_job_can_start_before_its_first_message(spark, folder, output):
@@ -193,6 +198,7 @@ def test_wrong_clocks_neither_lose_rows_nor_close_days(spark, folder, output):
     assert_same_rows(published, [(date(1970, 1, 1),), (january(1),)])
 
 
+@pytest.mark.thorough
 def test_the_join_keeps_no_state_for_closed_days(spark, folder, output):
     folder.deliver(*full_day(1), *full_day(2), *full_day(3))
     assert queries.stream_join(spark, folder.path, output).count() == 3
@@ -201,6 +207,7 @@ def test_the_join_keeps_no_state_for_closed_days(spark, folder, output):
     assert_same_rows(state.select("value.day").distinct(), [(naive(at(3, 0)),)])
 
 
+@pytest.mark.thorough
 def test_a_complaint_waits_for_its_user_beyond_the_close_of_its_day(spark, folder, output):
     stranger = {"user_id": "stranger", "record_date": january(1), "arrived_at": at(1)}
     complaint = [
@@ -224,6 +231,7 @@ def test_a_complaint_waits_for_its_user_beyond_the_close_of_its_day(spark, folde
         assert_same_rows(context.rows().select("user_id", "date", "model"), expected)
 
 
+@pytest.mark.thorough
 def test_a_name_can_leave_the_daily_board_and_come_back(spark, folder, output):
     folder.deliver(application(name="Steady", cpu_consumption=50, ram_consumption=0))
     for load, leader in [(60, "Moody"), (0, "Steady"), (99, "Moody")]:
