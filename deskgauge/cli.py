@@ -15,7 +15,7 @@ from deskgauge.plans.backfill import BACKFILL_FEEDS, DepartmentScores
 from deskgauge.plans.incremental import DailyApplicationStats
 from deskgauge.plans.monthly_load import MonthlyLoad
 from deskgauge.session import build_session
-from deskgauge.sources.csv_exports import read_csv_files
+from deskgauge.sources.csv_files import read_csv_files
 from deskgauge.sources.dataset import read_clean, read_exports, read_records
 from deskgauge.sources.serving import ServingStore
 from deskgauge.sources.tables import Table

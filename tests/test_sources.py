@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from deskgauge.feeds import SENTIMENTS
 from deskgauge.plans.exports import publish_exports
+from deskgauge.sources import csv_files
 from deskgauge.sources.csv_exports import feed_records, labelled_records
 from deskgauge.sources.messages import decode
 from deskgauge.sources.topics import FolderTopics, from_kafka_records
 from deskgauge.streaming.feed_jobs import clean_messages
-from tests.support import assert_same_rows, physical_plan, tuples
+from tests.support import assert_same_rows, physical_plan, settings, tuples
 
 AWKWARD = ["a", " ", ",", '"', "\n", "\r\n", "\\", "é", "\U0001f642", "\u2028", "'", "\0", "\t"]
 
@@ -108,6 +109,22 @@ def test_ragged_csv_files(spark):
     )
 
 
+def test_a_large_file_is_read_in_pieces_without_cutting_a_record(spark, tmp_path, monkeypatch):
+    dice = random.Random(9)
+    rows = [
+        (f"u{number}", awkward_text(dice) + "\n\n" * (number % 4) or None) for number in range(900)
+    ]
+    for name, part in [("large", rows[3:]), ("small", rows[:3])]:
+        with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
+            csv.writer(file).writerows([[], ["user_id", "comment"], *part])
+    monkeypatch.setattr(csv_files, "LARGEST_WHOLE_FILE", 1_000)
+    monkeypatch.setattr(csv_files, "LINES_PER_CHUNK", 7)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        pieces = csv_files.read_csv_files(spark, {SENTIMENTS: f"{tmp_path}/*.csv"})
+    assert pieces.count() > 50
+    assert_same_rows(feed_records(pieces, SENTIMENTS).select("user_id", "comment"), rows)
+
+
 def test_a_repeated_header_name_takes_its_first_column(spark):
     (record,) = labelled_records(files(spark, "a,b,a,c\n1,2,3"), SENTIMENTS).collect()
     assert record.members == {"a": "1", "b": "2", "c": ""}
