@@ -32,7 +32,9 @@ class ModelStore:
 
     def save(self, model: PipelineModel) -> None:
         """Store the model in place of the previous one."""
-        model.write().overwrite().save(self._part("model").path)
+        folder = self._part("model")
+        folder.claim()
+        model.write().overwrite().save(folder.path)
 
     def load(self) -> PipelineModel:
         """The stored model."""

@@ -94,10 +94,10 @@ class KeyedTable:
     def compact(self, expire_at: datetime | None = None) -> None:
         """Remove superseded rows from storage, and those that have expired by ``expire_at``."""
         writes = self._writes(_STORED)
-        if not _alive(writes, expire_at).isEmpty():
+        if _alive(writes, expire_at).isEmpty():
+            self._files.replace_with_no_rows(_STORED, writes.schema)
+        else:
             self._files.replace_partitions(self._routed(_alive(self._resolve(writes), expire_at)))
-        elif self._folder(_STORED).exists():
-            self._folder(_STORED).replace(writes.limit(0))
 
     def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
         rows = rows.select(*self.spec.schema.names)

@@ -1,6 +1,7 @@
 """Plain Parquet tables: replaced whole, replaced by partition, or appended to once per batch.
 
-A table is always a named folder under an output root. The root itself is never overwritten.
+A table is always a named folder under an output root. The root itself is never overwritten, and
+neither is a folder that this library did not create as a table.
 """
 
 from collections.abc import Iterable
@@ -72,8 +73,17 @@ class Table:
         names = filesystem.list_names(self.spark, self.path)
         return [name.removeprefix("batch=") for name in names if name.startswith("batch=")]
 
+    def claim(self) -> None:
+        """Mark the folder as a table of this library, or fail if something else is there."""
+        mark = f"{self.root}/.{self.name}.table"
+        if not filesystem.exists(self.spark, mark):
+            if filesystem.list_names(self.spark, self.path):
+                raise FileExistsError(f"{self.path} holds files that deskgauge did not write.")
+            filesystem.write_text(self.spark, mark, "")
+
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are partitioned, without a shuffle."""
+        self.claim()
         rows.write.partitionBy(*self.partition_by).mode("append").parquet(self.path)
 
     def append_batch(self, rows: DataFrame, batch_id: int | str) -> None:
@@ -110,11 +120,18 @@ class Table:
         rows = materialize(rows.where(is_among(column, days)))
         self.replace_partitions(rows)
         for day in days.difference(days_in(rows, column)):
-            partition = Table(self.spark, self.path, f"{column}={day}")
-            if partition.exists():
-                partition.replace(rows.drop(column).limit(0))
+            self.replace_with_no_rows(day, rows.drop(column).schema)
+
+    def replace_with_no_rows(self, partition: date | str, schema: StructType) -> None:
+        """Replace a partition whose new contents are empty, which a dynamic overwrite skips."""
+        (column,) = self.partition_by
+        path = f"{self.path}/{column}={partition}"
+        if filesystem.exists(self.spark, path):
+            self.claim()
+            no_rows(self.spark, schema).write.mode("overwrite").parquet(path)
 
     def _overwriter(self, rows: DataFrame, scope: str) -> DataFrameWriter:
+        self.claim()
         if self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.partitionBy(*self.partition_by)

@@ -35,7 +35,7 @@ def test_a_failed_refresh_says_so_and_a_retry_stores_every_table_whole(
     retried = queries.monthly_refresh(spark, messy.path, output)
 
     assert_matches_sql(retried, messy.path, definition("monthly_refresh"))
-    assert {path.name for path in Path(output).iterdir()} == {
+    assert {path.name for path in Path(output).glob("[!.]*")} == {
         spec.name for spec in catalog.ALL_TABLES
     }
     assert KeyedTable(spark, output, catalog.MODEL_LOAD).rejects().count() > 0

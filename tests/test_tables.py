@@ -84,6 +84,18 @@ def test_replacing_a_table_leaves_its_neighbours_alone(spark, output):
     assert neighbour.exists()
 
 
+def test_a_folder_that_is_not_one_of_our_tables_is_never_overwritten(spark, output):
+    precious = Path(output, "scores", "status=stored", "_notes.txt")
+    precious.parent.mkdir(parents=True)
+    precious.write_text("keep")
+    table = KeyedTable(spark, output, LAST_WINS)
+    with pytest.raises(FileExistsError):
+        table.replace(batch(spark, ("a", 1, None)))
+    with pytest.raises(FileExistsError):
+        table.compact()
+    assert precious.exists()
+
+
 def test_a_batch_is_appended_once(spark, output):
     log = Table(spark, output, "log")
     for batch_id in (0, 1, 1):
