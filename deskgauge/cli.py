@@ -69,6 +69,7 @@ def stream(arguments: Arguments) -> None:
         checkpoints=arguments.checkpoints,
         expire_rows=arguments.expire,
         serving=_serving(arguments),
+        join_lanes=arguments.join_lanes,
     )
     delay = timedelta(minutes=arguments.delay_minutes)
     STREAM_JOBS[arguments.job](Launch(_topics(spark, arguments), run, arguments.as_of, delay))
@@ -161,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--interval", default=LIVE_INTERVAL, help="default: %(default)s")
     options.add_argument("--checkpoints", help="default: a folder under the output")
     options.add_argument("--expire", action="store_true", help="drop rows not written for ten days")
+    options.add_argument("--join-lanes", type=int, help="tasks per user in a stream join")
     options.add_argument(
         "--delay-minutes",
         type=int,

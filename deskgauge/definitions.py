@@ -9,10 +9,11 @@ With ``as``, one stands in for a table or definition in all that follow it. That
 cleaning serves records, messages and CSV files.
 """
 
+import re
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses:(.*)$", re.MULTILINE)
 
 
 def definition(name: str) -> str:
@@ -22,9 +23,8 @@ def definition(name: str) -> str:
 
 def with_definitions(statement: str, known: frozenset[str] = frozenset()) -> str:
     """Wrap a statement in the definitions that it uses, except for those already ``known``."""
-    lines = [line.removeprefix(_USES) for line in statement.splitlines() if line.startswith(_USES)]
     scopes = []
-    for entry in ",".join(lines).split(",") if lines else ():
+    for entry in (entry for line in _USES.findall(statement) for entry in line.split(",")):
         name, _, alias = entry.strip().partition(" as ")
         if alias or name not in known:
             scopes.append(f"WITH {alias or name} AS (\n{with_definitions(_read(name), known)})")

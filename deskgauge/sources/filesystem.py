@@ -83,3 +83,10 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     rename(spark, draft, path)
+
+
+def first_choice(spark: SparkSession, path: str, choice: str) -> str:
+    """Record a choice in a small file unless one is there already, and return the recorded one."""
+    if not exists(spark, path):
+        write_text(spark, path, choice)
+    return read_text(spark, path)

@@ -11,7 +11,7 @@ from deskgauge.functions.days import utc_day
 from deskgauge.operators.reshape import stack, union_all
 from deskgauge.sources.tables import Table
 from deskgauge.streaming.deduplication import log_once
-from deskgauge.streaming.lanes import every_lane, one_lane
+from deskgauge.streaming.lanes import Lanes
 from deskgauge.streaming.runner import StreamJob, StreamRun
 
 
@@ -26,6 +26,7 @@ def risk_alerts(devices: DataFrame, applications: DataFrame) -> DataFrame:
             F.col("record_date").alias("date"),
             rules.risk_score(flags).alias("score_risk"),
             rules.risk_reasons(flags).alias("reasons"),
+            "arrived_at",
         ).where(F.col("score_risk") >= rules.MIN_RISK_SCORE)
 
     kinds = {
@@ -35,9 +36,16 @@ def risk_alerts(devices: DataFrame, applications: DataFrame) -> DataFrame:
     return stack("kind", kinds)
 
 
-def run_risk_alerts(devices: DataFrame, applications: DataFrame, run: StreamRun) -> DataFrame:
-    """Log each alert once, even if its message lands twice, and return the log."""
-    return log_once(risk_alerts(devices, applications), "risk_alerts", run)
+def run_risk_alerts(
+    devices: DataFrame, applications: DataFrame, run: StreamRun, disorder: str = "7 days"
+) -> DataFrame:
+    """Log each alert once, even if its message lands twice, and return the log.
+
+    Copies share their arrival time. An alert is forgotten when both streams are ``disorder`` past
+    that time, because a message that old can by then only be a copy.
+    """
+    streams = (rows.withWatermark("arrived_at", disorder) for rows in (devices, applications))
+    return log_once(risk_alerts(*streams), "risk_alerts", run).drop("arrived_at")
 
 
 def run_complaint_crashes(
@@ -54,6 +62,9 @@ def run_complaint_crashes(
     ever. So every response is logged on arrival, and that entry gives way to its pairs on reading.
     Rows leave the state once the streams, allowing for ``disorder``, have moved out of reach.
     """
+    spark = sentiments.sparkSession
+    log = Table(spark, run.output, "complaint_crashes")
+    lanes = Lanes.of(spark, run, log.name)
     # Periods of one lookback are part of the join key, so a response is compared with at most two
     # periods' crashes instead of all those of its user.
     period = F.floor(F.unix_seconds("arrived_at") / lookback.total_seconds())
@@ -67,18 +78,17 @@ def run_complaint_crashes(
         "crash_rate",
         F.col("arrived_at").alias("crashed_at"),
         F.explode(F.array(period, period + 1)).alias("period"),
-        one_lane(),
+        lanes.one(),
     )
     pairs = (
-        responses.select("*", period.alias("period"), every_lane())
+        responses.select("*", period.alias("period"), lanes.every())
         .join(crashes, ["user_id", "period", "lane"])
         .where(F.col("crashed_at").between(F.col("arrived_at") - lookback, F.col("arrived_at")))
     )
     entries = union_all([pairs, responses]).select(
         "response_offset", "app_offset", "user_id", "score_sentiment", "app_id", "crash_rate"
     )
-    log = Table(sentiments.sparkSession, run.output, "complaint_crashes")
-    with StreamJob(sentiments.sparkSession, run) as job:
+    with StreamJob(spark, run) as job:
         job.append_to(log, entries)
     return _without_superseded(log.read(entries.schema))
 

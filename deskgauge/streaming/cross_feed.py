@@ -19,7 +19,7 @@ from deskgauge.scratch import cached
 from deskgauge.session import concurrently
 from deskgauge.sources.keyed_table import TableSpec
 from deskgauge.sources.tables import Table
-from deskgauge.streaming.lanes import every_lane, one_lane
+from deskgauge.streaming.lanes import Lanes
 from deskgauge.streaming.lateness import (
     DEFAULT_DELAY,
     EVENT_TIME,
@@ -68,7 +68,8 @@ def run_risk_matches(
     spark = feeds[USERS].sparkSession
     log = Table(spark, run.output, "risk_matches")
     with StreamJob(spark, run) as job:
-        matches = _risk_matches(_open_gate(job, log.name, feeds, delay), as_of)
+        accepted = _open_gate(job, log.name, feeds, delay)
+        matches = _risk_matches(accepted, Lanes.of(spark, run, log.name), as_of)
         job.append_to(log, matches)
     return log.read(matches.schema)
 
@@ -139,7 +140,7 @@ def _open_gate(
     return gate.follow()
 
 
-def _risk_matches(accepted: AcceptedStream, as_of: date | None) -> DataFrame:
+def _risk_matches(accepted: AcceptedStream, lanes: Lanes, as_of: date | None) -> DataFrame:
     # Being a condition on the event time, this one is applied after the watermark has seen the
     # rows of other months, which keeps their days from stalling it.
     last_month = in_previous_month(utc_day(EVENT_TIME), as_of)
@@ -148,13 +149,13 @@ def _risk_matches(accepted: AcceptedStream, as_of: date | None) -> DataFrame:
         return rows.where(last_month).select("user_id", EVENT_TIME, *columns)
 
     devices = side(risk.device_risk(accepted.rows(DEVICES)), "record_date", "device_score")
-    users = side(accepted.rows(USERS), *risk.PERSON_COLUMNS, one_lane())
-    applications = side(accepted.rows(APPLICATIONS), risk.crash_score(), one_lane())
+    users = side(accepted.rows(USERS), *risk.PERSON_COLUMNS, lanes.one())
+    applications = side(accepted.rows(APPLICATIONS), risk.crash_score(), lanes.one())
     key = ["user_id", EVENT_TIME, "lane"]
     combinations = (
-        devices.withColumn("lane", every_lane())
+        devices.withColumn("lane", lanes.every())
         .join(accepted.paced(users), key)
-        .withColumn("lane", every_lane())
+        .withColumn("lane", lanes.every())
         .join(applications, key)
     )
     score = F.col("device_score") + F.col("crash_score")

@@ -1,21 +1,40 @@
-"""Salting for stream joins, which adaptive execution cannot rebalance.
+"""Salting for stream joins, which adaptive execution cannot rebalance."""
 
-With ``lane`` in the join key, one user's rows are joined by several tasks. The larger input takes
-``one_lane`` and the smaller ``every_lane``, so each match is still found exactly once. The number
-of lanes is part of a query's state and cannot change under an existing checkpoint.
-"""
+from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-LANES = 4
+from deskgauge.session import shuffle_width
+from deskgauge.sources import filesystem
+from deskgauge.streaming.runner import StreamRun
 
+# Each lane costs a copy of the smaller input, so by default their number grows only so far.
+_PARTITIONS_PER_LANE = 4
+_FEWEST, _MOST = 2, 32
 
-def one_lane() -> Column:
-    """A ``lane`` column that follows from the message's offset."""
-    return F.pmod(F.hash("msg_offset"), F.lit(LANES)).alias("lane")
 
+@dataclass(frozen=True)
+class Lanes:
+    """With ``lane`` in the join key, one user's rows are joined by ``count`` tasks.
 
-def every_lane() -> Column:
-    """A ``lane`` column that repeats its row in all lanes."""
-    return F.explode(F.lit(list(range(LANES)))).alias("lane")
+    The larger input takes ``one`` lane and the smaller ``every`` lane, so each match is still found
+    exactly once.
+    """
+
+    count: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, run: StreamRun, query: str) -> "Lanes":
+        """The lanes of a query. They shape its state, so the first run's number stays in force."""
+        by_width = min(max(shuffle_width(spark) // _PARTITIONS_PER_LANE, _FEWEST), _MOST)
+        wanted = str(run.join_lanes or by_width)
+        return cls(int(filesystem.first_choice(spark, run.checkpoint(f"{query}_lanes"), wanted)))
+
+    def one(self) -> Column:
+        """A ``lane`` column that follows from the message's offset."""
+        return F.pmod(F.hash("msg_offset"), F.lit(self.count)).alias("lane")
+
+    def every(self) -> Column:
+        """A ``lane`` column that repeats its row in all lanes."""
+        return F.explode(F.sequence(F.lit(0), F.lit(self.count - 1))).alias("lane")

@@ -37,10 +37,8 @@ def replay_steps(
     """
     step_bytes = step_bytes or STEP_BYTES_PER_PARTITION * shuffle_width(spark)
     size = sum(filesystem.size(spark, f"{data_dir}/{name}") for name in schemas)
-    choice = f"{inbox}/source"
-    if not filesystem.exists(spark, choice):
-        filesystem.write_text(spark, choice, "inbox" if size > step_bytes else "tables")
-    if filesystem.read_text(spark, choice) == "tables":
+    source = "inbox" if size > step_bytes else "tables"
+    if filesystem.first_choice(spark, f"{inbox}/source", source) == "tables":
         yield data_dir
         return
 

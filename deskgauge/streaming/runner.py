@@ -44,6 +44,8 @@ class StreamRun:
         compact_every: Keyed tables are compacted after this many batches.
         expire_rows: Whether compaction also removes rows that have outlived their time.
         serving: A store that also gets the changed rows of the keyed tables with each batch.
+        join_lanes: Over how many tasks a stream join spreads each user; by default 2 to 32,
+            depending on the number of shuffle partitions.
     """
 
     output: str
@@ -52,6 +54,7 @@ class StreamRun:
     compact_every: int = 120
     expire_rows: bool = False
     serving: ServingStore | None = None
+    join_lanes: int | None = None
 
     def checkpoint(self, name: str) -> str:
         """The checkpoint folder of the query called ``name``."""
