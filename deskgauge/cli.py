@@ -19,7 +19,7 @@ from deskgauge.sources.csv_files import read_csv_files
 from deskgauge.sources.dataset import read_clean, read_exports, read_records
 from deskgauge.sources.serving import ServingStore
 from deskgauge.sources.tables import Table
-from deskgauge.sources.topics import FolderTopics, KafkaTopics, Topics
+from deskgauge.sources.topics import ArchivedTopics, FolderTopics, KafkaTopics, Topics
 from deskgauge.streaming.cross_feed import published_department_scores
 from deskgauge.streaming.jobs import STREAM_JOBS, Launch
 from deskgauge.streaming.lateness import DEFAULT_DELAY
@@ -72,7 +72,9 @@ def stream(arguments: Arguments) -> None:
         join_lanes=arguments.join_lanes,
     )
     delay = timedelta(minutes=arguments.delay_minutes)
-    STREAM_JOBS[arguments.job](Launch(_topics(spark, arguments), run, arguments.as_of, delay))
+    archive = arguments.archive
+    source = ArchivedTopics(spark, archive) if archive else _topics(spark, arguments)
+    STREAM_JOBS[arguments.job](Launch(source, run, arguments.as_of, delay))
 
 
 def refresh_tables(arguments: Arguments) -> None:
@@ -156,7 +158,8 @@ def _parser() -> argparse.ArgumentParser:
     add("refresh", refresh_tables, _file_options, _output_option, _as_of_option)
     add("list", list_queries)
 
-    options = add("stream", stream, _topic_options, _output_option, _as_of_option, _serving_options)
+    options = add("stream", stream, _output_option, _as_of_option, _serving_options)
+    _topic_options(options, with_archive=True)
     options.add_argument("job", choices=STREAM_JOBS)
     options.add_argument("--to-end", action="store_true", help="stop at the end of the input")
     options.add_argument("--interval", default=LIVE_INTERVAL, help="default: %(default)s")
@@ -208,10 +211,12 @@ def _feed_option(options: argparse.ArgumentParser) -> None:
     options.add_argument("--feeds", nargs="+", choices=names, default=names, help="default: all")
 
 
-def _topic_options(options: argparse.ArgumentParser) -> None:
+def _topic_options(options: argparse.ArgumentParser, with_archive: bool = False) -> None:
     place = options.add_mutually_exclusive_group(required=True)
     place.add_argument("--topics", metavar="FOLDER", help="holds a folder per topic")
     place.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
+    if with_archive:
+        place.add_argument("--archive", metavar="FOLDER", help="the output of the archive job")
 
 
 def _serving_options(options: argparse.ArgumentParser, required: bool = False) -> None:

@@ -68,35 +68,40 @@ def weekly_topics(sentiments: DataFrame, store: training.ModelStore, topics: int
             is_negative().alias("negative"),
         )
     )
-    weights = _term_weights(comments)
-    complaints = comments.where("negative")
+    assigned = _assign_topics(comments.where("negative"), _term_weights(comments), store, topics)
+    per_week = F.sum("comments").over(Window.partitionBy("week_start"))
+    return (
+        assigned.groupBy("topic", "top_terms", "week_start")
+        .agg(F.count("*").alias("comments"))
+        .withColumn("week_share", F.col("comments") / per_week)
+    )
+
+
+def _assign_topics(
+    complaints: DataFrame, weights: dict[str, float], store: training.ModelStore, topics: int
+) -> DataFrame:
+    """Fit and store the themes, and add each complaint's ``topic`` with its ``top_terms``."""
+    unthemed = {"topic": F.lit(NO_TOPIC), "top_terms": F.lit(None).cast("string")}
+    if not weights:
+        return complaints.withColumns(unthemed)
+
+    vocabulary, scale = list(weights), list(weights.values())
     # Terms consist of letters only, so they can be quoted as they are.
-    listed = "', '".join(weights)
+    listed = "', '".join(vocabulary)
     has_terms = F.expr(f"exists(words, word -> word IN ('{listed}'))")
-    described = complaints.where(has_terms)
-    assigned = complaints.where(~has_terms).select("week_start", F.lit(NO_TOPIC).alias("topic"))
-    labels = []
-    if weights:
-        encoders = [
-            CountVectorizerModel.from_vocabulary(list(weights), "words", outputCol="counts"),
-            ElementwiseProduct(
-                scalingVec=list(weights.values()), inputCol="counts", outputCol="features"
-            ),
-        ]
-        kmeans = KMeans(k=topics, distanceMeasure="cosine", predictionCol="topic")
-        model = training.fit_clusters(described, "sentiment_id", encoders, kmeans)
-        store.save(model)
-        assigned = assigned.union(model.transform(described).select("week_start", "topic"))
-        labels = [_label(centre, list(weights)) for centre in model.stages[-1].clusterCenters()]
-
-    count = F.col("count")
-    return assigned.groupBy("topic", "week_start").count().select(
-        "topic",
-        F.get(F.lit(labels).cast("array<string>"), "topic").alias("top_terms"),
-        "week_start",
-        count.alias("comments"),
-        (count / F.sum(count).over(Window.partitionBy("week_start"))).alias("week_share"),
+    encoders = [
+        CountVectorizerModel.from_vocabulary(vocabulary, "words", outputCol="counts"),
+        ElementwiseProduct(scalingVec=scale, inputCol="counts", outputCol="features"),
+    ]
+    kmeans = KMeans(k=topics, distanceMeasure="cosine", predictionCol="topic")
+    model = training.fit_clusters(complaints.where(has_terms), "sentiment_id", encoders, kmeans)
+    store.save(model)
+
+    labels = F.lit([_label(centre, vocabulary) for centre in model.stages[-1].clusterCenters()])
+    themed = model.transform(complaints.where(has_terms)).select(
+        *complaints.columns, "topic", F.get(labels, "topic").alias("top_terms")
     )
+    return themed.unionByName(complaints.where(~has_terms).withColumns(unthemed))
 
 
 def _term_weights(comments: DataFrame) -> dict[str, float]:

@@ -55,7 +55,8 @@ def forecast_crash_rates(
     earlier_split = split - timedelta(days=horizon_days)
     rehearsal, earlier_overall = _histories(days, earlier_split, horizon_days)
     errors = rehearsal.agg(*(_error(blend.forecast(earlier_overall)) for blend in BLENDS)).first()
-    best = min(BLENDS, key=lambda blend: round(errors[BLENDS.index(blend)] or 0, 9))
+    scores = [round(error or 0, 9) for error in errors]
+    best = BLENDS[scores.index(min(scores))]
 
     histories, overall = _histories(days, split, horizon_days)
     forecast = best.forecast(overall)
@@ -65,9 +66,8 @@ def forecast_crash_rates(
         _error(F.lit(overall)).alias("error_of_overall_rate"),
     ).first()
     store.report(**quality.asDict(), **best._asdict())
-    return histories.select("id", "history_rows", forecast.alias("forecast_crash_rate")).withColumn(
-        "unstable", F.col("forecast_crash_rate") > CRASH_RATE_LIMIT
-    )
+    unstable = (forecast > CRASH_RATE_LIMIT).alias("unstable")
+    return histories.select("id", "history_rows", forecast.alias("forecast_crash_rate"), unstable)
 
 
 def _histories(days: DataFrame, cutoff: date, horizon_days: int) -> tuple[DataFrame, float]:

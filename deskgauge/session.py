@@ -45,27 +45,32 @@ def is_local(spark: SparkSession) -> bool:
 def shuffle_width(spark: SparkSession) -> int:
     """Number of partitions for a shuffle that adaptive execution cannot or must not resize.
 
-    This is ``spark.sql.shuffle.partitions``, except that a single machine on which nobody has
-    set it gets one partition per core.
+    This is ``spark.sql.shuffle.partitions``. On a single machine it is at most one per core, as
+    further ones would only add files and state stores.
     """
-    setting = "spark.sql.shuffle.partitions"
-    if is_local(spark) and spark.conf.get(setting, None) is None:
-        return spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(setting))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, spark.sparkContext.defaultParallelism) if is_local(spark) else configured
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, inside the block only, those of ``settings`` that the session has not set itself."""
+def temporary_settings(
+    spark: SparkSession, values: Mapping[str, str], defaults: Mapping[str, str] | None = None
+) -> Iterator[None]:
+    """Inside the block, apply ``values`` and those ``defaults`` that the session has not set."""
     with _SETTINGS_LOCK:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, settings[key])
+        wanted = {**(defaults or {}), **values}
+        before = {key: spark.conf.get(key, None) for key in wanted}
+        changed = [key for key in wanted if key in values or before[key] is None]
+        for key in changed:
+            spark.conf.set(key, wanted[key])
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key in changed:
+                if before[key] is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, before[key])
 
 
 def concurrently(

@@ -11,16 +11,20 @@ from deskgauge.sources.dataset import MESSAGE_SCHEMA
 from deskgauge.sources.tables import Table
 
 
-class Topics(Protocol):
-    """A set of topics whose messages have a ``msg_offset``, ``arrived_at`` and ``payload``."""
-
-    def publish(self, feed: Feed, payloads: DataFrame) -> None:
-        """Add one message without a key for each row's ``payload``."""
+class MessageSource(Protocol):
+    """A stream per feed of messages with a ``msg_offset``, ``arrived_at`` and ``payload``."""
 
     def stream(self, feed: Feed) -> DataFrame:
         """Follow a topic from its earliest message. Missing offsets are no error."""
 
 
+class Topics(MessageSource, Protocol):
+    """A source of messages that can also be published to."""
+
+    def publish(self, feed: Feed, payloads: DataFrame) -> None:
+        """Add one message without a key for each row's ``payload``."""
+
+
 @dataclass(frozen=True)
 class FolderTopics:
     """Topics kept as one Parquet folder each, for sites without a broker."""
@@ -54,6 +58,25 @@ class FolderTopics:
         return self.read(feed).agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
 
 
+@dataclass(frozen=True)
+class ArchivedTopics:
+    """The messages that the archive job has stored under ``root``, for running other jobs again."""
+
+    spark: SparkSession
+    root: str
+
+    @property
+    def table(self) -> Table:
+        """The archive, in folders by topic and day of arrival."""
+        return Table(self.spark, self.root, "archive", ("topic", "arrival_date"))
+
+    def stream(self, feed: Feed) -> DataFrame:
+        """Follow a topic's archived messages, with their original offsets and arrival times."""
+        schema = f"{MESSAGE_SCHEMA}, topic string, arrival_date date"
+        archive = self.spark.readStream.schema(schema).parquet(self.table.path)
+        return archive.where(F.col("topic") == feed.topic).drop(*self.table.partition_by)
+
+
 @dataclass(frozen=True)
 class KafkaTopics:
     """Topics on a Kafka cluster. The session needs Spark's Kafka connector on its class path."""

@@ -14,6 +14,16 @@ from deskgauge.streaming.deduplication import log_once
 from deskgauge.streaming.lanes import Lanes
 from deskgauge.streaming.runner import StreamJob, StreamRun
 
+COMPLAINT_CRASHES = "complaint_crashes"
+_ENTRY_COLUMNS = {
+    "response_offset": "bigint",
+    "app_offset": "bigint",
+    "user_id": "string",
+    "score_sentiment": "int",
+    "app_id": "string",
+    "crash_rate": "double",
+}
+
 
 def risk_alerts(devices: DataFrame, applications: DataFrame) -> DataFrame:
     """An alert, with its reasons, for each risky record. Uptime is counted to the arrival day."""
@@ -63,7 +73,7 @@ def run_complaint_crashes(
     Rows leave the state once the streams, allowing for ``disorder``, have moved out of reach.
     """
     spark = sentiments.sparkSession
-    log = Table(spark, run.output, "complaint_crashes")
+    log = Table(spark, run.output, COMPLAINT_CRASHES)
     lanes = Lanes.of(spark, run, log.name)
     # Periods of one lookback are part of the join key, so a response is compared with at most two
     # periods' crashes instead of all those of its user.
@@ -85,22 +95,22 @@ def run_complaint_crashes(
         .join(crashes, ["user_id", "period", "lane"])
         .where(F.col("crashed_at").between(F.col("arrived_at") - lookback, F.col("arrived_at")))
     )
-    entries = union_all([pairs, responses]).select(
-        "response_offset", "app_offset", "user_id", "score_sentiment", "app_id", "crash_rate"
-    )
     with StreamJob(spark, run) as job:
-        job.append_to(log, entries)
-    return _without_superseded(log.read(entries.schema))
-
-
-def _each_message_once(records: DataFrame, disorder: str) -> DataFrame:
-    # Copies share their arrival time, and having it in the key lets the watermark clear them.
-    message = ["msg_offset", "arrived_at"]
-    return records.withWatermark("arrived_at", disorder).dropDuplicates(message)
+        job.append_to(log, union_all([pairs, responses]).select(*_ENTRY_COLUMNS))
+    return read_complaint_crashes(spark, run.output)
 
 
-def _without_superseded(entries: DataFrame) -> DataFrame:
+def read_complaint_crashes(spark: SparkSession, output: str) -> DataFrame:
+    """The pairs logged by ``run_complaint_crashes``, and the responses that have none."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in _ENTRY_COLUMNS.items())
+    entries = Table(spark, output, COMPLAINT_CRASHES).read(schema)
     is_pair = F.col("app_offset").isNotNull()
     pairs = entries.where(is_pair)
     paired = pairs.select("response_offset").distinct()
     return pairs.unionByName(entries.where(~is_pair).join(paired, "response_offset", "left_anti"))
+
+
+def _each_message_once(records: DataFrame, disorder: str) -> DataFrame:
+    # Copies share their arrival time, and having it in the key lets the watermark clear them.
+    message = ["msg_offset", "arrived_at"]
+    return records.withWatermark("arrived_at", disorder).dropDuplicates(message)

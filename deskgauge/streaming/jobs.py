@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from deskgauge.feeds import APPLICATIONS, DEVICES, FEEDS, SENTIMENTS, USERS, Feed
 from deskgauge.sources.keyed_table import KeyedTable
-from deskgauge.sources.topics import Topics
+from deskgauge.sources.topics import MessageSource
 from deskgauge.streaming import alerts, cross_feed, deduplication, feed_jobs, monitoring, silence
 from deskgauge.streaming.lateness import DEFAULT_DELAY
 from deskgauge.streaming.runner import StreamRun
@@ -18,7 +18,7 @@ from deskgauge.streaming.runner import StreamRun
 class Launch:
     """What a stream job is started with. Without ``as_of``, "last month" follows the calendar."""
 
-    topics: Topics
+    topics: MessageSource
     run: StreamRun
     as_of: date | None = None
     delay: timedelta = DEFAULT_DELAY

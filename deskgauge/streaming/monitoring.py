@@ -12,7 +12,7 @@ from deskgauge.operators.cleaning import is_valid
 from deskgauge.operators.reshape import stack
 from deskgauge.sources.keyed_table import KeyedTable, TableSpec
 from deskgauge.sources.messages import decode
-from deskgauge.sources.tables import Table
+from deskgauge.sources.topics import ArchivedTopics
 from deskgauge.streaming.runner import StreamJob, StreamRun
 
 FEED_HEALTH = TableSpec(
@@ -27,7 +27,7 @@ def run_archive(topics: Mapping[Feed, DataFrame], run: StreamRun) -> DataFrame:
     """Store every message once and unchanged, in folders by topic and day, and return them all."""
     messages = stack("topic", {feed.topic: rows for feed, rows in topics.items()})
     messages = messages.withColumn("arrival_date", utc_day("arrived_at"))
-    archive = Table(messages.sparkSession, run.output, "archive", ("topic", "arrival_date"))
+    archive = ArchivedTopics(messages.sparkSession, run.output).table
     with StreamJob(messages.sparkSession, run) as job:
         job.append_to(archive, messages)
     return archive.read(messages.schema)

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from deskgauge.session import default_settings, shuffle_width
+from deskgauge.session import shuffle_width, temporary_settings
 from deskgauge.sources import filesystem
 from deskgauge.sources.keyed_table import KeyedTable, TableSpec
 from deskgauge.sources.serving import ServingStore
@@ -110,7 +110,8 @@ class StreamJob:
             writer = writer.trigger(processingTime=self.run.interval)
         else:
             writer = writer.trigger(availableNow=True)
-        with default_settings(self.spark, self._settings(checkpoint)):
+        width = {"spark.sql.shuffle.partitions": str(shuffle_width(self.spark))}
+        with temporary_settings(self.spark, width, self._default_settings(checkpoint)):
             self._queries.append(writer.start())
 
     def for_each_batch(
@@ -155,12 +156,9 @@ class StreamJob:
         if self.run.serving and not table.spec.internal:
             self.run.serving.receive(table, since)
 
-    def _settings(self, checkpoint: str) -> dict[str, str]:
-        settings = {
-            "spark.sql.shuffle.partitions": str(shuffle_width(self.spark)),
-            # A cached micro-batch lives too briefly for compression to pay.
-            "spark.sql.inMemoryColumnarStorage.compressed": "false",
-        }
+    def _default_settings(self, checkpoint: str) -> dict[str, str]:
+        # A cached micro-batch lives too briefly for compression to pay.
+        settings = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
         if self.spark.conf.get(_PROVIDER, None) in (None, STATE_SETTINGS[_PROVIDER]):
             settings |= STATE_SETTINGS
         if filesystem.is_on_local_disk(self.spark, checkpoint):

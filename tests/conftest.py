@@ -26,7 +26,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "deskgauge-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[8]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),

@@ -54,6 +54,14 @@ def test_refreshed_tables_can_be_exported_and_expire(spark, exports, tmp_path, o
     assert KeyedTable(spark, output, catalog.MODEL_LOAD).rows().count() == 0
 
 
+def test_a_job_can_be_run_again_from_the_archive(spark, exports, tmp_path, output):
+    run(f"publish --csv {exports} --feeds devices --topics {tmp_path}/topics")
+    run(f"stream archive --topics {tmp_path}/topics --output {tmp_path}/vault --to-end")
+    run(f"stream distinct-devices --archive {tmp_path}/vault --output {output} --to-end")
+    replayed = spark.read.parquet(f"{output}/distinct_devices").select("device_id")
+    assert_same_rows(replayed, [("d1",), ("d2",)])
+
+
 def test_files_can_be_ingested_as_raw_tables(spark, exports, output):
     run(f"ingest --csv {exports} --feeds devices --output {output}")
     assert_same_rows(
