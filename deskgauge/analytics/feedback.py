@@ -94,7 +94,7 @@ def satisfaction_trend(sentiments: DataFrame, users: DataFrame, devices: DataFra
     return totals.select(
         "department",
         "date",
-        count.over(this_week).alias("combinations_7d"),
+        count.over(this_week).cast("bigint").alias("combinations_7d"),
         (score_sum.over(this_week) / count.over(this_week)).alias("avg_score_7d"),
         (score_sum.over(last_week) / count.over(last_week)).alias("avg_score_previous"),
     )

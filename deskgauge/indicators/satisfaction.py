@@ -40,7 +40,8 @@ def score_totals(
         F.sum(copies * score.isNotNull().cast("int")).alias("scored"),
         F.sum(copies * score.cast("double")).alias("score_sum"),
     )
-    weight = F.col("user_rows") * F.col("device_rows")
+    # The product of a shared account's three counts can exceed 64 bits.
+    weight = F.col("user_rows").cast("decimal(38, 0)") * F.col("device_rows")
     totals = ("combinations", "scored", "score_sum")
     return (
         responses.join(tally(users, "user_rows"), USER_DAY)

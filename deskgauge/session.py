@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SESSION_DEFAULTS = {
+SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -32,8 +32,8 @@ _SETTINGS_LOCK = threading.RLock()
 def build_session(
     name: str = "deskgauge", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the library's defaults, overridden by ``settings``."""
-    settings = {**SESSION_DEFAULTS, **(settings or {})}
+    """Return a session with the library's settings and, taking precedence, ``settings``."""
+    settings = {**SESSION_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 

@@ -77,7 +77,10 @@ def run_risk_matches(
 def run_department_scores(
     feeds: Mapping[Feed, DataFrame], run: StreamRun, delay: timedelta = DEFAULT_DELAY
 ) -> DataFrame:
-    """Match sentiments, users and devices, and log a day's score per department when it closes."""
+    """Match sentiments, users and devices, and log a day's score per department when it closes.
+
+    ``combinations`` is null in the extreme case that their number does not fit into 64 bits.
+    """
     spark = feeds[USERS].sparkSession
     log = Table(spark, run.output, DEPARTMENT_SCORES)
 
@@ -85,7 +88,9 @@ def run_department_scores(
         with cached(tallies):
             if tallies.count():
                 totals = _score_totals(tallies, ["department"])
-                log.append_batch(satisfaction.mean_scores(totals, "department"), batch_id)
+                scores = satisfaction.mean_scores(totals, "department")
+                counted = scores.withColumn("combinations", scores.combinations.try_cast("bigint"))
+                log.append_batch(counted, batch_id)
 
     with StreamJob(spark, run) as job:
         accepted = _open_gate(job, log.name, feeds, delay)

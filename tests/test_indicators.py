@@ -3,10 +3,11 @@
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from deskgauge.cli import package_queries
-from deskgauge.feeds import DEVICES
-from deskgauge.indicators import queries, risk
+from deskgauge.feeds import DEVICES, SENTIMENTS, USERS
+from deskgauge.indicators import queries, risk, satisfaction
 from deskgauge.sources.tables import Table
 from tests.records import DAY, application, device, january, response, user
 from tests.support import assert_same_rows, physical_plan
@@ -99,6 +100,13 @@ def test_billions_of_combinations_are_counted_without_being_built(spark, folder)
     assert_same_rows(queries.sentiment_by_department(spark, folder.path), [("Sales", DAY, 2.5)])
 
 
+def test_a_mean_survives_more_combinations_than_fit_into_64_bits(folder):
+    folder.deliver(user(), device(), response(score_sentiment=1), response(score_sentiment=4))
+    feeds = folder.clean(SENTIMENTS, USERS, DEVICES)
+    billions = [rows.withColumn("copies", F.lit(10**10)) for rows in feeds]
+    assert_same_rows(satisfaction.satisfaction_by(*billions, None), [(DAY, 2.5)])
+
+
 def test_context_needs_a_complaint_and_a_user_record_of_any_day(spark, folder):
     for person, score in [("known", 2), ("content", 3), ("unknown", 1)]:
         folder.deliver(
