@@ -5,12 +5,14 @@ from datetime import date, timedelta
 from math import ceil, floor
 from statistics import mean
 
+import pytest
 from pyspark.sql import functions as F
 
 from deskgauge.analytics import estimates, queries
+from deskgauge.cli import package_queries
 from deskgauge.feeds import FEEDS
 from tests.records import DAY, application, device, january, response, user
-from tests.support import assert_same_rows, sql_rows, tuples
+from tests.support import assert_same_rows, physical_plan, sql_rows, tuples
 
 
 def test_crash_attribution_equals_sweeps_over_the_observations(spark, messy):
@@ -180,6 +182,15 @@ def test_a_loaner_between_two_main_devices_is_no_replacement(spark, folder):
     )
 
 
+@pytest.mark.thorough
+@pytest.mark.parametrize("name", package_queries("analytics"))
+def test_no_analysis_funnels_its_rows_through_one_task(spark, messy, name):
+    plan = physical_plan(package_queries("analytics")[name](spark, messy.path)).splitlines()
+    for line, below in zip(plan, plan[1:]):
+        assert not any(operator in line for operator in ("Python", "Cartesian", "NestedLoop"))
+        assert "Exchange SinglePartition" not in line or "partial_" in below
+
+
 def test_a_constant_metric_has_no_correlation_despite_floating_point(spark, folder):
     for score in (1, 2, 3):
         readings = [device(user_id=score, cpu_usage=0.1, ram_usage=-score) for _ in range(score)]

@@ -1,5 +1,6 @@
 """The stream jobs across batch boundaries, stops, restarts and failures."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -207,6 +208,34 @@ def test_the_join_keeps_no_state_for_closed_days(spark, folder, output):
     assert_same_rows(state.select("value.day").distinct(), [(naive(at(3, 0)),)])
 
 
+@pytest.mark.thorough
+@pytest.mark.parametrize(
+    "name",
+    ["cross_feed_stream_job", "stream_join", "stream_feedback_context", "stream_live_risk_alerts"],
+)
+def test_every_operator_has_released_the_state_of_days_long_past(spark, folder, output, name):
+    for day in range(1, 31):
+        when = {"record_date": january(day), "arrived_at": at(day)}
+        folder.deliver(
+            *full_day(day, score=1),
+            device(**when, cpu_usage=99, ram_usage=99),
+            application(**when, cpu_consumption=99, ram_consumption=99),
+        )
+    JOBS[name](spark, folder.path, output)
+    operators = list(Path(output).glob("checkpoints/*/state/*"))
+    assert operators
+    for operator in operators:
+        checkpoint = str(operator.parent.parent)
+        stores = spark.read.format("state-metadata").load(checkpoint)
+        kind = stores.where(f"operatorId = {operator.name}").first().operatorName
+        for side in [{"joinSide": "left"}, {"joinSide": "right"}] if "Join" in kind else [{}]:
+            state = spark.read.load(checkpoint, "statestore", operatorId=operator.name, **side)
+            # A join keeps its rows as values; the other operators have the time in their keys.
+            held = state.selectExpr(f"to_json(struct({'value' if side else 'key'}.*))").collect()
+            days = re.findall(r"2024-01-(\d\d)", str(held))
+            assert days and min(map(int, days)) > 20
+
+
 @pytest.mark.thorough
 def test_a_complaint_waits_for_its_user_beyond_the_close_of_its_day(spark, folder, output):
     stranger = {"user_id": "stranger", "record_date": january(1), "arrived_at": at(1)}
