@@ -99,7 +99,7 @@ def test_crash_forecasts_beat_the_overall_rate(spark, shared):
 def test_later_and_undated_rows_do_not_reach_a_model(spark, messy, folder, name, hidden):
     def is_visible(record):
         day = record.fields["record_date"] or ""
-        return "1000" < day < "2024-02-01" or hidden not in (None, record.feed)
+        return "0001" < day < "2024-02-01" or hidden not in (None, record.feed)
 
     folder.deliver(*filter(is_visible, messy_records()))
     query = getattr(queries, name)
