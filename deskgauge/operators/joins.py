@@ -6,13 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskgauge.operators.reshape import union_all
-from deskgauge.scratch import materialize
+from deskgauge.scratch import stage
 from deskgauge.session import shuffle_width
 
 ROWS_PER_SLICE = 500
-MAX_SLICES = 2_000
-# Bounds the broadcast list of keys to cut up. Keys beyond the largest ones join whole.
-MAX_HOT_KEYS = 100_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,7 +35,8 @@ def spread_join(
     Both inputs are read twice and should be cheap to read or materialized.
     """
     key = list(key)
-    hot = materialize(_hot_keys(left, right, key, rows_per_slice))
+    # As a stored table the list has a known size, and Spark broadcasts it only if that is small.
+    hot = stage(_hot_keys(left, right, key, rows_per_slice), "hot-keys")
     if hot.isEmpty():
         return left.join(right, key)
 
@@ -47,7 +45,7 @@ def spread_join(
 
     def to_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            rows.join(F.broadcast(hot), key, "left")
+            rows.join(hot, key, "left")
             .fillna(1, ["_left_slices", "_right_slices"])
             .select(
                 *rows.columns,
@@ -63,7 +61,7 @@ def spread_join(
 
 def _hot_keys(left: DataFrame, right: DataFrame, key: list[str], rows_per_slice: int) -> DataFrame:
     def slices(side: Column) -> Column:
-        return F.least(F.ceil(F.count_if(side) / rows_per_slice), F.lit(MAX_SLICES))
+        return F.ceil(F.count_if(side) / rows_per_slice)
 
     is_left = F.col("_is_left")
     cells = F.col("_left_slices") * F.col("_right_slices")
@@ -73,8 +71,6 @@ def _hot_keys(left: DataFrame, right: DataFrame, key: list[str], rows_per_slice:
         .groupBy(*key)
         .agg(slices(is_left).alias("_left_slices"), slices(~is_left).alias("_right_slices"))
         .where(cells > 1)
-        .orderBy(cells.desc())
-        .limit(MAX_HOT_KEYS)
     )
 
 
