@@ -15,13 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskgauge.llm.batches import bundles, document_id, map_column, whole_text
-from deskgauge.llm.characters import (
-    CHARACTERS_AT_ONCE,
-    RollingHash,
-    are_letters,
-    code_points,
-    sorted_distinct,
-)
+from deskgauge.llm.characters import CHARACTERS_AT_ONCE, RollingHash, are_letters, code_points
 from deskgauge.llm.training import SampleBound, balanced_draw, binary_labels, text_sample
 from deskgauge.scratch import stage
 
@@ -31,25 +25,49 @@ BUCKET_BITS = 22
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 SENTENCE_ENDS = ".!?\n。！？"
 
-# A feature enters the model if its lean towards toxic documents has this log-likelihood ratio.
-MIN_EVIDENCE = 3.0
-MIN_FEATURES = 100
-STEPS = 400
-LEARNING_RATE = 0.2
-SPARSITY = 1.0
+# A feature's evidence is 1 where chance alone would give about one feature as much.
+MIN_EVIDENCE = 1.0
+SURE_EVIDENCE = 2.0
+MIN_FEATURES = 10
+MAX_USES_PER_DOCUMENT = 3
+CONTEXT_BITS = 25
+STEPS = 300
+LEARNING_RATE = 0.3
+MAX_REWARD = 0.2
 
 _VERDICT = "score double, sentences array<struct<start: long, end: long, score: double>>"
 
 
 @dataclass(frozen=True)
 class _Sentences:
-    """The sentences of some texts, and each occurrence of a feature in one of them."""
+    """The sentences of some texts, and each occurrence of a feature in one of their words.
+
+    A word's context is a hash of it and the two words after it.
+    """
 
     text: np.ndarray
     start: np.ndarray
     end: np.ndarray
     feature: np.ndarray
-    feature_sentence: np.ndarray
+    feature_word: np.ndarray
+    word_sentence: np.ndarray
+    word_context: np.ndarray
+
+
+class _Lexicon:
+    """Finds features by their whole hash, at most one for each bucket."""
+
+    def __init__(self, features: np.ndarray):
+        self._features = features
+        self._numbers = np.zeros(1 << BUCKET_BITS, np.int32)
+        self._numbers[_bucket(features)] = np.arange(1, len(features) + 1)
+
+    def occurrences(self, found: _Sentences) -> tuple[np.ndarray, np.ndarray]:
+        """The sentence of each occurrence, and the place of its feature among the features."""
+        numbers = self._numbers[_bucket(found.feature)]
+        at = np.flatnonzero(numbers)
+        at = at[self._features[numbers[at] - 1] == found.feature[at]]
+        return found.word_sentence[found.feature_word[at]], numbers[at] - 1
 
 
 @dataclass(frozen=True)
@@ -62,11 +80,11 @@ class ToxicityModel:
 
     def judge(self, texts: Sequence[str], min_score: float) -> Iterator[tuple[float, list[tuple]]]:
         """Each text's score, and the spans and scores of its sentences from ``min_score`` up."""
-        table = np.zeros(1 << BUCKET_BITS, np.float32)
-        table[self.features] = self.weights
+        lexicon = _Lexicon(self.features)
         for part in bundles(texts, CHARACTERS_AT_ONCE):
             found = _sentences(part)
-            evidence = np.bincount(found.feature_sentence, table[found.feature], len(found.text))
+            sentence, feature = lexicon.occurrences(found)
+            evidence = np.bincount(sentence, self.weights[feature], len(found.text))
             hazard = np.logaddexp(0, self.bias + evidence)
             chance = -np.expm1(-hazard)
             offending = [[] for _ in part]
@@ -94,8 +112,8 @@ def train_toxicity_model(
     texts, marks = text_sample(stage(examples, "toxicity-examples"), sample)
     toxic = np.array(marks, bool)
     if not toxic.any():
-        return ToxicityModel(np.zeros(0, int), np.zeros(0), -np.inf)
-    return _fit(texts, toxic, _telling_features(texts, toxic))
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
+    return _fit(texts, toxic, *_telling_features(texts, toxic))
 
 
 def score_toxicity(
@@ -115,6 +133,10 @@ def score_toxicity(
     return documents.select(document_id(), verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
+def _bucket(features: np.ndarray) -> np.ndarray:
+    return (features >> (64 - BUCKET_BITS)).view(np.int64)
+
+
 def _sentences(texts: Sequence[str]) -> _Sentences:
     points, bounds = code_points(texts)
     letters = are_letters(points)
@@ -124,74 +146,104 @@ def _sentences(texts: Sequence[str]) -> _Sentences:
     stops = np.isin(points, [ord(mark) for mark in SENTENCE_ENDS], kind="sort").cumsum()[starts]
     is_first = np.diff(stops, prepend=-1) != 0
     is_last = np.diff(stops, append=-1) != 0
-    sentence = is_first.cumsum() - 1
     text = np.searchsorted(bounds, starts[is_first]) - 1
 
     # A whole word is hashed with the gap after it, which tells it from a stem of the same letters.
     hashes = RollingHash(np.where(letters, points, np.uint32(1)))
-    features, owners = [hashes.of(starts, ends + 1)], [sentence]
+    features, owners = [hashes.of(starts, ends + 1)], [np.arange(len(starts))]
     for length in STEM_LENGTHS:
         words = np.flatnonzero(ends - starts >= length)
         features.append(hashes.of(starts[words], starts[words] + length))
-        owners.append(sentence[words])
-    buckets = (np.concatenate(features) >> (64 - BUCKET_BITS)).view(np.int64)
+        owners.append(words)
     origin = bounds[text] + 1
+    contexts = hashes.of(starts, ends.take(owners[0] + 2, mode="clip"))
     return _Sentences(
-        text, starts[is_first] - origin, ends[is_last] - origin, buckets, np.concatenate(owners)
+        text=text,
+        start=starts[is_first] - origin,
+        end=ends[is_last] - origin,
+        feature=np.concatenate(features),
+        feature_word=np.concatenate(owners),
+        word_sentence=is_first.cumsum() - 1,
+        word_context=contexts >> (64 - CONTEXT_BITS),
     )
 
 
-def _telling_features(texts: Sequence[str], toxic: np.ndarray) -> np.ndarray:
-    """The features found in more toxic documents than those documents' lengths account for."""
-    counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+def _telling_features(texts: Sequence[str], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features that toxic documents use more than their lengths account for.
+
+    Also gives their evidence: the log-likelihood ratio over the logarithm of the number tested.
+    Only uses in new contexts count, or every rare word of a much copied text would seem to offend.
+    """
+    clean_uses, toxic_uses = np.zeros(1 << BUCKET_BITS, np.int32), []
+    is_met = np.zeros(1 << CONTEXT_BITS, bool)
     for text, label in zip(texts, toxic):
-        counts[int(label), sorted_distinct(_sentences([text]).feature)] += 1
-    usual = (counts[1].sum() + 1) / (counts.sum() + 2)
-    seen = np.flatnonzero(counts[1])
-    misses, hits = counts[:, seen]
+        found = _sentences([text])
+        contexts, first = np.unique(found.word_context, return_index=True)
+        is_new = np.zeros(len(found.word_context), bool)
+        is_new[first] = ~is_met[contexts]
+        is_met[contexts] = True
+        features, uses = np.unique(found.feature[is_new[found.feature_word]], return_counts=True)
+        uses = uses.clip(max=MAX_USES_PER_DOCUMENT)
+        if label:
+            toxic_uses.append(features.repeat(uses))
+        else:
+            clean_uses[_bucket(features)] += uses
+
+    seen, hits = np.unique(np.concatenate(toxic_uses), return_counts=True)
+    misses = clean_uses[_bucket(seen)]
+    usual = (hits.sum() + 1) / (hits.sum() + clean_uses.sum() + 2)
     share = hits / (hits + misses)
     evidence = hits * np.log(share / usual) + misses * np.log((1 - share + 1e-12) / (1 - usual))
-    seen, evidence = seen[share > usual], evidence[share > usual]
-    return seen[evidence >= np.sort(evidence)[-MIN_FEATURES:].min(initial=MIN_EVIDENCE)]
+    seen, evidence = seen[share > usual], evidence[share > usual] / np.log(len(seen) + 2)
+    enough = evidence >= np.sort(evidence)[-MIN_FEATURES:].min(initial=MIN_EVIDENCE)
+    return seen[enough], evidence[enough]
 
 
 def _occurrences(texts: Sequence[str], features: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each sentence's text; and of each occurrence of the ``features``, its sentence and number."""
-    numbers = np.full(1 << BUCKET_BITS, -1, np.int32)
-    numbers[features] = np.arange(len(features))
-    parts, texts_before, sentences_before = [], 0, 0
+    lexicon, parts, texts_before, sentences_before = _Lexicon(features), [], 0, 0
     for part in bundles(texts, CHARACTERS_AT_ONCE):
         found = _sentences(part)
-        number = numbers[found.feature]
-        sentence = found.feature_sentence[number >= 0] + sentences_before
-        parts.append((found.text + texts_before, sentence, number[number >= 0]))
+        sentence, feature = lexicon.occurrences(found)
+        parts.append((found.text + texts_before, sentence + sentences_before, feature))
         texts_before += len(part)
         sentences_before += len(found.text)
     return tuple(np.concatenate(column) for column in zip(*parts))
 
 
-def _fit(texts: Sequence[str], toxic: np.ndarray, features: np.ndarray) -> ToxicityModel:
+def _fit(
+    texts: Sequence[str], toxic: np.ndarray, features: np.ndarray, evidence: np.ndarray
+) -> ToxicityModel:
     """Maximise the noisy-or likelihood with Adam. The last parameter is the bias.
 
-    Weights stay non-negative, so that padding an insult with kind words does not hide it. Their
-    penalty is concave: a few strong features are cheaper than many weak ones.
+    Weights stay non-negative, so that padding an insult with kind words does not hide it. A prior
+    penalises features that may be chance and slightly rewards those beyond it. Otherwise an insult
+    that always came with others in training would be left without weight.
     """
-    text, sentence, feature = _occurrences(texts, features)
-    parameters = np.append(np.zeros(len(features)), -np.log(2 + len(text) / toxic.sum()))
+    owners, sentence, feature = _occurrences(texts, features)
+    # Sentences without any feature are alike, so each document needs only their number.
+    marked, sentence = np.unique(sentence, return_inverse=True)
+    plain = np.bincount(np.delete(owners, marked), minlength=len(texts))
+    text = np.append(owners[marked], np.arange(len(texts)))
+    copies = np.append(np.ones(len(marked)), plain)
+
+    doubt = (SURE_EVIDENCE - evidence).clip(-MAX_REWARD)
+    parameters = np.append(np.zeros(len(features)), -np.log(2 + len(owners) / toxic.sum()))
     momentum, scale = np.zeros((2, len(parameters)))
     for step in range(1, STEPS + 1):
         logits = parameters[-1] + np.bincount(sentence, parameters[feature], len(text))
         hazard = np.logaddexp(0, logits)
-        total = np.bincount(text, hazard, len(texts)).clip(1e-12, 50)
-        blame = np.where(toxic, -1 / np.expm1(total), 1.0)[text] * -np.expm1(-hazard)
-        penalty = SPARSITY / (1 + parameters[:-1])
-        slopes = np.bincount(feature, blame[sentence], len(features)) + penalty
+        total = np.bincount(text, copies * hazard).clip(1e-12, 50)
+        blame = np.where(toxic, -1 / np.expm1(total), 1.0)[text] * copies * -np.expm1(-hazard)
+        slopes = np.bincount(feature, blame[sentence], len(features)) + doubt / (1 + parameters[:-1])
         gradient = np.append(slopes, blame.sum())
 
         momentum += 0.1 * (gradient - momentum)
         scale += 0.05 * (gradient**2 - scale)
-        pace = np.sqrt(scale / (1 - 0.95**step)) + SPARSITY
+        pace = np.sqrt(scale / (1 - 0.95**step)) + 0.03
         parameters -= LEARNING_RATE * momentum / (1 - 0.9**step) / pace
+        # Below this, the bias would only outrun the weights without changing any score.
+        parameters[-1] = max(parameters[-1], -np.log(10 * (len(owners) + 1)))
         parameters[:-1] = parameters[:-1].clip(0)
     used = np.flatnonzero(parameters[:-1])
     return ToxicityModel(features[used], parameters[used], float(parameters[-1]))
