@@ -18,11 +18,12 @@ _TARGET = re.compile(
     | \(["']({_NAME})["'],[ \t]*                        # define("name", ...
     | \bset_?({_NAME})\(                                # a setter
     | (?<![\w.])({_NAME})["'\]]{{0,2}}[ \t]*            # name = ..., "name": ..., name: type = ...
-      (?::[ \t]*&?[\w.\[\]]{{1,40}}[ \t]+(?==))?(?:=>|:=|=(?!=)|:(?![:/]))[ \t]*
+      (?::[ \t]*(?P<type>&?[\w.\[\]]{{1,40}})[ \t]+(?==))?(?:=>|:=|=(?!=)|:(?![:/]))[ \t]*
     """,
     re.VERBOSE | re.ASCII,
 )
-_HINTS = ("=", ":", "<", "(", "#define", "ENV", "setenv")
+# Every one of those forms holds a match of this pattern.
+ASSIGNMENT_HINT = "[=:<(]|#define|ENV|setenv"
 
 _STRING = re.compile(
     r"""(?:\(\s*)?[rbfuRBFU@]{0,2}
@@ -50,9 +51,9 @@ def parse_assignments(text: str) -> list[Assignment]:
     """The assignments of a text in order. A name stands for its latest assignment before."""
     found: list[Assignment] = []
     latest: dict[str, int] = {}
-    place = 0 if any(hint in text for hint in _HINTS) else len(text)
+    place = 0
     while target := _TARGET.search(text, place):
-        assignment = Assignment(target[target.lastindex])
+        assignment = Assignment(next(filter(None, target.groups())))
         place = end = target.end()
         while (end := _read_term(text, end, assignment, latest)) is not None:
             # Quoted values are searched too, as they may be settings themselves.
@@ -62,6 +63,9 @@ def parse_assignments(text: str) -> list[Assignment]:
             place, end = end, joiner.end()
         latest[assignment.name] = len(found)
         found.append(assignment)
+        if target["type"]:
+            # In "note: password = ...", what looks like a type is the real name.
+            place = target.start("type")
     return found
 
 

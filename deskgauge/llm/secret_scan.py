@@ -10,10 +10,11 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskgauge.llm.assignments import parse_assignments
+from deskgauge.llm.assignments import ASSIGNMENT_HINT, parse_assignments
 from deskgauge.llm.batches import document_id, map_column, whole_text
 
 MIN_SCORE = 0.5
@@ -76,7 +77,8 @@ def find_secrets(text: str, min_score: float = MIN_SCORE) -> list[Finding]:
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= length
     ]
-    found.extend(_sensitive_literals(text, min_score))
+    literals = {(one.start, one.end): one for one in _sensitive_literals(text, min_score)}
+    found.extend(literals.values())
     return sorted(found, key=lambda one: (one.start, KINDS.index(one.kind), one.end))
 
 
@@ -87,7 +89,7 @@ def scan_secrets(documents: DataFrame, min_score: float = MIN_SCORE) -> DataFram
     """
 
     def scan(texts: pa.Array) -> list[list[Finding]]:
-        return [find_secrets(text, min_score) for text in texts.to_pylist()]
+        return [find_secrets(text, min_score) for text in _suspects(texts)]
 
     secrets = map_column(whole_text(), scan, _FINDINGS)
     return documents.select(document_id(), secrets.alias("secrets"))
@@ -102,14 +104,15 @@ def redact_secrets(
     """
 
     def redact(text: str) -> str | None:
+        spans = sorted((one.value_start, one.end) for one in find_secrets(text, min_score))
         kept, place = [], 0
-        for start, end in sorted((one.value_start, one.end) for one in find_secrets(text, min_score)):
+        for start, end in spans:
             if start > place or not kept:
                 kept.append(text[place:start])
             place = max(place, end)
         return mask.join([*kept, text[place:]]) if kept else None
 
-    changed = map_column(whole_text(), lambda texts: list(map(redact, texts.to_pylist())), "string")
+    changed = map_column(whole_text(), lambda texts: list(map(redact, _suspects(texts))), "string")
     return documents.withColumn("text", F.coalesce(changed, "text"))
 
 
@@ -119,6 +122,12 @@ def sensitivity(name: str) -> float:
     return next((score for pattern, score in NAME_SCORES if pattern.search(words)), 0.0)
 
 
+def _suspects(texts: pa.Array) -> list[str]:
+    """The texts, but empty where one fast pass shows that no kind of finding can occur."""
+    is_suspect = pc.match_substring_regex(texts, ASSIGNMENT_HINT + "|AKIA|[0-9a-f]{32}")
+    return pc.if_else(is_suspect, texts, "").to_pylist()
+
+
 def _plausibility(characters: set[str], is_quoted: bool) -> float:
     """How real a value looks. Unquoted ones need a digit, as most are prose or variables."""
     if len(characters) < 4:
