@@ -1,8 +1,8 @@
 """CSV exports in which every file has a header, and so a column order, of its own.
 
 Spark's CSV reader applies one layout to all the files it is given. Here a file is a row instead:
-it is cut into records where it lies, and the records are spread over the cluster before they are
-cut into cells, so that one large file does not hold up the rest.
+it is cut into blocks of records where it lies, and the blocks are spread over the cluster before
+they are cut into cells, so that one large file does not hold up the rest.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,21 @@ _QUOTED = r'(?:"[^"]*+")*+'
 _CELL = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
 _CELL_AND_COMMA = rf"({_QUOTED}[^,]*+),"
+# A quote opens only at the start of a cell; anywhere else it is ordinary text.
+_OPEN_QUOTE = rf'^(?:{_QUOTED}(?!")[^,]*+,)*+{_QUOTED}"'
+
+RECORDS_PER_BLOCK = 200
+_BLOCK = rf"(?:{_RECORD}(?:\r?\n)*+){{1,{RECORDS_PER_BLOCK}}}+"
+
+
+def first_record(text: Column) -> Column:
+    """The first record of a text that is not an empty line, without its line end."""
+    return F.regexp_extract(text, _RECORD, 0)
+
+
+def ends_in_open_quote(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted cell."""
+    return line.rlike(_OPEN_QUOTE)
 
 
 def feed_records(files: DataFrame, feed: Feed) -> DataFrame:
@@ -53,16 +68,18 @@ def _split(files: DataFrame, feed: Feed, layout: Column) -> DataFrame:
     """One row per record with its ``cells``, and the ``layout`` derived from its file's header."""
     content = F.col("content")
     text = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
-    records = F.regexp_extract_all("text", F.lit(_RECORD), 0)
+    blocks = F.posexplode(F.regexp_extract_all("text", F.lit(_BLOCK), 0))
+    records = F.posexplode(F.regexp_extract_all("block", F.lit(_RECORD), 0))
     return (
         files.where(F.col("feed") == feed.name)
         .select("file_id", text.alias("text"))
-        .withColumn("first_record", F.regexp_extract("text", _RECORD, 0))
+        .withColumn("first_record", first_record(F.col("text")))
         .withColumn("header", _cells(F.col("first_record")))
         .withColumn("layout", layout)
-        .select("file_id", "layout", F.posexplode(records).alias("number", "record"))
-        .where(F.col("number") > 0)
-        .repartition(shuffle_width(files.sparkSession), "file_id", "number")
+        .select("file_id", "layout", blocks.alias("block_number", "block"))
+        .repartition(shuffle_width(files.sparkSession), "file_id", "block_number")
+        .select("file_id", "layout", "block_number", records.alias("number", "record"))
+        .where(F.col("block_number") + F.col("number") > 0)
         .select("file_id", "layout", once(_cells(F.col("record"))).alias("cells"))
     )
 

@@ -1,78 +1,91 @@
 """Loading CSV files from storage as the rows that ``csv_exports`` parses.
 
-A small file becomes one row. A large one is read by many tasks and becomes many rows, each a run
-of whole records under a copy of the header, so no task ever holds more than a piece of it.
+Every file is read line by line, by as many tasks as its size calls for. It becomes one or more
+rows, each a run of whole records under a copy of the header, so no task holds more than a piece.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskgauge.feeds import Feed
+from deskgauge.operators.joins import lookup
 from deskgauge.operators.reshape import stack
 from deskgauge.scratch import stage
+from deskgauge.sources.csv_exports import ends_in_open_quote, first_record
 
-LARGEST_WHOLE_FILE = 64 * 2**20
 LINES_PER_CHUNK = 20_000
 
+_FILE = ["feed", "file_id"]
+
 
 def read_csv_files(spark: SparkSession, paths: Mapping[Feed, str]) -> DataFrame:
     """The ``feed``, ``file_id`` and ``content`` of the files under each feed's path or pattern."""
-    contents = stack("feed", {feed.name: _contents(spark, path) for feed, path in paths.items()})
-    return contents.select("feed", F.xxhash64("path").alias("file_id"), "content")
+    lines = stack("feed", {feed.name: _lines(spark, path) for feed, path in paths.items()})
+    # Staging pins the line numbers, which all the passes below rely on.
+    lines = stage(lines, "csv-lines").withColumn(
+        "chunk", F.struct("block", F.expr(f"number div {LINES_PER_CHUNK}").alias("within"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("block", "number", "line")))["line"]
+    pieces = (
+        lookup(lines, _pieces_of_chunks(lines), [*_FILE, "chunk"])
+        .groupBy(*_FILE, "piece")
+        .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("body"))
+    )
+    is_first = F.col("piece") == 1
+    headers = pieces.where(is_first).select(*_FILE, first_record(F.col("body")).alias("header"))
+    content = F.concat_ws("\r\n", F.when(~is_first, F.col("header")), "body")
+    return lookup(pieces, headers, _FILE).select(*_FILE, content.alias("content"))
 
 
-def _contents(spark: SparkSession, path: str) -> DataFrame:
-    files = spark.read.format("binaryFile").load(path)
-    is_small = F.col("length") <= LARGEST_WHOLE_FILE
-    whole = files.where(is_small).select("path", F.col("content").cast("string"))
-    if files.where(~is_small).isEmpty():
-        return whole
-    return whole.union(_pieces_of_large_files(spark, path))
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n").select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("number"),
+        F.col("value").alias("line"),
+    )
 
 
-def _pieces_of_large_files(spark: SparkSession, path: str) -> DataFrame:
-    """Cut files between chunks of lines, except where a quoted cell runs on into the next chunk.
+def _pieces_of_chunks(lines: DataFrame) -> DataFrame:
+    """Number the pieces from 1. A chunk starts a new one unless it starts inside a quoted cell.
 
-    That is where the quotes so far are odd in number, so these files must be quoted properly and
-    have their header on one line.
+    Each chunk is read both ways: as if it started outside such a cell, and as if inside. It then
+    either keeps that state, flips it or settles it, which a running window can add up.
     """
-    # Staging pins the line numbers, which both of the passes below rely on.
-    lines = stage(
-        spark.read.text(path, lineSep="\n")
-        .where(F.col("_metadata.file_size") > LARGEST_WHOLE_FILE)
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("number"),
-            F.col("value").alias("line"),
-        ),
-        "csv-lines",
-    ).withColumn("chunk", F.struct("block", F.expr(f"number div {LINES_PER_CHUNK}")))
-
-    numbered = F.struct("block", "number", "line")
-    in_order = Window.partitionBy("path").orderBy("chunk")
-    starts_a_record = (F.sum("quotes").over(in_order) - F.col("quotes")) % 2 == 0
-    chunks = (
-        lines.groupBy("path", "chunk")
-        .agg(
-            F.sum(F.regexp_count("line", F.lit('"'))).alias("quotes"),
-            F.min(F.when(~F.col("line").isin("", "\r"), numbered)).alias("first_line"),
-        )
-        .withColumn("starts_a_record", starts_a_record)
-        .select(
-            "path",
-            "chunk",
-            F.count_if("starts_a_record").over(in_order).alias("piece"),
-            F.min("first_line").over(in_order).alias("header"),
-        )
+    line = F.col("line")
+    move = F.struct(
+        "number",
+        ends_in_open_quote(line).alias("from_outside"),
+        ends_in_open_quote(F.concat(F.lit('"'), line)).alias("from_inside"),
     )
-    body = F.array_join(F.sort_array(F.collect_list(numbered))["line"], "\n")
+
+    def ends_inside(starts_inside: bool) -> Column:
+        def step(inside: Column, one: Column) -> Column:
+            return F.when(inside, one["from_inside"]).otherwise(one["from_outside"])
+
+        return F.aggregate("moves", F.lit(starts_inside), step)
+
+    file = Window.partitionBy(*_FILE)
+    so_far = file.orderBy("chunk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    outside, inside, flips = F.col("from_outside"), F.col("from_inside"), F.col("flips")
+    settled = F.last(F.when(outside == inside, outside.cast("int") + flips), ignorenulls=True)
+    # A quote that is never closed is ordinary text, so no cell runs on beyond the last quote.
+    last_quoted = F.max(F.when(F.col("has_quote"), F.col("chunk"))).over(file)
+    was_inside = F.lag("ends_inside", default=False).over(file.orderBy("chunk"))
     return (
-        lines.join(chunks, ["path", "chunk"])
-        .where(numbered > F.col("header"))
-        .groupBy("path", "piece", F.col("header.line").alias("header_line"))
-        .agg(body.alias("body"))
-        .select("path", F.concat_ws("\n", "header_line", "body", F.lit("")).alias("content"))
+        lines.groupBy(*_FILE, "chunk")
+        .agg(
+            F.sort_array(F.collect_list(F.when(line.contains('"'), move))).alias("moves"),
+            F.bool_or(~line.isin("", "\r")).alias("has_text"),
+        )
+        .withColumns({"from_outside": ends_inside(False), "from_inside": ends_inside(True)})
+        .withColumn("has_quote", F.size("moves") > 0)
+        .withColumn("flips", F.count_if(outside & ~inside).over(so_far))
+        .withColumn("ends_inside", (F.coalesce(settled.over(so_far), F.lit(0)) + flips) % 2 == 1)
+        .withColumn("runs_on", was_inside & (F.col("chunk") <= last_quoted))
+        .withColumn("has_begun", F.bool_or("has_text").over(so_far))
+        .where("has_begun")
+        .select(*_FILE, "chunk", F.count_if(~F.col("runs_on")).over(so_far).alias("piece"))
     )

@@ -109,20 +109,35 @@ def test_ragged_csv_files(spark):
     )
 
 
-def test_a_large_file_is_read_in_pieces_without_cutting_a_record(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("lines_per_chunk, least_pieces", [(1, 700), (7, 100), (20_000, 5)])
+def test_files_give_the_same_records_however_they_are_cut(
+    spark, tmp_path, monkeypatch, lines_per_chunk, least_pieces
+):
     dice = random.Random(9)
-    rows = [
-        (f"u{number}", awkward_text(dice) + "\n\n" * (number % 4) or None) for number in range(900)
+    proper = io.StringIO()
+    rows = [(f"u{number}", "", awkward_text(dice) + "\n\n" * (number % 4)) for number in range(400)]
+    csv.writer(proper).writerows([[], [], ["user_id", "two\nlines", "comment"], *rows])
+    plain = "".join(f"p{number},fine\n" for number in range(200))
+    # The quoting of all but the first file is broken on purpose.
+    contents = [
+        proper.getvalue(),
+        f'\ufeffuser_id,comment\nbare,27" screen\n{plain}quoted,"a\nb"\n',
+        f'user_id,comment\nunclosed,"never\n{plain}',
+        *("user_id,comment\n" + "".join(dice.choices('a",\n', k=400)) + "\n" for _ in range(4)),
+        "",
     ]
-    for name, part in [("large", rows[3:]), ("small", rows[:3])]:
-        with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
-            csv.writer(file).writerows([[], ["user_id", "comment"], *part])
-    monkeypatch.setattr(csv_files, "LARGEST_WHOLE_FILE", 1_000)
-    monkeypatch.setattr(csv_files, "LINES_PER_CHUNK", 7)
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    monkeypatch.setattr(csv_files, "LINES_PER_CHUNK", lines_per_chunk)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
         pieces = csv_files.read_csv_files(spark, {SENTIMENTS: f"{tmp_path}/*.csv"})
-    assert pieces.count() > 50
-    assert_same_rows(feed_records(pieces, SENTIMENTS).select("user_id", "comment"), rows)
+    assert pieces.count() >= least_pieces
+    found, whole = (
+        tuples(feed_records(source, SENTIMENTS).select("user_id", "comment"))
+        for source in (pieces, files(spark, *contents))
+    )
+    assert_same_rows(found, whole)
+    assert {(name, comment or None) for name, _, comment in rows} < set(found)
 
 
 def test_a_repeated_header_name_takes_its_first_column(spark):
