@@ -4,12 +4,7 @@ from datetime import date
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (
-    CountVectorizerModel,
-    ElementwiseProduct,
-    HashingTF,
-    StopWordsRemover,
-)
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,12 +15,13 @@ from deskgauge.functions.rules import is_negative
 from deskgauge.functions.text import caseless_terms, terms, with_bigrams
 from deskgauge.models import training
 from deskgauge.operators.cleaning import dated
+from deskgauge.operators.joins import lookup
 from deskgauge.scratch import materialize
 
 STOP_WORD_LANGUAGES = ("english", "french")
-VOCABULARY_SIZE = 5_000
+TERM_BUCKETS = 2**16
 TERMS_PER_TOPIC = 6
-# The topic of comments that have no term in the vocabulary.
+# The topic of comments that have no recurring term.
 NO_TOPIC = -1
 
 
@@ -78,51 +74,67 @@ def weekly_topics(sentiments: DataFrame, store: training.ModelStore, topics: int
 
 
 def _assign_topics(
-    complaints: DataFrame, weights: dict[str, float], store: training.ModelStore, topics: int
+    complaints: DataFrame, weights: DataFrame, store: training.ModelStore, topics: int
 ) -> DataFrame:
     """Fit and store the themes, and add each complaint's ``topic`` with its ``top_terms``."""
-    unthemed = {"topic": F.lit(NO_TOPIC), "top_terms": F.lit(None).cast("string")}
-    if not weights:
-        return complaints.withColumns(unthemed)
-
-    vocabulary, scale = list(weights), list(weights.values())
-    # Terms consist of letters only, so they can be quoted as they are.
-    listed = "', '".join(vocabulary)
-    has_terms = F.expr(f"exists(words, word -> word IN ('{listed}'))")
+    used = lookup(complaints.withColumn("term", F.explode_outer("words")), weights, ["term"], "left")
+    weighted = F.when(F.col("weight").isNotNull(), F.struct("term", "weight"))
+    described = materialize(
+        used.groupBy("sentiment_id", "week_start")
+        .agg(F.collect_list(weighted).alias("terms"))
+        .withColumn("codes", F.transform("terms", lambda one: F.hash(one["term"])))
+    )
+    with_terms, without = (described.where(f"size(terms) {test} 0") for test in (">", "="))
+    unthemed = without.select("week_start", F.lit(NO_TOPIC).alias("topic"))
+    if with_terms.isEmpty():
+        return unthemed.withColumn("top_terms", F.lit(None).cast("string"))
+
     encoders = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "words", outputCol="counts"),
-        ElementwiseProduct(scalingVec=scale, inputCol="counts", outputCol="features"),
+        HashingTF(inputCol="codes", outputCol="counts", numFeatures=TERM_BUCKETS, binary=True),
+        ElementwiseProduct(scalingVec=_scale(weights), inputCol="counts", outputCol="features"),
     ]
     kmeans = KMeans(k=topics, distanceMeasure="cosine", predictionCol="topic")
-    model = training.fit_clusters(complaints.where(has_terms), "sentiment_id", encoders, kmeans)
+    model = training.fit_clusters(with_terms, "sentiment_id", encoders, kmeans)
     store.save(model)
-
-    labels = F.lit([_label(centre, vocabulary) for centre in model.stages[-1].clusterCenters()])
-    themed = model.transform(complaints.where(has_terms)).select(
-        *complaints.columns, "topic", F.get(labels, "topic").alias("top_terms")
-    )
-    return themed.unionByName(complaints.where(~has_terms).withColumns(unthemed))
+    themed = materialize(model.transform(with_terms).select("week_start", "topic", "terms"))
+    return themed.drop("terms").union(unthemed).join(_labels(themed), "topic", "left")
 
 
-def _term_weights(comments: DataFrame) -> dict[str, float]:
-    """The commonest recurring terms of negative comments, with the negative share of their uses."""
+def _term_weights(comments: DataFrame) -> DataFrame:
+    """Every recurring ``term`` of negative comments, with the negative share of its uses."""
     stop_words = {
         word
         for language in STOP_WORD_LANGUAGES
         for word in StopWordsRemover.loadDefaultStopWords(language)
     }
     negative = F.count_if("negative")
-    vocabulary = (
+    return materialize(
         comments.select("negative", F.explode("words").alias("term"))
         .groupBy("term")
         .agg(negative.alias("uses"), (negative / F.count("*")).alias("weight"))
         .where((F.col("uses") > 1) & ~F.col("term").isin(*stop_words))
-        .orderBy(F.desc("uses"), "term")
-        .limit(VOCABULARY_SIZE)
     )
-    return {row.term: row.weight for row in vocabulary.collect()}
 
 
-def _label(centre: np.ndarray, vocabulary: list[str]) -> str:
-    leading = np.argsort(-centre.round(9), kind="stable")[:TERMS_PER_TOPIC]
-    return ", ".join(vocabulary[at] for at in leading if centre[at] > 0)
+def _scale(weights: DataFrame) -> np.ndarray:
+    """Per bucket, the weight of its commonest term. ``HashingTF`` hashes an integer as SQL does."""
+    bucket = F.pmod(F.hash(F.hash("term")), TERM_BUCKETS)
+    scale = np.zeros(TERM_BUCKETS)
+    for at, weight in weights.groupBy(bucket).agg(F.expr("max_by(weight, (uses, term))")).collect():
+        scale[at] = weight
+    return scale
+
+
+def _labels(themed: DataFrame) -> DataFrame:
+    """Each topic's ``top_terms``: those with the most weight among its comments."""
+    heaviest_first = Window.partitionBy("topic").orderBy(F.desc("total"), "term")
+    leading = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return (
+        themed.select("topic", F.inline("terms"))
+        .groupBy("topic", "term")
+        .agg((F.count("*") * F.max("weight")).alias("total"))
+        .withColumn("place", F.row_number().over(heaviest_first))
+        .where(F.col("place") <= TERMS_PER_TOPIC)
+        .groupBy("topic")
+        .agg(F.array_join(leading, ", ").alias("top_terms"))
+    )

@@ -1,5 +1,6 @@
 """The models: accuracy on held-out data, no use of the future, and inputs with nothing to learn."""
 
+import itertools
 import random
 from datetime import date
 from statistics import mean
@@ -87,7 +88,6 @@ def test_crash_forecasts_beat_the_overall_rate(spark, shared):
     assert error <= 0.6 * mean(abs(overall - rate) for rate in actual.values())
 
 
-@pytest.mark.thorough
 @pytest.mark.parametrize(
     "name, hidden",
     [
@@ -175,6 +175,18 @@ def test_topics_separate_planted_themes_and_count_every_complaint(spark, folder,
     )
 
 
+def test_no_recurring_term_is_too_rare_for_a_topic(spark, folder, output):
+    # Made up for the test: 6,561 terms that each occur in just two comments.
+    words = ["x" + "".join(letters) for letters in itertools.product("abc", repeat=8)]
+    comments = [" ".join(words[start : start + 27]) for start in range(0, len(words), 27)] * 2
+    folder.deliver(
+        *(response(sentiment_id=n, score_sentiment=1, comment=text) for n, text in enumerate(comments))
+    )
+    store = ModelStore(spark, output, "topics")
+    found = weekly_topics(*folder.clean(SENTIMENTS), store, 2).collect()
+    assert sum(row.comments for row in found if row.topic != NO_TOPIC) == len(comments)
+
+
 def test_an_odd_combination_of_ordinary_values_is_the_top_anomaly(spark, folder):
     dice = random.Random(8)
     loads = [dice.uniform(10, 90) for _ in range(300)]
