@@ -8,6 +8,7 @@ from deskgauge.feeds import APPLICATION_METRICS, DEVICE_METRICS, USER_DAY
 from deskgauge.functions.rules import is_negative
 from deskgauge.indicators import risk
 from deskgauge.operators.cleaning import by_user, dated
+from deskgauge.operators.joins import lookup
 from deskgauge.operators.ranking import number_rows
 from deskgauge.operators.reshape import stack, union_all
 from deskgauge.scratch import stage
@@ -30,11 +31,9 @@ def rank_irritants(sentiments: DataFrame, devices: DataFrame, applications: Data
         "application": applications.select(*USER_DAY, F.col("name").alias("factor")),
     }
     exposed, negative = F.col("exposed_days"), F.col("negative_days")
+    exposures = stack("kind", factors).where(F.col("factor").isNotNull()).distinct()
     counts = (
-        stack("kind", factors)
-        .where(F.col("factor").isNotNull())
-        .join(answered, USER_DAY)
-        .distinct()
+        lookup(exposures, answered, USER_DAY)
         .groupBy("kind", "factor")
         .agg(F.count("*").alias("exposed_days"), F.count_if("negative").alias("negative_days"))
         .withColumns(

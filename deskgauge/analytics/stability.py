@@ -42,16 +42,19 @@ def crash_anomalies(
 def crashes_in_company(applications: DataFrame, min_shared_days: int = 5) -> DataFrame:
     """For applications used by the same user on the same days, how often they crash together.
 
-    ``lift`` is above 1 if both are unstable more often than chance would have it. Days are never
-    paired: a user's days with an application are packed into 64-day bit masks, and one bitwise
-    AND counts all that two applications share. An application or a pair that cannot reach enough
-    days, even with all its days elsewhere, is dropped before the shuffle.
+    ``lift`` is above 1 if both are unstable more often than chance would have it. Applications are
+    paired only within a day, and only once for all of a user's days that have the same ones: those
+    days are packed into 64-day bit masks. An application or a pair that cannot reach enough days,
+    even with all its days elsewhere, is dropped before the shuffle.
     """
     day = F.unix_date("record_date")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, _DAYS_PER_MASK))
+    uses = dated(applications).groupBy(*USER_DAY, "id").agg(F.max("crash_rate").alias("crash_rate"))
+    uses = stage(uses, "application-days")
+    lineups = uses.groupBy(*USER_DAY).agg(F.bit_xor(F.xxhash64("id")).alias("lineup"))
     calendars = materialize(
-        dated(applications)
-        .groupBy("user_id", F.floor(day / _DAYS_PER_MASK).alias("span"), "id")
+        lookup(uses, lineups, USER_DAY)
+        .groupBy("user_id", "lineup", F.floor(day / _DAYS_PER_MASK).alias("span"), "id")
         .agg(
             F.bit_or(bit).alias("present"),
             F.bit_or(F.when(is_crashing(), bit).otherwise(0)).alias("unstable"),
@@ -68,7 +71,7 @@ def crashes_in_company(applications: DataFrame, min_shared_days: int = 5) -> Dat
         .withColumnRenamed("id", "app")
         .drop("days")
     )
-    key = ["user_id", "span"]
+    key = ["user_id", "lineup", "span"]
 
     def side(suffix: str) -> DataFrame:
         own = {name: f"{name}_{suffix}" for name in calendars.columns if name not in key}

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from deskgauge.feeds import USER_DAY
 from deskgauge.functions.rules import is_negative
 from deskgauge.operators.cleaning import by_user, dated
-from deskgauge.operators.joins import spread_join
-from deskgauge.operators.reshape import repeat_rows
-from deskgauge.scratch import materialize, stage
-from deskgauge.session import concurrently
+from deskgauge.operators.joins import lookup, spread_join
+from deskgauge.operators.reshape import repeat_rows, union_all
+from deskgauge.scratch import stage
 
 CONTEXT_COLUMNS = ("model", "os", "total_active_days", "cpu_usage", "ram_usage")
 
@@ -73,28 +72,27 @@ def negative_feedback_context(
 ) -> DataFrame:
     """One row per negative response, device reading and application record of one user and day.
 
-    The user must have a record on some day. Both feeds are cut down to the days with complaints,
-    and their repeats are counted, before they meet.
+    The user must have a record on some day. Repeats are counted before anything is joined, and
+    both feeds are cut down to the days with complaints before they meet.
     """
-    complaints = stage(
+    complaints = (
         dated(sentiments)
         .where(is_negative())
         .groupBy(*USER_DAY)
         .agg(F.count("*").alias("responses"))
-        .join(by_user(users).select("user_id").distinct(), "user_id", "left_semi"),
-        "complaints",
+        .join(by_user(users).select("user_id").distinct(), "user_id", "left_semi")
     )
-    readings = (
-        devices.join(complaints, USER_DAY)
-        .groupBy(*USER_DAY, "responses", "model", "os", "cpu_usage", "ram_usage")
-        .agg(F.count("*").alias("device_rows"))
+    reading, use = ["model", "os", "cpu_usage", "ram_usage"], ["total_active_days"]
+    tallies = union_all(
+        [
+            devices.groupBy(*USER_DAY, *reading).agg(F.count("*").alias("device_rows")),
+            applications.groupBy(*USER_DAY, *use).agg(F.count("*").alias("application_rows")),
+        ]
     )
-    uses = (
-        applications.join(complaints, USER_DAY, "left_semi")
-        .groupBy(*USER_DAY, "total_active_days")
-        .agg(F.count("*").alias("application_rows"))
-    )
-    readings, uses = concurrently(users.sparkSession, materialize, [readings, uses])
+    context = stage(lookup(tallies, complaints, USER_DAY), "complaint-context")
+    readings = context.select(*USER_DAY, *reading, "responses", "device_rows")
+    uses = context.select(*USER_DAY, *use, "application_rows")
+    readings, uses = readings.where("device_rows > 0"), uses.where("application_rows > 0")
     copies = F.col("responses") * F.col("device_rows") * F.col("application_rows")
     counted = spread_join(readings, uses, USER_DAY).select(
         "user_id", F.col("record_date").alias("date"), *CONTEXT_COLUMNS, copies.alias("copies")
