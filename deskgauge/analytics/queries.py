@@ -12,6 +12,7 @@ from deskgauge.analytics import (
     estimates,
     feedback,
     fleet,
+    follow_up,
     irritants,
     portfolio,
     quality,
@@ -19,10 +20,14 @@ from deskgauge.analytics import (
     workforce,
 )
 from deskgauge.feeds import APPLICATIONS, DEVICES, FEEDS, SENTIMENTS, USERS
+from deskgauge.functions.periods import Between, Period, PreviousMonths, TrailingDays
 from deskgauge.scratch import output_folder
-from deskgauge.sources.dataset import REPORT_DATE, read_clean, read_records
+from deskgauge.sources.dataset import REPORT_DATE, read_clean, read_periods, read_records
 from deskgauge.sources.tables import Table
 
+EARLIER_PERIOD = Between(date(2023, 12, 17), date(2024, 1, 15))
+RECENT_PERIOD = TrailingDays(30)
+
 
 def user_day_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One wide row per user and day from all four feeds, stored in folders by date."""
@@ -78,6 +83,18 @@ def risk_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return irritants.backtest_risk_rule(*read_clean(spark, data_dir, *FEEDS))
 
 
+def risk_follow_up(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORT_DATE,
+    earlier: Period = EARLIER_PERIOD,
+    recent: Period = RECENT_PERIOD,
+) -> DataFrame:
+    """Which users, devices and applications at risk are new, persist, have cleared or are unseen."""
+    feeds = read_periods(spark, data_dir, [earlier, recent], as_of, USERS, DEVICES, APPLICATIONS)
+    return follow_up.follow_risks(*feeds, earlier, recent, as_of)
+
+
 def satisfaction_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Satisfaction for every combination of department, job title and month."""
     return feedback.satisfaction_cube(*read_clean(spark, data_dir, SENTIMENTS, USERS))
@@ -127,7 +144,8 @@ def device_replacement_priority(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Last month's risky devices as one replacement queue."""
-    return device_health.replacement_queue(*read_clean(spark, data_dir, DEVICES), as_of)
+    (devices,) = read_periods(spark, data_dir, [PreviousMonths(2)], as_of, DEVICES)
+    return device_health.replacement_queue(devices, as_of)
 
 
 def device_replacement_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +160,8 @@ def device_uptime_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disk_full_forecast(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """When each device's disk will be full if its trend goes on."""
-    return device_health.disk_forecast(*read_clean(spark, data_dir, DEVICES), as_of)
+    (devices,) = read_periods(spark, data_dir, [RECENT_PERIOD], as_of, DEVICES)
+    return device_health.disk_forecast(devices, as_of, RECENT_PERIOD.days)
 
 
 def app_crash_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

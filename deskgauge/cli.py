@@ -10,22 +10,24 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from deskgauge.feeds import APPLICATIONS, FEEDS, Feed
+from deskgauge.functions.periods import Between, parse_period
 from deskgauge.plans import exports, housekeeping, refresh
 from deskgauge.plans.backfill import BACKFILL_FEEDS, DepartmentScores
 from deskgauge.plans.incremental import DailyApplicationStats
 from deskgauge.plans.monthly_load import MonthlyLoad
 from deskgauge.session import build_session
 from deskgauge.sources.csv_files import read_csv_files
-from deskgauge.sources.dataset import read_clean, read_exports, read_records
-from deskgauge.sources.serving import ServingStore
+from deskgauge.sources.dataset import read_clean, read_exports, read_periods, read_records
+from deskgauge.sources.serving import ConnectorStore, FileStore, ServingStore
 from deskgauge.sources.tables import Table
 from deskgauge.sources.topics import ArchivedTopics, FolderTopics, KafkaTopics, Topics
 from deskgauge.streaming.cross_feed import published_department_scores
 from deskgauge.streaming.jobs import STREAM_JOBS, Launch
 from deskgauge.streaming.lateness import DEFAULT_DELAY
-from deskgauge.streaming.runner import LIVE_INTERVAL, StreamRun
+from deskgauge.streaming.runner import LIVE_INTERVAL, StreamRun, utc_now
 
 PACKAGES = ("sources", "operators", "indicators", "plans", "streaming", "analytics", "models")
+PERIOD_OPTIONS = ("period", "earlier", "recent")
 
 Arguments = argparse.Namespace
 
@@ -68,12 +70,14 @@ def stream(arguments: Arguments) -> None:
         interval=None if arguments.to_end else arguments.interval,
         checkpoints=arguments.checkpoints,
         expire_rows=arguments.expire,
-        serving=_serving(arguments),
-        join_lanes=arguments.join_lanes,
+        serving=_serving(spark, arguments),
+        final=arguments.final,
     )
     delay = timedelta(minutes=arguments.delay_minutes)
-    archive = arguments.archive
-    source = ArchivedTopics(spark, archive) if archive else _topics(spark, arguments)
+    if arguments.archive:
+        source = ArchivedTopics(spark, arguments.archive, dict(arguments.topic_option))
+    else:
+        source = _topics(spark, arguments)
     STREAM_JOBS[arguments.job](Launch(source, run, arguments.as_of, delay))
 
 
@@ -105,28 +109,32 @@ def merge(arguments: Arguments) -> None:
 def backfill(arguments: Arguments) -> None:
     """Repair a range of the days that the department-scores job published, with their late rows."""
     spark = build_session("deskgauge-backfill")
-    feeds = dict(zip(BACKFILL_FEEDS, read_clean(spark, arguments.data, *BACKFILL_FEEDS)))
+    days = Between(arguments.first, arguments.last)
+    records = read_periods(spark, arguments.data, [days], None, *BACKFILL_FEEDS)
     scores = DepartmentScores(spark, arguments.output)
     scores.add_published(published_department_scores(spark, arguments.output))
-    scores.backfill(feeds, arguments.first, arguments.last)
+    scores.backfill(dict(zip(BACKFILL_FEEDS, records)), days.first, days.last)
 
 
 def expire(arguments: Arguments) -> None:
-    """Remove the indicator rows that were last written more than ten days ago."""
+    """Drop indicator rows last written over ten days ago, and list the folders no longer used."""
     spark = build_session("deskgauge-expire")
-    housekeeping.expire_tables(spark, arguments.output, arguments.at or _now())
+    for folder in housekeeping.expire_tables(spark, arguments.output, arguments.at or utc_now()):
+        print(folder)
 
 
 def export(arguments: Arguments) -> None:
-    """Copy the indicator tables to Cassandra or any other Spark data source."""
+    """Copy the indicator tables to Cassandra, a file store or any other Spark data source."""
     spark = build_session("deskgauge-export")
-    housekeeping.export_tables(spark, arguments.output, _serving(arguments), arguments.since)
+    store = _serving(spark, arguments)
+    housekeeping.export_tables(spark, arguments.output, store, utc_now(), arguments.since)
 
 
 def query(arguments: Arguments) -> None:
     """Run a ready-made query over a data folder, and store its result or show the first rows."""
     function = _all_queries()[arguments.name]
-    offered = {"output": arguments.output, "as_of": _as_of(arguments)}
+    given = {name: getattr(arguments, name) for name in ("output", "final", *PERIOD_OPTIONS)}
+    offered = {"as_of": _as_of(arguments), **{key: value for key, value in given.items() if value}}
     accepted = inspect.signature(function).parameters
     spark = build_session(f"deskgauge-{arguments.name}")
     result = function(spark, arguments.data, **{k: v for k, v in offered.items() if k in accepted})
@@ -158,14 +166,13 @@ def _parser() -> argparse.ArgumentParser:
     add("refresh", refresh_tables, _file_options, _output_option, _as_of_option)
     add("list", list_queries)
 
-    options = add("stream", stream, _output_option, _as_of_option, _serving_options)
+    options = add("stream", stream, _output_option, _as_of_option, _serving_options, _final_option)
     _topic_options(options, with_archive=True)
     options.add_argument("job", choices=STREAM_JOBS)
     options.add_argument("--to-end", action="store_true", help="stop at the end of the input")
     options.add_argument("--interval", default=LIVE_INTERVAL, help="default: %(default)s")
     options.add_argument("--checkpoints", help="default: a folder under the output")
     options.add_argument("--expire", action="store_true", help="drop rows not written for ten days")
-    options.add_argument("--join-lanes", type=int, help="tasks per user in a stream join")
     options.add_argument(
         "--delay-minutes",
         type=int,
@@ -192,11 +199,17 @@ def _parser() -> argparse.ArgumentParser:
     _serving_options(options, required=True)
     options.add_argument("--since", type=_instant, help="only rows written from this instant on")
 
-    options = add("query", query, _data_option, _as_of_option)
+    options = add("query", query, _data_option, _as_of_option, _final_option)
     options.add_argument(
         "name", choices=_all_queries(), metavar="name", help="see the list command"
     )
     options.add_argument("--output", help="folder for the query's tables and its result")
+    for name in PERIOD_OPTIONS:
+        options.add_argument(
+            f"--{name}",
+            type=parse_period,
+            help="for the risk queries: FIRST..LAST, a number of trailing days, or last-month",
+        )
     return parser
 
 
@@ -217,20 +230,27 @@ def _topic_options(options: argparse.ArgumentParser, with_archive: bool = False)
     place.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     if with_archive:
         place.add_argument("--archive", metavar="FOLDER", help="the output of the archive job")
+    _pairs_option(options, "--topic-option", ("KEY", "VALUE"), "an option for Spark's source")
 
 
 def _serving_options(options: argparse.ArgumentParser, required: bool = False) -> None:
     store = options.add_mutually_exclusive_group(required=required)
     store.add_argument("--cassandra", metavar="KEYSPACE", help="send the rows to this keyspace")
     store.add_argument("--format", help="send the rows to this Spark data source")
-    options.add_argument(
-        "--option",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("KEY", "VALUE"),
-        help="an option for its writer; {table} stands for the table's name",
-    )
+    store.add_argument("--store", metavar="FOLDER", help="keep the rows as keyed files here")
+    note = "an option for its writer; {table} stands for the table's name"
+    _pairs_option(options, "--option", ("KEY", "VALUE"), note)
+    _pairs_option(options, "--rename", ("TABLE", "TARGET"), "another name for a table in the store")
+
+
+def _pairs_option(
+    options: argparse.ArgumentParser, flag: str, names: tuple[str, str], note: str
+) -> None:
+    options.add_argument(flag, nargs=2, action="append", default=[], metavar=names, help=note)
+
+
+def _final_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--final", action="store_true", help="the last delivery is complete")
 
 
 def _data_option(options: argparse.ArgumentParser) -> None:
@@ -258,15 +278,17 @@ def _feeds(arguments: Arguments) -> list[Feed]:
 
 def _topics(spark: SparkSession, arguments: Arguments) -> Topics:
     if arguments.kafka:
-        return KafkaTopics(spark, arguments.kafka)
-    return FolderTopics(spark, arguments.topics)
+        return KafkaTopics(spark, arguments.kafka, dict(arguments.topic_option))
+    return FolderTopics(spark, arguments.topics, dict(arguments.topic_option))
 
 
-def _serving(arguments: Arguments) -> ServingStore | None:
-    options = dict(arguments.option)
+def _serving(spark: SparkSession, arguments: Arguments) -> ServingStore | None:
+    options, names = dict(arguments.option), dict(arguments.rename)
     if arguments.cassandra:
-        return ServingStore.cassandra(arguments.cassandra, **options)
-    return ServingStore(arguments.format, options) if arguments.format else None
+        return ConnectorStore.cassandra(arguments.cassandra, options, names)
+    if arguments.format:
+        return ConnectorStore(arguments.format, options, names)
+    return FileStore(spark, arguments.store, names) if arguments.store else None
 
 
 def _all_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -274,13 +296,9 @@ def _all_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _as_of(arguments: Arguments) -> date:
-    return arguments.as_of or _now().date()
+    return arguments.as_of or utc_now().date()
 
 
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
-
-
-def _now() -> datetime:
-    return datetime.now(timezone.utc)

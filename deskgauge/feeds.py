@@ -19,6 +19,7 @@ class Feed:
         entity: Singular name, used for input tables.
         id_field: The record's own identifier, which must be present.
         owner_field: The identifier of the person behind the record, which must be present too.
+        natural_key: The fields that should identify a record among those of its day.
         fields: Each field with the Spark type that cleaning gives it.
     """
 
@@ -26,6 +27,7 @@ class Feed:
     entity: str
     id_field: str
     owner_field: str
+    natural_key: tuple[str, ...]
     fields: Mapping[str, str]
 
     @property
@@ -49,6 +51,7 @@ USERS = Feed(
     entity="user",
     id_field="id",
     owner_field="user_uid",
+    natural_key=("id",),
     fields={
         "id": "string",
         "user_name": "string",
@@ -71,6 +74,7 @@ DEVICES = Feed(
     entity="device",
     id_field="device_id",
     owner_field="user_id",
+    natural_key=("device_id", "user_id"),
     fields={
         "device_id": "string",
         "hostname": "string",
@@ -91,6 +95,7 @@ APPLICATIONS = Feed(
     entity="application",
     id_field="id",
     owner_field="user_id",
+    natural_key=("id", "user_id"),
     fields={
         "id": "string",
         "name": "string",
@@ -115,6 +120,7 @@ SENTIMENTS = Feed(
     entity="sentiment",
     id_field="sentiment_id",
     owner_field="user_id",
+    natural_key=("sentiment_id",),
     fields={
         "sentiment_id": "string",
         "user_id": "string",

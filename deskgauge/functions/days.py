@@ -34,12 +34,6 @@ def today(as_of: date | None) -> Column:
     return utc_day(F.current_timestamp()) if as_of is None else F.lit(as_of)
 
 
-def in_previous_month(day: Column, as_of: date | None) -> Column:
-    """Whether a day lies in the calendar month before that of ``as_of``."""
-    this_month = month_start(today(as_of))
-    return (day >= F.add_months(this_month, -1)) & (day < this_month)
-
-
 def days_in(rows: DataFrame, column: str) -> list[date]:
     """The distinct days in a column. The calendar bounds their number."""
     return rows.agg(F.collect_set(column)).first()[0]

@@ -1,6 +1,6 @@
 """The fifteen stored indicator tables: their columns, keys and sources."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,21 +129,24 @@ def read_measures(spark: SparkSession, root: str, specs: Iterable[TableSpec]) ->
     return measures({spec: KeyedTable(spark, root, spec).rows() for spec in specs})
 
 
-def measures(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
+def measures(tables: Mapping[TableSpec, DataFrame], *carried: str) -> DataFrame:
     """Several tables as one series for dashboards: a row per stored row and numeric column.
 
     The columns are ``table_name``, ``group_key`` (the text part of the key, '' if there is none),
-    ``date``, ``measure`` and ``amount``.
+    ``date``, ``measure``, ``amount`` and any that are ``carried`` over from the rows.
     """
-    return stack("table_name", {spec.name: _unpivot(rows, spec) for spec, rows in tables.items()})
+    series = {spec.name: _unpivot(rows, spec, carried) for spec, rows in tables.items()}
+    return stack("table_name", series)
 
 
-def _unpivot(rows: DataFrame, spec: TableSpec) -> DataFrame:
+def _unpivot(rows: DataFrame, spec: TableSpec, carried: Sequence[str]) -> DataFrame:
     *group, day = spec.key
     numeric = [field.name for field in spec.schema if isinstance(field.dataType, NumericType)]
     wide = rows.select(
         (F.col(*group) if group else F.lit("")).alias("group_key"),
         F.col(day).alias("date"),
+        *carried,
         *(F.col(name).cast("double") for name in numeric),
     )
-    return wide.unpivot(["group_key", "date"], numeric, "measure", "amount")
+    long = wide.unpivot(["group_key", "date", *carried], numeric, "measure", "amount")
+    return long.select("group_key", "date", "measure", "amount", *carried)

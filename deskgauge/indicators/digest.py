@@ -5,7 +5,7 @@ of the worst record of each feed. So the feeds are stacked and aggregated instea
 shuffle, no fan-out, and on a stream one row of state per open user and day.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -49,7 +49,27 @@ def unstack_feeds(stacked: DataFrame, *feeds: Feed) -> list[DataFrame]:
     return [rows_of(feed) for feed in feeds]
 
 
-def user_day_digest(stacked: DataFrame, *extra_keys: str) -> DataFrame:
+def digest_of_tables(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The ``user_day_digest`` of clean tables.
+
+    Picking whole records takes a sort. The feeds that only give numbers are reduced by hashing
+    first, so the largest one is never sorted.
+    """
+    applications = feeds[APPLICATIONS].groupBy(*USER_DAY)
+    sentiments = feeds[SENTIMENTS].groupBy(*USER_DAY)
+    reduced = {
+        APPLICATIONS: applications.agg(
+            F.min("total_active_days").alias("total_active_days"),
+            F.max("crash_rate").alias("crash_rate"),
+        ),
+        SENTIMENTS: sentiments.agg(F.min("score_sentiment").alias("score_sentiment")),
+    }
+    return user_day_digest(stack_feeds({**feeds, **reduced}))
+
+
+def user_day_digest(
+    stacked: DataFrame, extra_keys: Sequence[str] = (), extra_measures: Sequence[Column] = ()
+) -> DataFrame:
     """Reduce all four stacked feeds to each user and day. A feed without rows leaves nulls."""
 
     def of(feed: Feed, value: Column) -> Column:
@@ -66,6 +86,7 @@ def user_day_digest(stacked: DataFrame, *extra_keys: str) -> DataFrame:
         F.max(of(APPLICATIONS, risk.crash_score())).alias("crash_score"),
         F.min("total_active_days").alias("total_active_days"),
         F.bool_or(holds(is_negative())).alias("complained"),
+        *extra_measures,
     )
 
 

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from deskgauge.feeds import APPLICATIONS, DEVICES, FEEDS, SENTIMENTS, USERS
+from deskgauge.functions.periods import LAST_MONTH, Period
 from deskgauge.indicators import risk, satisfaction, usage
-from deskgauge.sources.dataset import REPORT_DATE, read_clean
+from deskgauge.sources.dataset import REPORT_DATE, read_clean, read_periods
 
 
 def user_activity_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,19 +45,28 @@ def heavy_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.heaviest_application_days(*read_clean(spark, data_dir, APPLICATIONS))
 
 
-def risky_apps(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def risky_apps(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, period: Period = LAST_MONTH
+) -> DataFrame:
     """Last month's application records at risk of saturation or instability."""
-    return risk.risky_applications(*read_clean(spark, data_dir, APPLICATIONS), as_of)
+    feeds = read_periods(spark, data_dir, [period], as_of, APPLICATIONS)
+    return risk.risky_applications(*feeds, as_of, period)
 
 
-def risky_devices(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def risky_devices(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, period: Period = LAST_MONTH
+) -> DataFrame:
     """Last month's device readings that call for replacement."""
-    return risk.risky_devices(*read_clean(spark, data_dir, DEVICES), as_of)
+    feeds = read_periods(spark, data_dir, [period], as_of, DEVICES)
+    return risk.risky_devices(*feeds, as_of, period)
 
 
-def risky_users(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def risky_users(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, period: Period = LAST_MONTH
+) -> DataFrame:
     """Users whose devices and applications last month put them at risk of dissatisfaction."""
-    return risk.risky_users(*read_clean(spark, data_dir, USERS, DEVICES, APPLICATIONS), as_of)
+    feeds = read_periods(spark, data_dir, [period], as_of, USERS, DEVICES, APPLICATIONS)
+    return risk.risky_users(*feeds, as_of, period)
 
 
 def sentiment_tech_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Applications, devices and users that last month's records put at risk.
 
 Each score counts the flags of a fixed rule. "Last month" is the calendar month before ``as_of``,
-or before the current day when ``as_of`` is None. A ``period`` of first and last day replaces it.
+or before the current day when ``as_of`` is None. Any other ``period`` can take its place.
 """
 
 from datetime import date
@@ -11,17 +11,16 @@ from pyspark.sql import functions as F
 
 from deskgauge.feeds import USER_DAY
 from deskgauge.functions import rules
-from deskgauge.functions.days import in_previous_month, today
+from deskgauge.functions.days import today
+from deskgauge.functions.periods import LAST_MONTH, Period
 from deskgauge.operators.cleaning import by_user
 from deskgauge.operators.reshape import repeat_rows
 
 PERSON_COLUMNS = ("full_name", "department", "job_title")
 
-Period = tuple[date, date]
-
 
 def risky_applications(
-    applications: DataFrame, as_of: date | None, period: Period | None = None
+    applications: DataFrame, as_of: date | None, period: Period = LAST_MONTH
 ) -> DataFrame:
     """Application records at risk of saturation or instability. Works on streams too."""
     identity = [F.col("id").alias("app_id"), "name", "compagny", "description", "platform"]
@@ -30,7 +29,7 @@ def risky_applications(
 
 
 def risky_devices(
-    devices: DataFrame, as_of: date | None, period: Period | None = None
+    devices: DataFrame, as_of: date | None, period: Period = LAST_MONTH
 ) -> DataFrame:
     """Device readings that call for replacement. Works on streams too.
 
@@ -46,7 +45,7 @@ def risky_users(
     devices: DataFrame,
     applications: DataFrame,
     as_of: date | None,
-    period: Period | None = None,
+    period: Period = LAST_MONTH,
 ) -> DataFrame:
     """One row per risky combination of a user, device and application record of one user and day.
 
@@ -58,15 +57,20 @@ def risky_users(
         groups = in_period(rows, as_of, period).groupBy(*USER_DAY, *columns)
         return groups.agg(F.count("*").alias(name))
 
+    readings = devices.select("*", device_score()).where(may_be_risky_device())
     combinations = (
         tally(by_user(users), "user_rows", *PERSON_COLUMNS)
-        .join(tally(device_risk(devices), "device_rows", "device_score"), USER_DAY)
+        .join(tally(readings, "device_rows", "device_score"), USER_DAY)
         .join(tally(applications, "application_rows", crash_score()), USER_DAY)
     )
+    return repeat_rows(counted_matches(combinations), "copies")
+
+
+def counted_matches(combinations: DataFrame) -> DataFrame:
+    """The risky ones among joined counts of records, each with its number of ``copies``."""
     copies = F.col("user_rows") * F.col("device_rows") * F.col("application_rows")
     score = F.col("device_score") + F.col("crash_score")
-    counted = at_risk(combinations, ["user_id", *PERSON_COLUMNS, copies.alias("copies")], score)
-    return repeat_rows(counted, "copies")
+    return at_risk(combinations, ["user_id", *PERSON_COLUMNS, copies.alias("copies")], score)
 
 
 def device_score() -> Column:
@@ -79,16 +83,14 @@ def crash_score() -> Column:
     return rules.risk_score({"crash": rules.is_crashing()}).alias("crash_score")
 
 
-def device_risk(devices: DataFrame) -> DataFrame:
-    """The readings, with ``device_score``, that a crashing application would make risky."""
-    scored = devices.select("*", device_score())
-    return scored.where(F.col("device_score") + 1 >= rules.MIN_RISK_SCORE)
+def may_be_risky_device() -> Column:
+    """Whether a reading's ``device_score`` is enough together with a crashing application."""
+    return F.col("device_score") + 1 >= rules.MIN_RISK_SCORE
 
 
-def in_period(records: DataFrame, as_of: date | None, period: Period | None = None) -> DataFrame:
+def in_period(records: DataFrame, as_of: date | None, period: Period = LAST_MONTH) -> DataFrame:
     """The records dated on the days that the risk rules look at."""
-    day = F.col("record_date")
-    return records.where(day.between(*period) if period else in_previous_month(day, as_of))
+    return records.where(F.col("record_date").between(*period.bounds(as_of)))
 
 
 def at_risk(rows: DataFrame, identity: list[Column | str], score: Column) -> DataFrame:

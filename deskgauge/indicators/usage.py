@@ -12,6 +12,8 @@ from deskgauge.functions.rules import is_active
 
 BOARD_SIZE = 5
 
+_NAME_AND_DAY = ("name", "record_date")
+
 
 def activity_by_department(users: DataFrame) -> DataFrame:
     """Records of active users, and their mean number of active days, per department and day."""
@@ -50,20 +52,28 @@ def crash_totals(applications: DataFrame) -> DataFrame:
     )
 
 
+def name_and_day_measures(applications: DataFrame) -> DataFrame:
+    """All measures per application name and day, in one aggregate. Unused ones are pruned."""
+    return applications.groupBy(*_NAME_AND_DAY).agg(
+        F.sum("total_active_days").alias("total_days_used"),
+        F.avg("crash_rate").alias("avg_crash_rate"),
+        F.avg(F.col("cpu_consumption") + F.col("ram_consumption")).alias("total_consumption"),
+    )
+
+
 def days_used(applications: DataFrame) -> DataFrame:
     """Summed days of use per application name and day."""
-    return _per_name_and_day(applications, F.sum("total_active_days").alias("total_days_used"))
+    return name_and_day_measures(applications).select(*_NAME_AND_DAY, "total_days_used")
 
 
 def mean_crash_rate(applications: DataFrame) -> DataFrame:
     """Mean crash rate per application name and day."""
-    return _per_name_and_day(applications, F.avg("crash_rate").alias("avg_crash_rate"))
+    return name_and_day_measures(applications).select(*_NAME_AND_DAY, "avg_crash_rate")
 
 
 def consumption(applications: DataFrame) -> DataFrame:
     """Mean of CPU plus memory consumption per name and day, over the records that have both."""
-    combined = F.col("cpu_consumption") + F.col("ram_consumption")
-    return _per_name_and_day(applications, F.avg(combined).alias("total_consumption"))
+    return name_and_day_measures(applications).select(*_NAME_AND_DAY, "total_consumption")
 
 
 def heaviest_first() -> list[Column]:
@@ -85,7 +95,3 @@ def heaviest_application_days(applications: DataFrame, size: int = BOARD_SIZE) -
 
 def _date() -> Column:
     return F.col("record_date").alias("date")
-
-
-def _per_name_and_day(applications: DataFrame, measure: Column) -> DataFrame:
-    return applications.groupBy("name", "record_date").agg(measure)

@@ -4,22 +4,38 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from deskgauge.indicators.catalog import ALL_TABLES
+from deskgauge.indicators.catalog import ALL_TABLES, HEAVY_APPLICATIONS
 from deskgauge.session import concurrently
 from deskgauge.sources.keyed_table import KeyedTable
 from deskgauge.sources.serving import ServingStore
 
 
-def expire_tables(spark: SparkSession, root: str, now: datetime) -> None:
-    """Drop the rows that are superseded, or have not been written for ten days by ``now``."""
-    concurrently(spark, lambda table: table.compact(expire_at=now), _tables(spark, root))
+def expire_tables(spark: SparkSession, root: str, now: datetime) -> list[str]:
+    """Drop the rows that are superseded, or have not been written for ten days by ``now``.
+
+    Returns the folders of earlier runs that no table uses any more.
+    """
+    tables = _tables(spark, root)
+    concurrently(spark, lambda table: table.compact(expire_at=now), tables)
+    return [folder for table in tables for folder in table.unused_folders()]
 
 
 def export_tables(
-    spark: SparkSession, root: str, store: ServingStore, since: datetime | None = None
+    spark: SparkSession,
+    root: str,
+    store: ServingStore,
+    now: datetime,
+    since: datetime | None = None,
 ) -> None:
     """Send every table's current rows, or those written from ``since`` on, to a serving store."""
-    concurrently(spark, lambda table: store.receive(table, since), _tables(spark, root))
+
+    def export(table: KeyedTable) -> None:
+        if table.spec is HEAVY_APPLICATIONS:
+            store.replace(table.spec, table.rows(), now)
+        else:
+            store.upsert(table.spec, table.changes(since) if since else table.rows(), now)
+
+    concurrently(spark, export, _tables(spark, root))
 
 
 def _tables(spark: SparkSession, root: str) -> list[KeyedTable]:

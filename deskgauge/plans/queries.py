@@ -9,15 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskgauge.feeds import APPLICATIONS, DEVICES, FEEDS, SENTIMENTS, USERS, Feed
+from deskgauge.functions.periods import LAST_MONTH
 from deskgauge.indicators.catalog import measures
 from deskgauge.operators.cleaning import clean
 from deskgauge.operators.reshape import stack
-from deskgauge.plans import backfill, exports, latest_records, refresh, validation
+from deskgauge.plans import backfill, exports, latest_records, refresh, repeats, validation
 from deskgauge.plans.incremental import DailyApplicationStats
 from deskgauge.plans.monthly_load import MonthlyLoad
 from deskgauge.scratch import output_folder
 from deskgauge.session import concurrently
-from deskgauge.sources.dataset import REPORT_DATE, read_clean, read_exports, read_records
+from deskgauge.sources.dataset import (
+    REPORT_DATE,
+    read_clean,
+    read_exports,
+    read_periods,
+    read_records,
+)
 from deskgauge.sources.keyed_table import KeyedTable
 from deskgauge.sources.topics import FolderTopics
 
@@ -49,6 +56,17 @@ def feed_validation(spark: SparkSession, data_dir: str, output: str | None = Non
     return validation.validate_feeds(records, output_folder(spark, output))
 
 
+def feed_repeat_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Count each feed's repeats per day, and store the records that contradict each other."""
+    output = output_folder(spark, output)
+
+    def audit(feed: Feed) -> DataFrame:
+        return repeats.audit_repeats(*read_clean(spark, data_dir, feed), feed, output)
+
+    counts = concurrently(spark, audit, FEEDS)
+    return stack("feed", {feed.name: days for feed, days in zip(FEEDS, counts)})
+
+
 def keyed_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3
 ) -> DataFrame:
@@ -112,7 +130,8 @@ def kpi_backfill(
     scores = backfill.DepartmentScores(spark, output_folder(spark, output))
     scores.add_published(backfill.scores_as_streamed(feeds))
     month_end = as_of.replace(day=1) - timedelta(days=1)
-    scores.backfill(feeds, month_end.replace(day=1), month_end)
+    last_month = dict(zip(inputs, read_periods(spark, data_dir, [LAST_MONTH], as_of, *inputs)))
+    scores.backfill(last_month, month_end.replace(day=1), month_end)
     return scores.read()
 
 

@@ -12,18 +12,21 @@ from deskgauge.scratch import stage
 from deskgauge.session import concurrently
 from deskgauge.sources.csv_exports import feed_records
 from deskgauge.sources.keyed_table import KeyedTable, TableSpec
+from deskgauge.sources.tables import Table
 
 
 def refresh_from_exports(files: DataFrame, output: str, as_of: date) -> dict[TableSpec, DataFrame]:
     """Replace every indicator table under ``output``, and return the stored rows of each.
 
-    The files are parsed and cleaned once. No row is late here, and repeats count. The run fails if
-    any table does; as each table is replaced whole, it can then simply be started again.
+    The files are parsed and cleaned once, into the tables ``exported_<feed>``. No row is late here,
+    and repeats count. The run fails if any table does; as each table is replaced whole, it can then
+    simply be started again.
     """
     spark = files.sparkSession
 
     def prepare(feed: Feed) -> DataFrame:
-        return stage(clean(feed_records(files, feed), feed), f"clean-{feed.name}")
+        table = Table(spark, output, f"exported_{feed.name}")
+        return table.replace(clean(feed_records(files, feed), feed))
 
     tables = all_indicators(dict(zip(FEEDS, concurrently(spark, prepare, FEEDS))), as_of)
 
@@ -40,7 +43,7 @@ def all_indicators(feeds: Mapping[Feed, DataFrame], as_of: date) -> dict[TableSp
         "score-totals": satisfaction.score_totals(
             feeds[SENTIMENTS], users, feeds[DEVICES], catalog.SATISFACTION_DIMENSIONS
         ),
-        "user-days": digest.user_day_digest(digest.stack_feeds(feeds)),
+        "user-days": digest.digest_of_tables(feeds),
     }
     totals, user_days = concurrently(
         users.sparkSession, lambda label: stage(shared[label], label), shared

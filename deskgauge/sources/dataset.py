@@ -7,11 +7,14 @@ A data folder holds the feeds in up to three raw forms, each table as one Parque
 * ``export_files.parquet``: whole CSV files, one per row.
 """
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskgauge.feeds import Feed
+from deskgauge.functions.periods import Period
 from deskgauge.operators.cleaning import clean
 from deskgauge.sources.tables import stream_parquet
 
@@ -51,6 +54,20 @@ def read_clean(spark: SparkSession, data_dir: str, *feeds: Feed) -> list[DataFra
     return [clean(read_records(spark, data_dir, feed), feed) for feed in feeds]
 
 
+def read_periods(
+    spark: SparkSession, data_dir: str, periods: Iterable[Period], as_of: date | None, *feeds: Feed
+) -> list[DataFrame]:
+    """As ``read_clean``, but only the records dated within some periods.
+
+    A valid date sorts as its text does. Comparing the raw text lets the scan skip other days.
+    """
+    wanted = F.lit(False)
+    for period in periods:
+        first, last = (day.cast("string") for day in period.bounds(as_of))
+        wanted |= F.col("record_date").between(first, last)
+    return [clean(read_records(spark, data_dir, feed).where(wanted), feed) for feed in feeds]
+
+
 def read_messages(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's JSON messages."""
     return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{data_dir}/{messages_table(feed)}")

@@ -3,13 +3,20 @@
 They go through Hadoop, so they work on every file system that the session can reach.
 """
 
+import functools
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+@functools.cache
+def _path_class(jvm):
+    # Each step of this name is a round trip to the JVM.
+    return jvm.org.apache.hadoop.fs.Path
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_class(spark._jvm)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -36,10 +43,10 @@ def is_on_local_disk(spark: SparkSession, path: str) -> bool:
     return _locate(spark, path)[0].getUri().getScheme() == "file"
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
+def count_entries(spark: SparkSession, path: str) -> int:
+    """The number of names in a folder; 0 if it does not exist."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    return len(system.listStatus(location)) if system.exists(location) else 0
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
@@ -69,6 +76,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller has itself made in this run."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     system, location = _locate(spark, path)

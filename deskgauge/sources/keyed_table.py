@@ -1,28 +1,38 @@
 """Parquet tables with a primary key, upserts and row expiry.
 
-An upsert appends its rows with a write stamp, so it costs as much as the batch and never as much
-as the table. Reading keeps one row per key, which also makes replaying a batch harmless.
-Compaction rewrites the table with those rows alone. A table takes one writer at a time.
+An upsert appends its rows to a log, so it costs as much as the batch and never as much as the
+table. Reading keeps one row per key, which also makes replaying a batch harmless. Compaction merges
+the log into one folder per day, and rewrites only the days that have changed.
+
+Nothing is rewritten in place. New folders take effect through one small version file, so a failure
+at any point leaves the table as it was. A table takes one writer at a time.
 """
 
 import functools
+import json
 import operator
-from dataclasses import dataclass
+import uuid
+from collections.abc import Collection
+from dataclasses import asdict, dataclass, field
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType, TimestampType
 
+from deskgauge.functions.days import utc_day
 from deskgauge.functions.ordering import sort_key
 from deskgauge.operators.selection import best_per_key
-from deskgauge.sources.tables import Table
+from deskgauge.sources import filesystem
+from deskgauge.sources.tables import Table, no_rows
 
 # How long a row lives after its last write: 864,000 seconds.
 TIME_TO_LIVE = timedelta(days=10)
+# The number of parts of a table that has no day in its key.
+KEY_BUCKETS = 16
 
 _STORED, _REJECTED = "stored", "rejected"
-_STAMP = "written_at timestamp, write_seq bigint"
+_STAMPS = {"written_at": "timestamp", "write_seq": "bigint", "turn": "bigint"}
 
 
 @dataclass(frozen=True)
@@ -35,7 +45,8 @@ class TableSpec:
         key: Its primary key. A row with a null key part is rejected.
         prefer: Sort terms, as for ``sort_key``, that decide between rows of one key whenever they
             were written. Without them the last write wins.
-        internal: Marks a job's own bookkeeping, which neither expires nor is served.
+        internal: Marks a job's own bookkeeping, which takes null keys and neither expires nor is
+            served.
     """
 
     name: str
@@ -49,94 +60,227 @@ class TableSpec:
         """The columns as a Spark schema."""
         return StructType.fromDDL(self.columns)
 
+    def part(self) -> Column:
+        """The part of the table that a row belongs to: its key's day, or else a hash bucket."""
+        part = F.pmod(F.hash(*self.key), KEY_BUCKETS)
+        for name in self.key:
+            if isinstance(self.schema[name].dataType, DateType):
+                part = F.col(name)
+            elif isinstance(self.schema[name].dataType, TimestampType):
+                part = utc_day(name)
+        return F.coalesce(part.cast("string"), F.lit("none"))
+
+
+@dataclass(frozen=True)
+class _Version:
+    """The folder of a table's log, and that which holds each compacted ``status=/part=``."""
+
+    number: int = 0
+    log: str = "log"
+    parts: dict[str, str] = field(default_factory=dict)
+
+    def folders(self) -> set[str]:
+        return {self.log, *(f"{home}/{part}" for part, home in self.parts.items())}
+
 
 class KeyedTable:
-    """A keyed table under ``root``, with its rejected rows in a folder of their own."""
+    """A keyed table under ``root``, with its rejected rows in folders of their own."""
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spec = spec
-        self._files = Table(spark, root, spec.name, partition_by=("status",), rebalance=False)
+        self._spark = spark
+        self._home = Table(spark, root, spec.name)
+        self._made: set[str] = set()
+
+    def upsert(self, rows: DataFrame, batch_id: int, written_at: datetime | None = None) -> int:
+        """Write a batch and return its turn. Without a preference, its keys must be distinct.
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Write a batch now. Unless the table has a preference, its keys must be distinct."""
-        self.apply(self._stamped(rows, batch_id))
+        Turns only rise, and the later one wins whatever the clocks said.
+        """
+        version = self._version()
+        logged = sum(
+            filesystem.count_entries(self._spark, self._path(version.log, f"status={status}"))
+            for status in (_STORED, _REJECTED)
+        )
+        turn = (version.number << 32) + logged + 1
+        self._append(self._stamped(rows, batch_id, turn, written_at), version.log)
+        return turn
 
     def apply(self, writes: DataFrame) -> None:
-        """Record writes that carry their own ``written_at`` and, to break ties, ``write_seq``."""
-        self._files.append(self._routed(writes))
+        """Record writes that are ordered by their own ``written_at`` and then ``write_seq``.
+
+        They rank below all upserts, so a table should be written in only one of the two ways.
+        """
+        self._append(writes.withColumn("turn", F.lit(0)), self._version().log)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, written_at: datetime | None = None) -> DataFrame:
         """Make one batch the table's whole contents, rejects included. Returns the stored rows."""
-        self._files.replace(self._routed(self._stamped(rows, batch_id=0)))
-        return self._folder(_STORED).read(self.spec.schema)
+        old = self._version()
+        new = _Version(old.number + 1, _new_name("log"))
+        self._append(self._stamped(rows, 0, new.number << 32, written_at), new.log)
+        self._switch(old, new)
+        return self._writes(_STORED, new).select(*self.spec.schema.names)
 
     def read(self, alive_at: datetime | None = None) -> DataFrame:
         """One row per key, with ``written_at`` and ``expires_at``.
 
         With ``alive_at``, rows that have expired by then are left out.
         """
-        rows = _alive(self._resolve(self._writes(_STORED)), alive_at)
-        return rows.drop("write_seq").withColumn("expires_at", _expiry())
-
-    def rows(self, since: datetime | None = None) -> DataFrame:
-        """The declared columns of every key, or of those that were written from ``since`` on."""
-        writes = self._writes(_STORED)
-        recent = F.lit(True) if since is None else F.col("written_at") >= since
-        if not self.spec.prefer:
-            # Older writes cannot win, so their files need not be read.
-            writes = writes.where(recent)
+        rows = self._resolve(self._writes(_STORED, self._version())).where(_is_alive(alive_at))
+        return rows.drop("write_seq", "turn").withColumn("expires_at", _expiry())
+
+    def rows(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The declared columns of every key, or only of those in some ``parts``."""
+        writes = self._writes(_STORED, self._version(), parts)
+        return self._resolve(writes).select(*self.spec.schema.names)
+
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts that the keys of some rows fall into. The calendar bounds their number."""
+        return rows.agg(F.collect_set(self.spec.part())).first()[0]
+
+    def changes(self, since: datetime | int) -> DataFrame:
+        """The current rows of the keys that were written from an instant or a turn on."""
+        version = self._version()
+        recent = F.col("turn" if isinstance(since, int) else "written_at") >= since
+        is_in_log = isinstance(since, int) and since >> 32 == version.number
+        searched = _Version(log=version.log) if is_in_log else version
+        writes = self._writes(_STORED, searched).where(recent)
+        if self.spec.prefer:
+            # An earlier write of such a key may still be the preferred one.
+            writes = self._writes(_STORED, version, self.parts_of(writes))
         return self._resolve(writes).where(recent).select(*self.spec.schema.names)
 
     def rejects(self) -> DataFrame:
-        """The writes that were refused for a null key part, each once."""
-        return self._writes(_REJECTED).drop("written_at").distinct()
+        """The rows refused for a null key part: each applied write, and of upserts the winners."""
+        writes = self._writes(_REJECTED, self._version())
+        return self._resolve_rejects(writes).drop("written_at", "turn")
 
     def compact(self, expire_at: datetime | None = None) -> None:
-        """Remove superseded rows from storage, and those that have expired by ``expire_at``."""
-        writes = self._writes(_STORED)
-        if _alive(writes, expire_at).isEmpty():
-            self._files.replace_with_no_rows(_STORED, writes.schema)
-        else:
-            self._files.replace_partitions(self._routed(_alive(self._resolve(writes), expire_at)))
+        """Rewrite the parts that have superseded rows, or rows that expire by ``expire_at``."""
+        self._home.claim()
+        old = self._version()
+        log = _Version(log=old.log)
+        due = self._writes(_STORED, log).union(self._writes(_REJECTED, log))
+        parts = self.parts_of(due.union(self._writes(_STORED, old).where(~_is_alive(expire_at))))
+        if not parts:
+            return
+
+        stored = self._resolve(self._writes(_STORED, old, parts)).where(_is_alive(expire_at))
+        rows = stored.union(self._resolve_rejects(self._writes(_REJECTED, old, parts)))
+        home = _new_name("parts")
+        placed = self._routed(rows).withColumn("part", self.spec.part())
+        placed.hint("rebalance", "part").write.partitionBy("status", "part").parquet(self._path(home))
+
+        written = {part: home for part in self._parts_in(home)}
+        self._made.update(f"{home}/{part}" for part in written)
+        spared = {part: at for part, at in old.parts.items() if _part_name(part) not in parts}
+        self._switch(old, _Version(old.number + 1, _new_name("log"), spared | written))
+
+    def unused_folders(self) -> list[str]:
+        """Superseded folders of earlier runs. A run removes only what it has written itself."""
+        present = []
+        for name in filesystem.list_names(self._spark, self._home.path):
+            if name.startswith("log"):
+                present.append(name)
+            elif name.startswith("parts"):
+                present += [f"{name}/{part}" for part in self._parts_in(name)]
+        return [self._path(name) for name in sorted(set(present) - self._version().folders())]
+
+    def _path(self, *names: str) -> str:
+        return "/".join([self._home.path, *names])
+
+    def _parts_in(self, home: str) -> list[str]:
+        return [
+            f"status={status}/{name}"
+            for status in (_STORED, _REJECTED)
+            for name in filesystem.list_names(self._spark, self._path(home, f"status={status}"))
+        ]
+
+    def _version(self) -> _Version:
+        names = filesystem.list_names(self._spark, self._path("versions"))
+        if not (latest := max(filter(str.isdigit, names), key=int, default=None)):
+            return _Version()
+        text = filesystem.read_text(self._spark, self._path("versions", latest))
+        return _Version(**json.loads(text))
+
+    def _switch(self, old: _Version, new: _Version) -> None:
+        name = f"versions/{new.number}"
+        filesystem.write_text(self._spark, self._path(name), json.dumps(asdict(new)))
+        self._made.add(name)
+        for name in self._made & {f"versions/{old.number}", *(old.folders() - new.folders())}:
+            filesystem.remove(self._spark, self._path(name))
+            self._made.remove(name)
 
-    def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def _append(self, writes: DataFrame, log: str) -> None:
+        self._home.claim()
+        if not filesystem.exists(self._spark, self._path(log)):
+            self._made.add(log)
+        self._routed(writes).write.partitionBy("status").mode("append").parquet(self._path(log))
+
+    def _stamped(
+        self, rows: DataFrame, batch_id: int, turn: int, written_at: datetime | None
+    ) -> DataFrame:
         rows = rows.select(*self.spec.schema.names)
         if self.spec.prefer:
             rows = best_per_key(rows, self.spec.key, self.spec.prefer)
-        return rows.withColumns({"written_at": F.current_timestamp(), "write_seq": F.lit(batch_id)})
+        stamps = (written_at or F.current_timestamp(), batch_id, turn)
+        return rows.withColumns(dict(zip(_STAMPS, map(F.lit, stamps))))
 
     def _routed(self, writes: DataFrame) -> DataFrame:
         keyless = functools.reduce(operator.or_, (F.col(part).isNull() for part in self.spec.key))
+        is_rejected = F.lit(False) if self.spec.internal else keyless
         return writes.select(
-            *(F.col(field.name).cast(field.dataType) for field in self.spec.schema),
-            "written_at",
-            F.col("write_seq").cast("bigint"),
-            F.when(keyless, _REJECTED).otherwise(_STORED).alias("status"),
+            *(F.col(column.name).cast(column.dataType) for column in self.spec.schema),
+            *(F.col(name).cast(kind) for name, kind in _STAMPS.items()),
+            F.when(is_rejected, _REJECTED).otherwise(_STORED).alias("status"),
         )
 
-    def _folder(self, status: str) -> Table:
-        return Table(self._files.spark, self._files.path, f"status={status}")
-
-    def _writes(self, status: str) -> DataFrame:
-        return self._folder(status).read(f"{self.spec.columns}, {_STAMP}")
+    def _writes(
+        self, status: str, version: _Version, parts: Collection[str] | None = None
+    ) -> DataFrame:
+        folder = f"status={status}"
+        paths = [
+            self._path(home, part)
+            for part, home in version.parts.items()
+            if part.startswith(folder) and (parts is None or _part_name(part) in parts)
+        ]
+        if filesystem.exists(self._spark, self._path(version.log, folder)):
+            paths.append(self._path(version.log, folder))
+        schema = ", ".join([self.spec.columns, *map(" ".join, _STAMPS.items())])
+        if not paths:
+            return no_rows(self._spark, StructType.fromDDL(schema))
+        writes = self._spark.read.schema(schema).parquet(*paths)
+        return writes if parts is None else writes.where(self.spec.part().isin(*parts))
 
-    def _resolve(self, writes: DataFrame) -> DataFrame:
+    def _resolve(self, writes: DataFrame, *apart: Column) -> DataFrame:
         names, key = self.spec.schema.names, self.spec.key
         values = F.struct(*(name for name in names if name not in key), "write_seq")
         if self.spec.prefer:
             winner = F.min_by(values, sort_key(*self.spec.prefer))
         else:
-            winner = F.max_by(values, F.struct("written_at", "write_seq"))
+            winner = F.max_by(values, F.struct("turn", "written_at", "write_seq"))
+        latest = (F.max(name).alias(name) for name in ("written_at", "turn"))
         return (
-            writes.groupBy(*key)
-            .agg(winner.alias("winner"), F.max("written_at").alias("written_at"))
-            .select(*key, "winner.*", "written_at")
-            .select(*names, "written_at", "write_seq")
+            writes.groupBy(*key, *apart)
+            .agg(winner.alias("winner"), *latest)
+            .select(*key, "winner.*", "written_at", "turn")
+            .select(*names, *_STAMPS)
         )
 
+    def _resolve_rejects(self, writes: DataFrame) -> DataFrame:
+        return self._resolve(writes, F.when(F.col("turn") == 0, F.col("write_seq")))
+
+
+def _new_name(kind: str) -> str:
+    return f"{kind}-{uuid.uuid4().hex}"
+
+
+def _part_name(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
 
-def _alive(rows: DataFrame, instant: datetime | None) -> DataFrame:
-    return rows if instant is None else rows.where(_expiry() > F.lit(instant))
+def _is_alive(instant: datetime | None) -> Column:
+    return F.lit(True) if instant is None else F.col("written_at") > instant - TIME_TO_LIVE
 
 
 def _expiry() -> Column:

@@ -1,32 +1,99 @@
-"""The store that dashboards read, such as Cassandra, as a target for keyed tables' rows."""
+"""The store that dashboards read, as a target for keyed tables' rows: a database, or files."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
+from typing import Protocol
 
-from deskgauge.sources.keyed_table import TIME_TO_LIVE, KeyedTable
+from pyspark.sql import DataFrame, SparkSession
+
+from deskgauge.sources.keyed_table import TIME_TO_LIVE, KeyedTable, TableSpec
+
+CASSANDRA = "org.apache.spark.sql.cassandra"
+
+
+class ServingStore(Protocol):
+    """A store in which a write replaces the row with the same key."""
+
+    def upsert(self, spec: TableSpec, rows: DataFrame, written_at: datetime) -> None:
+        """Take the current rows of some keys of a table."""
+
+    def replace(self, spec: TableSpec, rows: DataFrame, written_at: datetime) -> None:
+        """Make ``rows`` all that the store holds of a table."""
+
+    def compact(self, spec: TableSpec, now: datetime) -> None:
+        """Free what a table no longer needs."""
 
 
 @dataclass(frozen=True)
-class ServingStore:
+class ConnectorStore:
     """A Spark data source and its writer options, in which ``{table}`` stands for a table's name.
 
-    Rows are appended, one per key, so the store should upsert by primary key.
+    ``names`` gives tables other names in the store. A target with a ``path`` has no keys, and
+    files there are never removed: it collects all writes as a change log. See ``FileStore``.
     """
 
     source: str
     options: Mapping[str, str]
+    names: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
-    def cassandra(cls, keyspace: str, **options: str) -> "ServingStore":
-        """Cassandra tables with the same names, columns and ten-day lifetime."""
+    def cassandra(
+        cls, keyspace: str, options: Mapping[str, str], names: Mapping[str, str]
+    ) -> "ConnectorStore":
+        """Cassandra tables with the same columns and, unless ``options`` differ, lifetime."""
         lifetime = str(int(TIME_TO_LIVE.total_seconds()))
         defaults = {"keyspace": keyspace, "table": "{table}", "ttl": lifetime}
-        return cls("org.apache.spark.sql.cassandra", defaults | options)
-
-    def receive(self, table: KeyedTable, since: datetime | None = None) -> None:
-        """Take a table's current rows: all, or those whose key was written from ``since`` on."""
-        writer = table.rows(since).write.format(self.source).mode("append")
-        for key, value in self.options.items():
-            writer = writer.option(key, value.replace("{table}", table.spec.name))
-        writer.save()
+        return cls(CASSANDRA, {**defaults, "confirm.truncate": "true", **options}, names)
+
+    def writer_options(self, spec: TableSpec) -> dict[str, str]:
+        """The options with which a table is written."""
+        name = self.names.get(spec.name, spec.name)
+        return {key: value.replace("{table}", name) for key, value in self.options.items()}
+
+    def upsert(self, spec: TableSpec, rows: DataFrame, written_at: datetime) -> None:
+        """Append the rows. The store stamps them by its own clock."""
+        self._write(spec, rows, "append")
+
+    def replace(self, spec: TableSpec, rows: DataFrame, written_at: datetime) -> None:
+        """Empty a database table and fill it with the rows."""
+        self._write(spec, rows, "append" if "path" in map(str.lower, self.options) else "overwrite")
+
+    def compact(self, spec: TableSpec, now: datetime) -> None:
+        """A database does that by itself."""
+
+    def _write(self, spec: TableSpec, rows: DataFrame, mode: str) -> None:
+        rows.write.format(self.source).options(**self.writer_options(spec)).mode(mode).save()
+
+
+class FileStore:
+    """Keyed tables under ``root`` whose rows can be read for ten days after their last write."""
+
+    def __init__(self, spark: SparkSession, root: str, names: Mapping[str, str] | None = None):
+        self._spark = spark
+        self._root = root
+        self._names = names or {}
+        self._tables: dict[TableSpec, KeyedTable] = {}
+
+    def spec_of(self, spec: TableSpec) -> TableSpec:
+        """A table as this store has it: under its name here, and with the last write winning."""
+        return TableSpec(self._names.get(spec.name, spec.name), spec.columns, spec.key)
+
+    def upsert(self, spec: TableSpec, rows: DataFrame, written_at: datetime) -> None:
+        """Write the rows, which renews their lifetime."""
+        self._table(spec).upsert(rows, 0, written_at)
+
+    def replace(self, spec: TableSpec, rows: DataFrame, written_at: datetime) -> None:
+        """Write the rows in place of all others."""
+        self._table(spec).replace(rows, written_at)
+
+    def read(self, spec: TableSpec, now: datetime) -> DataFrame:
+        """The rows that have not expired, with ``written_at`` and ``expires_at``."""
+        return self._table(spec).read(alive_at=now)
+
+    def compact(self, spec: TableSpec, now: datetime) -> None:
+        """Drop a table's superseded and expired rows."""
+        self._table(spec).compact(expire_at=now)
+
+    def _table(self, spec: TableSpec) -> KeyedTable:
+        return self._tables.setdefault(spec, KeyedTable(self._spark, self._root, self.spec_of(spec)))

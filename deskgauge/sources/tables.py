@@ -4,7 +4,7 @@ A table is always a named folder under an output root. The root itself is never
 neither is a folder that this library did not create as a table.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -23,13 +23,19 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Follow a Parquet file, or all files below a folder from the first on."""
+def stream_parquet(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Follow a Parquet file, or all files below a folder from the oldest on."""
     if filesystem.is_file(spark, path):
         # The file source takes folders and patterns, so a lone file is named by a pattern.
         parent, name = path.rsplit("/", 1)
         path = f"{parent}/{{{name}}}"
-    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema).options(**(options or {}))
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -59,10 +65,12 @@ class Table:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
-    def follow(self, schema: StructType | str) -> DataFrame:
+    def follow(
+        self, schema: StructType | str, options: Mapping[str, str] | None = None
+    ) -> DataFrame:
         """Stream an unpartitioned table's rows as they are appended. It need not exist yet."""
         filesystem.make_folder(self.spark, self.path)
-        return stream_parquet(self.spark, self.path, schema)
+        return stream_parquet(self.spark, self.path, schema, options)
 
     def exists(self) -> bool:
         """Whether anything was ever written."""

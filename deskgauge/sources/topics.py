@@ -1,6 +1,10 @@
-"""Where messages are published and followed: one topic per feed, in folders or on Kafka."""
+"""Where messages are published and followed: one topic per feed, in folders or on Kafka.
 
-from dataclasses import dataclass
+Each kind takes ``options`` that are handed to Spark's source unchanged, and win over the defaults.
+"""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +35,7 @@ class FolderTopics:
 
     spark: SparkSession
     root: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, feed: Feed, payloads: DataFrame) -> None:
         """Add the payloads under offsets that follow, with gaps, all earlier ones."""
@@ -43,7 +48,7 @@ class FolderTopics:
 
     def stream(self, feed: Feed) -> DataFrame:
         """Follow a topic, which need not have a message yet."""
-        return self._table(feed).follow(MESSAGE_SCHEMA)
+        return self._table(feed).follow(MESSAGE_SCHEMA, self.options)
 
     def read(self, feed: Feed) -> DataFrame:
         """All messages published on a topic so far."""
@@ -64,6 +69,7 @@ class ArchivedTopics:
 
     spark: SparkSession
     root: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def table(self) -> Table:
@@ -73,7 +79,8 @@ class ArchivedTopics:
     def stream(self, feed: Feed) -> DataFrame:
         """Follow a topic's archived messages, with their original offsets and arrival times."""
         schema = f"{MESSAGE_SCHEMA}, topic string, arrival_date date"
-        archive = self.spark.readStream.schema(schema).parquet(self.table.path)
+        reader = self.spark.readStream.schema(schema).options(**self.options)
+        archive = reader.parquet(self.table.path)
         return archive.where(F.col("topic") == feed.topic).drop(*self.table.partition_by)
 
 
@@ -83,23 +90,32 @@ class KafkaTopics:
 
     spark: SparkSession
     servers: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
-    def publish(self, feed: Feed, payloads: DataFrame) -> None:
-        """Send the payloads from all executors at once."""
-        options = {"kafka.bootstrap.servers": self.servers, "topic": feed.topic}
-        values = payloads.select(F.col("payload").alias("value"))
-        values.write.format("kafka").options(**options).mode("append").save()
+    def writer_options(self, feed: Feed) -> dict[str, str]:
+        """The options with which a topic is published to."""
+        return {"kafka.bootstrap.servers": self.servers, "topic": feed.topic, **self.options}
 
-    def stream(self, feed: Feed) -> DataFrame:
-        """Follow all partitions of a topic."""
-        # Source options: start at the earliest message and carry on over missing offsets.
-        options = {
+    def reader_options(self, feed: Feed) -> dict[str, str]:
+        """The options with which a topic is followed."""
+        # Start at the earliest message and carry on over missing offsets.
+        return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": feed.topic,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
+            **self.options,
         }
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
+
+    def publish(self, feed: Feed, payloads: DataFrame) -> None:
+        """Send the payloads from all executors at once."""
+        values = payloads.select(F.col("payload").alias("value"))
+        values.write.format("kafka").options(**self.writer_options(feed)).mode("append").save()
+
+    def stream(self, feed: Feed) -> DataFrame:
+        """Follow all partitions of a topic."""
+        reader = self.spark.readStream.format("kafka").options(**self.reader_options(feed))
+        return from_kafka_records(reader.load())
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Telling the helpdesk at once: risky records, and the crashes behind a complaint."""
 
+import math
 from collections.abc import Mapping
 from datetime import timedelta
 
@@ -7,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskgauge.functions import rules
-from deskgauge.functions.days import utc_day
+from deskgauge.functions.days import SECONDS_PER_DAY, utc_day
+from deskgauge.operators.joins import spread_join
 from deskgauge.operators.reshape import stack, union_all
+from deskgauge.scratch import cached
+from deskgauge.sources.keyed_table import TableSpec
 from deskgauge.sources.tables import Table
 from deskgauge.streaming.deduplication import log_once
-from deskgauge.streaming.lanes import Lanes
 from deskgauge.streaming.runner import StreamJob, StreamRun
 
 COMPLAINT_CRASHES = "complaint_crashes"
@@ -23,6 +26,13 @@ _ENTRY_COLUMNS = {
     "app_id": "string",
     "crash_rate": "double",
 }
+_EVENTS = TableSpec(
+    "complaints_and_crashes",
+    "kind string, msg_offset bigint, arrived_at timestamp, user_id string, score_sentiment int, "
+    "app_id string, crash_rate double",
+    key=("kind", "msg_offset", "arrived_at"),
+    internal=True,
+)
 
 
 def risk_alerts(devices: DataFrame, applications: DataFrame) -> DataFrame:
@@ -36,7 +46,6 @@ def risk_alerts(devices: DataFrame, applications: DataFrame) -> DataFrame:
             F.col("record_date").alias("date"),
             rules.risk_score(flags).alias("score_risk"),
             rules.risk_reasons(flags).alias("reasons"),
-            "arrived_at",
         ).where(F.col("score_risk") >= rules.MIN_RISK_SCORE)
 
     kinds = {
@@ -46,16 +55,9 @@ def risk_alerts(devices: DataFrame, applications: DataFrame) -> DataFrame:
     return stack("kind", kinds)
 
 
-def run_risk_alerts(
-    devices: DataFrame, applications: DataFrame, run: StreamRun, disorder: str = "7 days"
-) -> DataFrame:
-    """Log each alert once, even if its message lands twice, and return the log.
-
-    Copies share their arrival time. An alert is forgotten when both streams are ``disorder`` past
-    that time, because a message that old can by then only be a copy.
-    """
-    streams = (rows.withWatermark("arrived_at", disorder) for rows in (devices, applications))
-    return log_once(risk_alerts(*streams), "risk_alerts", run).drop("arrived_at")
+def run_risk_alerts(devices: DataFrame, applications: DataFrame, run: StreamRun) -> DataFrame:
+    """Log each alert once, however late it comes or often its message lands, and return the log."""
+    return log_once(risk_alerts(devices, applications), "risk_alerts", run)
 
 
 def run_complaint_crashes(
@@ -63,40 +65,44 @@ def run_complaint_crashes(
     applications: DataFrame,
     run: StreamRun,
     lookback: timedelta = timedelta(hours=24),
-    disorder: str = "1 hour",
 ) -> DataFrame:
     """Pair each negative response with its user's crashes that arrived in the time before it.
 
-    Returns one row per pair, or one with null crash columns for a response without any. An outer
-    join would keep such a response waiting for later messages, and at the end of the input for
-    ever. So every response is logged on arrival, and that entry gives way to its pairs on reading.
-    Rows leave the state once the streams, allowing for ``disorder``, have moved out of reach.
+    Returns one row per pair, or one with null crash columns for a response without any. Every
+    response is logged on arrival, and that entry gives way to its pairs on reading.
+
+    No row waits in state, so none is dropped for lagging. Responses and crashes are stored by day
+    of arrival instead, and a batch is paired with just the stored days within its reach.
     """
     spark = sentiments.sparkSession
     log = Table(spark, run.output, COMPLAINT_CRASHES)
-    lanes = Lanes.of(spark, run, log.name)
-    # Periods of one lookback are part of the join key, so a response is compared with at most two
-    # periods' crashes instead of all those of its user.
-    period = F.floor(F.unix_seconds("arrived_at") / lookback.total_seconds())
-    responses = _each_message_once(sentiments.where(rules.is_negative()), disorder).select(
-        F.col("msg_offset").alias("response_offset"), "user_id", "score_sentiment", "arrived_at"
-    )
-    crashes = _each_message_once(applications.where(rules.is_crashing()), disorder).select(
-        F.col("msg_offset").alias("app_offset"),
-        "user_id",
-        F.col("id").alias("app_id"),
-        "crash_rate",
-        F.col("arrived_at").alias("crashed_at"),
-        F.explode(F.array(period, period + 1)).alias("period"),
-        lanes.one(),
-    )
-    pairs = (
-        responses.select("*", period.alias("period"), lanes.every())
-        .join(crashes, ["user_id", "period", "lane"])
-        .where(F.col("crashed_at").between(F.col("arrived_at") - lookback, F.col("arrived_at")))
-    )
+    envelope = ["msg_offset", "arrived_at", "user_id"]
+    crashes = applications.where(rules.is_crashing()).withColumnRenamed("id", "app_id")
+    kinds = {
+        "response": sentiments.where(rules.is_negative()).select(*envelope, "score_sentiment"),
+        "crash": crashes.select(*envelope, "app_id", "crash_rate"),
+    }
+    days = math.ceil(lookback / timedelta(days=1))
+    shifts = range(-days * SECONDS_PER_DAY, days * SECONDS_PER_DAY + 1, SECONDS_PER_DAY)
+    nearby = F.array(*(F.timestamp_seconds(F.unix_seconds("arrived_at") + by) for by in shifts))
+
     with StreamJob(spark, run) as job:
-        job.append_to(log, union_all([pairs, responses]).select(*_ENTRY_COLUMNS))
+        events = job.table(_EVENTS)
+
+        def pair(batch: DataFrame, batch_id: int) -> None:
+            stored = events.rows(events.parts_of(batch.withColumn("arrived_at", F.explode(nearby))))
+            with cached(batch.distinct().join(stored, list(_EVENTS.key), "left_anti")) as new:
+                old = stored.join(new.select("user_id").distinct(), "user_id", "left_semi")
+                entries = [
+                    _responses(new),
+                    _pairs(new, new.unionByName(old), lookback),
+                    _pairs(old, new, lookback),
+                ]
+                # The log goes first: once the events are stored, a replay finds nothing new.
+                log.append_batch(union_all(entries).select(*_ENTRY_COLUMNS), batch_id)
+                job.upsert(events, new, batch_id)
+
+        job.for_each_batch(log.name, stack("kind", kinds), "append", pair)
     return read_complaint_crashes(spark, run.output)
 
 
@@ -110,7 +116,23 @@ def read_complaint_crashes(spark: SparkSession, output: str) -> DataFrame:
     return pairs.unionByName(entries.where(~is_pair).join(paired, "response_offset", "left_anti"))
 
 
-def _each_message_once(records: DataFrame, disorder: str) -> DataFrame:
-    # Copies share their arrival time, and having it in the key lets the watermark clear them.
-    message = ["msg_offset", "arrived_at"]
-    return records.withWatermark("arrived_at", disorder).dropDuplicates(message)
+def _responses(events: DataFrame) -> DataFrame:
+    return events.where("kind = 'response'").selectExpr(
+        "msg_offset as response_offset", "user_id", "score_sentiment", "arrived_at"
+    )
+
+
+def _pairs(with_responses: DataFrame, with_crashes: DataFrame, lookback: timedelta) -> DataFrame:
+    # Periods of one lookback are part of the join key, so a response is compared with at most two
+    # periods' crashes instead of all those of its user.
+    reach, arrival = lookback // timedelta(microseconds=1), F.unix_micros("arrived_at")
+    period = arrival - F.pmod(arrival, reach)
+    crashes = with_crashes.where("kind = 'crash'").select(
+        F.col("msg_offset").alias("app_offset"),
+        *("user_id", "app_id", "crash_rate"),
+        arrival.alias("crashed"),
+        F.explode(F.array(period, period + reach)).alias("period"),
+    )
+    responses = _responses(with_responses).withColumn("period", period)
+    pairs = spread_join(responses, crashes, ["user_id", "period"])
+    return pairs.where((arrival - F.col("crashed")).between(0, reach))

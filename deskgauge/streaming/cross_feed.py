@@ -7,19 +7,19 @@ and hold state only for the days that are still open.
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskgauge.feeds import APPLICATIONS, DEVICES, FEEDS, SENTIMENTS, USER_DAY, USERS, Feed
-from deskgauge.functions.days import in_previous_month, utc_day
+from deskgauge.feeds import APPLICATIONS, DEVICES, SENTIMENTS, USER_DAY, USERS, Feed
+from deskgauge.functions.days import utc_day
+from deskgauge.functions.periods import LAST_MONTH
 from deskgauge.indicators import catalog, digest, risk, satisfaction
-from deskgauge.operators.cleaning import dated
-from deskgauge.operators.reshape import stack, union_all
+from deskgauge.operators.cleaning import by_user, dated
+from deskgauge.operators.reshape import repeat_rows, stack
 from deskgauge.scratch import cached
 from deskgauge.session import concurrently
 from deskgauge.sources.keyed_table import TableSpec
 from deskgauge.sources.tables import Table
-from deskgauge.streaming.lanes import Lanes
 from deskgauge.streaming.lateness import (
     DEFAULT_DELAY,
     EVENT_TIME,
@@ -28,15 +28,9 @@ from deskgauge.streaming.lateness import (
     LatenessRule,
 )
 from deskgauge.streaming.runner import StreamJob, StreamRun
+from deskgauge.streaming.user_days import follow_user_days
 
 DEPARTMENT_SCORES = "department_scores"
-KNOWN_USERS = TableSpec("known_users", "user_id string", key=("user_id",), internal=True)
-HELD_CONTEXT = TableSpec(
-    "held_complaint_context",
-    f"{catalog.COMPLAINT_CONTEXT.columns}, held boolean",
-    key=catalog.COMPLAINT_CONTEXT.key,
-    internal=True,
-)
 
 
 def run_late_data_audit(
@@ -64,14 +58,30 @@ def run_risk_matches(
     as_of: date | None = None,
     delay: timedelta = DEFAULT_DELAY,
 ) -> DataFrame:
-    """Join users, devices and applications, and log each risky match when its last row arrives."""
+    """Join users, devices and applications, and log each risky match when its last row arrives.
+
+    A record matters only through its score, so the joins hold counts of equal records instead of
+    the records. The product of three counts is the number of new matches, which are expanded last.
+    """
     spark = feeds[USERS].sparkSession
     log = Table(spark, run.output, "risk_matches")
+    envelope = ["arrived_at", *USER_DAY]
+    scored = {
+        USERS.name: by_user(feeds[USERS]).select(*envelope, *risk.PERSON_COLUMNS),
+        DEVICES.name: feeds[DEVICES].select(*envelope, risk.device_score()),
+        APPLICATIONS.name: feeds[APPLICATIONS].select(*envelope, risk.crash_score()),
+    }
+
+    def publish(matches: DataFrame, batch_id: int) -> None:
+        log.append_batch(repeat_rows(matches, "copies"), batch_id)
+
     with StreamJob(spark, run) as job:
-        accepted = _open_gate(job, log.name, feeds, delay)
-        matches = _risk_matches(accepted, Lanes.of(spark, run, log.name), as_of)
-        job.append_to(log, matches)
-    return log.read(matches.schema)
+        stacked, rule = dated(stack("feed", scored)), LatenessRule(tuple(feeds), delay)
+        gate = DeliveryGate(job, f"{log.name}_deliveries", stacked, rule, counted=True)
+        gate.open()
+        counted = _risk_matches(gate.follow(), as_of)
+        job.for_each_batch(log.name, counted, "append", publish)
+    return log.read(counted.drop("copies").schema)
 
 
 def run_department_scores(
@@ -116,24 +126,23 @@ def run_cross_feed_job(
     four satisfaction tables get each day once, when it closes.
     """
     with StreamJob(feeds[USERS].sparkSession, run) as job:
+        follow_matched_feeds(job, feeds, as_of, delay)
 
-        def store_user_days(changed: DataFrame, batch_id: int) -> None:
-            with cached(changed):
-                if changed.count():
-                    risky = digest.worst_user_risk(changed, as_of)
-                    job.upsert(job.table(catalog.RISKY_USERS), risky, batch_id)
-                    _store_complaint_context(job, changed, batch_id)
 
-        def store_closed_days(tallies: DataFrame, batch_id: int) -> None:
-            with cached(tallies):
-                if tallies.count():
-                    _store_satisfaction(job, tallies, batch_id)
+def follow_matched_feeds(
+    job: StreamJob, feeds: Mapping[Feed, DataFrame], as_of: date | None, delay: timedelta
+) -> None:
+    """Start the queries of ``run_cross_feed_job`` as part of a job."""
 
-        accepted = _open_gate(job, "cross_feed", feeds, delay)
-        user_days = digest.user_day_digest(accepted.paced(accepted.rows(*FEEDS)), EVENT_TIME)
-        job.for_each_batch("cross_feed_user_days", user_days, "update", store_user_days)
-        tallies = _tallies(accepted, catalog.SATISFACTION_DIMENSIONS)
-        job.for_each_batch("cross_feed_closed_days", tallies, "append", store_closed_days)
+    def store_closed_days(tallies: DataFrame, batch_id: int) -> None:
+        with cached(tallies):
+            if tallies.count():
+                _store_satisfaction(job, tallies, batch_id)
+
+    accepted = _open_gate(job, "cross_feed", feeds, delay)
+    tallies = _tallies(accepted, catalog.SATISFACTION_DIMENSIONS)
+    job.for_each_batch("cross_feed_closed_days", tallies, "append", store_closed_days)
+    follow_user_days(job, accepted, as_of)
 
 
 def _open_gate(
@@ -145,26 +154,22 @@ def _open_gate(
     return gate.follow()
 
 
-def _risk_matches(accepted: AcceptedStream, lanes: Lanes, as_of: date | None) -> DataFrame:
+def _risk_matches(accepted: AcceptedStream, as_of: date | None) -> DataFrame:
     # Being a condition on the event time, this one is applied after the watermark has seen the
     # rows of other months, which keeps their days from stalling it.
-    last_month = in_previous_month(utc_day(EVENT_TIME), as_of)
+    last_month = utc_day(EVENT_TIME).between(*LAST_MONTH.bounds(as_of))
+    key = ["user_id", EVENT_TIME]
 
-    def side(rows: DataFrame, *columns: Column | str) -> DataFrame:
-        return rows.where(last_month).select("user_id", EVENT_TIME, *columns)
+    def side(rows: DataFrame, count: str, *columns: str) -> DataFrame:
+        return rows.where(last_month).select(*key, *columns, F.col("copies").alias(count))
 
-    devices = side(risk.device_risk(accepted.rows(DEVICES)), "record_date", "device_score")
-    users = side(accepted.rows(USERS), *risk.PERSON_COLUMNS, lanes.one())
-    applications = side(accepted.rows(APPLICATIONS), risk.crash_score(), lanes.one())
-    key = ["user_id", EVENT_TIME, "lane"]
+    readings = accepted.rows(DEVICES).where(risk.may_be_risky_device())
     combinations = (
-        devices.withColumn("lane", lanes.every())
-        .join(accepted.paced(users), key)
-        .withColumn("lane", lanes.every())
-        .join(applications, key)
+        side(readings, "device_rows", "record_date", "device_score")
+        .join(accepted.paced(side(accepted.rows(USERS), "user_rows", *risk.PERSON_COLUMNS)), key)
+        .join(side(accepted.rows(APPLICATIONS), "application_rows", "crash_score"), key)
     )
-    score = F.col("device_score") + F.col("crash_score")
-    return risk.at_risk(combinations, ["user_id", *risk.PERSON_COLUMNS], score)
+    return risk.counted_matches(combinations)
 
 
 def _tallies(accepted: AcceptedStream, dimensions: Sequence[str]) -> DataFrame:
@@ -190,22 +195,3 @@ def _store_satisfaction(job: StreamJob, tallies: DataFrame, batch_id: int) -> No
             job.upsert(job.table(spec), scores, batch_id)
 
         concurrently(job.spark, store, catalog.SATISFACTION_TABLES)
-
-
-def _store_complaint_context(job: StreamJob, changed: DataFrame, batch_id: int) -> None:
-    """Store the context of known users, and hold that of others until a record of theirs comes.
-
-    That record may be of any day, so these rows can outlast the state of their own day.
-    """
-    known, held = job.table(KNOWN_USERS), job.table(HELD_CONTEXT)
-    recorded = changed.where(F.col("person").isNotNull()).select("user_id").distinct()
-    job.upsert(known, recorded, batch_id)
-
-    candidates = union_all([digest.complaint_context(changed), held.rows().where("held")])
-    checked = candidates.join(known.rows().withColumn("known", F.lit(True)), "user_id", "left")
-    was_held, is_known = F.col("held").isNotNull(), F.col("known").isNotNull()
-    with cached(checked):
-        job.upsert(job.table(catalog.COMPLAINT_CONTEXT), checked.where(is_known), batch_id)
-        # Held rows that are now released, and new rows that must be held.
-        moved = checked.where(was_held == is_known)
-        job.upsert(held, moved.withColumn("held", ~is_known), batch_id)

@@ -1,15 +1,16 @@
 """The jobs that follow a single feed."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskgauge.feeds import Feed
-from deskgauge.functions.days import days_in, is_among
+from deskgauge.feeds import APPLICATIONS, Feed
 from deskgauge.indicators import catalog, usage
 from deskgauge.operators.cleaning import clean
 from deskgauge.scratch import cached
+from deskgauge.session import concurrently
 from deskgauge.sources.keyed_table import KeyedTable, TableSpec
 from deskgauge.sources.messages import decode
 from deskgauge.sources.tables import Table
@@ -31,6 +32,10 @@ DAILY_BOARD = TableSpec(
     "record_date date, place int, name string, total_consumption double",
     key=("record_date", "place"),
 )
+# The application job's own means and daily boards, from which it takes the overall top five.
+_HEAVY_MEANS = replace(DAILY_CONSUMPTION, name="heavy_apps_means")
+_HEAVY_BOARDS = replace(DAILY_BOARD, name="heavy_apps_by_day", internal=True)
+_BY_NAME_AND_DAY = (catalog.HEAVY_APPLICATIONS, catalog.APPLICATION_USE, catalog.CRASH_MEANS)
 
 
 def clean_messages(messages: DataFrame, feed: Feed) -> DataFrame:
@@ -47,18 +52,27 @@ def run_feed_job(
     columns that it needs, through the same function as the batch run. There is no watermark, so a
     record counts however late it comes.
     """
-    spark = messages.sparkSession
+    with StreamJob(messages.sparkSession, run) as job:
+        return follow_feed(job, messages, feed, as_of)
+
+
+def follow_feed(
+    job: StreamJob, messages: DataFrame, feed: Feed, as_of: date | None
+) -> list[TableSpec]:
+    """Start the queries of ``run_feed_job`` as part of a job."""
     records = clean_messages(messages, feed)
-    log = Table(spark, run.output, f"{feed.name}_log")
-    with StreamJob(spark, run) as job:
-        job.append_to(log, records)
-        job.catch_up()
-        indicators = catalog.feed_indicators(feed, log.follow(records.schema), as_of)
-        for spec, rows in indicators.items():
-            if spec is catalog.HEAVY_APPLICATIONS:
-                job.keep_replaced(job.table(spec), rows)
-            else:
-                job.keep_updated(job.table(spec), rows)
+    log = Table(job.spark, job.run.output, f"{feed.name}_log")
+    is_resumed = log.exists()
+    job.catch_up(job.append_to(log, records))
+    logged = log.follow(records.schema)
+    if feed is APPLICATIONS:
+        if is_resumed:
+            _replace_heaviest(job)
+        _follow_names(job, logged)
+    indicators = catalog.feed_indicators(feed, logged, as_of)
+    for spec, rows in indicators.items():
+        if spec not in _BY_NAME_AND_DAY:
+            job.keep_updated(job.table(spec), rows)
     return list(indicators)
 
 
@@ -73,23 +87,55 @@ def run_daily_board(
 ) -> KeyedTable:
     """Keep a board of each day's heaviest applications.
 
-    A mean can fall as well as rise, so all means are stored and the days that a batch touches are
-    ranked again. The board is keyed by day and place: a new winner overwrites the former one.
-    Spark applies the limit on places before the shuffle too, so no task sorts a whole day.
+    The board is keyed by day and place, so a new winner overwrites the former one.
     """
     complete = applications.dropna(
         subset=["name", "record_date", "cpu_consumption", "ram_consumption"]
     )
-    place = F.row_number().over(Window.partitionBy("record_date").orderBy(*usage.heaviest_first()))
     with StreamJob(applications.sparkSession, run) as job:
-        means, board = job.table(DAILY_CONSUMPTION), job.table(DAILY_BOARD)
 
         def refresh(changed: DataFrame, batch_id: int) -> None:
             with cached(changed):
-                job.upsert(means, changed, batch_id)
-                touched = is_among("record_date", days_in(changed, "record_date"))
-            ranked = means.rows().where(touched).withColumn("place", place)
-            job.upsert(board, ranked.where(F.col("place") <= size), batch_id)
+                leaders = _daily_leaders(job, DAILY_CONSUMPTION, changed, batch_id, size)
+            job.upsert(job.table(DAILY_BOARD), leaders, batch_id)
 
         job.for_each_batch(DAILY_BOARD.name, usage.consumption(complete), "update", refresh)
-    return board
+    return job.table(DAILY_BOARD)
+
+
+def _follow_names(job: StreamJob, applications: DataFrame) -> None:
+    """Feed the three tables by name and day from one store of state."""
+
+    def store(spec: TableSpec, changed: DataFrame, batch_id: int) -> None:
+        if spec is catalog.HEAVY_APPLICATIONS:
+            leaders = _daily_leaders(job, _HEAVY_MEANS, changed, batch_id, usage.BOARD_SIZE)
+            job.upsert(job.table(_HEAVY_BOARDS), leaders, batch_id)
+            _replace_heaviest(job)
+        else:
+            job.upsert(job.table(spec), changed, batch_id)
+
+    def store_all(changed: DataFrame, batch_id: int) -> None:
+        with cached(changed):
+            concurrently(job.spark, lambda spec: store(spec, changed, batch_id), _BY_NAME_AND_DAY)
+
+    measures = usage.name_and_day_measures(applications)
+    job.for_each_batch("application_names", measures, "update", store_all)
+
+
+def _daily_leaders(
+    job: StreamJob, spec: TableSpec, changed: DataFrame, batch_id: int, size: int
+) -> DataFrame:
+    """Store changed means, and rank their days again, as a mean can fall as well as rise.
+
+    Spark applies the limit on places before the shuffle too, so no task sorts a whole day.
+    """
+    means = job.table(spec)
+    job.upsert(means, changed, batch_id)
+    place = F.row_number().over(Window.partitionBy("record_date").orderBy(*usage.heaviest_first()))
+    ranked = means.rows(means.parts_of(changed)).withColumn("place", place)
+    return ranked.where(F.col("place") <= size)
+
+
+def _replace_heaviest(job: StreamJob) -> None:
+    leaders = job.table(_HEAVY_BOARDS).rows().orderBy(*usage.heaviest_first())
+    job.replace(job.table(catalog.HEAVY_APPLICATIONS), leaders.limit(usage.BOARD_SIZE))

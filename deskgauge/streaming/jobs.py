@@ -10,6 +10,7 @@ from deskgauge.feeds import APPLICATIONS, DEVICES, FEEDS, SENTIMENTS, USERS, Fee
 from deskgauge.sources.keyed_table import KeyedTable
 from deskgauge.sources.topics import MessageSource
 from deskgauge.streaming import alerts, cross_feed, deduplication, feed_jobs, monitoring, silence
+from deskgauge.streaming.deployment import run_deployment
 from deskgauge.streaming.lateness import DEFAULT_DELAY
 from deskgauge.streaming.runner import StreamRun
 
@@ -47,6 +48,7 @@ def _crash_totals(on: Launch) -> None:
 
 
 STREAM_JOBS: dict[str, Callable[[Launch], object]] = {
+    "all": lambda on: run_deployment(on.topics, on.run, on.as_of, on.delay),
     "users": _feed_job(USERS),
     "devices": _feed_job(DEVICES),
     "applications": _feed_job(APPLICATIONS),

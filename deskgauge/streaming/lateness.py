@@ -8,27 +8,40 @@ A plain watermark moves with every micro-batch, so which rows it drops would dep
 and differ between a live run and a replay. The gate decides from arrival times instead. Along with
 the accepted rows it emits a tick whenever days close, and the watermark of the joins and
 aggregations behind it follows those ticks.
+
+A delivery ends when a later one begins, when a live job has read all of a day that is over, or when
+the caller declares the input final. Merely stopping a job ends nothing.
 """
 
 import json
+import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
+from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
 from deskgauge.feeds import Feed
 from deskgauge.functions.days import SECONDS_PER_DAY, utc_day, utc_midnight
 from deskgauge.functions.rules import holds
 from deskgauge.scratch import cached
+from deskgauge.session import shuffle_width
 from deskgauge.sources import filesystem
 from deskgauge.sources.tables import Table
 from deskgauge.streaming.runner import StreamJob
 
 DEFAULT_DELAY = timedelta(minutes=10)
+# How long after its arrival time a message may become visible to a live job.
+VISIBILITY_LAG = timedelta(minutes=15)
+
+# Per state partition: the rows between two ticks of a backlog, and the bytes of a micro-batch.
+ROWS_PER_STEP = 2_000_000
+BYTES_PER_BATCH = 64 * 2**20
 
 # The event-time column of the streams behind the gate: the midnight that starts ``record_date``.
 EVENT_TIME = "day"
@@ -51,6 +64,14 @@ class Progress:
     first_open: int | None = None
 
 
+class Delivery(NamedTuple):
+    """A day of arrival, its number of rows, and the earliest day that they may describe."""
+
+    day: int
+    rows: int
+    first_open: int | None
+
+
 @dataclass(frozen=True)
 class LatenessRule:
     """When rows of the given feeds are late. Applies to a micro-batch or to a whole table."""
@@ -60,21 +81,24 @@ class LatenessRule:
 
     def mark(self, rows: DataFrame, progress: Progress) -> DataFrame:
         """Add a ``late`` flag to dated, stacked rows, and move ``progress`` past them."""
-        delivery, day = F.unix_date(utc_day("arrived_at")), F.unix_date("record_date")
+        return rows.withColumn("late", _is_late(self.deliveries(rows, progress)))
+
+    def deliveries(self, rows: DataFrame, progress: Progress) -> list[Delivery]:
+        """The deliveries of dated, stacked rows in order. Moves ``progress`` past them."""
         # At most one row per feed and calendar day.
-        summary = rows.groupBy(delivery, "feed").agg(F.max(day)).collect()
-        cutoffs = {}
-        for arrival, feed, newest in sorted(summary):
+        summary = rows.groupBy(_arrival_day(), "feed")
+        summary = summary.agg(F.max(F.unix_date("record_date")), F.count("*")).collect()
+        found = []
+        for arrival, feeds in groupby(sorted(summary), key=lambda row: row[0]):
             if progress.delivery is None or arrival > progress.delivery:
                 self.end_delivery(progress)
                 progress.delivery = arrival
-            progress.newest[feed] = max(newest, progress.newest.get(feed, newest))
-            if progress.first_open is not None:
-                cutoffs[arrival] = progress.first_open
-        deliveries = range(min(cutoffs, default=0), max(cutoffs, default=0) + 1)
-        # As JSON text the list reaches the plan in one call, where it is folded to a constant.
-        first_open = F.from_json(F.lit(json.dumps([*map(cutoffs.get, deliveries)])), "array<int>")
-        return rows.withColumn("late", holds(day < F.get(first_open, delivery - deliveries.start)))
+            total = 0
+            for _, feed, newest, count in feeds:
+                progress.newest[feed] = max(newest, progress.newest.get(feed, newest))
+                total += count
+            found.append(Delivery(arrival, total, progress.first_open))
+        return found
 
     def end_delivery(self, progress: Progress) -> None:
         """Close the days that everything seen so far has left behind."""
@@ -83,67 +107,121 @@ class LatenessRule:
 
 
 class DeliveryGate:
-    """The first stage of a job over several feeds: logs each row as accepted or late."""
+    """The first stage of a job over several feeds: logs each row as accepted or late.
+
+    It holds no state, so it takes any backlog at once. It logs that in arrival order, in steps with
+    ticks between them, and the stages that hold state read the log a bounded amount at a time.
+    If ``counted``, equal rows of a step are logged once, with their number of ``copies``.
+    """
 
-    def __init__(self, job: StreamJob, name: str, stacked: DataFrame, rule: LatenessRule):
+    def __init__(
+        self,
+        job: StreamJob,
+        name: str,
+        stacked: DataFrame,
+        rule: LatenessRule,
+        counted: bool = False,
+    ):
         self._job = job
         self._stacked = stacked
         self._rule = rule
+        self._counted = counted
         self._log = Table(job.spark, job.run.output, name)
         self._ledger = job.run.checkpoint(f"{name}_progress")
-        self._schema = StructType(list(stacked.schema)).add("late", "boolean")
+        self._schema = self._entries(stacked, []).schema
+        self._turnstile = threading.Lock()
+        # A batch that is replayed must be cut into the same steps, even on another cluster.
+        wanted = str(ROWS_PER_STEP * shuffle_width(job.spark))
+        self._step_rows = int(filesystem.first_choice(job.spark, f"{self._ledger}/step", wanted))
 
     def open(self) -> None:
-        """Start passing rows on. At the end of the input, the last delivery counts as complete."""
-        self._job.for_each_batch(self._log.name, self._stacked, "append", self._admit)
-        self._job.catch_up()
-        if not self._job.is_live:
-            self._seal()
+        """Start passing rows on."""
+        job = self._job
+        query = job.for_each_batch(self._log.name, self._stacked, "append", self._admit)
+        job.catch_up(query)
+        if job.is_live:
+            job.alongside(lambda: self._end_past_deliveries(query))
+        else:
+            self._announce(self._latest_progress(), is_complete=job.run.final)
 
     def follow(self) -> "AcceptedStream":
         """The accepted rows, for the job's next stage."""
-        log = self._log.follow(self._schema).where(~F.col("late"))
-        return AcceptedStream(log.select(*self._stacked.columns))
+        pace = {"maxBytesPerTrigger": str(BYTES_PER_BATCH * shuffle_width(self._job.spark))}
+        return AcceptedStream(self._log.follow(self._schema, pace).where("not late").drop("late"))
 
     def logged_rows(self) -> DataFrame:
-        """All rows so far, with whether each was ``late`` and whether its day is now ``closed``."""
-        first_open = F.lit(self._progress_before(self._batches()).first_open).cast("int")
-        return (
-            self._log.read(self._schema)
-            .where(F.col("feed") != _TICK)
-            .select(
-                *self._stacked.columns,
-                "late",
-                holds(F.unix_date("record_date") < first_open).alias("closed"),
-            )
-        )
+        """All rows so far, whether each was ``late``, and whether its day is ``closed``.
 
-    def _admit(self, batch: DataFrame, batch_id: int) -> None:
-        progress = self._progress_before(batch_id)
-        was_open = progress.first_open
-        with cached(batch):
-            marked = self._rule.mark(batch, progress)
-            if progress.first_open != was_open:
-                marked = marked.unionByName(self._tick(progress), allowMissingColumns=True)
-            self._log.append_batch(marked, batch_id)
-        self._save(progress, batch_id)
-
-    def _seal(self) -> None:
-        batches = self._batches()
-        progress = self._progress_before(batches)
+        That is, whether a row for that day would be late in a further delivery.
+        """
+        progress = self._latest_progress()
         self._rule.end_delivery(progress)
+        closed = holds(F.unix_date("record_date") < F.lit(progress.first_open).cast("int"))
+        rows = self._log.read(self._schema).where(F.col("feed") != _TICK)
+        return rows.withColumn("closed", closed)
+
+    def _admit(self, batch: DataFrame, batch_id: int) -> None:
+        with self._turnstile, cached(batch):
+            progress = self._progress_before(batch_id)
+            announced = progress.first_open
+            for number, step in enumerate(self._steps(self._rule.deliveries(batch, progress))):
+                rows = batch.where(_arrival_day().between(step[0].day, step[-1].day))
+                entries = self._entries(rows, step)
+                # No row of a step lies before the tick of its start, so they can share a write.
+                if step[0].first_open != announced:
+                    announced = step[0].first_open
+                    entries = entries.unionByName(self._tick(announced), allowMissingColumns=True)
+                self._log.append_batch(entries, f"{batch_id}-{number}")
+            if self._job.is_live and progress.first_open != announced:
+                self._log.append_batch(self._tick(progress.first_open), f"{batch_id}-tick")
+            self._save(progress, batch_id)
+
+    def _steps(self, deliveries: list[Delivery]) -> Iterator[list[Delivery]]:
+        step, rows = [], 0
+        for delivery in deliveries:
+            step.append(delivery)
+            rows += delivery.rows
+            if rows >= self._step_rows or delivery is deliveries[-1]:
+                yield step
+                step, rows = [], 0
+
+    def _entries(self, rows: DataFrame, deliveries: list[Delivery]) -> DataFrame:
+        marked = rows.withColumn("late", _is_late(deliveries))
+        if not self._counted:
+            return marked
+        return marked.groupBy(*marked.drop("arrived_at").columns).agg(F.count("*").alias("copies"))
+
+    def _end_past_deliveries(self, query: StreamingQuery) -> None:
+        """End a live job's newest delivery once its day is over and the sources are drained."""
+        handled = None
+        while not query.awaitTermination(timeout=1):
+            today = (self._job.run.clock() - VISIBILITY_LAG).timestamp() // SECONDS_PER_DAY
+            if today != handled:
+                query.processAllAvailable()
+                with self._turnstile:
+                    progress = self._latest_progress()
+                    if query.isActive and progress.delivery is not None:
+                        self._announce(progress, is_complete=progress.delivery < today)
+                handled = today
+
+    def _announce(self, progress: Progress, is_complete: bool) -> None:
+        if is_complete:
+            self._rule.end_delivery(progress)
+            self._save(progress, f"{self._batches() - 1}-end")
         if progress.first_open is not None:
-            self._save(progress, f"{batches - 1}-end")
             # Even a tick that closes nothing new makes a resumed stage finish what it left undone.
-            self._log.append_batch(self._tick(progress), f"end-{uuid.uuid4().hex}")
+            self._log.append_batch(self._tick(progress.first_open), f"end-{uuid.uuid4().hex}")
 
-    def _tick(self, progress: Progress) -> DataFrame:
+    def _tick(self, first_open: int) -> DataFrame:
         return self._job.spark.range(1, numPartitions=1).select(
             F.lit(_TICK).alias("feed"),
-            F.date_from_unix_date(F.lit(progress.first_open)).alias("record_date"),
+            F.date_from_unix_date(F.lit(first_open)).alias("record_date"),
             F.lit(False).alias("late"),
         )
 
+    def _latest_progress(self) -> Progress:
+        return self._progress_before(self._batches())
+
     def _batches(self) -> int:
         names = filesystem.list_names(self._job.spark, self._ledger)
         return max((int(name) + 1 for name in names if name.isdigit()), default=0)
@@ -175,6 +253,11 @@ class AcceptedStream:
         wanted = [_TICK, *(feed.name for feed in feeds)]
         return _watermarked(self.log.where(F.col("feed").isin(wanted)))
 
+    def rows_also_undated(self) -> DataFrame:
+        """The rows of all feeds, each once more without its day, for state that never closes."""
+        days = F.explode(F.array("record_date", F.lit(None)))
+        return _watermarked(self.log.withColumn("record_date", days))
+
     def paced(self, rows: DataFrame) -> DataFrame:
         """Add the ticks to one input of a query, so that its days close when the gate's do.
 
@@ -192,7 +275,20 @@ class AcceptedStream:
         return rows.union(ticks.withColumns(padding).select(*rows.columns))
 
 
+def _arrival_day() -> Column:
+    return F.unix_date(utc_day("arrived_at"))
+
+
+def _is_late(deliveries: Sequence[Delivery]) -> Column:
+    cutoffs = {one.day: one.first_open for one in deliveries if one.first_open is not None}
+    days = range(min(cutoffs, default=0), max(cutoffs, default=0) + 1)
+    # As JSON text the list reaches the plan in one call, where it is folded to a constant.
+    first_open = F.from_json(F.lit(json.dumps([*map(cutoffs.get, days)])), "array<int>")
+    return holds(F.unix_date("record_date") < F.get(first_open, _arrival_day() - days.start))
+
+
 def _watermarked(rows: DataFrame) -> DataFrame:
     # Spark starts with a watermark of zero and would drop the rows of clocks stuck in 1970.
-    start = F.greatest(utc_midnight("record_date"), F.timestamp_seconds(F.lit(SECONDS_PER_DAY)))
+    midnight, earliest = utc_midnight("record_date"), F.timestamp_seconds(F.lit(SECONDS_PER_DAY))
+    start = F.when(midnight < earliest, earliest).otherwise(midnight)
     return rows.withColumn(EVENT_TIME, start).withWatermark(EVENT_TIME, "1 second")

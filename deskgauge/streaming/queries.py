@@ -1,11 +1,12 @@
 """Ready-made queries over a data folder: each stream job, run to the end of the folder's tables.
 
 Each returns what its job has stored. With an ``output`` folder the tables and checkpoints stay
-there and a later call resumes; without one they go to working storage. Jobs that match feeds take
-a large folder in several steps, which bounds their state.
+there and a later call resumes; without one they go to working storage.
+
+The jobs that publish closed days must know whether the last delivery is complete. Without an
+``output`` it is, as nothing can follow. With one it may go on, unless the call says it is ``final``.
 """
 
-from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from deskgauge.feeds import APPLICATIONS, DEVICES, FEEDS, SENTIMENTS, USERS, Feed
 from deskgauge.indicators.catalog import CROSS_FEED_TABLES, read_measures
 from deskgauge.scratch import output_folder
-from deskgauge.sources import dataset
 from deskgauge.sources.dataset import REPORT_DATE, stream_clean, stream_messages
 from deskgauge.streaming import alerts, cross_feed, deduplication, feed_jobs, monitoring, silence
-from deskgauge.streaming.replay import replay_steps
 from deskgauge.streaming.runner import StreamRun
 
 
@@ -40,15 +39,16 @@ def applications_stream_job(
 
 
 def cross_feed_stream_job(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: date = REPORT_DATE,
+    final: bool = False,
 ) -> DataFrame:
     """From all four topics to the tables of satisfaction, its context and users at risk."""
-    run = _run(spark, output)
-    schemas = {dataset.messages_table(feed): dataset.MESSAGE_SCHEMA for feed in FEEDS}
-    for folder in replay_steps(spark, data_dir, schemas, run.checkpoint("cross_feed_replay")):
-        topics = _topics(spark, folder)
-        feeds = {feed: feed_jobs.clean_messages(topics[feed], feed) for feed in FEEDS}
-        cross_feed.run_cross_feed_job(feeds, run, as_of)
+    run, topics = _run(spark, output, final), _topics(spark, data_dir)
+    feeds = {feed: feed_jobs.clean_messages(topics[feed], feed) for feed in FEEDS}
+    cross_feed.run_cross_feed_job(feeds, run, as_of)
     return read_measures(spark, run.output, CROSS_FEED_TABLES)
 
 
@@ -65,28 +65,23 @@ def stream_feed_health(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_late_data(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Per feed and day, how many rows came in time or too late, and whether the day is closed."""
-    run = _run(spark, output)
-    for feeds in _replay(spark, data_dir, run, "deliveries", *FEEDS):
-        audit = cross_feed.run_late_data_audit(feeds, run)
-    return audit
+    return cross_feed.run_late_data_audit(_feeds(spark, data_dir, *FEEDS), _run(spark, output))
 
 
 def stream_join(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Users at risk, emitted as their user, device and application records meet."""
-    run = _run(spark, output)
-    for feeds in _replay(spark, data_dir, run, "risk_matches", USERS, DEVICES, APPLICATIONS):
-        matches = cross_feed.run_risk_matches(feeds, run, as_of)
-    return matches
+    feeds = _feeds(spark, data_dir, USERS, DEVICES, APPLICATIONS)
+    return cross_feed.run_risk_matches(feeds, _run(spark, output), as_of)
 
 
-def stream_join_agg(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_join_agg(
+    spark: SparkSession, data_dir: str, output: str | None = None, final: bool = False
+) -> DataFrame:
     """Each closed day's satisfaction per department, published once."""
-    run = _run(spark, output)
-    for feeds in _replay(spark, data_dir, run, "department_scores", SENTIMENTS, USERS, DEVICES):
-        scores = cross_feed.run_department_scores(feeds, run)
-    return scores
+    feeds = _feeds(spark, data_dir, SENTIMENTS, USERS, DEVICES)
+    return cross_feed.run_department_scores(feeds, _run(spark, output, final))
 
 
 def stream_daily_top_apps(
@@ -109,10 +104,8 @@ def stream_feedback_context(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Each negative response with its user's application crashes of the 24 hours before."""
-    run = _run(spark, output)
-    for feeds in _replay(spark, data_dir, run, "complaint_crashes", SENTIMENTS, APPLICATIONS):
-        context = alerts.run_complaint_crashes(feeds[SENTIMENTS], feeds[APPLICATIONS], run)
-    return context
+    feeds = stream_clean(spark, data_dir, SENTIMENTS, APPLICATIONS)
+    return alerts.run_complaint_crashes(*feeds, _run(spark, output))
 
 
 def stream_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -128,20 +121,16 @@ def stream_silent_devices(
     return silence.run_silence_watch(*stream_clean(spark, data_dir, DEVICES), _run(spark, output))
 
 
-def _run(spark: SparkSession, output: str | None) -> StreamRun:
-    return StreamRun(output_folder(spark, output))
+def _run(spark: SparkSession, output: str | None, final: bool = False) -> StreamRun:
+    return StreamRun(output_folder(spark, output), final=final or output is None)
 
 
 def _topics(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
     return {feed: stream_messages(spark, data_dir, feed) for feed in FEEDS}
 
 
-def _replay(
-    spark: SparkSession, data_dir: str, run: StreamRun, job: str, *feeds: Feed
-) -> Iterator[dict[Feed, DataFrame]]:
-    schemas = {dataset.records_table(feed): dataset.record_schema(feed) for feed in feeds}
-    for folder in replay_steps(spark, data_dir, schemas, run.checkpoint(f"{job}_replay")):
-        yield dict(zip(feeds, stream_clean(spark, folder, *feeds)))
+def _feeds(spark: SparkSession, data_dir: str, *feeds: Feed) -> dict[Feed, DataFrame]:
+    return dict(zip(feeds, stream_clean(spark, data_dir, *feeds)))
 
 
 def _feed_job(

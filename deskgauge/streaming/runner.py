@@ -1,6 +1,7 @@
 """Running the streaming queries of one job together, live or to the end of the input."""
 
 from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -33,6 +34,11 @@ LOCAL_DISK_SETTINGS = {
 }
 
 
+def utc_now() -> datetime:
+    """The wall clock."""
+    return datetime.now(timezone.utc)
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """Where a stream job writes and how it is paced. Running it again resumes it.
@@ -44,8 +50,9 @@ class StreamRun:
         compact_every: Keyed tables are compacted after this many batches.
         expire_rows: Whether compaction also removes rows that have outlived their time.
         serving: A store that also gets the changed rows of the keyed tables with each batch.
-        join_lanes: Over how many tasks a stream join spreads each user; by default 2 to 32,
-            depending on the number of shuffle partitions.
+        final: Declares that the input ends with a complete delivery. Without it, a run to the end
+            of the input is only a stop, after which that delivery may go on.
+        clock: Stamps the writes, and tells a live job when a day of arrival is over.
     """
 
     output: str
@@ -54,7 +61,8 @@ class StreamRun:
     compact_every: int = 120
     expire_rows: bool = False
     serving: ServingStore | None = None
-    join_lanes: int | None = None
+    final: bool = False
+    clock: Callable[[], datetime] = utc_now
 
     def checkpoint(self, name: str) -> str:
         """The checkpoint folder of the query called ``name``."""
@@ -72,6 +80,8 @@ class StreamJob:
         self.spark = spark
         self.run = run
         self._queries: list[StreamingQuery] = []
+        self._helpers: list[Future] = []
+        self._tables: dict[TableSpec, KeyedTable] = {}
         self._compaction_due: dict[str, int] = {}
 
     def __enter__(self) -> "StreamJob":
@@ -92,17 +102,23 @@ class StreamJob:
 
     def table(self, spec: TableSpec) -> KeyedTable:
         """One of the job's keyed tables."""
-        return KeyedTable(self.spark, self.run.output, spec)
+        return self._tables.setdefault(spec, KeyedTable(self.spark, self.run.output, spec))
 
-    def catch_up(self) -> None:
+    def catch_up(self, stage: StreamingQuery) -> None:
         """Separate a stage from the next, which reads its output.
 
         A run to the end of the input finishes the stage first. Live stages run side by side.
         """
         if not self.is_live:
-            self._wait()
+            stage.awaitTermination()
+
+    def alongside(self, helper: Callable[[], None]) -> None:
+        """Run a function beside the queries. It must end when they do; its error fails the job."""
+        pool = ThreadPoolExecutor(1)
+        self._helpers.append(pool.submit(helper))
+        pool.shutdown(wait=False)
 
-    def start(self, name: str, writer: DataStreamWriter) -> None:
+    def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query with the job's trigger and a checkpoint of its own."""
         checkpoint = self.run.checkpoint(name)
         writer = writer.queryName(name).option("checkpointLocation", checkpoint)
@@ -112,18 +128,20 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         width = {"spark.sql.shuffle.partitions": str(shuffle_width(self.spark))}
         with temporary_settings(self.spark, width, self._default_settings(checkpoint)):
-            self._queries.append(writer.start())
+            query = writer.start()
+        self._queries.append(query)
+        return query
 
     def for_each_batch(
         self, name: str, rows: DataFrame, mode: str, write: Callable[[DataFrame, int], None]
-    ) -> None:
+    ) -> StreamingQuery:
         """Hand each micro-batch and its id to ``write``, which must tolerate a replay."""
-        self.start(name, rows.writeStream.outputMode(mode).foreachBatch(write))
+        return self.start(name, rows.writeStream.outputMode(mode).foreachBatch(write))
 
-    def append_to(self, table: Table, rows: DataFrame) -> None:
+    def append_to(self, table: Table, rows: DataFrame) -> StreamingQuery:
         """Add every row of an append-only stream to a plain table, exactly once."""
         writer = rows.writeStream.format("parquet").option("path", table.path)
-        self.start(table.name, writer.partitionBy(*table.partition_by))
+        return self.start(table.name, writer.partitionBy(*table.partition_by))
 
     def keep_updated(self, table: KeyedTable, rows: DataFrame) -> None:
         """Upsert the rows that change with each trigger into a keyed table."""
@@ -131,31 +149,29 @@ class StreamJob:
             table.spec.name, rows, "update", lambda batch, at: self.upsert(table, batch, at)
         )
 
-    def keep_replaced(self, table: KeyedTable, rows: DataFrame) -> None:
-        """Replace a small keyed table by the whole result at each trigger."""
-
-        def replace(result: DataFrame, _: int) -> None:
-            table.replace(result)
-            self._serve(table, since=None)
-
-        self.for_each_batch(table.spec.name, rows, "complete", replace)
+    def replace(self, table: KeyedTable, rows: DataFrame) -> None:
+        """Replace the whole contents of a small keyed table, in the serving store too."""
+        now = self.run.clock()
+        stored = table.replace(rows, now)
+        if self.run.serving:
+            self.run.serving.replace(table.spec, stored, now)
 
     def upsert(self, table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
         """Write one micro-batch to a keyed table, and compact the table when that is due."""
-        now = datetime.now(timezone.utc)
-        table.upsert(batch, batch_id)
-        self._serve(table, since=now)
+        now, is_public = self.run.clock(), not table.spec.internal
+        store = self.run.serving if is_public else None
+        turn = table.upsert(batch, batch_id, now)
+        if store:
+            store.upsert(table.spec, table.changes(turn), now)
 
         period = self.run.compact_every
         due = self._compaction_due.setdefault(table.spec.name, (batch_id // period + 1) * period)
         if batch_id + 1 >= due:
-            table.compact(now if self.run.expire_rows and not table.spec.internal else None)
+            table.compact(now if self.run.expire_rows and is_public else None)
+            if store:
+                store.compact(table.spec, now)
             self._compaction_due[table.spec.name] = batch_id + 1 + period
 
-    def _serve(self, table: KeyedTable, since: datetime | None) -> None:
-        if self.run.serving and not table.spec.internal:
-            self.run.serving.receive(table, since)
-
     def _default_settings(self, checkpoint: str) -> dict[str, str]:
         # A cached micro-batch lives too briefly for compression to pay.
         settings = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
@@ -172,3 +188,5 @@ class StreamJob:
             if ended and self.is_live:
                 return
             running = [query for query in running if query not in ended]
+            for helper in filter(Future.done, self._helpers):
+                helper.result()

@@ -2,13 +2,15 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from deskgauge.definitions import with_definitions
@@ -93,6 +95,17 @@ def roc_area(outcomes: Iterable[tuple[bool, float]]) -> float:
     return float((hits > misses).mean() + (hits == misses).mean() / 2)
 
 
+def side_by_side(request: pytest.FixtureRequest, work: Callable[[str], object]) -> dict[str, Future]:
+    """For a fixture: do the work of each selected test's ``name`` ahead, several at a time.
+
+    Tiny Spark jobs mostly wait for each other's planning, so this takes a fraction of the time.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [item.callspec.params["name"] for item in tests if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(work, name) for name in names}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings inside the block."""

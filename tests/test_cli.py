@@ -83,6 +83,14 @@ def test_a_month_can_be_loaded_and_arrivals_merged(spark, folder, output):
     assert spark.read.parquet(f"{output}/daily_application_stats").first().row_count == 2
 
 
+@pytest.mark.parametrize("period, rows", [("36", 1), ("35", 0), ("2024-01-10..2024-01-10", 1)])
+def test_a_risk_query_takes_another_period(spark, folder, output, period, rows):
+    folder.deliver(device(cpu_usage=99, ram_usage=99))
+    place = f"--data {folder.path} --output {output}"
+    run(f"query risky_devices {place} --as-of 2024-02-15 --period {period}")
+    assert spark.read.parquet(f"{output}/results/risky_devices").count() == rows
+
+
 def test_queries_can_be_listed_and_stored(spark, folder, output, capsys):
     run("list")
     assert "device_inventory" in capsys.readouterr().out

@@ -7,7 +7,7 @@ import pytest
 import deskgauge
 from deskgauge.cli import PACKAGES, package_queries
 from deskgauge.definitions import definition
-from tests.support import assert_matches_sql, data_folder
+from tests.support import assert_matches_sql, data_folder, side_by_side
 
 QUERIES = {name: query for package in PACKAGES for name, query in package_queries(package).items()}
 STATEMENTS = {path.stem for path in Path(deskgauge.__file__).parent.glob("*/sql/*.sql")}
@@ -17,9 +17,17 @@ DEFINED = [name for name in QUERIES if name in STATEMENTS]
 FINITE = [name for name in DEFINED if name not in package_queries("streaming")]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, messy):
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, messy.path), messy.path, definition(name))
+
+    return side_by_side(request, compare)
+
+
 @pytest.mark.parametrize("name", FINITE)
-def test_query_matches_its_definition_on_messy_rows(spark, messy, name):
-    assert_matches_sql(QUERIES[name](spark, messy.path), messy.path, definition(name))
+def test_query_matches_its_definition_on_messy_rows(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.thorough

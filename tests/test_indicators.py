@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskgauge.cli import package_queries
-from deskgauge.feeds import DEVICES, SENTIMENTS, USERS
-from deskgauge.indicators import queries, risk, satisfaction
+from deskgauge.feeds import DEVICES, FEEDS, SENTIMENTS, USERS
+from deskgauge.functions.periods import Between
+from deskgauge.indicators import digest, queries, risk, satisfaction
 from deskgauge.sources.tables import Table
 from tests.records import DAY, application, device, january, response, user
 from tests.support import assert_same_rows, physical_plan
@@ -76,7 +77,7 @@ def test_last_month_is_the_calendar_month_before_the_report_date_or_today(folder
     listed = risk.risky_devices(devices, date(2024, 2, 29)).select("date")
     assert_same_rows(listed, [(january(1),), (january(31),)])
     assert_same_rows(risk.risky_devices(devices, None).select("date"), [(month_end,)])
-    chosen = risk.risky_devices(devices, None, period=(days[0], days[1])).select("date")
+    chosen = risk.risky_devices(devices, None, Between(days[0], days[1])).select("date")
     assert_same_rows(chosen, [(days[0],), (days[1],)])
 
 
@@ -135,6 +136,19 @@ def test_only_the_columns_in_use_are_read(spark, messy):
     assert "description" not in plan and "cpu_consumption" not in plan
 
 
+@pytest.mark.parametrize("name", ["risky_apps", "risky_devices", "risky_users"])
+def test_the_month_reaches_every_scan_of_raw_records(spark, messy, name):
+    plan = physical_plan(package_queries("indicators")[name](spark, messy.path))
+    pushed = "GreaterThanOrEqual(record_date,2024-01-01), LessThanOrEqual(record_date,2024-01-31)"
+    assert plan.count(pushed) == plan.count("FileScan") > 0
+
+
+def test_application_records_are_reduced_by_hashing_before_anything_is_sorted(messy):
+    plan = physical_plan(digest.digest_of_tables(dict(zip(FEEDS, messy.clean(*FEEDS)))))
+    above_the_scan = plan[: plan.index("application_feed")]
+    assert above_the_scan.rindex("HashAggregate") > above_the_scan.rindex("Sort")
+
+
 def test_the_month_filter_prunes_the_folders_of_a_clean_table(spark, folder, output):
     table = Table(spark, output, "devices", ("record_date",))
     stored = table.replace(*folder.deliver(device()).clean(DEVICES))

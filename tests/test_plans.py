@@ -6,19 +6,19 @@ from pathlib import Path
 import pytest
 
 from deskgauge.definitions import definition
-from deskgauge.feeds import APPLICATIONS, DEVICES
+from deskgauge.feeds import APPLICATIONS, DEVICES, FEEDS
 from deskgauge.indicators import catalog
 from deskgauge.plans import queries
 from deskgauge.plans.backfill import BACKFILL_FEEDS, DepartmentScores
 from deskgauge.plans.incremental import DailyApplicationStats
 from deskgauge.plans.monthly_load import MonthlyLoad
+from deskgauge.plans.repeats import audit_repeats
 from deskgauge.sources.dataset import read_records
 from deskgauge.sources.keyed_table import KeyedTable
 from tests.records import application, at, device, january, response, user
 from tests.support import assert_matches_sql, assert_same_rows, files_of, stored_form
 
 
-@pytest.mark.thorough
 def test_a_failed_refresh_says_so_and_a_retry_stores_every_table_whole(
     spark, messy, output, monkeypatch
 ):
@@ -36,7 +36,8 @@ def test_a_failed_refresh_says_so_and_a_retry_stores_every_table_whole(
 
     assert_matches_sql(retried, messy.path, definition("monthly_refresh"))
     assert {path.name for path in Path(output).glob("[!.]*")} == {
-        spec.name for spec in catalog.ALL_TABLES
+        *(spec.name for spec in catalog.ALL_TABLES),
+        *(f"exported_{feed.name}" for feed in FEEDS),
     }
     assert KeyedTable(spark, output, catalog.MODEL_LOAD).rejects().count() > 0
     for spec in catalog.ALL_TABLES:
@@ -60,6 +61,15 @@ def test_validation_quarantines_rows_unchanged_and_a_second_run_replaces_the_fir
     assert files_of(Path(output, "clean_devices", "record_date=2024-01-10"))
 
 
+def test_contradictory_records_are_set_aside_once_each(spark, folder, output):
+    folder.deliver(device(os="a"), device(os="a"), device(os=None), device(device_id="d2"))
+    for _ in range(2):
+        audit_repeats(*folder.clean(DEVICES), DEVICES, output)
+    review = spark.read.parquet(f"{output}/review_devices")
+    assert review.columns == list(DEVICES.fields)
+    assert_same_rows(review.select("device_id", "os"), [("d1", "a"), ("d1", None)])
+
+
 def test_loading_the_latest_month_leaves_older_files_alone(spark, folder, output):
     def load():
         records = read_records(spark, folder.path, DEVICES)

@@ -5,6 +5,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -17,12 +18,24 @@ from deskgauge.indicators import catalog
 from deskgauge.sources.dataset import REPORT_DATE, stream_clean, stream_messages
 from deskgauge.sources.keyed_table import KeyedTable
 from deskgauge.sources.tables import Table
-from deskgauge.streaming import cross_feed, feed_jobs, lateness, queries, replay
+from deskgauge.streaming import cross_feed, feed_jobs, lateness, queries
 from deskgauge.streaming.runner import StreamRun
-from tests.records import DAY, application, at, device, january, messy_records, response, user
-from tests.support import assert_matches_sql, assert_same_rows, files_of, settings
+from tests.records import (
+    DAY,
+    DataFolder,
+    application,
+    at,
+    device,
+    january,
+    messy_records,
+    response,
+    user,
+)
+from tests.support import assert_matches_sql, assert_same_rows, files_of, settings, side_by_side
 
 JOBS = package_queries("streaming")
+CLOSING_JOBS = ["stream_join_agg", "cross_feed_stream_job"]
+GATED_JOBS = ["stream_late_data", "stream_join", *CLOSING_JOBS]
 
 
 @pytest.fixture(autouse=True)
@@ -80,25 +93,75 @@ def running_live(spark, job, *stages):
             outcome.result()
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_a_job_that_is_stopped_and_resumed_matches_its_definition(spark, folder, output, name):
-    records = messy_records()
-    for start, end in [(-99, 12), (12, 99)]:
-        folder.deliver(*(row for row in records if at(start, 0) <= row.arrived_at < at(end, 0)))
-        result = JOBS[name](spark, folder.path, output)
+def run_in_two_parts(spark, root, name, first, second):
+    """Run a job over some records, stop, resume with the others, and compare with one run."""
+    folder, output = DataFolder(spark, root / name / "data"), str(root / name / "output")
+    JOBS[name](spark, folder.deliver(*first).path, output)
+    ending = {"final": True} if name in CLOSING_JOBS else {}
+    result = JOBS[name](spark, folder.deliver(*second).path, output, **ending)
     assert_matches_sql(result, folder.path, definition(name))
+    return Path(output)
 
 
-def test_a_large_backlog_is_replayed_in_steps_and_survives_an_interruption(
-    spark, messy, output, monkeypatch
-):
-    size = sum(path.stat().st_size for path in Path(messy.path).glob("*_feed.parquet/*"))
-    monkeypatch.setattr(replay, "STEP_BYTES_PER_PARTITION", size // 5)
-    with failing_after(monkeypatch, lateness.LatenessRule, "mark"):
-        queries.stream_late_data(spark, messy.path, output)
-    audit = queries.stream_late_data(spark, messy.path, output)
-    assert_matches_sql(audit, messy.path, definition("stream_late_data"))
-    assert {"0", "1", "2"} <= set(Table(spark, output, "deliveries").batch_ids())
+@pytest.fixture(scope="module")
+def resumed_runs(request, spark, tmp_path_factory):
+    root, records = tmp_path_factory.mktemp("resumed"), messy_records()
+    # By midday all feeds have reached the twelfth, yet the eleventh is open until midnight.
+    first = [*full_day(11), *full_day(12, at(12, 9))]
+    second = full_day(11, at(12, 15), score=1)
+    for record in records:
+        (first if record.arrived_at < at(12) else second).append(record)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        return side_by_side(request, lambda name: run_in_two_parts(spark, root, name, first, second))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_job_that_is_stopped_at_midday_and_resumed_matches_its_definition(resumed_runs, name):
+    resumed_runs[name].result()
+
+
+@pytest.fixture(scope="module")
+def paced_runs(request, spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("paced")
+    first = [*full_day(1), *full_day(2), *full_day(1, at(3), score=1), *full_day(3)]
+    second = [*full_day(2, at(3, 20), score=2), *full_day(2, at(4), score=1), *full_day(4)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(lateness, "ROWS_PER_STEP", 1)
+        patch.setattr(lateness, "BYTES_PER_BATCH", 9_000)
+        return side_by_side(request, lambda name: run_in_two_parts(spark, root, name, first, second))
+
+
+@pytest.mark.parametrize("name", GATED_JOBS)
+def test_a_backlog_taken_in_steps_gains_rows_of_a_day_already_read(paced_runs, name):
+    steps = {path.name for path in paced_runs[name].result().glob("*deliveries/batch=*")}
+    assert {"batch=0-0", "batch=0-1", "batch=0-2", "batch=1-0", "batch=1-1"} <= steps
+
+
+def test_rows_that_lag_far_behind_still_raise_alerts_and_find_their_crashes(spark, folder, output):
+    def risky(day):
+        when = {"arrived_at": at(day)}
+        return [
+            device(**when, cpu_usage=99, ram_usage=99),
+            application(**when, cpu_consumption=99, crash_rate=0.9),
+            response(arrived_at=at(day, 15), score_sentiment=1),
+        ]
+
+    lagging = [*risky(5), response(arrived_at=at(20, 12), score_sentiment=2)]
+    for records in (risky(20), lagging):
+        folder.deliver(*records)
+        alerts = queries.stream_live_risk_alerts(spark, folder.path, output)
+        context = queries.stream_feedback_context(spark, folder.path, output)
+    assert alerts.count() == 4
+    assert_same_rows(context.select("score_sentiment", "app_id"), [(1, "a1"), (1, "a1"), (2, "a1")])
+
+
+def test_a_job_can_expire_the_rows_that_it_has_not_written_for_ten_days(spark, folder, output):
+    table = KeyedTable(spark, output, feed_jobs.CRASH_TOTALS)
+    for name, day in [("stale", 20), ("fresh", 30)]:
+        (rows,) = stream_clean(spark, folder.deliver(application(id=name)).path, APPLICATIONS)
+        run = StreamRun(output, compact_every=1, expire_rows=True, clock=partial(at, day))
+        feed_jobs.run_crash_totals(rows, table, run)
+    assert_same_rows(table.rows().select("id"), [("fresh",)])
 
 
 def test_a_failed_write_stops_the_job_and_its_replay_doubles_nothing(
@@ -121,7 +184,7 @@ def test_a_failed_write_stops_the_job_and_its_replay_doubles_nothing(
     assert files_of(Path(output, "crash_totals")) == stored
     assert_same_rows(table.rows(), [("a1", DAY, 2, 0.75)])
     assert table.rejects().count() == 1
-    assert spark.read.parquet(f"{output}/crash_totals/status=stored").count() == 1
+    assert spark.read.parquet(f"{output}/crash_totals/*/status=stored").count() == 1
 
 
 @pytest.mark.parametrize("name", ["stream_dedup", "stream_late_data"])
@@ -133,16 +196,16 @@ def test_a_log_survives_a_failure_right_after_a_write(spark, folder, output, mon
     assert_matches_sql(JOBS[name](spark, folder.path, output), folder.path, definition(name))
 
 
-def test_a_live_job_closes_days_by_delivery_and_not_by_trigger(spark, folder, output):
-    feeds = streams(spark, folder, SENTIMENTS, USERS, DEVICES)
+def test_a_live_job_closes_days_by_delivery_and_by_the_clock(spark, folder, output):
+    feeds, now = streams(spark, folder, SENTIMENTS, USERS, DEVICES), at(2)
 
     def job():
-        cross_feed.run_department_scores(feeds, StreamRun(output, interval="100 milliseconds"))
+        run = StreamRun(output, interval="100 milliseconds", clock=lambda: now)
+        cross_feed.run_department_scores(feeds, run)
 
     def published():
-        return Table(spark, output, "department_scores").read(
-            "date date, avg_sentiment_score double"
-        )
+        scores = cross_feed.published_department_scores(spark, output)
+        return scores.select("date", "avg_sentiment_score")
 
     folder.deliver(*full_day(1), *full_day(2))
     with running_live(spark, job, "department_scores_deliveries", "department_scores") as settle:
@@ -152,12 +215,13 @@ def test_a_live_job_closes_days_by_delivery_and_not_by_trigger(spark, folder, ou
         settle()
         assert published().count() == 0
         folder.deliver(response(record_date=january(1), arrived_at=at(3, 0), score_sentiment=1))
-        settle()
-        assert_same_rows(published(), [(january(1), 3.0)])
         folder.deliver(*full_day(3))
         settle()
-    # Nothing new has arrived, but the end of the input completes the last delivery.
-    cross_feed.run_department_scores(feeds, StreamRun(output))
+        assert_same_rows(published(), [(january(1), 3.0)])
+        # Nothing more arrives, but the last delivery's day passes.
+        now, deadline = at(4, 1), time.monotonic() + 120
+        while published().count() < 2 and time.monotonic() < deadline:
+            settle()
     assert_same_rows(published(), [(january(1), 3.0), (january(2), 4.0)])
 
 
@@ -190,16 +254,12 @@ def test_a_longer_delay_keeps_days_open(spark, folder, output):
 
 def test_wrong_clocks_neither_lose_rows_nor_close_days(spark, folder, output):
     epoch = (date(1970, 1, 1) - date(2023, 12, 31)).days
-    folder.deliver(
-        *full_day(epoch, at(1)), *full_day(1), device(
-            record_date="2031-01-01", arrived_at=at(1)
-        ), *full_day(2)
-    )
-    published = queries.stream_join_agg(spark, folder.path, output).select("date")
+    far_ahead = device(record_date="2031-01-01", arrived_at=at(1))
+    folder.deliver(*full_day(epoch, at(1)), *full_day(1), far_ahead, *full_day(2))
+    published = queries.stream_join_agg(spark, folder.path, output, final=True).select("date")
     assert_same_rows(published, [(date(1970, 1, 1),), (january(1),)])
 
 
-@pytest.mark.thorough
 def test_the_join_keeps_no_state_for_closed_days(spark, folder, output):
     folder.deliver(*full_day(1), *full_day(2), *full_day(3))
     assert queries.stream_join(spark, folder.path, output).count() == 3
@@ -208,19 +268,9 @@ def test_the_join_keeps_no_state_for_closed_days(spark, folder, output):
     assert_same_rows(state.select("value.day").distinct(), [(naive(at(3, 0)),)])
 
 
-@pytest.mark.thorough
-@pytest.mark.parametrize(
-    "name",
-    ["cross_feed_stream_job", "stream_join", "stream_feedback_context", "stream_live_risk_alerts"],
-)
+@pytest.mark.parametrize("name", ["cross_feed_stream_job", "stream_join"])
 def test_every_operator_has_released_the_state_of_days_long_past(spark, folder, output, name):
-    for day in range(1, 31):
-        when = {"record_date": january(day), "arrived_at": at(day)}
-        folder.deliver(
-            *full_day(day, score=1),
-            device(**when, cpu_usage=99, ram_usage=99),
-            application(**when, cpu_consumption=99, ram_consumption=99),
-        )
+    folder.deliver(*(record for day in range(1, 31) for record in full_day(day, score=1)))
     JOBS[name](spark, folder.path, output)
     operators = list(Path(output).glob("checkpoints/*/state/*"))
     assert operators
@@ -236,7 +286,6 @@ def test_every_operator_has_released_the_state_of_days_long_past(spark, folder,
             assert days and min(map(int, days)) > 20
 
 
-@pytest.mark.thorough
 def test_a_complaint_waits_for_its_user_beyond_the_close_of_its_day(spark, folder, output):
     stranger = {"user_id": "stranger", "record_date": january(1), "arrived_at": at(1)}
     complaint = [
@@ -260,7 +309,6 @@ def test_a_complaint_waits_for_its_user_beyond_the_close_of_its_day(spark, folde
         assert_same_rows(context.rows().select("user_id", "date", "model"), expected)
 
 
-@pytest.mark.thorough
 def test_a_name_can_leave_the_daily_board_and_come_back(spark, folder, output):
     folder.deliver(application(name="Steady", cpu_consumption=50, ram_consumption=0))
     for load, leader in [(60, "Moody"), (0, "Steady"), (99, "Moody")]:

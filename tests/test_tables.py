@@ -3,11 +3,13 @@
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from deskgauge.scratch import scratch_root
+from deskgauge.sources import filesystem
 from deskgauge.sources.keyed_table import TIME_TO_LIVE, KeyedTable, TableSpec
 from deskgauge.sources.tables import Table
 from tests.records import at, january
@@ -16,6 +18,12 @@ from tests.support import assert_same_rows, files_of
 COLUMNS = "name string, score int, note string"
 LAST_WINS = TableSpec("scores", COLUMNS, key=("name",))
 HIGHEST_WINS = TableSpec("scores", COLUMNS, key=("name",), prefer=("-score", "note"))
+DAILY = TableSpec("daily", "day date, score bigint", key=("day",))
+
+
+def days(spark, score, *numbers):
+    rows = spark.range(score, score + 1, numPartitions=1).toDF("score")
+    return rows.withColumn("day", F.explode(F.lit([*map(january, numbers)])))
 
 
 def batch(spark, *rows):
@@ -27,7 +35,8 @@ def writes(spark, *rows):
 
 
 def stored_rows(spark, output):
-    return spark.read.parquet(f"{output}/scores/status=stored").select("name", "score")
+    paths = map(str, Path(output).glob("scores/*/status=stored/**/*.parquet"))
+    return spark.read.schema("name string, score int").parquet(*paths)
 
 
 def test_the_last_write_replaces_the_whole_row_and_a_replay_changes_nothing(spark, output):
@@ -73,6 +82,45 @@ def test_expiry_goes_by_the_last_write_and_frees_storage(spark, output):
     assert table.rejects().count() == 1
 
 
+def test_a_later_write_wins_even_if_its_clock_is_behind(spark, output):
+    table = KeyedTable(spark, output, DAILY)
+    table.upsert(days(spark, 1, 1, 2), 7, written_at=at(20))
+    turn = table.upsert(days(spark, 2, 1), 0, written_at=at(19))
+    assert_same_rows(table.rows(), [(january(1), 2), (january(2), 1)])
+    assert_same_rows(table.changes(turn), [(january(1), 2)])
+
+
+def test_a_batch_of_one_day_and_its_compaction_leave_other_days_alone(spark, output):
+    table = KeyedTable(spark, output, DAILY)
+    table.upsert(days(spark, 1, 1, 2), 0)
+    table.compact()
+    before = files_of(Path(output))
+    table.upsert(days(spark, 2, 2), 1)
+    table.compact()
+    after = files_of(Path(output))
+    assert len(after) == 2 and [Path(name).parent.name for name in before & after] == ["part=2024-01-01"]
+    assert_same_rows(table.rows(), [(january(1), 1), (january(2), 2)])
+    assert len(table.rows(["2024-01-02"]).inputFiles()) == 1
+
+
+@pytest.mark.parametrize("step", ["write_text", "remove"])
+def test_a_failure_inside_compaction_loses_nothing(spark, output, monkeypatch, step):
+    table = KeyedTable(spark, output, DAILY)
+    table.upsert(days(spark, 1, 1), 0)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(filesystem, step, Mock(side_effect=OSError))
+        table.compact()
+    assert_same_rows(table.rows(), [(january(1), 1)])
+    assert len(table.unused_folders()) == 1
+
+
+def test_files_of_an_earlier_run_are_listed_as_unused_but_not_removed(spark, output):
+    KeyedTable(spark, output, DAILY).upsert(days(spark, 1, 1), 0)
+    table = KeyedTable(spark, output, DAILY)
+    assert_same_rows(table.replace(days(spark, 2, 2)), [(january(2), 2)])
+    assert table.unused_folders() == [f"{output}/daily/log"]
+
+
 def test_replacing_a_table_leaves_its_neighbours_alone(spark, output):
     table = KeyedTable(spark, output, LAST_WINS)
     table.upsert(batch(spark, ("old", 1, None), (None, 1, None)), 7)
