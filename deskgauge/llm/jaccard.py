@@ -60,22 +60,23 @@ class GroupedPrefixJoin:
         return _with_roots(self.profiles, roots)
 
     def _list_groups(self) -> DataFrame:
-        """The groups under each token that could match another there, and the list's pivot."""
+        """The groups under each token that could find a partner there, and the list's pivot."""
         postings = (
-            self._members.select("group_id", "size", "prefix")
-            .distinct()
-            .select("group_id", "size", F.posexplode("prefix").alias("position", "token"))
+            self._members.groupBy("group_id", "size", "prefix")
+            .count()
+            .select("group_id", "size", "count", F.posexplode("prefix").alias("position", "token"))
             .where("token > 0")
         )
         # Rare shingles come first, so the group with the fewest before the token is most central.
         lists = postings.groupBy("token").agg(
-            F.count("*").alias("groups"),
+            F.sum("count").alias("texts"),
             F.min("size").alias("least_size"),
             F.min(F.struct("position", "size", "group_id")).alias("pivot"),
         )
+        left, least_sum = F.expr("size - position"), F.expr("size + least_size")
         return (
-            lookup(postings, lists.where("groups > 1"), ["token"])
-            .where(self._similarity.is_reached(F.expr("size - position"), F.expr("size + least_size")))
+            lookup(postings, lists.where("texts > 1"), ["token"])
+            .where(self._similarity.is_reached(left, least_sum))
             .select("token", *_POSTING, "pivot")
         )
 
