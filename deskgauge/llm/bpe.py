@@ -9,77 +9,33 @@ Token ids travel packed as little-endian unsigned 32-bit integers, as training l
 """
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
-from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh3_64_intdigest
 
-from deskgauge.llm.batches import (
-    bundles,
-    document_id,
-    fingerprint,
-    map_batches,
-    map_column,
-    rows_of,
-    whole_text,
-)
+from deskgauge.llm.batches import document_id, fingerprint, map_batches, map_column, whole_text
 from deskgauge.llm.characters import RollingHash
 from deskgauge.llm.key_filter import KeyFilter, key_filter
+from deskgauge.llm.word_encoder import ID_TYPE, WordEncoder, word_bounds
 from deskgauge.operators.joins import lookup
 from deskgauge.scratch import stage
 
-ID_TYPE = "<u4"
 WINDOW_BYTES = 32
 MIN_CHUNK_BYTES = 128
 CUT_BITS = 9  # One place in 512 is a cut.
-CACHED_WORDS = 400_000
-CHARACTERS_PER_CALL = 2_000
 
-# A word with the white space before it. It ends before a space or line feed that follows a
-# visible character; no token spans such a place.
-_WORD = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 _WORD_END = re.compile(rb"\S[ \n]")
-# Holds the end of a word, so no word holds it.
-_SEPARATOR = "\0 \0"
 _ENCODED = "doc_id long, token_ids binary"
 
 
-class WordEncoder:
-    """Encodes exactly as a tokenizer does, but asks it only about words not met lately."""
-
-    def __init__(self, definition: str):
-        self._definition = definition
-        self._known: dict[str, bytes] = {}
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.add_special_tokens([_SEPARATOR])
-        return tokenizer
-
-    def __call__(self, text: str) -> bytes:
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        words = _WORD.findall(text)
-        for new in bundles(set(words).difference(self._known), CHARACTERS_PER_CALL):
-            self._known.update(zip(new, self._encode_each(new)))
-        return b"".join(map(self._known.__getitem__, words))
-
-    def _encode_each(self, words: list[str]) -> list[bytes]:
-        tokenizer = self._tokenizer
-        (found,) = tokenizer.encode_batch_fast([_SEPARATOR.join(words)], add_special_tokens=False)
-        ids = np.array(found.ids, ID_TYPE)
-        marks = [-1, *np.flatnonzero(ids == tokenizer.token_to_id(_SEPARATOR)).tolist(), len(ids)]
-        packed, width = ids.tobytes(), ids.itemsize
-        return [packed[(before + 1) * width : after * width] for before, after in pairwise(marks)]
-
-
 def chunk_spans(body: bytes) -> list[tuple[int, int]]:
     """Cut UTF-8 text by its content. Cuts fall between characters, near the end of some word."""
     cuts = [0]
@@ -94,23 +50,27 @@ def chunk_spans(body: bytes) -> list[tuple[int, int]]:
     return list(pairwise([*cuts, len(body)])) if body else []
 
 
-def stitch(pieces: Iterable[tuple[str, bytes]], encode: WordEncoder) -> bytes:
-    """The ids of a text, given its consecutive pieces and the ids of each piece on its own."""
-    before: list[str] = []
+def stitch(body: bytes, pieces: Iterable[tuple[int, int, bytes]], encoder: WordEncoder) -> bytes:
+    """The ids of a text, given the start, the end and the own ids of each of its pieces."""
+    bounds = word_bounds(body).tolist()
+
+    def words(start: int, end: int) -> list[bytes]:
+        inner = bounds[bisect_right(bounds, start) : bisect_left(bounds, end)]
+        places = pairwise([start, *inner, end]) if start < end else []
+        return encoder.words([body[first:last] for first, last in places])
+
     ids = bytearray()
-    for text, piece_ids in pieces:
-        after = _WORD.findall(text)
-        reach = 1
+    for start, end, piece_ids in pieces:
+        before, after, reach = bisect_left(bounds, start), bisect_right(bounds, start), 1
         while True:
-            tail, head = "".join(before[-reach:]), "".join(after[:reach])
-            window = encode(tail + head)
-            left_agrees = reach >= len(before) or window.startswith(encode(before[-reach]))
-            right_agrees = reach >= len(after) or window.endswith(encode(after[reach - 1]))
-            if left_agrees and right_agrees:
+            left = bounds[max(before - reach, 0)]
+            right = min(bounds[min(after + reach, len(bounds)) - 1], end)
+            tail, head, window = words(left, start), words(start, right), words(left, right)
+            if (left == 0 or window[0] == tail[0]) and (right == end or window[-1] == head[-1]):
                 break
             reach *= 2
-        ids[len(ids) - len(encode(tail)) :] = window + piece_ids[len(encode(head)) :]
-        before[-reach:] = _WORD.findall(tail + head) + after[reach:]
+        del ids[len(ids) - sum(map(len, tail)) :]
+        ids += b"".join(window) + piece_ids[sum(map(len, head)) :]
     return bytes(ids)
 
 
@@ -122,9 +82,9 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     a tokenizer whose tokens span words is refused with a ``ValueError``.
 
     Documents that share nothing are encoded where they are read. Only the others are shuffled, and
-    exact copies then lie side by side and are encoded once per task.
+    exact copies then lie side by side and are encoded once per batch.
     """
-    definition = _definition(tokenizer_file)
+    tokenizer = documents.sparkSession.sparkContext.broadcast(_load(tokenizer_file))
     texts = documents.select(document_id(), whole_text().cast("binary").alias("body"))
     repeats = stage(_repeated_chunks(texts), "bpe-repeats")
     shared = key_filter(repeats.where("first_text != last_text").select("chunk_hash"))
@@ -132,17 +92,17 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     sharing = key_filter(uses.select("text_hash").union(repeats.select("first_text")).distinct())
 
     def encode_unshared(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        encode = WordEncoder(definition)
+        encoder = WordEncoder(tokenizer.value)
         for batch in batches:
             own = batch.filter(~sharing.may_hold(_hashes(batch["body"].to_pylist())))
-            yield [own["doc_id"], [encode(body.decode()) for body in own["body"].to_pylist()]]
+            yield [own["doc_id"], encoder.texts(own["body"].to_pylist())]
 
     def keep_sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             yield batch.filter(sharing.may_hold(_hashes(batch["body"].to_pylist()))).columns
 
     sharers = map_batches(texts, keep_sharing, "doc_id long, body binary")
-    assembled = _assemble(sharers, _encoded_chunks(uses, definition), definition)
+    assembled = _assemble(sharers, _encoded_chunks(uses, tokenizer), tokenizer)
     return map_batches(texts, encode_unshared, _ENCODED).union(assembled)
 
 
@@ -174,17 +134,16 @@ def id_array(token_ids: Column) -> Column:
     )
 
 
-def _definition(tokenizer_file: str) -> str:
+def _load(tokenizer_file: str) -> Tokenizer:
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    definition = tokenizer.to_str()
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    probe = " ".join(["One of the  lines.\n\n\tIt's 12 34\nlong", *added, "end. "])
+    probe = " ".join(["One of the  lines.\n\n\tIt's 12 34\nlong", *added, "e.g., the end. "])
     expected = np.array(tokenizer.encode(probe, add_special_tokens=False).ids, ID_TYPE)
-    if WordEncoder(definition)(probe) != expected.tobytes():
+    if WordEncoder(tokenizer).texts([probe.encode()]) != [expected.tobytes()]:
         raise ValueError(f"The tokens of {tokenizer_file} depend on text beyond their own word.")
-    return definition
+    return tokenizer
 
 
 def _hashes(contents: Iterable[bytes]) -> np.ndarray:
@@ -237,14 +196,13 @@ def _uses(texts: DataFrame, shared: KeyFilter) -> DataFrame:
     )
 
 
-def _encoded_chunks(uses: DataFrame, definition: str) -> DataFrame:
+def _encoded_chunks(uses: DataFrame, tokenizer: Broadcast) -> DataFrame:
     """Per distinct text, its shared ``chunks`` in order. Each chunk is encoded once."""
 
     def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        encode = WordEncoder(definition)
+        encoder = WordEncoder(tokenizer.value)
         for batch in batches:
-            chunks = batch["chunk"].to_pylist()
-            yield [batch["chunk_id"], [encode(chunk.decode()) for chunk in chunks]]
+            yield [batch["chunk_id"], encoder.texts(batch["chunk"].to_pylist())]
 
     chunk_id = fingerprint(F.col("chunk")).alias("chunk_id")
     distinct = uses.select("chunk").distinct().select(chunk_id, "chunk")
@@ -256,29 +214,32 @@ def _encoded_chunks(uses: DataFrame, definition: str) -> DataFrame:
     )
 
 
-def _assemble(texts: DataFrame, chunks: DataFrame, definition: str) -> DataFrame:
+def _assemble(texts: DataFrame, chunks: DataFrame, tokenizer: Broadcast) -> DataFrame:
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        encode = WordEncoder(definition)
-        previous, ids = None, b""
+        encoder = WordEncoder(tokenizer.value)
         for batch in batches:
-            encoded = []
-            for _, body, shared in rows_of(batch):
-                if body != previous:
-                    previous, ids = body, stitch(_pieces(body, shared or [], encode), encode)
-                encoded.append(ids)
-            yield [batch["doc_id"], encoded]
+            bodies = batch["body"].to_pylist()
+            ids = _encode_around(dict(zip(bodies, batch["chunks"].to_pylist())), encoder)
+            yield [batch["doc_id"], [ids[body] for body in bodies]]
 
     keyed = texts.withColumn("text_id", fingerprint(F.col("body"))).hint("merge")
     joined = lookup(keyed, chunks, ["text_id"], "left")
     return map_batches(joined.select("doc_id", "body", "chunks"), assemble, _ENCODED)
 
 
-def _pieces(body: bytes, shared: list[dict], encode: WordEncoder) -> Iterator[tuple[str, bytes]]:
-    """A text's shared chunks and the stretches between them, each with its ids."""
-    place = 0
-    for chunk in [*shared, {"start": len(body), "end": len(body)}]:
-        if between := body[place : chunk["start"]].decode():
-            yield between, encode(between)
-        if inside := body[chunk["start"] : chunk["end"]].decode():
-            yield inside, chunk["ids"]
-        place = chunk["end"]
+def _encode_around(shared: dict[bytes, list | None], encoder: WordEncoder) -> dict[bytes, bytes]:
+    """The ids of texts with the given shared chunks. Only the stretches between are encoded."""
+    pieces = {
+        body: [(one["start"], one["end"], one["ids"]) for one in chunks or []]
+        for body, chunks in shared.items()
+    }
+    stretches = [
+        (body, before[1], after[0])
+        for body, known in pieces.items()
+        for before, after in pairwise([(0, 0), *known, (len(body), len(body))])
+        if before[1] < after[0]
+    ]
+    encoded = encoder.texts([body[start:end] for body, start, end in stretches])
+    for (body, start, end), ids in zip(stretches, encoded):
+        pieces[body].append((start, end, ids))
+    return {body: stitch(body, sorted(own), encoder) for body, own in pieces.items()}
