@@ -80,7 +80,7 @@ def train_language_model(
         set_aside[np.flatnonzero(classes == index)[4::5]] = True
 
     random = np.random.default_rng(seed)
-    passages = _Passages([_subwords([text])[0] for text in texts], classes, random)
+    passages = _Passages(texts, classes, random)
     embeddings, output = _descend(passages, np.flatnonzero(~set_aside), len(languages), random)
 
     unseen = np.flatnonzero(set_aside if set_aside.any() else ~set_aside)
@@ -139,18 +139,19 @@ def _subwords(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 class _Passages:
     """A source of passages from anywhere in the sampled texts."""
 
-    subwords: list[np.ndarray]
+    texts: Sequence[str]
     classes: np.ndarray
     random: np.random.Generator
 
     def draw(self, among: np.ndarray, count: int) -> tuple[list[np.ndarray], np.ndarray]:
         chosen = self.random.choice(among, count)
         lengths = np.exp(self.random.uniform(*np.log(PASSAGE_CHARACTERS), count)).astype(int)
-        bags = []
+        passages = []
         for index, length, place in zip(chosen, lengths, self.random.random(count)):
-            start = int(place * max(self.subwords[index].shape[1] - length, 0))
-            buckets = self.subwords[index][:, start : start + length]
-            bags.append(buckets[buckets > 0])
+            start = int(place * max(len(self.texts[index]) - length, 0))
+            passages.append(self.texts[index][start : start + length])
+        buckets, bounds = _subwords(passages)
+        bags = [own[own > 0] for own in np.split(buckets, bounds[1:-1], axis=1)]
         return bags, self.classes[chosen]
 
 

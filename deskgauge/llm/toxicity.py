@@ -19,7 +19,7 @@ from deskgauge.llm.characters import CHARACTERS_AT_ONCE, RollingHash, are_letter
 from deskgauge.llm.training import SampleBound, balanced_draw, binary_labels, text_sample
 from deskgauge.scratch import stage
 
-TRAINING_SAMPLE = SampleBound(rows=20_000, text_bytes=32 << 20)
+TRAINING_SAMPLE = SampleBound(rows=20_000, text_bytes=16 << 20)
 
 BUCKET_BITS = 22
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
@@ -235,7 +235,8 @@ def _fit(
         hazard = np.logaddexp(0, logits)
         total = np.bincount(text, copies * hazard).clip(1e-12, 50)
         blame = np.where(toxic, -1 / np.expm1(total), 1.0)[text] * copies * -np.expm1(-hazard)
-        slopes = np.bincount(feature, blame[sentence], len(features)) + doubt / (1 + parameters[:-1])
+        prior = doubt / (1 + parameters[:-1])
+        slopes = np.bincount(feature, blame[sentence], len(features)) + prior
         gradient = np.append(slopes, blame.sum())
 
         momentum += 0.1 * (gradient - momentum)

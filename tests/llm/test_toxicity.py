@@ -25,7 +25,8 @@ def model(spark):
         for key in range(400)
     ]
     labels = [*((key, int(key % 5 == 0)) for key in range(400)), (0, 0), (1, None), (None, 1)]
-    return toxicity.train_toxicity_model(table(spark, enumerate(texts)), table(spark, labels, LABELS))
+    documents = table(spark, enumerate(texts))
+    return toxicity.train_toxicity_model(documents, table(spark, labels, LABELS))
 
 
 def test_the_offending_sentence_is_located_at_the_end_of_a_long_text(spark, model):
@@ -33,7 +34,8 @@ def test_the_offending_sentence_is_located_at_the_end_of_a_long_text(spark, mode
     texts = [clean, clean + "Mito ZORGLE kana! Relo su.", "Kato.\nTomi brøxunheard"]
     scored = toxicity.score_toxicity(table(spark, enumerate(texts)), model).sort("doc_id").collect()
     assert [row.score > 0.7 for row in scored] == [False, True, True]
-    assert [[text[one.start : one.end] for one in row.sentences] for text, row in zip(texts, scored)] == [
+    spans = [[(one.start, one.end) for one in row.sentences] for row in scored]
+    assert [[text[start:end] for start, end in own] for text, own in zip(texts, spans)] == [
         [],
         ["Mito ZORGLE kana"],
         ["Tomi brøxunheard"],
@@ -59,7 +61,8 @@ def test_odd_and_repeated_rows_are_all_scored(spark, model):
 def test_labels_that_teach_nothing_give_a_valid_model(spark, labels):
     documents = table(spark, [(0, None), (1, "zorgle")])
     trained = toxicity.train_toxicity_model(documents, table(spark, labels, LABELS))
-    assert all(0 <= row.score < 0.5 for row in toxicity.score_toxicity(documents, trained).collect())
+    scored = toxicity.score_toxicity(documents, trained).collect()
+    assert all(0 <= row.score < 0.5 for row in scored)
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark):
