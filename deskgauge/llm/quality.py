@@ -108,7 +108,8 @@ def apply_quality_rules(
     are ignored, a document labelled both ways is good, and a signal equal to a cutoff passes.
     """
     measured = stage(measure(documents, stratum), "quality-counts")
-    labelled = lookup(measured.where("not base_failed"), binary_labels(labels, "quality"), ["doc_id"])
+    marks = binary_labels(labels, "quality")
+    labelled = lookup(measured.where("not base_failed"), marks, ["doc_id"])
     path = _path(labelled.where("not in_holdout"), rules)
     certified = _certify(
         labelled.where("in_holdout and label = 1"), path, max_false_rejection, 1 - confidence

@@ -10,6 +10,7 @@ import base64
 import hashlib
 import io
 import re
+import string
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -40,6 +41,7 @@ _READ_LAYOUT = (
     "record_id string, chunk_number long, headers map<string, string>, http_head binary,"
     " data binary, is_last boolean, bytes_so_far long, digest_so_far string, archive string"
 )
+_BASE32_DIGITS = string.ascii_uppercase + "234567"
 _GZIP_MEMBER = 16 + zlib.MAX_WBITS
 _LINE_BREAKS = str.maketrans({"\r": "%0D", "\n": "%0A"})
 
@@ -162,7 +164,7 @@ def read_archives(
         for bundle in bundles(rows, BATCH_BYTES, lambda row: 1024 + len(row[4] or b"")):
             yield zip(*bundle)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     return map_batches(files.select("_metadata.file_path"), read, _READ_LAYOUT)
 
 
@@ -233,7 +235,7 @@ def _base32(sha1_hex: Column) -> Column:
     """Ten hexadecimal digits make eight base32 ones."""
     parts = (F.conv(F.substring(sha1_hex, start, 10), 16, 32) for start in range(1, 40, 10))
     digits = F.concat(*(F.lpad(part, 8, "0") for part in parts))
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.translate(digits, (string.digits + string.ascii_uppercase)[:32], _BASE32_DIGITS)
 
 
 def _locate(address: str) -> tuple[FileSystem, str]:
@@ -248,7 +250,8 @@ def _write_records(chunks: Iterable[tuple], out: BinaryIO) -> int:
         if number == 0:
             member = zlib.compressobj(COMPRESSION_LEVEL, wbits=_GZIP_MEMBER)
             fields = (f"{name}: {value}" for name, value in headers if value is not None)
-            head = "\r\n".join(["WARC/1.1", *(one.translate(_LINE_BREAKS) for one in fields), "\r\n"])
+            lines = ["WARC/1.1", *(field.translate(_LINE_BREAKS) for field in fields)]
+            head = "\r\n".join([*lines, "", ""])
             out.write(member.compress(head.encode() + (http_head or b"")))
         out.write(member.compress(data))
         if is_last:

@@ -54,6 +54,7 @@ def words(dice: random.Random, count: int, syllables: str = "ka to mi re su na l
 def prose(dice: random.Random, sentences: int, **options: str) -> str:
     """Invented sentences, some of which end a line."""
     return "".join(
-        " ".join(words(dice, dice.randint(4, 14), **options)).capitalize() + dice.choice([". ", ".\n"])
+        " ".join(words(dice, dice.randint(4, 14), **options)).capitalize()
+        + dice.choice([". ", ".\n"])
         for _ in range(sentences)
     )

@@ -11,7 +11,10 @@ from deskgauge.llm import queries, secret_scan
 from tests.llm.corpus import ODD_TEXTS, table
 from tests.support import assert_same_rows
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = (
+    r"(?ai)(password|passwd|secret|token|api_?key)"
+    r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 PLAIN = [("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
 
 
