@@ -90,7 +90,7 @@ def risk_follow_up(
     earlier: Period = EARLIER_PERIOD,
     recent: Period = RECENT_PERIOD,
 ) -> DataFrame:
-    """Which users, devices and applications at risk are new, persist, have cleared or are unseen."""
+    """Which subjects at risk are new, persist, have cleared or no longer report."""
     feeds = read_periods(spark, data_dir, [earlier, recent], as_of, USERS, DEVICES, APPLICATIONS)
     return follow_up.follow_risks(*feeds, earlier, recent, as_of)
 

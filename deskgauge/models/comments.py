@@ -77,7 +77,8 @@ def _assign_topics(
     complaints: DataFrame, weights: DataFrame, store: training.ModelStore, topics: int
 ) -> DataFrame:
     """Fit and store the themes, and add each complaint's ``topic`` with its ``top_terms``."""
-    used = lookup(complaints.withColumn("term", F.explode_outer("words")), weights, ["term"], "left")
+    uses = complaints.select("sentiment_id", "week_start", F.explode_outer("words").alias("term"))
+    used = lookup(uses, weights, ["term"], "left")
     weighted = F.when(F.col("weight").isNotNull(), F.struct("term", "weight"))
     described = materialize(
         used.groupBy("sentiment_id", "week_start")

@@ -169,7 +169,8 @@ class KeyedTable:
         rows = stored.union(self._resolve_rejects(self._writes(_REJECTED, old, parts)))
         home = _new_name("parts")
         placed = self._routed(rows).withColumn("part", self.spec.part())
-        placed.hint("rebalance", "part").write.partitionBy("status", "part").parquet(self._path(home))
+        writer = placed.hint("rebalance", "part").write.partitionBy("status", "part")
+        writer.parquet(self._path(home))
 
         written = {part: home for part in self._parts_in(home)}
         self._made.update(f"{home}/{part}" for part in written)

@@ -96,4 +96,5 @@ class FileStore:
         self._table(spec).compact(expire_at=now)
 
     def _table(self, spec: TableSpec) -> KeyedTable:
-        return self._tables.setdefault(spec, KeyedTable(self._spark, self._root, self.spec_of(spec)))
+        table = KeyedTable(self._spark, self._root, self.spec_of(spec))
+        return self._tables.setdefault(spec, table)

@@ -42,15 +42,14 @@ def stream_parquet(
 class Table:
     """The Parquet table ``name`` under ``root``, optionally in folders by some columns.
 
-    With ``rebalance``, replacing shuffles the rows so that a small partition gets one file and a
-    large one is split over tasks. That pays unless there are only a few partitions.
+    Replacing shuffles the rows so that a small partition gets one file and a large one is split
+    over tasks.
     """
 
     spark: SparkSession
     root: str
     name: str
     partition_by: tuple[str, ...] = ()
-    rebalance: bool = True
 
     @property
     def path(self) -> str:
@@ -76,11 +75,6 @@ class Table:
         """Whether anything was ever written."""
         return filesystem.exists(self.spark, self.path)
 
-    def batch_ids(self) -> list[str]:
-        """The batches that ``append_batch`` has added."""
-        names = filesystem.list_names(self.spark, self.path)
-        return [name.removeprefix("batch=") for name in names if name.startswith("batch=")]
-
     def claim(self) -> None:
         """Mark the folder as a table of this library, or fail if something else is there."""
         mark = f"{self.root}/.{self.name}.table"
@@ -128,9 +122,9 @@ class Table:
         rows = materialize(rows.where(is_among(column, days)))
         self.replace_partitions(rows)
         for day in days.difference(days_in(rows, column)):
-            self.replace_with_no_rows(day, rows.drop(column).schema)
+            self._replace_with_no_rows(day, rows.drop(column).schema)
 
-    def replace_with_no_rows(self, partition: date | str, schema: StructType) -> None:
+    def _replace_with_no_rows(self, partition: date | str, schema: StructType) -> None:
         """Replace a partition whose new contents are empty, which a dynamic overwrite skips."""
         (column,) = self.partition_by
         path = f"{self.path}/{column}={partition}"
@@ -140,7 +134,7 @@ class Table:
 
     def _overwriter(self, rows: DataFrame, scope: str) -> DataFrameWriter:
         self.claim()
-        if self.partition_by and self.rebalance:
+        if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.partitionBy(*self.partition_by)
         return writer.mode("overwrite").option("partitionOverwriteMode", scope)

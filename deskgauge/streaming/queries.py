@@ -4,7 +4,7 @@ Each returns what its job has stored. With an ``output`` folder the tables and c
 there and a later call resumes; without one they go to working storage.
 
 The jobs that publish closed days must know whether the last delivery is complete. Without an
-``output`` it is, as nothing can follow. With one it may go on, unless the call says it is ``final``.
+``output`` it is, as nothing can follow. With one it may go on, unless the call says ``final``.
 """
 
 from datetime import date

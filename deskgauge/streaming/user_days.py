@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from deskgauge.feeds import APPLICATIONS, DEVICES, USERS
 from deskgauge.functions import rules
 from deskgauge.indicators import catalog, digest, risk
+from deskgauge.operators.cleaning import dated
 from deskgauge.operators.reshape import union_all
 from deskgauge.scratch import cached
 from deskgauge.session import concurrently
@@ -86,7 +87,7 @@ def _store_complaint_context(job: StreamJob, changed: DataFrame, batch_id: int)
     held = job.table(HELD_CONTEXT)
     known = changed.where("record_date is null and person is not null")
     gained = digest.complaint_context(
-        changed.where("record_date is not null and (new_complaint or new_device or new_application)")
+        dated(changed).where("new_complaint or new_device or new_application")
     )
     candidates = union_all([gained, held.rows().where("held")])
     checked = candidates.join(known.selectExpr("user_id", "true as known"), "user_id", "left")

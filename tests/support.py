@@ -95,7 +95,9 @@ def roc_area(outcomes: Iterable[tuple[bool, float]]) -> float:
     return float((hits > misses).mean() + (hits == misses).mean() / 2)
 
 
-def side_by_side(request: pytest.FixtureRequest, work: Callable[[str], object]) -> dict[str, Future]:
+def side_by_side(
+    request: pytest.FixtureRequest, work: Callable[[str], object]
+) -> dict[str, Future]:
     """For a fixture: do the work of each selected test's ``name`` ahead, several at a time.
 
     Tiny Spark jobs mostly wait for each other's planning, so this takes a fraction of the time.

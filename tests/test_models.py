@@ -180,7 +180,10 @@ def test_no_recurring_term_is_too_rare_for_a_topic(spark, folder, output):
     words = ["x" + "".join(letters) for letters in itertools.product("abc", repeat=8)]
     comments = [" ".join(words[start : start + 27]) for start in range(0, len(words), 27)] * 2
     folder.deliver(
-        *(response(sentiment_id=n, score_sentiment=1, comment=text) for n, text in enumerate(comments))
+        *(
+            response(sentiment_id=number, score_sentiment=1, comment=text)
+            for number, text in enumerate(comments)
+        )
     )
     store = ModelStore(spark, output, "topics")
     found = weekly_topics(*folder.clean(SENTIMENTS), store, 2).collect()

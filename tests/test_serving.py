@@ -60,7 +60,8 @@ def test_the_deployment_renews_what_gains_rows_and_leaves_no_former_winner(
     first_expiry = at(40) + TIME_TO_LIVE
     assert len(alive(catalog.RISKY_USERS, "user_id", first_expiry - timedelta(seconds=1))) == 3
     assert alive(catalog.RISKY_USERS, "user_id", first_expiry) == {"busy device", "new record"}
-    assert alive(catalog.COMPLAINT_CONTEXT, "user_id", first_expiry) == {"idle device", "busy device"}
+    with_context = alive(catalog.COMPLAINT_CONTEXT, "user_id", first_expiry)
+    assert with_context == {"idle device", "busy device"}
     assert alive(catalog.HEAVY_APPLICATIONS, "name", at(41)) == set("BCDE")
     assert (tmp_path / "store" / "people_at_risk").exists()
 

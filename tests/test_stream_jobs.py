@@ -93,7 +93,7 @@ def running_live(spark, job, *stages):
             outcome.result()
 
 
-def run_in_two_parts(spark, root, name, first, second):
+def run_in_two_parts(spark, root, first, second, name):
     """Run a job over some records, stop, resume with the others, and compare with one run."""
     folder, output = DataFolder(spark, root / name / "data"), str(root / name / "output")
     JOBS[name](spark, folder.deliver(*first).path, output)
@@ -112,7 +112,7 @@ def resumed_runs(request, spark, tmp_path_factory):
     for record in records:
         (first if record.arrived_at < at(12) else second).append(record)
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        return side_by_side(request, lambda name: run_in_two_parts(spark, root, name, first, second))
+        return side_by_side(request, partial(run_in_two_parts, spark, root, first, second))
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -125,10 +125,11 @@ def paced_runs(request, spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("paced")
     first = [*full_day(1), *full_day(2), *full_day(1, at(3), score=1), *full_day(3)]
     second = [*full_day(2, at(3, 20), score=2), *full_day(2, at(4), score=1), *full_day(4)]
-    with settings(spark, {"spark.sql.shuffle.partitions": "1"}), pytest.MonkeyPatch.context() as patch:
+    one_partition = settings(spark, {"spark.sql.shuffle.partitions": "1"})
+    with one_partition, pytest.MonkeyPatch.context() as patch:
         patch.setattr(lateness, "ROWS_PER_STEP", 1)
         patch.setattr(lateness, "BYTES_PER_BATCH", 9_000)
-        return side_by_side(request, lambda name: run_in_two_parts(spark, root, name, first, second))
+        return side_by_side(request, partial(run_in_two_parts, spark, root, first, second))
 
 
 @pytest.mark.parametrize("name", GATED_JOBS)

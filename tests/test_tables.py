@@ -98,7 +98,8 @@ def test_a_batch_of_one_day_and_its_compaction_leave_other_days_alone(spark, out
     table.upsert(days(spark, 2, 2), 1)
     table.compact()
     after = files_of(Path(output))
-    assert len(after) == 2 and [Path(name).parent.name for name in before & after] == ["part=2024-01-01"]
+    assert len(after) == 2
+    assert [Path(name).parent.name for name in before & after] == ["part=2024-01-01"]
     assert_same_rows(table.rows(), [(january(1), 1), (january(2), 2)])
     assert len(table.rows(["2024-01-02"]).inputFiles()) == 1
 

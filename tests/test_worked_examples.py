@@ -151,7 +151,9 @@ CASES = {
     ),
     "campaign_results": (
         [
-            response(sentiment_id=number, campaign_name="Pulse", score_sentiment=score, comment=text)
+            response(
+                sentiment_id=number, campaign_name="Pulse", score_sentiment=score, comment=text
+            )
             for number, score, text in [(1, 3, "old"), (1, 1, " "), (2, 2, "slow"), (3, 9, None)]
         ],
         [("Pulse", None, 3, 1, 3, 2, 4.0, 2.0, 1)],
@@ -186,12 +188,15 @@ CASES = {
     "disk_full_forecast": (
         [
             *(on(41 + step, device, disk_usage=80 + 2 * step) for step in range(5)),
-            *(on(15, device, disk_usage=1), on(46, device, disk_usage=1), on(45, device, disk_usage=101)),
+            *(on(day, device, disk_usage=usage) for day, usage in [(15, 1), (46, 1), (45, 101)]),
         ],
         [("d1", 5, 2.0, 90.0, 5.0)],
     ),
     "app_crash_anomalies": (
-        [on(day, application, crash_rate=rate) for day, rate in enumerate([0.1, 0.1, 0.2, 0.3, 0.3, 0.6], 1)],
+        [
+            on(day, application, crash_rate=rate)
+            for day, rate in enumerate([0.1, 0.1, 0.2, 0.3, 0.3, 0.6], 1)
+        ],
         [("a1", january(6), 0.6, 5, 0.2, math.sqrt(0.04 / 4), 4.0)],
     ),
     "dormant_applications": (
