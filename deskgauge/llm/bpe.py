@@ -10,7 +10,7 @@ Token ids travel packed as little-endian unsigned 32-bit integers, as training l
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -33,7 +33,6 @@ MIN_CHUNK_BYTES = 128
 CUT_BITS = 9  # One place in 512 is a cut.
 
 _WORD_END = re.compile(rb"\S[ \n]")
-_ENCODED = "doc_id long, token_ids binary"
 
 
 def chunk_spans(body: bytes) -> list[tuple[int, int]]:
@@ -74,8 +73,8 @@ def stitch(body: bytes, pieces: Iterable[tuple[int, int, bytes]], encoder: WordE
     return bytes(ids)
 
 
-def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Per document: ``doc_id`` and the packed ``token_ids`` of its whole text.
+def encode_documents(documents: DataFrame, tokenizer_file: str, decode: bool = False) -> DataFrame:
+    """Per document: ``doc_id``, its packed ``token_ids`` and, if asked for, those ``decoded``.
 
     The ids are those of the ``tokenizers`` library without added special tokens, truncation or
     padding. A null or empty text has none. ``tokenizer_file`` is read where the application runs;
@@ -84,26 +83,41 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     Documents that share nothing are encoded where they are read. Only the others are shuffled, and
     exact copies then lie side by side and are encoded once per batch.
     """
-    tokenizer = documents.sparkSession.sparkContext.broadcast(_load(tokenizer_file))
+    loaded = _load(tokenizer_file)
+    tokenizer = documents.sparkSession.sparkContext.broadcast(loaded)
+    decoder = _decoder(loaded) if decode else None
     texts = documents.select(document_id(), whole_text().cast("binary").alias("body"))
     repeats = stage(_repeated_chunks(texts), "bpe-repeats")
     shared = key_filter(repeats.where("first_text != last_text").select("chunk_hash"))
     uses = stage(_uses(texts, shared), "bpe-uses")
     sharing = key_filter(uses.select("text_hash").union(repeats.select("first_text")).distinct())
 
+    def output(doc_ids: pa.Array, ids: list[bytes]) -> list:
+        return [doc_ids, ids, list(map(decoder, ids))] if decoder else [doc_ids, ids]
+
     def encode_unshared(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         encoder = WordEncoder(tokenizer.value)
         for batch in batches:
             own = batch.filter(~sharing.may_hold(_hashes(batch["body"].to_pylist())))
-            yield [own["doc_id"], encoder.texts(own["body"].to_pylist())]
+            yield output(own["doc_id"], encoder.texts(own["body"].to_pylist()))
 
     def keep_sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             yield batch.filter(sharing.may_hold(_hashes(batch["body"].to_pylist()))).columns
 
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        encoder = WordEncoder(tokenizer.value)
+        for batch in batches:
+            bodies = batch["body"].to_pylist()
+            ids = _encode_around(dict(zip(bodies, batch["chunks"].to_pylist())), encoder)
+            yield output(batch["doc_id"], [ids[body] for body in bodies])
+
     sharers = map_batches(texts, keep_sharing, "doc_id long, body binary")
-    assembled = _assemble(sharers, _encoded_chunks(uses, tokenizer), tokenizer)
-    return map_batches(texts, encode_unshared, _ENCODED).union(assembled)
+    sharers = sharers.withColumn("text_id", fingerprint(F.col("body"))).hint("merge")
+    supplied = lookup(sharers, _encoded_chunks(uses, tokenizer), ["text_id"], "left")
+    layout = "doc_id long, token_ids binary" + (", decoded string" if decode else "")
+    unshared = map_batches(texts, encode_unshared, layout)
+    return unshared.union(map_batches(supplied, assemble, layout))
 
 
 def decoded_text(token_ids: Column, tokenizer_file: str) -> Column:
@@ -111,18 +125,8 @@ def decoded_text(token_ids: Column, tokenizer_file: str) -> Column:
 
     Null decodes like no ids at all, and ids outside the vocabulary are passed over.
     """
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    vocabulary = tokenizer.get_vocab()
-    tokens = np.full(max(vocabulary.values()) + 2, None, object)
-    tokens[list(vocabulary.values())] = np.array(list(vocabulary), object)
-    decoder = tokenizer.decoder
-
-    def decode(packed: bytes | None) -> str:
-        pieces = tokens.take(np.frombuffer(packed or b"", ID_TYPE), mode="clip").tolist()
-        known = list(filter(None, pieces))
-        return decoder.decode(known) if decoder else " ".join(known)
-
-    return map_column(token_ids, lambda batch: list(map(decode, batch.to_pylist())), "string")
+    decoder = _decoder(Tokenizer.from_file(tokenizer_file))
+    return map_column(token_ids, lambda batch: list(map(decoder, batch.to_pylist())), "string")
 
 
 def id_array(token_ids: Column) -> Column:
@@ -146,6 +150,20 @@ def _load(tokenizer_file: str) -> Tokenizer:
     return tokenizer
 
 
+def _decoder(tokenizer: Tokenizer) -> Callable[[bytes | None], str]:
+    vocabulary = tokenizer.get_vocab()
+    tokens = np.full(max(vocabulary.values()) + 2, None, object)
+    tokens[list(vocabulary.values())] = np.array(list(vocabulary), object)
+    joiner = tokenizer.decoder
+
+    def decode(packed: bytes | None) -> str:
+        pieces = tokens.take(np.frombuffer(packed or b"", ID_TYPE), mode="clip").tolist()
+        known = list(filter(None, pieces))
+        return joiner.decode(known) if joiner else " ".join(known)
+
+    return decode
+
+
 def _hashes(contents: Iterable[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, contents), np.uint64).view(np.int64)
 
@@ -214,19 +232,6 @@ def _encoded_chunks(uses: DataFrame, tokenizer: Broadcast) -> DataFrame:
     )
 
 
-def _assemble(texts: DataFrame, chunks: DataFrame, tokenizer: Broadcast) -> DataFrame:
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        encoder = WordEncoder(tokenizer.value)
-        for batch in batches:
-            bodies = batch["body"].to_pylist()
-            ids = _encode_around(dict(zip(bodies, batch["chunks"].to_pylist())), encoder)
-            yield [batch["doc_id"], [ids[body] for body in bodies]]
-
-    keyed = texts.withColumn("text_id", fingerprint(F.col("body"))).hint("merge")
-    joined = lookup(keyed, chunks, ["text_id"], "left")
-    return map_batches(joined.select("doc_id", "body", "chunks"), assemble, _ENCODED)
-
-
 def _encode_around(shared: dict[bytes, list | None], encoder: WordEncoder) -> dict[bytes, bytes]:
     """The ids of texts with the given shared chunks. Only the stretches between are encoded."""
     pieces = {
@@ -242,4 +247,7 @@ def _encode_around(shared: dict[bytes, list | None], encoder: WordEncoder) -> di
     encoded = encoder.texts([body[start:end] for body, start, end in stretches])
     for (body, start, end), ids in zip(stretches, encoded):
         pieces[body].append((start, end, ids))
-    return {body: stitch(body, sorted(own), encoder) for body, own in pieces.items()}
+    return {
+        body: own[0][2] if len(own) == 1 else stitch(body, sorted(own), encoder)
+        for body, own in pieces.items()
+    }

@@ -4,13 +4,10 @@ The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as Parq
 operator's output is bulky, its query returns counts and digests of it.
 """
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskgauge.llm import (
-    bpe,
     jaccard,
     language,
     mixing,
@@ -21,16 +18,13 @@ from deskgauge.llm import (
     url_filter,
     warc,
 )
+from deskgauge.llm.defaults import default_draw, encode_with_digests, read_table
 from deskgauge.llm.shingles import Similarity
 from deskgauge.llm.training import in_fold
 from deskgauge.llm.url_filter import ALLOW, BLOCK, UrlRule
 from deskgauge.scratch import output_folder
 
-TOKENIZER_NAME = "word_bpe_49k.json"
 TOXIC_FROM = 0.7
-SOURCE_WEIGHTS = (3, 1, 2)
-MIX_BUDGET = 1.5
-MAX_COPIES = 2
 CLOSE_COPY = Similarity(words=4, threshold=0.85)
 QUERY_SPACING = 20
 NEIGHBOURS = 20
@@ -43,38 +37,9 @@ URL_RULES = (
 )
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def default_tokenizer() -> str:
-    """The tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-
-
-def with_token_digests(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Encoded documents with their token count and the digests of their ids and decoded text."""
-    return encoded.select(
-        "doc_id",
-        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded_text(F.col("token_ids"), tokenizer_file), 256).alias("decoded_sha256"),
-        "token_ids",
-    )
-
-
-def default_draw(documents: DataFrame) -> DataFrame:
-    """A mix of one and a half times the corpus, with no document more than twice."""
-    stock = mixing.inventory(documents)
-    weights = mixing.cyclic_weights(stock, SOURCE_WEIGHTS)
-    return mixing.draw(stock, mixing.source_targets(stock, weights, MIX_BUDGET, MAX_COPIES))
-
-
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of their decoded text."""
-    encoded = bpe.encode_documents(read_table(spark, data_dir, "documents"), default_tokenizer())
-    return with_token_digests(encoded, default_tokenizer()).drop("token_ids")
+    return encode_with_digests(read_table(spark, data_dir, "documents")).drop("token_ids")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
