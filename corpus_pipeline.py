@@ -8,7 +8,7 @@ further columns and an empty table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskgauge.llm import bpe, jaccard, language, mixing, queries, secret_scan
+from deskgauge.llm import defaults, jaccard, language, mixing, secret_scan
 from deskgauge.scratch import stage
 
 
@@ -31,13 +31,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave documents out or give them a second row, until each source has its share of words."""
-    return mixing.take(docs, queries.default_draw(docs))
+    return mixing.take(docs, defaults.default_draw(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row of the mix: the packed token ids, their count, and digests of ids and decoding."""
-    tokenizer_file = queries.default_tokenizer()
-    return queries.with_token_digests(bpe.encode_documents(docs, tokenizer_file), tokenizer_file)
+    return defaults.encode_with_digests(docs)
 
 
 STAGES = [
@@ -51,7 +50,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a data folder's documents. Each reads its predecessor's Parquet."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    docs = defaults.read_table(spark, sf_dir, "documents")
     for name, step in STAGES:
         docs = stage(step(spark, docs, sf_dir), name)
     return docs
