@@ -3,7 +3,7 @@
 Each returns what its job has stored. With an ``output`` folder the tables and checkpoints stay
 there and a later call resumes; without one they go to working storage.
 
-The jobs that publish closed days must know whether the last delivery is complete. Without an
+The jobs that close days by delivery must know whether the last delivery is complete. Without an
 ``output`` it is, as nothing can follow. With one it may go on, unless the call says ``final``.
 """
 
@@ -63,17 +63,24 @@ def stream_feed_health(spark: SparkSession, data_dir: str, output: str | None =
     return monitoring.run_feed_health(_topics(spark, data_dir), _run(spark, output)).rows()
 
 
-def stream_late_data(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_late_data(
+    spark: SparkSession, data_dir: str, output: str | None = None, final: bool = False
+) -> DataFrame:
     """Per feed and day, how many rows came in time or too late, and whether the day is closed."""
-    return cross_feed.run_late_data_audit(_feeds(spark, data_dir, *FEEDS), _run(spark, output))
+    feeds = _feeds(spark, data_dir, *FEEDS)
+    return cross_feed.run_late_data_audit(feeds, _run(spark, output, final))
 
 
 def stream_join(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: date = REPORT_DATE,
+    final: bool = False,
 ) -> DataFrame:
     """Users at risk, emitted as their user, device and application records meet."""
     feeds = _feeds(spark, data_dir, USERS, DEVICES, APPLICATIONS)
-    return cross_feed.run_risk_matches(feeds, _run(spark, output), as_of)
+    return cross_feed.run_risk_matches(feeds, _run(spark, output, final), as_of)
 
 
 def stream_join_agg(

@@ -1,5 +1,6 @@
 """Noticing devices that stop reporting, and when they come back."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -12,6 +13,8 @@ from deskgauge.sources.keyed_table import TableSpec
 from deskgauge.streaming.runner import StreamJob, StreamRun
 
 SILENCE_LIMIT = timedelta(hours=168)
+# All devices are looked at so many times while the stream advances by one limit.
+REVIEWS_PER_LIMIT = 7
 
 SILENCES = TableSpec(
     "device_silences",
@@ -20,10 +23,12 @@ SILENCES = TableSpec(
 )
 LAST_MESSAGES = TableSpec(
     "device_last_messages",
-    "device_id string, arrived_at timestamp, reported boolean",
+    "device_id string, heard bigint, reported int",
     key=("device_id",),
+    prefer=("-heard", "-reported"),
     internal=True,
 )
+QUIET_DEVICES = replace(LAST_MESSAGES, name="quiet_devices", prefer=())
 
 
 def run_silence_watch(
@@ -33,29 +38,58 @@ def run_silence_watch(
 
     A silence is stored as soon as the stream has moved that far past the device's last message,
     and gets its ``resumed_at`` when the next one arrives. Batches must come in arrival order.
-
-    The one row of state per device is kept in a table. Timers in the state store would follow the
-    watermark, which is coarser than the arrival times and a batch behind them.
     """
-    gap = limit // timedelta(microseconds=1)
-    heard, is_last = F.unix_micros("last_heard"), F.isnull("resumed_at")
     with StreamJob(devices.sparkSession, run) as job:
-        silences, last_messages = job.table(SILENCES), job.table(LAST_MESSAGES)
-
-        def advance(messages: DataFrame, batch_id: int) -> None:
-            with cached(_spells(union_all([last_messages.rows(), messages]), gap)) as spells:
-                stream_end = F.lit(spells.agg(F.max(heard)).first()[0])
-                silent = F.coalesce(F.unix_micros("resumed_at"), stream_end) - heard > gap
-                is_news = ~(is_last & holds(F.col("reported") == silent))
-                # Silences go first, so that a failure between the two writes cannot lose one.
-                job.upsert(silences, spells.where(is_news & silent), batch_id)
-                state = {"arrived_at": F.col("last_heard"), "reported": silent}
-                changed = spells.where(is_news & is_last).withColumns(state)
-                job.upsert(last_messages, changed, batch_id)
-
+        watch = _Watch(job, limit // timedelta(microseconds=1))
         arrivals = devices.select("device_id", "arrived_at")
-        job.for_each_batch(SILENCES.name, arrivals, "append", advance)
-    return silences.rows()
+        job.for_each_batch(SILENCES.name, arrivals, "append", watch.advance)
+    return job.table(SILENCES).rows()
+
+
+class _Watch:
+    """Follows each device's last message in tables. Times are in microseconds.
+
+    Timers in the state store would follow the watermark, which is coarser than the arrival times
+    and a batch behind them. Instead, a review of all devices lists the quiet ones, which could be
+    silent by some horizon. Until the stream reaches that, a trigger reads only this short list.
+    """
+
+    def __init__(self, job: StreamJob, gap: int):
+        self._job = job
+        self._gap = gap
+        self._horizon: int | None = None
+        self._stream_end: int | None = None
+
+    def advance(self, messages: DataFrame, batch_id: int) -> None:
+        job, heard, is_last = self._job, F.unix_micros("last_heard"), F.isnull("resumed_at")
+        is_review = not self._is_within_horizon(messages)
+        known = job.table(LAST_MESSAGES if is_review else QUIET_DEVICES).rows()
+        known = known.selectExpr(
+            "device_id", "timestamp_micros(heard) as arrived_at", "boolean(reported) as reported"
+        )
+        with cached(_spells(union_all([known, messages]), self._gap)) as spells:
+            (end,) = spells.agg(F.greatest(F.max(heard), F.lit(self._stream_end))).first()
+            if end is None:
+                return
+            self._stream_end = end
+            if is_review:
+                self._horizon = end + self._gap // REVIEWS_PER_LIMIT
+
+            silent = F.coalesce(F.unix_micros("resumed_at"), F.lit(end)) - heard > self._gap
+            is_news = ~(is_last & holds(F.col("reported") == silent))
+            state = {"heard": heard, "reported": silent.cast("int")}
+            # Silences go first, so that a failure between the writes cannot lose one.
+            job.upsert(job.table(SILENCES), spells.where(is_news & silent), batch_id)
+            changed = spells.where(is_news & is_last).withColumns(state)
+            job.upsert(job.table(LAST_MESSAGES), changed, batch_id)
+            quiet = spells.where(is_last & (heard < self._horizon - self._gap))
+            job.table(QUIET_DEVICES).replace(quiet.withColumns(state))
+
+    def _is_within_horizon(self, messages: DataFrame) -> bool:
+        if self._horizon is None:
+            return False
+        covered = F.unix_micros("arrived_at").between(self._horizon - self._gap, self._horizon)
+        return messages.where(~covered).isEmpty()
 
 
 def _spells(messages: DataFrame, gap: int) -> DataFrame:

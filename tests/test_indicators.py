@@ -5,13 +5,15 @@ from datetime import date, datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from deskgauge.analytics import irritants
 from deskgauge.cli import package_queries
 from deskgauge.feeds import DEVICES, FEEDS, SENTIMENTS, USERS
 from deskgauge.functions.periods import Between
 from deskgauge.indicators import digest, queries, risk, satisfaction
+from deskgauge.operators.joins import lookup
 from deskgauge.sources.tables import Table
 from tests.records import DAY, application, device, january, response, user
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, settings
 
 
 def test_a_user_is_active_for_five_idle_days(spark, folder):
@@ -131,6 +133,43 @@ def test_indicators_stay_in_the_jvm_and_spread_their_work(spark, messy, name):
         assert operator not in plan
 
 
+@pytest.mark.parametrize("name", ["sentiment_tech_correlation", "irritant_ranking"])
+def test_a_dominant_user_is_split_over_tasks_without_the_librarys_settings(
+    spark, monkeypatch, name
+):
+    person = F.when(F.col("id") % 2 == 0, "shared").otherwise(F.col("id").cast("string"))
+    label, number = F.col("id").cast("string"), F.col("id").cast("int")
+    records = spark.range(20_000, numPartitions=8).withColumns(
+        {"user_id": person, "record_date": F.lit(DAY), "score_sentiment": F.lit(1)}
+        | dict.fromkeys(["model", "os", "name"], label)
+        | dict.fromkeys(["cpu_usage", "ram_usage", "total_active_days"], number)
+    )
+    joins = []
+
+    def noted_lookup(*arguments):
+        joins.append(lookup(*arguments))
+        return joins[-1]
+
+    plain_but_small = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, plain_but_small):
+        if name == "irritant_ranking":
+            monkeypatch.setattr(irritants, "lookup", noted_lookup)
+            irritants.rank_irritants(records, records, records)
+        else:
+            monkeypatch.setattr(satisfaction, "lookup", noted_lookup)
+            users = records.selectExpr("user_id as id")
+            satisfaction.negative_feedback_context(users, records, records, records)
+        assert len(joins[0].collect()) == 40_000
+        assert "skew=true" in physical_plan(joins[0])
+
+
 def test_only_the_columns_in_use_are_read(spark, messy):
     plan = physical_plan(queries.sum_crash_rate(spark, messy.path))
     assert "description" not in plan and "cpu_consumption" not in plan

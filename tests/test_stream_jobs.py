@@ -18,7 +18,7 @@ from deskgauge.indicators import catalog
 from deskgauge.sources.dataset import REPORT_DATE, stream_clean, stream_messages
 from deskgauge.sources.keyed_table import KeyedTable
 from deskgauge.sources.tables import Table
-from deskgauge.streaming import cross_feed, feed_jobs, lateness, queries
+from deskgauge.streaming import cross_feed, feed_jobs, lateness, queries, silence
 from deskgauge.streaming.runner import StreamRun
 from tests.records import (
     DAY,
@@ -34,8 +34,7 @@ from tests.records import (
 from tests.support import assert_matches_sql, assert_same_rows, files_of, settings, side_by_side
 
 JOBS = package_queries("streaming")
-CLOSING_JOBS = ["stream_join_agg", "cross_feed_stream_job"]
-GATED_JOBS = ["stream_late_data", "stream_join", *CLOSING_JOBS]
+GATED_JOBS = ["stream_late_data", "stream_join", "stream_join_agg", "cross_feed_stream_job"]
 
 
 @pytest.fixture(autouse=True)
@@ -97,7 +96,7 @@ def run_in_two_parts(spark, root, first, second, name):
     """Run a job over some records, stop, resume with the others, and compare with one run."""
     folder, output = DataFolder(spark, root / name / "data"), str(root / name / "output")
     JOBS[name](spark, folder.deliver(*first).path, output)
-    ending = {"final": True} if name in CLOSING_JOBS else {}
+    ending = {"final": True} if name in GATED_JOBS else {}
     result = JOBS[name](spark, folder.deliver(*second).path, output, **ending)
     assert_matches_sql(result, folder.path, definition(name))
     return Path(output)
@@ -263,7 +262,7 @@ def test_wrong_clocks_neither_lose_rows_nor_close_days(spark, folder, output):
 
 def test_the_join_keeps_no_state_for_closed_days(spark, folder, output):
     folder.deliver(*full_day(1), *full_day(2), *full_day(3))
-    assert queries.stream_join(spark, folder.path, output).count() == 3
+    assert queries.stream_join(spark, folder.path, output, final=True).count() == 3
     checkpoint = StreamRun(output).checkpoint("risk_matches")
     state = spark.read.format("statestore").option("joinSide", "right").load(checkpoint)
     assert_same_rows(state.select("value.day").distinct(), [(naive(at(3, 0)),)])
@@ -331,6 +330,25 @@ def test_a_silence_is_reported_when_due_and_completed_on_return(spark, folder, o
         assert_same_rows(queries.stream_silent_devices(spark, folder.path, output), expected)
 
 
+def test_between_reviews_a_live_silence_watch_reads_only_quiet_devices(
+    spark, folder, output, monkeypatch
+):
+    read, rows = [], KeyedTable.rows
+    monkeypatch.setattr(KeyedTable, "rows", lambda table: read.append(table.spec) or rows(table))
+    (devices,) = stream_clean(spark, folder.path, DEVICES)
+    job = partial(silence.run_silence_watch, devices, StreamRun(output, "100 milliseconds"))
+
+    folder.deliver(device(arrived_at=at(1)), device(device_id="busy", arrived_at=at(8, 6)))
+    with running_live(spark, job, "device_silences") as settle:
+        for name, hour in [("busy", 13), ("d1", 20)]:
+            settle()
+            folder.deliver(device(device_id=name, arrived_at=at(8, hour)))
+        settle()
+    assert read.count(silence.LAST_MESSAGES) == 1
+    silences = KeyedTable(spark, output, silence.SILENCES).rows()
+    assert_same_rows(silences, [("d1", naive(at(1)), naive(at(8, 20)))])
+
+
 def test_a_complaint_is_shown_at_once_and_gains_crashes_at_both_ends_of_its_day(
     spark, folder, output
 ):
