@@ -97,7 +97,8 @@ class GroupedPrefixJoin:
         group_pairs = group_pairs.union(crowded.select("group_id", "group_id")).distinct()
         members = self._members.select("group_id", *_MEMBER)
         leaders = members.groupBy("group_id").agg(F.min(F.struct(*_MEMBER)).alias("leader"))
-        led = lookup(group_pairs, _other(leaders.select("group_id", "leader.*")), ["other_group_id"])
+        leaders = _other(leaders.select("group_id", "leader.*"))
+        led = lookup(group_pairs, leaders, ["other_group_id"])
         return members.join(led, "group_id").where("text_id != other_text_id")
 
     def _pairs_between(self, members: DataFrame) -> DataFrame:
@@ -133,7 +134,8 @@ class GroupedPrefixJoin:
     def _verify(self, pairs: DataFrame) -> DataFrame:
         """The similar ones among pairs of members. Only texts that pass by signature are read."""
         similarity, sizes = self._similarity, F.expr("size + other_size")
-        most = F.shiftright(sizes - least_difference(F.col("signature"), F.col("other_signature")), 1)
+        difference = least_difference(F.col("signature"), F.col("other_signature"))
+        most = F.shiftright(sizes - difference, 1)
         likely = pairs.where(similarity.is_reached(most, sizes)).select(*_PAIR)
         candidates = stage(likely, "jaccard-candidates")
         if candidates.isEmpty():
@@ -209,7 +211,8 @@ def drop_near_duplicates(
     rooted = stage(classes, "jaccard-classes")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_id"))
     crowded = rooted.groupBy("root").agg(first.alias("keeper"), F.count("*").alias("rows"))
-    decided = lookup(rooted.select("root", "text_id").distinct(), crowded.where("rows > 1"), ["root"])
+    texts = rooted.select("root", "text_id").distinct()
+    decided = lookup(texts, crowded.where("rows > 1"), ["root"])
     decided = stage(decided.select("text_id", "keeper"), "jaccard-keepers")
 
     rows = documents.select(F.struct("*").alias("document"), document_id(), _text_id())

@@ -20,7 +20,7 @@ from xxhash import xxh3_64_intdigest
 from deskgauge.llm.batches import bundles, map_batches
 from deskgauge.llm.characters import MULTIPLIER, sorted_distinct
 
-SIGNATURE_BITS = 1024
+MIN_SIGNATURE_BITS = 512
 SKETCH_SLOTS = 1 << 21
 SHINGLES_PER_TALLY = 1 << 22
 
@@ -77,15 +77,16 @@ def profile(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Replace the ``body`` of ``(doc_id, text_id, body)`` by ``size``, ``prefix``, ``signature``.
 
     Each shingle flips one bit of the signature, so two signatures differ in no more bits than
-    their sets do in shingles.
+    their sets do in shingles. Its length is a power of two that grows with the set.
     """
     classes = _frequency_classes(texts, similarity)
 
     def describe(body: bytes) -> tuple:
         hashes = similarity.hashes(body)
-        rank = classes[hashes % SKETCH_SLOTS].astype(np.uint64)
+        rank = classes[(hashes & (SKETCH_SLOTS - 1)).view(np.int64)].astype(np.uint64)
         tokens = np.sort(rank << _HASH_BITS | hashes >> (64 - _HASH_BITS)).view(np.int64)
-        flips = np.bincount((hashes % SIGNATURE_BITS).view(np.int64), minlength=SIGNATURE_BITS)
+        bits = max(1 << len(hashes).bit_length(), MIN_SIGNATURE_BITS)
+        flips = np.bincount((hashes & (bits - 1)).view(np.int64), minlength=bits)
         prefix = tokens[: similarity.prefix_length(len(tokens))]
         return len(tokens), prefix, np.packbits(flips & 1).view(np.int64)
 
@@ -100,8 +101,18 @@ def profile(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def least_difference(signature: Column, other: Column) -> Column:
     """A lower bound on the number of shingles that only one of two sets has."""
-    words = range(SIGNATURE_BITS // 64)
-    return sum(F.bit_count(signature[word].bitwiseXOR(other[word])) for word in words)
+    # Folded onto the shorter length, a signature is the one that its set has at that length.
+    length, both = F.least(F.size(signature), F.size(other)), F.size(signature) + F.size(other)
+
+    def word(at: Column) -> Column:
+        return F.coalesce(F.get(signature, at), F.get(other, at - F.size(signature)))
+
+    def add_column(total: Column, first: Column) -> Column:
+        places, zero = F.sequence(first, both - 1, length), F.lit(0).cast("long")
+        folded = F.aggregate(places, zero, lambda bits, at: bits.bitwiseXOR(word(at)))
+        return total + F.bit_count(folded)
+
+    return F.aggregate(F.sequence(F.lit(0), length - 1), F.lit(0), add_column)
 
 
 def _frequency_classes(texts: DataFrame, similarity: Similarity) -> np.ndarray:
