@@ -17,11 +17,6 @@ from deskgauge.definitions import with_definitions
 from deskgauge.feeds import FEEDS
 from deskgauge.sources.keyed_table import TableSpec
 
-TABLES = [
-    *(f"{feed.entity}_{form}" for feed in FEEDS for form in ("feed", "topic")),
-    "export_files",
-]
-
 
 def data_folder(scale: str) -> str:
     """The shared test tables of one scale."""
@@ -31,11 +26,9 @@ def data_folder(scale: str) -> str:
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each table of a data folder."""
     database = duckdb.connect()
-    for table in TABLES:
-        path = Path(data_dir, f"{table}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return database
 
 
