@@ -5,10 +5,11 @@ from itertools import combinations
 
 import pytest
 
+from deskgauge.definitions import definition
 from deskgauge.llm import jaccard, key_filter, queries
 from deskgauge.llm.shingles import Similarity
-from tests.llm.corpus import ODD_TEXTS, WORD, shared_rows, table, words
-from tests.support import assert_same_rows, data_folder
+from tests.llm.corpus import ODD_TEXTS, WORD, table, words
+from tests.support import assert_matches_sql, assert_same_rows, data_folder
 
 ASCII_LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 
@@ -101,6 +102,6 @@ def test_an_impossible_threshold_is_refused():
 
 
 def test_the_query_finds_the_classes_of_the_shared_documents(spark):
-    shared = [(row["doc_id"], row["text"]) for row in shared_rows("documents", "sf0.001")]
-    found = queries.close_copy_classes(spark, data_folder("sf0.001"))
-    assert_same_rows(found, expected_classes(shared, 4, 85))
+    data_dir = data_folder("sf0.01")
+    found = queries.close_copy_classes(spark, data_dir)
+    assert_matches_sql(found, data_dir, definition("close_copy_classes"))

@@ -10,9 +10,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
+from deskgauge.definitions import definition
 from deskgauge.llm import queries, warc
 from tests.llm.corpus import ODD_TEXTS, prose, table
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, data_folder
 
 PAGES = "page_id long, url string, html string"
 # Made up for the test: a payload that looks like the end of a record and the start of another.
@@ -102,3 +103,9 @@ def test_a_plain_archive_of_another_writer_is_read_unless_cut_short(spark, tmp_p
 def test_an_empty_table_gives_no_archive(spark, tmp_path):
     table(spark, [], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     assert queries.archived_pages(spark, str(tmp_path)).count() == 0
+
+
+def test_the_query_archives_the_shared_pages(spark):
+    data_dir = data_folder("sf0.01")
+    records = queries.archived_pages(spark, data_dir)
+    assert_matches_sql(records, data_dir, definition("archived_pages"))
