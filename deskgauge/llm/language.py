@@ -29,6 +29,8 @@ LEARNING_RATE = 0.5
 CALIBRATION_PASSAGES = 4_000
 # Training and calibration see passages of these lengths, so that short texts are judged well too.
 PASSAGE_CHARACTERS = (8, 400)
+# Limits of the rejection threshold, on a scale from chance at 0 to certainty at 1.
+THRESHOLD_RANGE = (0.25, 0.5)
 
 _PREDICTION = "lang_pred string, score double, rejected boolean"
 
@@ -59,13 +61,14 @@ class LanguageModel:
 def train_language_model(
     documents: DataFrame,
     sample: SampleBound = TRAINING_SAMPLE,
-    max_error: float = 0.01,
+    max_false_rejection: float = 0.01,
     seed: int = 0,
 ) -> LanguageModel:
     """Fit a model to a bounded ``sample`` of the documents that have a ``lang`` and a letter.
 
-    The rejection threshold is the lowest at which at most ``max_error`` of the accepted
-    calibration passages are wrong, and at least halfway between chance and certainty.
+    The rejection threshold is the score below which lie ``max_false_rejection`` of the calibration
+    passages that the model gets right, held within ``THRESHOLD_RANGE``. Wrong labels and mixed
+    documents therefore cannot drive it up.
     """
     examples = documents.select(whole_text().alias("text"), F.col("lang").alias("label"))
     texts, labels = text_sample(
@@ -87,7 +90,7 @@ def train_language_model(
     bags, truth = passages.draw(unseen, CALIBRATION_PASSAGES)
     logits = np.array([embeddings[bag].sum(axis=0) / max(len(bag), 1) for bag in bags]) @ output
     temperature = _temperature(logits, truth)
-    threshold = _threshold(_softmax(logits / temperature), truth, max_error)
+    threshold = _threshold(_softmax(logits / temperature), truth, max_false_rejection)
     if len(languages) < DIMENSIONS:
         # The mean commutes with the output layer, and narrower rows are faster to add up.
         embeddings, output = embeddings @ output, np.eye(len(languages))
@@ -190,9 +193,8 @@ def _temperature(logits: np.ndarray, truth: np.ndarray) -> float:
     return float(min(np.geomspace(0.5, 20, 60), key=surprise))
 
 
-def _threshold(chances: np.ndarray, truth: np.ndarray, max_error: float) -> float:
-    confidence = chances.max(axis=1)
-    order = np.argsort(-confidence)
-    errors = np.cumsum((chances.argmax(axis=1) != truth)[order]) / np.arange(1, len(order) + 1)
-    lowest = confidence[order][errors <= max_error].min(initial=1.0)
-    return float(max(lowest, (1 + 1 / chances.shape[1]) / 2))
+def _threshold(chances: np.ndarray, truth: np.ndarray, max_false_rejection: float) -> float:
+    when_right = chances.max(axis=1)[chances.argmax(axis=1) == truth]
+    calibrated = np.quantile(np.append(when_right, 0), max_false_rejection, method="lower")
+    chance = 1 / chances.shape[1]
+    return float(np.clip(calibrated, *(chance + (1 - chance) * at for at in THRESHOLD_RANGE)))

@@ -52,6 +52,19 @@ def test_texts_without_letters_are_undetermined_and_unknown_scripts_rejected(spa
     assert sorted(model.languages) == sorted(SYLLABLES)
 
 
+def test_wrong_labels_and_quoted_passages_do_not_get_clean_documents_rejected(spark):
+    dice, names = random.Random(4), [*SYLLABLES]
+
+    def document(name):
+        quotation = prose(dice, 1, syllables=SYLLABLES[dice.choice(names)])
+        label = name if dice.random() < 0.9 else dice.choice(names)
+        return 0, prose(dice, 9, syllables=SYLLABLES[name]) + quotation, label
+
+    documents = table(spark, map(document, names * 100), DOCUMENTS)
+    kept = language.drop_rejected(documents, language.train_language_model(documents))
+    assert kept.count() >= 297
+
+
 def test_a_prediction_does_not_depend_on_the_rows_around_it(model):
     texts = ["ka", "", "zu", "λ", "to"]
     assert list(model.predict(texts)) == [next(model.predict([text])) for text in texts]
