@@ -52,19 +52,15 @@ PLACEHOLDER = re.compile(
 VARIED_CHARACTERS = 12
 
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-_FINDINGS = (
-    "array<struct<kind: string, start: long, end: long, value_start: long, name: string,"
-    " score: double>>"
-)
+_FINDINGS = "array<struct<kind: string, start: long, end: long, name: string, score: double>>"
 
 
 class Finding(NamedTuple):
-    """A span in code points, end exclusive. The secret itself begins at ``value_start``."""
+    """The span of a secret value, without the name before it, in code points and end exclusive."""
 
     kind: str
     start: int
     end: int
-    value_start: int
     name: str | None = None
     score: float = 1.0
 
@@ -72,7 +68,7 @@ class Finding(NamedTuple):
 def find_secrets(text: str, min_score: float = MIN_SCORE) -> list[Finding]:
     """The findings of all kinds in a text, by start and then in the order of ``KINDS``."""
     found = [
-        Finding(kind, *match.span(), match.start(pattern.groups))
+        Finding(kind, *match.span(pattern.groups))
         for kind, (pattern, length) in PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= length
@@ -104,7 +100,7 @@ def redact_secrets(
     """
 
     def redact(text: str) -> str | None:
-        spans = sorted((one.value_start, one.end) for one in find_secrets(text, min_score))
+        spans = sorted((one.start, one.end) for one in find_secrets(text, min_score))
         kept, place = [], 0
         for start, end in spans:
             if start > place or not kept:
@@ -158,4 +154,4 @@ def _sensitive_literals(text: str, min_score: float) -> Iterator[Finding]:
         if score >= min_score:
             for source in one.sources:
                 verdicts[source] = max(verdicts[source], verdicts[index])
-            yield from (Finding(LITERAL, *span, span[0], name, score) for span in one.literals)
+            yield from (Finding(LITERAL, *span, name, score) for span in one.literals)

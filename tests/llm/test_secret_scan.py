@@ -109,7 +109,7 @@ def test_the_query_keeps_every_pattern_match_of_odd_and_repeated_rows(spark, tmp
 
     def plain(text):
         spans = sorted(
-            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
+            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
             for order, (kind, pattern, group, length) in enumerate(PLAIN)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= length
