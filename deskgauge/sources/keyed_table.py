@@ -23,6 +23,7 @@ from pyspark.sql.types import DateType, StructType, TimestampType
 from deskgauge.functions.days import utc_day
 from deskgauge.functions.ordering import sort_key
 from deskgauge.operators.selection import best_per_key
+from deskgauge.session import shuffle_width
 from deskgauge.sources import filesystem
 from deskgauge.sources.tables import Table, no_rows
 
@@ -169,8 +170,9 @@ class KeyedTable:
         rows = stored.union(self._resolve_rejects(self._writes(_REJECTED, old, parts)))
         home = _new_name("parts")
         placed = self._routed(rows).withColumn("part", self.spec.part())
-        writer = placed.hint("rebalance", "part").write.partitionBy("status", "part")
-        writer.parquet(self._path(home))
+        # Ranges give a small part one file, and share a large one among tasks.
+        placed = placed.repartitionByRange(shuffle_width(self._spark), "part", *self.spec.key)
+        placed.write.partitionBy("status", "part").parquet(self._path(home))
 
         written = {part: home for part in self._parts_in(home)}
         self._made.update(f"{home}/{part}" for part in written)
