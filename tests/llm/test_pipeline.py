@@ -14,6 +14,8 @@ from tests.support import assert_same_rows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 SYLLABLES = {"ka": "ka to mi re su na", "el": "λο γα μι ρε νυ"}
+# The largest source gets the least weight, so that the mix must leave some of it out.
+SOURCES = [None] * 3 + ["a"] * 3 + ["b"] * 4
 
 
 def test_every_stage_takes_effect(spark):
@@ -24,7 +26,7 @@ def test_every_stage_takes_effect(spark):
     junk = [(None, "ka"), ("", None), ("1 2 3", "el"), ("没有空格的句子", None)]
     copies = [clean[0], (clean[1][0] + "Λο.", "el")]
     rows = [
-        (key, text, lang, [None, "a", "a", "b"][key % 4], text and len(text) or None)
+        (key, text, lang, SOURCES[key % 10], text and len(text) or None)
         for key, (text, lang) in enumerate([*clean, *copies, *junk])
     ]
     docs = table(spark, [*rows, rows[2]], DOCUMENTS)
