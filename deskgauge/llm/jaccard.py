@@ -213,18 +213,21 @@ def drop_near_duplicates(
     crowded = rooted.groupBy("root").agg(first.alias("keeper"), F.count("*").alias("rows"))
     texts = rooted.select("root", "text_id").distinct()
     decided = lookup(texts, crowded.where("rows > 1"), ["root"])
-    decided = stage(decided.select("text_id", "keeper"), "jaccard-keepers")
+    decided = stage(decided.selectExpr("text_id", "keeper.text_id as kept"), "jaccard-keepers")
 
     rows = documents.select(F.struct("*").alias("document"), document_id(), _text_id())
     in_doubt = may_be_in(F.xxhash64("text_id"), decided.select(F.xxhash64("text_id")))
     in_doubt &= whole_text("document.text").rlike(r"\S")
-    stays = "keeper is null or (keeper.text_id = text_id and keeper.doc_id <=> doc_id)"
-    chosen = rows.where(in_doubt).join(decided, "text_id", "left").where(stays)
-    return (
-        rows.where(~in_doubt)
-        .select("document.*")
-        .union(chosen.dropDuplicates(["text_id"]).select("document.*"))
+    # Copies merge before the shuffle, so a much copied text does not flood one task.
+    first_copy = F.min_by("document", F.struct(F.col("doc_id").isNull(), "doc_id"))
+    chosen = (
+        rows.where(in_doubt)
+        .groupBy("text_id")
+        .agg(first_copy.alias("document"))
+        .join(decided, "text_id", "left")
+        .where("kept is null or kept = text_id")
     )
+    return rows.where(~in_doubt).select("document.*").union(chosen.select("document.*"))
 
 
 def _text_id() -> Column:
