@@ -30,21 +30,14 @@ class CentroidGraph:
             yield self._walk(points[start : start + step], ratio)
 
     def homes(self, points: np.ndarray, ratio: float, replicas: int) -> Iterator[np.ndarray]:
-        """Each point's nearest centroid, and more of them if it lies near a boundary.
+        """Each point's nearest centroid, and up to ``replicas`` in all if it lies near a boundary.
 
-        A further centroid must be within ``ratio`` times the nearest distance. It is passed over if
-        one already chosen is twice as close to it as the point is: a search would visit both.
+        A further centroid must be within ``ratio`` times the distance of the nearest.
         """
         for distance in self.distances(points, 1.0):
-            nearest = np.argsort(distance, axis=1, kind="stable")[:, :BEAM]
+            nearest = np.argsort(distance, axis=1, kind="stable")[:, :replicas]
             apart = np.take_along_axis(distance, nearest, axis=1)
-            chosen = apart <= ratio * apart[:, :1]
-            places = self.centroids[nearest]
-            for rank in range(1, nearest.shape[1]):
-                between = np.linalg.norm(places[:, :rank] - places[:, rank, None], axis=2)
-                shadowed = (chosen[:, :rank] & (between < apart[:, rank, None] / 2)).any(axis=1)
-                chosen[:, rank] &= ~shadowed & (chosen[:, :rank].sum(axis=1) < replicas)
-            yield from (row[wanted] for row, wanted in zip(nearest, chosen))
+            yield from (row[near] for row, near in zip(nearest, apart <= ratio * apart[:, :1]))
 
     def _walk(self, points: np.ndarray, ratio: float) -> np.ndarray:
         count = len(self.centroids)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskgauge.llm.batches import map_batches, map_column
@@ -138,8 +138,8 @@ def search(index: VectorIndex, queries: DataFrame, k: int, ratio: float) -> Data
     returns fewer only if the index has fewer. Repeated rows count once, and unusable ones not at
     all. Queries with the same id share one answer.
     """
-    space, graph = index.space, index.graph
-    nearest_list = index.vectors.select(F.col("lists")[0].alias("list"), "vec_id").distinct()
+    space, graph, vectors = index.space, index.graph, _contenders(index.vectors, k)
+    nearest_list = vectors.select(F.col("lists")[0].alias("list"), "vec_id").distinct()
     residents = _rows_per_list(nearest_list, graph)
 
     def choose(batch: pa.Array) -> list[np.ndarray]:
@@ -158,7 +158,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int, ratio: float) -> Data
         return pa.table(_nearest(asking, stored, space, k), ["query_id", "vec_ids", "scores"])
 
     asking, stored = (
-        side.groupBy("list", "block", "shard") for side in _tiles(routed, index.vectors, graph)
+        side.groupBy("list", "block", "shard") for side in _tiles(routed, vectors, graph)
     )
     return _merge(asking.cogroup(stored).applyInArrow(scan, _FOUND), k)
 
@@ -171,6 +171,13 @@ def nearest_neighbours(
     return search(index, queries, k, tune_ratio(index, queries, k, recall))
 
 
+def _contenders(vectors: DataFrame, k: int) -> DataFrame:
+    """Copies of a vector tie, so only their ``k`` least ids besides a query's own can be found."""
+    place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    leading = vectors.withColumn("place", place).where(F.col("place") <= k + 1)
+    return stage(leading.drop("place").distinct(), "vector-contenders")
+
+
 def _sample(vectors: DataFrame, count: int, limit: int) -> pa.Table:
     """About ``limit`` of ``count`` rows, and never more."""
     drawn = vectors.where(uniform("vec_id", "embedding") * count <= limit).distinct()
