@@ -96,7 +96,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of the pattern matches, and all spans."""
+    """Each document's secrets: counts and a digest of the pattern matches, all spans and values."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -107,6 +107,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
         F.sha2(_joined(of_kind(*secret_scan.PATTERNS), *fields), 256).alias("base_sha256"),
         _joined(F.col("secrets"), *fields).alias("spans"),
+        _joined(F.col("secrets"), "kind", "value_start", "end").alias("value_spans"),
     )
 
 

@@ -52,15 +52,23 @@ PLACEHOLDER = re.compile(
 VARIED_CHARACTERS = 12
 
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-_FINDINGS = "array<struct<kind: string, start: long, end: long, name: string, score: double>>"
+_FINDINGS = (
+    "array<struct<kind: string, start: long, end: long, value_start: long, name: string,"
+    " score: double>>"
+)
 
 
 class Finding(NamedTuple):
-    """The span of a secret value, without the name before it, in code points and end exclusive."""
+    """The span of a secret, in code points and end exclusive.
+
+    That of a pattern is its whole match, which may begin with a name. The value itself runs from
+    ``value_start`` to the end.
+    """
 
     kind: str
     start: int
     end: int
+    value_start: int
     name: str | None = None
     score: float = 1.0
 
@@ -68,7 +76,7 @@ class Finding(NamedTuple):
 def find_secrets(text: str, min_score: float = MIN_SCORE) -> list[Finding]:
     """The findings of all kinds in a text, by start and then in the order of ``KINDS``."""
     found = [
-        Finding(kind, *match.span(pattern.groups))
+        Finding(kind, *match.span(), match.start(pattern.groups))
         for kind, (pattern, length) in PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= length
@@ -96,11 +104,12 @@ def redact_secrets(
 ) -> DataFrame:
     """The documents, with all their columns, and ``mask`` in place of each secret in ``text``.
 
-    Overlapping secrets get one mask. A text without secrets, null included, is not changed.
+    Only values are masked, and overlapping ones get one mask. A text without secrets, null
+    included, is not changed.
     """
 
     def redact(text: str) -> str | None:
-        spans = sorted((one.start, one.end) for one in find_secrets(text, min_score))
+        spans = sorted((one.value_start, one.end) for one in find_secrets(text, min_score))
         kept, place = [], 0
         for start, end in spans:
             if start > place or not kept:
@@ -154,4 +163,5 @@ def _sensitive_literals(text: str, min_score: float) -> Iterator[Finding]:
         if score >= min_score:
             for source in one.sources:
                 verdicts[source] = max(verdicts[source], verdicts[index])
-            yield from (Finding(LITERAL, *span, name, score) for span in one.literals)
+            for start, end in one.literals:
+                yield Finding(LITERAL, start, end, start, name, score)

@@ -96,6 +96,13 @@ def test_long_hostile_texts_take_linear_time(unit):
     assert time.process_time() - started < 10
 
 
+def test_a_pattern_spans_its_whole_match_and_marks_the_value():
+    text = "é Token: 'm4deUp77' and token=short"
+    (found,) = (one for one in secret_scan.find_secrets(text) if one.kind == "assign")
+    assert text[found.start : found.end] == "Token: 'm4deUp77"
+    assert text[found.value_start : found.end] == "m4deUp77"
+
+
 def test_the_query_keeps_every_pattern_match_of_odd_and_repeated_rows(spark, tmp_path):
     dice = random.Random(1)
     pieces = [
@@ -109,7 +116,7 @@ def test_the_query_keeps_every_pattern_match_of_odd_and_repeated_rows(spark, tmp
 
     def plain(text):
         spans = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, length) in enumerate(PLAIN)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= length
