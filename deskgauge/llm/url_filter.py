@@ -18,8 +18,8 @@ from deskgauge.scratch import stage
 
 ALLOW, BLOCK = "allow", "block"
 DAMPING = 0.85
-ITERATIONS = 12
-ITERATIONS_PER_STAGE = 4
+TOLERANCE = 0.01
+HOPS_PER_PASS = 4
 MIN_DISTRUST = 0.2
 
 # Words that, as a whole part of a host's name, mark gambling, pornography and spam sites.
@@ -94,14 +94,19 @@ def seed_hosts(
 
 
 def propagate(
-    edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, iterations: int = ITERATIONS
+    edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """``trust``, ``distrust`` and ``seed`` of each host within ``iterations`` links of a seed.
+    """``trust``, ``distrust`` and ``seed`` of each host that the seeds' scores reach.
 
     ``seeds`` has a ``host`` and its ``seed``, allow or block; a host given as both is blocked. The
     scores are personalised PageRanks, scaled so that each seed contributes 1 to its own. One
     threshold therefore suits graphs of every size.
+
+    Scores only rise. They spread, however many hops that takes, until a pass raises none by more
+    than ``tolerance``, or for scores above 1 by more than that share.
     """
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("Scores settle only with a damping below 1 and a positive tolerance.")
     seeds = stage(seeds.groupBy("host").agg(F.max("seed").alias("seed")), "host-seeds")
     start = seeds.select(
         "host",
@@ -118,14 +123,16 @@ def propagate(
 
     both = union_all([shares("trust", "source", "target"), shares("distrust", "target", "source")])
     arcs = stage(both.fillna(0.0), "host-arcs")
-    scores = start
-    for iteration in range(1, iterations + 1):
-        passed_on = lookup(arcs, scores, ["host"]).select(
-            "taker", *(F.col(score) * F.col(f"{score}_share") for score in _SCORES)
-        )
-        scores = start.union(passed_on).groupBy("host").sum(*_SCORES).toDF("host", *_SCORES)
-        if iteration % ITERATIONS_PER_STAGE == 0:
-            scores = stage(scores, "host-scores")
+    scores, is_settled = start, arcs.isEmpty()
+    while not is_settled:
+        before = scores
+        for _ in range(HOPS_PER_PASS):
+            passed_on = lookup(arcs, scores, ["host"]).select(
+                "taker", *(F.col(score) * F.col(f"{score}_share") for score in _SCORES)
+            )
+            scores = start.union(passed_on).groupBy("host").sum(*_SCORES).toDF("host", *_SCORES)
+        scores = stage(scores, "host-scores")
+        is_settled = _risen(before, scores, tolerance).isEmpty()
     return stage(scores.join(seeds, "host", "left"), "host-scores")
 
 
@@ -163,6 +170,15 @@ def judge_urls(
     )
 
 
+def _risen(before: DataFrame, after: DataFrame, tolerance: float) -> DataFrame:
+    earlier = before.toDF("host", *(f"earlier_{score}" for score in _SCORES))
+    rises = (
+        (F.col(score) - F.zeroifnull(f"earlier_{score}")) / F.greatest(score, F.lit(1.0))
+        for score in _SCORES
+    )
+    return after.join(earlier, "host", "left").where(F.greatest(*rises) > tolerance)
+
+
 def _lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 

@@ -1,12 +1,15 @@
 """URL rules by hand, and the propagation of trust and distrust against dense matrices."""
 
 import numpy as np
+import pytest
 
 from deskgauge.llm import queries, url_filter
 from tests.llm.corpus import table
 from tests.support import assert_same_rows
 
 PAGES = "page_id long, url string, html string"
+EDGES = "source string, target string, weight long"
+SEEDS = "host string, seed string"
 
 # Per url: its host, path, rule and verdict. All sites are made up for the test.
 RULED = {
@@ -57,13 +60,14 @@ def test_scores_are_personalised_page_ranks_along_and_against_the_links(spark):
 
     def ranks(links, hosts):
         start = np.isin(np.arange(30), hosts).astype(float)
-        step = 0.85 * (links / links.sum(axis=1, keepdims=True).clip(1)).T
-        return sum(np.linalg.matrix_power(step, hops) @ start for hops in range(7)).tolist()
+        step = 0.3 * (links / links.sum(axis=1, keepdims=True).clip(1)).T
+        return np.linalg.solve(np.eye(30) - step, start).round(13).tolist()
 
     scores = url_filter.propagate(
-        spark.createDataFrame(edges, "source string, target string, weight long"),
-        spark.createDataFrame(seeds, "host string, seed string"),
-        iterations=6,
+        table(spark, edges, EDGES).select("source", "target", "weight"),
+        table(spark, seeds, SEEDS),
+        damping=0.3,
+        tolerance=1e-8,
     )
     expected = zip(map(str, range(30)), ranks(weights, [1, 2]), ranks(weights.T, [0, 9]))
     assert_same_rows(
@@ -71,5 +75,19 @@ def test_scores_are_personalised_page_ranks_along_and_against_the_links(spark):
     )
 
 
+def test_strong_distrust_reaches_the_end_of_a_long_chain(spark):
+    seeds = [(f"seed{number}", "block") for number in range(10)]
+    edges = [*(("0", host, 1) for host, _ in seeds), *((str(n + 1), str(n), 1) for n in range(15))]
+    scores = url_filter.propagate(
+        table(spark, edges, EDGES).select("source", "target", "weight"), table(spark, seeds, SEEDS)
+    )
+    assert scores.where("host = '15'").first().distrust == pytest.approx(10 * 0.85**16)
+
+
+def test_settings_that_could_never_settle_are_refused(spark):
+    with pytest.raises(ValueError, match="settle"):
+        url_filter.propagate(table(spark, [], EDGES), table(spark, [], SEEDS), damping=1)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert url_filter.judge_urls(table(spark, [], PAGES)).count() == 0
