@@ -7,6 +7,7 @@ than a task's memory.
 """
 
 import base64
+import gzip
 import hashlib
 import io
 import re
@@ -39,8 +40,11 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 _CHUNK = ("record_id", "chunk_number", "headers", "http_head", "data", "is_last")
 _READ_LAYOUT = (
     "record_id string, chunk_number long, headers map<string, string>, http_head binary,"
-    " data binary, is_last boolean, bytes_so_far long, digest_so_far string, archive string"
+    " data binary, is_last boolean, bytes_so_far long, digest_so_far string, archive string,"
+    " damage string"
 )
+_NO_CHUNK = (None,) * (len(_CHUNK) + 2)
+_DAMAGE = (ValueError, EOFError, gzip.BadGzipFile, zlib.error)
 _BASE32_DIGITS = string.ascii_uppercase + "234567"
 _GZIP_MEMBER = 16 + zlib.MAX_WBITS
 _LINE_BREAKS = str.maketrans({"\r": "%0D", "\n": "%0A"})
@@ -142,22 +146,30 @@ def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
 
 
 def read_archives(
-    spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES, with_data: bool = True
+    spark: SparkSession,
+    folder: str,
+    chunk_bytes: int = CHUNK_BYTES,
+    with_data: bool = True,
+    strict: bool = True,
 ) -> DataFrame:
     """The chunk table of a folder's ``.warc`` and ``.warc.gz`` files. Header names are lower-cased.
 
     Each row also has its ``archive``, and the ``bytes_so_far`` and base32 SHA-1 ``digest_so_far``
     of the payload up to its end. Without ``with_data``, payloads are digested but not returned.
-    An archive that is malformed or cut short fails the job.
+
+    An archive that is malformed or cut short fails the job if ``strict``. Otherwise it is read up
+    to that place, and ends with a row that has only its ``archive`` and the ``damage``. An error of
+    the file system always fails the task, so that Spark tries it again.
     """
 
     def chunks_of(address: str) -> Iterator[tuple]:
-        system, path = _locate(address)
-        with io.BufferedReader(system.open_input_stream(path), CHUNK_BYTES) as stream:
-            while head := _read_head(stream, MAX_HEAD_BYTES):
-                if head.strip():
-                    rows = _read_record(stream, _parse_headers(head), chunk_bytes, with_data)
-                    yield from ((*row, address) for row in rows)
+        try:
+            for row in _read_archive(address, chunk_bytes, with_data):
+                yield *row, address, None
+        except _DAMAGE as error:
+            if strict:
+                raise ValueError(f"{address} is damaged: {error}") from error
+            yield *_NO_CHUNK, address, str(error)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator]:
         rows = (row for batch in batches for (path,) in rows_of(batch) for row in chunks_of(path))
@@ -168,6 +180,20 @@ def read_archives(
     return map_batches(files.select("_metadata.file_path"), read, _READ_LAYOUT)
 
 
+def damage_report(chunks: DataFrame) -> DataFrame:
+    """What is wrong with the archives that were read: ``archive``, ``record_id`` and ``damage``.
+
+    That is each archive that broke off, and each response whose payload does not have the base32
+    SHA-1 that its header declares. Digests of other kinds are not checked.
+    """
+    headers = F.col("headers")
+    declared = F.regexp_extract(F.upper(headers["warc-payload-digest"]), r"^SHA1:(\w{32})$", 1)
+    is_checked = F.col("is_last") & (headers["warc-type"] == "response") & (declared != "")
+    differs = is_checked & (declared != F.col("digest_so_far"))
+    damage = F.when(differs, "The payload differs from its digest.").otherwise(F.col("damage"))
+    return chunks.select("archive", "record_id", damage.alias("damage")).dropna(subset="damage")
+
+
 def page_index(chunks: DataFrame) -> DataFrame:
     """Per record read: ``page_id, payload_bytes, payload_digest, record_type, refers_to, url``.
 
@@ -263,6 +289,16 @@ def _write_records(chunks: Iterable[tuple], out: BinaryIO) -> int:
     return records
 
 
+def _read_archive(address: str, chunk_bytes: int, with_data: bool) -> Iterator[tuple]:
+    system, path = _locate(address)
+    with io.BufferedReader(system.open_input_stream(path, compression=None), CHUNK_BYTES) as file:
+        # Unpacked member by member, so that damage spares the records before it.
+        stream = gzip.GzipFile(fileobj=file, mode="rb") if path.endswith(".gz") else file
+        while head := _read_head(stream, MAX_HEAD_BYTES):
+            if head.strip():
+                yield from _read_record(stream, _parse_headers(head), chunk_bytes, with_data)
+
+
 def _read_head(stream: BinaryIO, limit: int) -> bytes:
     """The lines up to and including an empty one, or else ``limit`` bytes."""
     head = bytearray()
@@ -284,8 +320,10 @@ def _parse_headers(head: bytes) -> dict[str, str]:
 def _read_record(
     stream: BinaryIO, headers: dict[str, str], chunk_bytes: int, with_data: bool
 ) -> Iterator[tuple]:
-    record_id, size = headers.get("warc-record-id"), int(headers["content-length"])
-    http_head = None
+    record_id, length = headers.get("warc-record-id"), headers.get("content-length", "")
+    if not length.isdecimal():
+        raise ValueError(f"Record {record_id} does not state its length.")
+    size, http_head = int(length), None
     if headers.get("content-type", "").startswith("application/http"):
         http_head = _read_head(stream, min(size, MAX_HEAD_BYTES))
         size -= len(http_head)

@@ -100,6 +100,35 @@ def test_a_plain_archive_of_another_writer_is_read_unless_cut_short(spark, tmp_p
         warc.read_archives(spark, str(tmp_path)).collect()
 
 
+def test_damaged_archives_are_reported_and_keep_the_records_before_the_damage(spark, tmp_path):
+    def member(name, payload=b"hello", length="5"):
+        head = (
+            f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: {name}\r\n"
+            f"WARC-Payload-Digest: sha1:{digest(b'hello')}\r\nContent-Length: {length}\r\n\r\n"
+        )
+        return gzip.compress(head.encode() + payload + b"\r\n\r\n")
+
+    # All but the first are damaged on purpose.
+    endings = {
+        "sound": member("sound-2"),
+        "altered": member("altered-2", payload=b"jello"),
+        "cut": member("cut-2")[:40],
+        "garbled": b"no gzip member",
+        "negative": member("negative-2", length="-1"),
+    }
+    for name, ending in endings.items():
+        (tmp_path / f"{name}.warc.gz").write_bytes(member(name) + ending)
+
+    chunks = warc.read_archives(spark, str(tmp_path), strict=False)
+    whole = {row.record_id for row in chunks.where("is_last").collect()}
+    assert whole == {*endings, "sound-2", "altered-2"}
+    report = warc.damage_report(chunks).collect()
+    assert_same_rows(
+        [(Path(row.archive).name.split(".")[0], row.record_id) for row in report],
+        [("altered", "altered-2"), ("cut", None), ("garbled", None), ("negative", None)],
+    )
+
+
 def test_an_empty_table_gives_no_archive(spark, tmp_path):
     table(spark, [], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     assert queries.archived_pages(spark, str(tmp_path)).count() == 0
