@@ -1,5 +1,7 @@
 """Handing rows to Python tasks in Arrow batches of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
@@ -11,7 +13,7 @@ from pyspark.sql.types import DataType
 
 Item = TypeVar("Item")
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -41,6 +43,7 @@ def map_batches(
         for columns in map(list, work(batches)):
             if columns:
                 yield pa.record_batch(columns, schema=layout)
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -76,6 +79,13 @@ def bundles(
         yield bundle
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, as a worker would keep it for all its later tasks."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def _bound_batches(spark: SparkSession) -> None:
     """Spark's default batch suits short rows. A size that the session has chosen is left alone."""
     if spark.conf.get(_BATCH_SETTING, None) is None:

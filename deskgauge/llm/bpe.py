@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from xxhash import xxh3_64_intdigest
 
 from deskgauge.llm.batches import document_id, fingerprint, map_batches, map_column, whole_text
-from deskgauge.llm.characters import RollingHash
+from deskgauge.llm.characters import CHARACTERS_AT_ONCE, RollingHash
 from deskgauge.llm.key_filter import KeyFilter, key_filter
 from deskgauge.llm.word_encoder import ID_TYPE, WordEncoder, word_bounds
 from deskgauge.operators.joins import lookup
@@ -38,10 +38,11 @@ _WORD_END = re.compile(rb"\S[ \n]")
 def chunk_spans(body: bytes) -> list[tuple[int, int]]:
     """Cut UTF-8 text by its content. Cuts fall between characters, near the end of some word."""
     cuts = [0]
-    if len(body) > MIN_CHUNK_BYTES:
-        hashes = RollingHash(np.frombuffer(body, np.uint8))
+    for offset in range(MIN_CHUNK_BYTES - WINDOW_BYTES, len(body), CHARACTERS_AT_ONCE):
+        block = body[offset : offset + CHARACTERS_AT_ONCE + WINDOW_BYTES]
+        hashes = RollingHash(np.frombuffer(block, np.uint8))
         windows = hashes.of(slice(0, -WINDOW_BYTES - 1), slice(WINDOW_BYTES, -1))
-        for start in np.flatnonzero(windows < 1 << (64 - CUT_BITS)).tolist():
+        for start in (offset + np.flatnonzero(windows < 1 << (64 - CUT_BITS))).tolist():
             cut = start + WINDOW_BYTES
             is_long_enough = cut - cuts[-1] >= MIN_CHUNK_BYTES
             if is_long_enough and body[cut] & 0xC0 != 0x80 and _WORD_END.search(body, start, cut):

@@ -5,12 +5,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from deskgauge.llm.batches import bundles
+from deskgauge.llm.batches import bundles, release_memory
 
 ID_TYPE = "<u4"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 130_000
 BYTES_PER_CALL = 1_000
 
 # Stands between the words of one call. Words that hold its last character are encoded alone.
@@ -62,6 +63,8 @@ class WordEncoder:
         self._tokenizer = tokenizer
         self._known: dict[bytes, bytes] = {}
         self._marker = self._ask(_MARKER)
+        # Parsing a tokenizer takes more than twice the memory that it then keeps.
+        release_memory()
 
     def texts(self, bodies: Sequence[bytes]) -> list[bytes]:
         """The ids of each of many UTF-8 texts."""
@@ -73,10 +76,13 @@ class WordEncoder:
         bounds = np.flatnonzero(is_bound)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(joined)]
         words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
-        words = words.dictionary_encode()
+        # In the system's pool, Arrow reuses the memory that numpy has just freed.
+        pool = pa.system_memory_pool()
+        words = pc.dictionary_encode(words, memory_pool=pool)
 
-        distinct = pa.array(self.words(words.dictionary.to_pylist()), pa.large_binary())
-        _, offsets, packed = distinct.take(words.indices).buffers()
+        distinct = self.words(words.dictionary.to_pylist())
+        distinct = pa.array(distinct, pa.large_binary(), memory_pool=pool)
+        _, offsets, packed = pc.take(distinct, words.indices, memory_pool=pool).buffers()
         ends = np.frombuffer(offsets, np.int64)[np.searchsorted(bounds, edges)].tolist()
         return [packed[start:end].to_pybytes() for start, end in pairwise(ends)]
 

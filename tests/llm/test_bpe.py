@@ -113,3 +113,10 @@ def test_the_query_digests_the_tokenizers_own_output(spark):
         queries.token_digests(spark, data_folder("sf0.001")),
         [(row["doc_id"], *digests(row["text"])) for row in shared_rows("documents", "sf0.001")],
     )
+
+
+def test_cuts_do_not_depend_on_how_much_is_hashed_at_once(monkeypatch):
+    body = prose(random.Random(7), 400, syllables="ké 字 to").encode()
+    at_once = bpe.chunk_spans(body)
+    monkeypatch.setattr(bpe, "CHARACTERS_AT_ONCE", 37)
+    assert len(at_once) > 10 and bpe.chunk_spans(body) == at_once
