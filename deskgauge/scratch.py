@@ -15,6 +15,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from deskgauge.session import is_local
+from deskgauge.sources import filesystem
 
 
 @functools.cache
@@ -65,7 +66,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into Parquet, for readers that each need only some of the columns."""
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
+    return _through_parquet(rows, new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """As ``stage``, but the files last only as long as the block.
+
+    A micro-batch that is joined with itself needs this. Spark finds a cached one for only one side
+    of the join, and runs the stream's stateful operators again for each other side.
+    """
+    path = new_folder(rows.sparkSession, label)
+    try:
+        yield _through_parquet(rows, path)
+    finally:
+        filesystem.remove(rows.sparkSession, path)
+
+
+def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

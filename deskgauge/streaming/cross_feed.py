@@ -16,7 +16,7 @@ from deskgauge.functions.periods import LAST_MONTH
 from deskgauge.indicators import catalog, digest, risk, satisfaction
 from deskgauge.operators.cleaning import by_user, dated
 from deskgauge.operators.reshape import repeat_rows, stack
-from deskgauge.scratch import cached
+from deskgauge.scratch import cached, staged
 from deskgauge.session import concurrently
 from deskgauge.sources.keyed_table import TableSpec
 from deskgauge.sources.tables import Table
@@ -134,8 +134,8 @@ def follow_matched_feeds(
 ) -> None:
     """Start the queries of ``run_cross_feed_job`` as part of a job."""
 
-    def store_closed_days(tallies: DataFrame, batch_id: int) -> None:
-        with cached(tallies):
+    def store_closed_days(batch: DataFrame, batch_id: int) -> None:
+        with staged(batch, "tallies") as tallies:
             if tallies.count():
                 _store_satisfaction(job, tallies, batch_id)
 
@@ -183,7 +183,8 @@ def _tallies(accepted: AcceptedStream, dimensions: Sequence[str]) -> DataFrame:
 
 
 def _score_totals(tallies: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    feeds = digest.unstack_feeds(tallies, SENTIMENTS, USERS, DEVICES)
+    # The size of compressed files would make far too many tallies look small enough to broadcast.
+    feeds = digest.unstack_feeds(tallies.hint("merge"), SENTIMENTS, USERS, DEVICES)
     return satisfaction.score_totals(*feeds, dimensions)
 
 

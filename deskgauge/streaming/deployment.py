@@ -1,16 +1,37 @@
 """The whole live deployment: all fifteen indicator tables from the four topics, as one job."""
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 from functools import partial
 
-from deskgauge.feeds import APPLICATIONS, DEVICES, FEEDS, USERS
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from deskgauge.feeds import APPLICATIONS, DEVICES, FEEDS, SENTIMENTS, USERS, Feed
+from deskgauge.operators.reshape import stack
 from deskgauge.session import concurrently
+from deskgauge.sources.tables import Table
 from deskgauge.sources.topics import MessageSource
 from deskgauge.streaming.cross_feed import follow_matched_feeds
-from deskgauge.streaming.feed_jobs import clean_messages, follow_feed
+from deskgauge.streaming.feed_jobs import SHARED_LOG, clean_messages, follow_feed, log_name
 from deskgauge.streaming.lateness import DEFAULT_DELAY
 from deskgauge.streaming.runner import StreamJob, StreamRun
 
+# Fields that no table reads once their record is validated. They stay out of the log.
+UNUSED_FIELDS = {
+    USERS: ("user_name", "user_uid", "first_seen", "last_seen"),
+    DEVICES: (),
+    APPLICATIONS: ("storage_policy", "database_usage", "first_seen", "last_seen"),
+    SENTIMENTS: (
+        "sentiment_id",
+        "campaign_name",
+        "question",
+        "response",
+        "date_response",
+        "comment",
+    ),
+}
+
 
 def run_deployment(
     topics: MessageSource,
@@ -20,15 +41,34 @@ def run_deployment(
 ) -> None:
     """Run the three single-feed jobs and the cross-feed job. If any write fails, all of them stop.
 
-    Each trigger delivers its rows to ``run.serving``, stamped by ``run.clock``.
+    Messages are decoded and cleaned once, into a log that all four jobs follow. Each trigger
+    delivers its rows to ``run.serving``, stamped by ``run.clock``.
     """
     feeds = {feed: clean_messages(topics.stream(feed), feed) for feed in FEEDS}
     with StreamJob(feeds[USERS].sparkSession, run) as job:
+        job.refuse_checkpoints_of(*map(log_name, FEEDS))
+        log = Table(job.spark, run.output, SHARED_LOG)
+        is_resumed = log.exists()
+        logged = _through_log(job, log, feeds)
         starters = [
-            partial(follow_matched_feeds, job, feeds, as_of, delay),
+            partial(follow_matched_feeds, job, logged, as_of, delay),
             *(
-                partial(follow_feed, job, topics.stream(feed), feed, as_of)
+                partial(follow_feed, job, logged[feed], feed, as_of, is_resumed)
                 for feed in (USERS, DEVICES, APPLICATIONS)
             ),
         ]
         concurrently(job.spark, lambda start: start(), starters)
+
+
+def _through_log(
+    job: StreamJob, log: Table, feeds: Mapping[Feed, DataFrame]
+) -> dict[Feed, DataFrame]:
+    """Log all feeds with one query, so that none falls behind the others and becomes late."""
+    feeds = {feed: rows.drop(*UNUSED_FIELDS[feed]) for feed, rows in feeds.items()}
+    records = stack("feed", {feed.name: rows for feed, rows in feeds.items()})
+    job.catch_up(job.append_to(log, records))
+    logged = log.follow(records.schema)
+    return {
+        feed: logged.where(F.col("feed") == feed.name).select(*rows.columns)
+        for feed, rows in feeds.items()
+    }

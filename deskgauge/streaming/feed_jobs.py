@@ -16,6 +16,9 @@ from deskgauge.sources.messages import decode
 from deskgauge.sources.tables import Table
 from deskgauge.streaming.runner import StreamJob, StreamRun
 
+# The log in which the whole deployment keeps the clean records of all feeds.
+SHARED_LOG = "records_log"
+
 CRASH_TOTALS = TableSpec(
     "crash_totals",
     "id string, date date, row_count bigint, sum_crash_rate double",
@@ -43,6 +46,11 @@ def clean_messages(messages: DataFrame, feed: Feed) -> DataFrame:
     return clean(decode(messages, feed), feed).drop("malformed")
 
 
+def log_name(feed: Feed) -> str:
+    """The log in which the job of a single feed keeps its clean records."""
+    return f"{feed.name}_log"
+
+
 def run_feed_job(
     messages: DataFrame, feed: Feed, run: StreamRun, as_of: date | None = None
 ) -> list[TableSpec]:
@@ -52,19 +60,19 @@ def run_feed_job(
     columns that it needs, through the same function as the batch run. There is no watermark, so a
     record counts however late it comes.
     """
+    records = clean_messages(messages, feed)
     with StreamJob(messages.sparkSession, run) as job:
-        return follow_feed(job, messages, feed, as_of)
+        job.refuse_checkpoints_of(SHARED_LOG)
+        log = Table(job.spark, run.output, log_name(feed))
+        is_resumed = log.exists()
+        job.catch_up(job.append_to(log, records))
+        return follow_feed(job, log.follow(records.schema), feed, as_of, is_resumed)
 
 
 def follow_feed(
-    job: StreamJob, messages: DataFrame, feed: Feed, as_of: date | None
+    job: StreamJob, logged: DataFrame, feed: Feed, as_of: date | None, is_resumed: bool
 ) -> list[TableSpec]:
-    """Start the queries of ``run_feed_job`` as part of a job."""
-    records = clean_messages(messages, feed)
-    log = Table(job.spark, job.run.output, f"{feed.name}_log")
-    is_resumed = log.exists()
-    job.catch_up(job.append_to(log, records))
-    logged = log.follow(records.schema)
+    """Start the queries that keep a feed's tables up to date from its logged, clean records."""
     if feed is APPLICATIONS:
         if is_resumed:
             _replace_heaviest(job)

@@ -197,10 +197,10 @@ class DeliveryGate:
         while not query.awaitTermination(timeout=1):
             today = (self._job.run.clock() - VISIBILITY_LAG).timestamp() // SECONDS_PER_DAY
             if today != handled:
-                query.processAllAvailable()
+                is_drained = self._job.drain()
                 with self._turnstile:
                     progress = self._latest_progress()
-                    if query.isActive and progress.delivery is not None:
+                    if is_drained and progress.delivery is not None:
                         self._announce(progress, is_complete=progress.delivery < today)
                 handled = today
 

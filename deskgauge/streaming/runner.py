@@ -80,6 +80,7 @@ class StreamJob:
         self.spark = spark
         self.run = run
         self._queries: list[StreamingQuery] = []
+        self._stages: list[StreamingQuery] = []
         self._helpers: list[Future] = []
         self._tables: dict[TableSpec, KeyedTable] = {}
         self._compaction_due: dict[str, int] = {}
@@ -109,9 +110,25 @@ class StreamJob:
 
         A run to the end of the input finishes the stage first. Live stages run side by side.
         """
+        self._stages.append(stage)
         if not self.is_live:
             stage.awaitTermination()
 
+    def drain(self) -> bool:
+        """Let each live stage in turn pass on all that it can read. False if one has stopped."""
+        for stage in self._stages:
+            stage.processAllAvailable()
+        return all(stage.isActive for stage in self._stages)
+
+    def refuse_checkpoints_of(self, *names: str) -> None:
+        """Fail if one of these queries has fed the job's state, which would count records twice."""
+        for checkpoint in map(self.run.checkpoint, names):
+            if filesystem.exists(self.spark, checkpoint):
+                raise FileExistsError(
+                    f"{checkpoint} belongs to a job that this one cannot resume. "
+                    "Use new output and checkpoint folders."
+                )
+
     def alongside(self, helper: Callable[[], None]) -> None:
         """Run a function beside the queries. It must end when they do; its error fails the job."""
         pool = ThreadPoolExecutor(1)

@@ -14,7 +14,7 @@ from deskgauge.functions import rules
 from deskgauge.indicators import catalog, digest, risk
 from deskgauge.operators.cleaning import dated
 from deskgauge.operators.reshape import union_all
-from deskgauge.scratch import cached
+from deskgauge.scratch import cached, staged
 from deskgauge.session import concurrently
 from deskgauge.sources.keyed_table import TableSpec
 from deskgauge.streaming.lateness import EVENT_TIME, AcceptedStream
@@ -48,8 +48,8 @@ def follow_user_days(job: StreamJob, accepted: AcceptedStream, as_of: date | Non
     def store_context(changed: DataFrame, batch_id: int) -> None:
         _store_complaint_context(job, changed, batch_id)
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with staged(batch.where(_bears_on_a_table()), "user-days") as changed:
             if changed.count():
                 writers = [store_risky_users, store_context]
                 concurrently(job.spark, lambda write: write(changed, batch_id), writers)
@@ -71,6 +71,13 @@ def _arrivals() -> dict[str, Column]:
     }
 
 
+def _bears_on_a_table() -> Column:
+    """Whether a row of state is a user's own, or a day with a complaint or a risky combination."""
+    return F.expr(
+        f"record_date is null or complained or device_score + crash_score >= {rules.MIN_RISK_SCORE}"
+    )
+
+
 def _gains_risky_combination() -> Column:
     """For a user's day that has a risky combination: whether one of them is new."""
     return F.expr(
@@ -85,7 +92,8 @@ def _store_complaint_context(job: StreamJob, changed: DataFrame, batch_id: int)
     That record may be of any day, so these rows can outlast the state of their own day.
     """
     held = job.table(HELD_CONTEXT)
-    known = changed.where("record_date is null and person is not null")
+    # The size of compressed files would make far too many users look small enough to broadcast.
+    known = changed.where("record_date is null and person is not null").hint("merge")
     gained = digest.complaint_context(
         dated(changed).where("new_complaint or new_device or new_application")
     )

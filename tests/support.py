@@ -12,10 +12,12 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from deskgauge.definitions import with_definitions
 from deskgauge.feeds import FEEDS
 from deskgauge.sources.keyed_table import TableSpec
+from deskgauge.streaming.runner import StreamJob
 
 
 def data_folder(scale: str) -> str:
@@ -80,6 +82,18 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def started_queries(monkeypatch: pytest.MonkeyPatch) -> dict[str, StreamingQuery]:
+    """A mapping that gains, by name, each query that a stream job starts from now on."""
+    started, start = {}, StreamJob.start
+
+    def recording(job, name, writer):
+        started[name] = start(job, name, writer)
+        return started[name]
+
+    monkeypatch.setattr(StreamJob, "start", recording)
+    return started
+
+
 def roc_area(outcomes: Iterable[tuple[bool, float]]) -> float:
     """The chance that a true outcome was given a higher probability than a false one."""
     frame = pd.DataFrame(outcomes, columns=["outcome", "probability"])

@@ -1,7 +1,8 @@
 """From the topics to the dashboards' store. Files stand in for the servers."""
 
 from datetime import timedelta
-from unittest.mock import MagicMock
+from pathlib import Path
+from unittest.mock import MagicMock, call
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,9 +15,9 @@ from deskgauge.sources.serving import ConnectorStore, FileStore
 from deskgauge.sources.topics import KafkaTopics
 from deskgauge.streaming.deployment import run_deployment
 from deskgauge.streaming.feed_jobs import run_feed_job
-from deskgauge.streaming.runner import StreamRun
-from tests.records import DAY, application, at, device, response, user
-from tests.support import assert_same_rows, settings
+from deskgauge.streaming.runner import StreamJob, StreamRun
+from tests.records import DAY, application, at, device, january, response, user
+from tests.support import assert_same_rows, settings, started_queries
 
 
 @pytest.fixture(autouse=True)
@@ -66,6 +67,52 @@ def test_the_deployment_renews_what_gains_rows_and_leaves_no_former_winner(
     assert (tmp_path / "store" / "people_at_risk").exists()
 
 
+def test_the_deployment_reads_each_topic_once_and_changes_its_state_once(
+    spark, folder, output, monkeypatch
+):
+    for day in (1, 2):
+        when = {"record_date": january(day), "arrived_at": at(day)}
+        complaint = response(**when, score_sentiment=1)
+        folder.deliver(user(**when), device(**when), application(**when), complaint)
+    topics = MagicMock(stream=lambda feed: stream_messages(spark, folder.path, feed))
+    started = started_queries(monkeypatch)
+    run_deployment(topics, StreamRun(output, final=True), REPORT_DATE)
+
+    def state_changes(name, kind):
+        return sum(batch.stateOperators[0][kind] for batch in started[name].recentProgress)
+
+    sources = [source for query in started.values() for source in query.lastProgress.sources]
+    assert sum(folder.path in source.description for source in sources) == 4
+    # The closed day has one tally each of a user, a device and a response.
+    assert state_changes("cross_feed_closed_days", "numRowsRemoved") == 3
+    # Two days and the user's own row; the tick adds a day, an undated row and a padded one.
+    assert state_changes("cross_feed_user_days", "numRowsUpdated") == 6
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    assert not [*scratch.glob("tallies-*"), *scratch.glob("user-days-*")]
+
+
+def test_the_deployment_and_a_single_feed_job_refuse_each_others_checkpoints(spark, folder, output):
+    topics = MagicMock(stream=lambda feed: stream_messages(spark, folder.path, feed))
+    run = StreamRun(output)
+    Path(run.checkpoint("devices_log")).mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="devices_log"):
+        run_deployment(topics, run)
+    Path(run.checkpoint("records_log")).mkdir()
+    with pytest.raises(FileExistsError, match="records_log"):
+        run_feed_job(topics.stream(DEVICES), DEVICES, run)
+
+
+def test_a_live_job_is_drained_only_when_all_its_stages_are(spark, output):
+    job, stages = StreamJob(spark, StreamRun(output, interval="1 second")), MagicMock()
+    for stage in (stages.log, stages.gate):
+        stage.isActive = True
+        job.catch_up(stage)
+    assert job.drain()
+    assert stages.mock_calls == [call.log.processAllAvailable(), call.gate.processAllAvailable()]
+    stages.log.isActive = False
+    assert not job.drain()
+
+
 def test_a_failed_write_to_the_store_fails_the_job_and_is_made_up_for(
     spark, folder, output, tmp_path
 ):
