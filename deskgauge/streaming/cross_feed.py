@@ -4,6 +4,7 @@ All of them take clean streams in arrival order, drop undated and late rows at a
 and hold state only for the days that are still open.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
@@ -17,7 +18,7 @@ from deskgauge.indicators import catalog, digest, risk, satisfaction
 from deskgauge.operators.cleaning import by_user, dated
 from deskgauge.operators.reshape import repeat_rows, stack
 from deskgauge.scratch import cached, staged
-from deskgauge.session import concurrently
+from deskgauge.session import concurrently, shuffle_width
 from deskgauge.sources.keyed_table import TableSpec
 from deskgauge.sources.tables import Table
 from deskgauge.streaming.lateness import (
@@ -32,6 +33,9 @@ from deskgauge.streaming.user_days import follow_user_days
 
 DEPARTMENT_SCORES = "department_scores"
 
+# How many tallies of closed days one task joins.
+TALLIES_PER_TASK = 300_000
+
 
 def run_late_data_audit(
     feeds: Mapping[Feed, DataFrame], run: StreamRun, delay: timedelta = DEFAULT_DELAY
@@ -94,8 +98,8 @@ def run_department_scores(
     spark = feeds[USERS].sparkSession
     log = Table(spark, run.output, DEPARTMENT_SCORES)
 
-    def publish(tallies: DataFrame, batch_id: int) -> None:
-        with cached(tallies):
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        with staged(batch, "tallies") as tallies:
             if tallies.count():
                 totals = _score_totals(tallies, ["department"])
                 scores = satisfaction.mean_scores(totals, "department")
@@ -183,8 +187,14 @@ def _tallies(accepted: AcceptedStream, dimensions: Sequence[str]) -> DataFrame:
 
 
 def _score_totals(tallies: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Join staged tallies in as many tasks as their number calls for.
+
+    A backlog closes many days at once, and a stream's shuffles keep the width of its state.
+    """
+    tasks = max(shuffle_width(tallies.sparkSession), math.ceil(tallies.count() / TALLIES_PER_TASK))
     # The size of compressed files would make far too many tallies look small enough to broadcast.
-    feeds = digest.unstack_feeds(tallies.hint("merge"), SENTIMENTS, USERS, DEVICES)
+    spread = tallies.repartition(tasks, *USER_DAY).hint("merge")
+    feeds = digest.unstack_feeds(spread, SENTIMENTS, USERS, DEVICES)
     return satisfaction.score_totals(*feeds, dimensions)
 
 

@@ -31,7 +31,15 @@ from tests.records import (
     response,
     user,
 )
-from tests.support import assert_matches_sql, assert_same_rows, files_of, settings, side_by_side
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    files_of,
+    physical_plan,
+    settings,
+    side_by_side,
+    started_queries,
+)
 
 JOBS = package_queries("streaming")
 GATED_JOBS = ["stream_late_data", "stream_join", "stream_join_agg", "cross_feed_stream_job"]
@@ -260,6 +268,31 @@ def test_wrong_clocks_neither_lose_rows_nor_close_days(spark, folder, output):
     assert_same_rows(published, [(date(1970, 1, 1),), (january(1),)])
 
 
+def test_closed_days_leave_the_state_once_and_are_joined_in_tasks_of_bounded_size(
+    spark, folder, output, monkeypatch
+):
+    plans, append_batch = [], Table.append_batch
+
+    def recording(table, rows, batch_id):
+        if table.name == cross_feed.DEPARTMENT_SCORES:
+            plans.append(physical_plan(rows))
+        append_batch(table, rows, batch_id)
+
+    monkeypatch.setattr(Table, "append_batch", recording)
+    monkeypatch.setattr(cross_feed, "TALLIES_PER_TASK", 3)
+    started = started_queries(monkeypatch)
+    folder.deliver(*(record for day in range(1, 9) for record in full_day(day)))
+    scores = queries.stream_join_agg(spark, folder.path, output, final=True)
+
+    assert_matches_sql(scores, folder.path, definition("stream_join_agg"))
+    # Seven days close, each with three tallies.
+    batches = started[cross_feed.DEPARTMENT_SCORES].recentProgress
+    assert sum(batch.stateOperators[0].numRowsRemoved for batch in batches) == 21
+    (plan,) = plans
+    assert re.findall(r"hashpartitioning\(user_id#\d+, record_date#\d+, (\d+)\)", plan) == ["7"] * 3
+    assert "Broadcast" not in plan
+
+
 def test_the_join_keeps_no_state_for_closed_days(spark, folder, output):
     folder.deliver(*full_day(1), *full_day(2), *full_day(3))
     assert queries.stream_join(spark, folder.path, output, final=True).count() == 3
