@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from deskgauge.feeds import Feed
 from deskgauge.functions.days import SECONDS_PER_DAY, utc_day, utc_midnight
 from deskgauge.functions.rules import holds
-from deskgauge.scratch import cached
+from deskgauge.scratch import staged
 from deskgauge.session import shuffle_width
 from deskgauge.sources import filesystem
 from deskgauge.sources.tables import Table
@@ -47,6 +47,7 @@ BYTES_PER_BATCH = 64 * 2**20
 EVENT_TIME = "day"
 
 _TICK = "tick"
+_DELIVERY = "delivery"
 
 
 @dataclass
@@ -161,12 +162,15 @@ class DeliveryGate:
         return rows.withColumn("closed", closed)
 
     def _admit(self, batch: DataFrame, batch_id: int) -> None:
-        with self._turnstile, cached(batch):
+        # A cached backlog would take many times its stored size, and be read whole by each pass.
+        # In Parquet the summary reads three columns, and a step skips the blocks of other days.
+        numbered = batch.withColumn(_DELIVERY, _arrival_day())
+        with self._turnstile, staged(numbered, "backlog") as backlog:
             progress = self._progress_before(batch_id)
             announced = progress.first_open
-            for number, step in enumerate(self._steps(self._rule.deliveries(batch, progress))):
-                rows = batch.where(_arrival_day().between(step[0].day, step[-1].day))
-                entries = self._entries(rows, step)
+            for number, step in enumerate(self._steps(self._rule.deliveries(backlog, progress))):
+                rows = backlog.where(F.col(_DELIVERY).between(step[0].day, step[-1].day))
+                entries = self._entries(rows.drop(_DELIVERY), step)
                 # No row of a step lies before the tick of its start, so they can share a write.
                 if step[0].first_open != announced:
                     announced = step[0].first_open

@@ -145,6 +145,28 @@ def test_a_backlog_taken_in_steps_gains_rows_of_a_day_already_read(paced_runs, n
     assert {"batch=0-0", "batch=0-1", "batch=0-2", "batch=1-0", "batch=1-1"} <= steps
 
 
+def test_each_step_reads_only_its_deliveries_from_files_that_do_not_outlast_the_batch(
+    spark, folder, output, monkeypatch
+):
+    plans, append_batch = {}, Table.append_batch
+
+    def recording(table, rows, batch_id):
+        plans[batch_id] = physical_plan(rows)
+        append_batch(table, rows, batch_id)
+
+    monkeypatch.setattr(Table, "append_batch", recording)
+    monkeypatch.setattr(lateness, "ROWS_PER_STEP", 1)
+    folder.deliver(*full_day(1), *full_day(2), *full_day(1, at(3)))
+    audit = queries.stream_late_data(spark, folder.path, output, final=True)
+
+    assert_matches_sql(audit, folder.path, definition("stream_late_data"))
+    for step in range(3):
+        plan, day = plans[f"0-{step}"], (january(step + 1) - date(1970, 1, 1)).days
+        assert "InMemoryTableScan" not in plan
+        assert f"GreaterThanOrEqual(delivery,{day}), LessThanOrEqual(delivery,{day})" in plan
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("backlog-*"))
+
+
 def test_rows_that_lag_far_behind_still_raise_alerts_and_find_their_crashes(spark, folder, output):
     def risky(day):
         when = {"arrived_at": at(day)}
