@@ -1,24 +1,96 @@
 """Measuring how far repeats inflate a feed, and setting contradictory records aside for review."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskgauge.feeds import Feed
 from deskgauge.operators.cleaning import dated
+from deskgauge.operators.reshape import union_all
 from deskgauge.scratch import stage
+from deskgauge.session import shuffle_width
 from deskgauge.sources.tables import Table
 
+_COUNTS = ("row_count", "messages", "records", "natural_keys", "conflicting_keys")
+_KEY_BUCKETS = 4096
+_MIN_HOT_ROWS = 10_000
+
 
 def audit_repeats(records: DataFrame, feed: Feed, output: str) -> DataFrame:
     """Per day, count clean rows, messages, distinct records, natural keys and conflicting keys.
 
     A key conflicts if it has records that differ in some typed field. Those records replace the
-    table ``review_<feed>``. Each count is taken from the one before, so copies merge early.
+    table ``review_<feed>``. Every repeat shares its key, so one shuffle by key serves all counts.
+    Only keys too large for one task are merged over several shuffles instead.
     """
     key = ["record_date", *feed.natural_key]
+    rows = dated(records).select(*feed.fields, "msg_offset")
+    bucket = F.pmod(F.xxhash64(*key), _KEY_BUCKETS)
+    hot = _hot_buckets(rows, bucket)
+    audits = [_audit_by_sorting(rows.where(~bucket.isin(hot)), feed, key)]
+    if hot:
+        audits.append(_audit_by_merging(rows.where(bucket.isin(hot)), feed, key))
+
+    counts, review = map(union_all, zip(*audits))
+    Table(records.sparkSession, output, f"review_{feed.name}").replace(review)
+    return counts.groupBy("record_date").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+
+
+def _hot_buckets(rows: DataFrame, bucket: Column) -> list[int]:
+    """The buckets that exceed the average one by over a quarter of a shuffle partition.
+
+    Buckets are counted in place of keys because their number does not grow with the feed.
+    """
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    excess = max(total / shuffle_width(rows.sparkSession) / 4, _MIN_HOT_ROWS)
+    return [number for number, size in sizes.items() if size > total / _KEY_BUCKETS + excess]
+
+
+def _audit_by_sorting(rows: DataFrame, feed: Feed, key: list[str]) -> tuple[DataFrame, DataFrame]:
+    """What each row adds to its day's counts, and the records to review.
+
+    Sorting puts copies next to each other, so a row is new if it differs from the one before.
+    """
+    values = [name for name in feed.fields if name not in key]
+    in_order = Window.partitionBy(*key).orderBy("values", "msg_offset")
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def changes(name: str) -> Column:
+        return ~F.col(name).eqNullSafe(F.lag(name).over(in_order))
+
+    new_key = F.row_number().over(in_order) == 1
+    new_record = changes("values")
+    conflicts = F.first("values").over(whole_key) != F.last("values").over(whole_key)
+    marked = stage(
+        rows.repartition(*key)
+        .select(*key, F.struct(*values).alias("values"), "msg_offset")
+        .select(
+            "record_date",
+            F.lit(1).alias("row_count"),
+            (new_record | changes("msg_offset")).cast("int").alias("messages"),
+            new_record.cast("int").alias("records"),
+            new_key.cast("int").alias("natural_keys"),
+            (new_key & conflicts).cast("int").alias("conflicting_keys"),
+            F.when(new_record & conflicts, F.struct(*key, "values.*")).alias("review"),
+        ),
+        f"repeats-{feed.name}",
+    )
+    # -0.0 equals 0.0, so either could come first. Adding zero always stores the latter.
+    fields = [
+        (F.col(name) + 0.0).alias(name) if type_name == "double" else name
+        for name, type_name in feed.fields.items()
+    ]
+    review = marked.where(F.col("review").isNotNull()).select("review.*").select(*fields)
+    return marked.select("record_date", *_COUNTS), review
+
+
+def _audit_by_merging(rows: DataFrame, feed: Feed, key: list[str]) -> tuple[DataFrame, DataFrame]:
+    """What each key adds to its day's counts, and the records to review.
+
+    Each count is taken from the one before, so copies merge early and many tasks share a key.
+    """
     distinct = stage(
-        dated(records)
-        .groupBy(*feed.fields, "msg_offset")
+        rows.groupBy(*feed.fields, "msg_offset")
         .count()
         .groupBy(*feed.fields)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("messages")),
@@ -29,10 +101,5 @@ def audit_repeats(records: DataFrame, feed: Feed, output: str) -> DataFrame:
 
     conflicts = F.col("records") > 1
     review = distinct.join(keys.where(conflicts), key, "left_semi").select(*feed.fields)
-    Table(records.sparkSession, output, f"review_{feed.name}").replace(review)
-    return keys.groupBy("record_date").agg(
-        *totals,
-        F.sum("records").alias("records"),
-        F.count("*").alias("natural_keys"),
-        F.count_if(conflicts).alias("conflicting_keys"),
-    )
+    counts = keys.withColumns({"natural_keys": F.lit(1), "conflicting_keys": conflicts.cast("int")})
+    return counts.select("record_date", *_COUNTS), review

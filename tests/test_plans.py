@@ -4,19 +4,27 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from deskgauge.definitions import definition
 from deskgauge.feeds import APPLICATIONS, DEVICES, FEEDS
 from deskgauge.indicators import catalog
-from deskgauge.plans import queries
+from deskgauge.plans import queries, repeats
 from deskgauge.plans.backfill import BACKFILL_FEEDS, DepartmentScores
 from deskgauge.plans.incremental import DailyApplicationStats
 from deskgauge.plans.monthly_load import MonthlyLoad
 from deskgauge.plans.repeats import audit_repeats
 from deskgauge.sources.dataset import read_records
 from deskgauge.sources.keyed_table import KeyedTable
-from tests.records import application, at, device, january, response, user
-from tests.support import assert_matches_sql, assert_same_rows, files_of, stored_form
+from tests.records import DAY, application, at, device, january, response, user
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    files_of,
+    physical_plan,
+    stored_form,
+    tuples,
+)
 
 
 def test_a_failed_refresh_says_so_and_a_retry_stores_every_table_whole(
@@ -70,6 +78,68 @@ def test_contradictory_records_are_set_aside_once_each(spark, folder, output):
     assert_same_rows(review.select("device_id", "os"), [("d1", "a"), ("d1", None)])
 
 
+def test_an_audit_shuffles_its_records_once(folder, output, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted_write(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    folder.deliver(device(os="a"), device(os="b"), device(device_id="d2"))
+    audit_repeats(*folder.clean(DEVICES), DEVICES, output)
+    assert sum(plan.count("Exchange") for plan in plans) == 1
+
+
+def test_an_audit_does_not_sort_a_hot_key_in_one_task(spark, folder, output, monkeypatch):
+    sorted_ids, audit_by_sorting = [], repeats._audit_by_sorting
+
+    def noted_audit(rows, *arguments):
+        sorted_ids.extend(name for (name,) in tuples(rows.select("device_id")))
+        return audit_by_sorting(rows, *arguments)
+
+    monkeypatch.setattr(repeats, "_audit_by_sorting", noted_audit)
+    resent = (device(device_id="hot", os=n % 2) for n in range(12_000))
+    folder.deliver(*resent, device(os="a"), device(os="b"), device(device_id="d2"))
+    counts = audit_repeats(*folder.clean(DEVICES), DEVICES, output)
+    assert sorted(sorted_ids) == ["d1", "d1", "d2"]
+    assert_same_rows(counts, [(DAY, 12_003, 12_003, 5, 3, 2)])
+    assert_same_rows(
+        spark.read.parquet(f"{output}/review_devices").select("device_id", "os"),
+        [("hot", "0"), ("hot", "1"), ("d1", "a"), ("d1", "b")],
+    )
+
+
+@pytest.mark.parametrize("hot", [False, True])
+def test_an_audit_compares_odd_records_exactly(spark, folder, output, monkeypatch, hot):
+    if hot:
+        monkeypatch.setattr(repeats, "_MIN_HOT_ROWS", 0)
+    # The blank and unreadable values are made up for the test.
+    folder.deliver(
+        *[device(device_id="bare", model=None)] * 2,
+        device(device_id="bare", model=None, cpu_usage="n/a"),
+        *(device(device_id="text", os=os) for os in (None, "", "a", "A", "a ", None)),
+        *(device(device_id="zero", cpu_usage=load) for load in ("-0.0", "0")),
+        *(device(device_id="sign", cpu_usage=load) for load in ("-0.0", "1")),
+        device(device_id="sign", record_date=january(11)),
+        *(device(device_id=None), device(user_id=None), device(record_date=None)),
+    )
+    assert_same_rows(
+        queries.feed_repeat_audit(spark, folder.path, output),
+        [("devices", DAY, 13, 12, 9, 4, 2), ("devices", january(11), 1, 1, 1, 1, 0)],
+    )
+    review = spark.read.parquet(f"{output}/review_devices")
+    assert_same_rows(
+        review.select("device_id", "os", review.cpu_usage.cast("string")),
+        [
+            *(("text", os, None) for os in (None, "", "a", "A", "a ")),
+            *(("sign", None, load) for load in ("0.0", "1.0")),
+        ],
+    )
+    empty = spark.read.parquet(f"{output}/review_applications")
+    assert empty.isEmpty() and empty.columns == list(APPLICATIONS.fields)
+
+
 def test_loading_the_latest_month_leaves_older_files_alone(spark, folder, output):
     def load():
         records = read_records(spark, folder.path, DEVICES)
