app_pair_crashes: pack a user's days before the first shuffle

Symptom: Pairing 41 MB of application records wrote 221 MB and read 254 MB of shuffle data.
Evidence: Days were merged only if a user had exactly the same applications on them. Finding those days took an aggregate and a join, and 1.22 million rows of the 1.41 million read still went on to further shuffles.
Fix: The first aggregate now gives one row per user, application and 64 days, and those rows are paired. Users with many applications that seldom share a day are still paired day by day.
Effect: at 1 GB of input CPU 683 -> 215 s, shuffle 2.48 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.20 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 377 -> 110 MB; at 6 GB of input CPU 2924 -> 626 s, shuffle 15.35 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 1.17 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 671 -> 352 MB; with hot keys, at 1 GB of input CPU 746 -> 244 s, shuffle 2.40 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.20 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 344 -> 110 MB.

@@ -12,6 +12,8 @@ from deskgauge.scratch import materialize, stage
 
 _MIN_SPREAD = 1e-9
 _DAYS_PER_MASK = 64
+_ALL_DAYS = -1
+_FEW_APPLICATIONS = 64
 _SWEEPS_PER_CHECKPOINT = 5
 
 
@@ -42,23 +44,21 @@ def crash_anomalies(
 def crashes_in_company(applications: DataFrame, min_shared_days: int = 5) -> DataFrame:
     """For applications used by the same user on the same days, how often they crash together.
 
-    ``lift`` is above 1 if both are unstable more often than chance would have it. Applications are
-    paired only within a day, and only once for all of a user's days that have the same ones: those
-    days are packed into 64-day bit masks. An application or a pair that cannot reach enough days,
-    even with all its days elsewhere, is dropped before the shuffle.
+    ``lift`` is above 1 if both are unstable more often than chance would have it. A user's days
+    with an application are packed into 64-day bit masks before the first shuffle, so one pairing
+    covers a whole span of days. An application or a pair that cannot reach enough days, even with
+    all its days elsewhere, is dropped before the pairs are shuffled.
     """
     day = F.unix_date("record_date")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, _DAYS_PER_MASK))
-    uses = dated(applications).groupBy(*USER_DAY, "id").agg(F.max("crash_rate").alias("crash_rate"))
-    uses = stage(uses, "application-days")
-    lineups = uses.groupBy(*USER_DAY).agg(F.bit_xor(F.xxhash64("id")).alias("lineup"))
-    calendars = materialize(
-        lookup(uses, lineups, USER_DAY)
-        .groupBy("user_id", "lineup", F.floor(day / _DAYS_PER_MASK).alias("span"), "id")
+    bit = _day_bit(day)
+    calendars = stage(
+        dated(applications)
+        .groupBy("user_id", F.floor(day / _DAYS_PER_MASK).alias("span"), "id")
         .agg(
             F.bit_or(bit).alias("present"),
             F.bit_or(F.when(is_crashing(), bit).otherwise(0)).alias("unstable"),
-        )
+        ),
+        "application-days",
     )
     common = (
         calendars.groupBy("id")
@@ -66,12 +66,12 @@ def crashes_in_company(applications: DataFrame, min_shared_days: int = 5) -> Dat
         .where(F.col("days") >= min_shared_days)
     )
     calendars = materialize(
-        lookup(calendars, common, ["id"])
+        lookup(_split_sparse_spans(calendars), common, ["id"])
         .withColumn("elsewhere", F.col("days") - F.bit_count("present"))
         .withColumnRenamed("id", "app")
         .drop("days")
     )
-    key = ["user_id", "lineup", "span"]
+    key = ["user_id", "span", "part"]
 
     def side(suffix: str) -> DataFrame:
         own = {name: f"{name}_{suffix}" for name in calendars.columns if name not in key}
@@ -99,6 +99,36 @@ def crashes_in_company(applications: DataFrame, min_shared_days: int = 5) -> Dat
     )
 
 
+def _day_bit(day: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, _DAYS_PER_MASK))
+
+
+def _split_sparse_spans(calendars: DataFrame) -> DataFrame:
+    """Cut calendars into the parts that are paired at once; ``part`` is the mask of a part's days.
+
+    A part is usually a whole span. If a user has many applications that seldom share a day, most
+    of those pairings would be in vain, so that user's span is cut into single days.
+    """
+    key = ["user_id", "span"]
+    apps = F.count("*")
+    active_days = F.bit_count(F.bit_or("present"))
+    apps_per_day = F.sum(F.bit_count("present")) / active_days
+    pairings_at_once, pairings_by_day = apps**2, active_days * apps_per_day**2
+    is_sparse = (apps > _FEW_APPLICATIONS) & (pairings_at_once > pairings_by_day)
+    sparse = calendars.groupBy(*key).agg(is_sparse.alias("sparse")).where("sparse")
+
+    each_day = F.when(F.col("sparse"), F.sequence(F.lit(0), F.lit(_DAYS_PER_MASK - 1)))
+    part = F.coalesce(_day_bit(F.col("day")), F.lit(_ALL_DAYS))
+    masks = {name: F.col(name).bitwiseAND(part) for name in ("present", "unstable")}
+    return (
+        lookup(calendars, stage(sparse, "sparse-spans"), key, "left")
+        .withColumn("day", F.explode_outer(each_day))
+        .withColumns({"part": part, **masks})
+        .where(F.col("present") != 0)
+        .drop("sparse", "day")
+    )
+
+
 def attribute_crashes(applications: DataFrame, devices: DataFrame, sweeps: int = 10) -> DataFrame:
     """Split crash rates into an effect of the application and an effect of the device model.
 

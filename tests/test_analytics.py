@@ -8,11 +8,13 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
-from deskgauge.analytics import estimates, queries
+from deskgauge.analytics import estimates, queries, stability
 from deskgauge.cli import package_queries
+from deskgauge.definitions import definition
 from deskgauge.feeds import FEEDS
+from deskgauge.operators.joins import spread_join
 from tests.records import DAY, application, device, january, response, user
-from tests.support import assert_same_rows, physical_plan, sql_rows, tuples
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, sql_rows, tuples
 
 
 def test_crash_attribution_equals_sweeps_over_the_observations(spark, messy):
@@ -166,6 +168,66 @@ def test_shared_days_are_counted_across_many_bit_masks(spark, folder):
     )
 
 
+@pytest.fixture
+def pairings(monkeypatch):
+    """A list that gains the number of matches of each join of applications with each other."""
+    sizes = []
+
+    def noted_join(*arguments):
+        joined = spread_join(*arguments)
+        sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(stability, "spread_join", noted_join)
+    return sizes
+
+
+def test_a_users_applications_are_paired_once_for_many_different_days(spark, folder, pairings):
+    folder.deliver(
+        *(
+            application(id=app, record_date=january(day), crash_rate=(day + app) % 3 / 4)
+            for day in range(1, 21)
+            for app in range(5)
+            if day % 5 != app
+        )
+    )
+    pairs = queries.app_pair_crashes(spark, folder.path)
+    assert_matches_sql(pairs, folder.path, definition("app_pair_crashes"))
+    assert pairs.count() == 10
+    assert pairings == [5 * 5]
+
+
+def test_many_applications_that_seldom_meet_are_paired_day_by_day(spark, folder, pairings):
+    def use(app, day, **fields):
+        return application(id=app, record_date=january(day), **fields)
+
+    folder.deliver(
+        *(use(f"tool-{n}", 1 + n // 4, user_id=person) for n in range(80) for person in range(5)),
+        *(use("a", day, user_id=0, crash_rate=day % 2) for day in (21, 22, 23)),
+        *(use("b", day, user_id=0, crash_rate=1) for day in (21, 22, 23)),
+        *(use(app, day, user_id="steady") for app in "ab" for day in (1, 2)),
+    )
+    pairs = queries.app_pair_crashes(spark, folder.path)
+    assert_matches_sql(pairs, folder.path, definition("app_pair_crashes"))
+    assert_same_rows(pairs.where("app_a = 'a'"), [("a", "b", 5, 2, 3, 2, 5 / 3)])
+    assert sum(pairings) <= 5 * 20 * 4**2 + 5 * 2**2
+
+
+def test_pairs_count_each_day_once_and_skip_incomplete_rows(spark, folder):
+    assert queries.app_pair_crashes(spark, folder.path).isEmpty()
+    # The blank and unreadable values are made up for the test.
+    for day in map(january, range(1, 6)):
+        folder.deliver(
+            *[application(id="a", record_date=day, crash_rate=0.5)] * 2,
+            *(application(id="a", record_date=day, crash_rate=rate) for rate in (None, 0)),
+            *(application(id="A", record_date=day, crash_rate=rate) for rate in ("n/a", 0.3)),
+            *(application(id=app, record_date=day) for app in (None, " ")),
+            *(application(id=app, record_date=day, user_id=None) for app in "aA"),
+            *(application(id=app, record_date=None) for app in "aA"),
+        )
+    assert_same_rows(queries.app_pair_crashes(spark, folder.path), [("A", "a", 5, 0, 5, 0, None)])
+
+
 def test_a_loaner_between_two_main_devices_is_no_replacement(spark, folder):
     for name, days, load, score in [("old", 5, 90, 1), ("loaner", 1, 50, 3), ("new", 5, 30, 5)]:
         start = {"old": 1, "loaner": 6, "new": 7}[name]
